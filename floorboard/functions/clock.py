@@ -21,6 +21,11 @@ def midnight(day: Column | date) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
+def instant(text: str | None) -> Column:
+    """A timestamp from its text, the form in which jobs record how far they have come."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def monday_of(moment: Column | str) -> Column:
     """The Monday on or before a day or timestamp."""
     return F.trunc(F.to_date(moment), "week")

@@ -49,3 +49,8 @@ def customer_exit() -> Column:
 def is_opt_out() -> Column:
     """Whether the customer left after the loan had been approved."""
     return customer_exit() > F.col("approved_date")
+
+
+def change_order() -> Column:
+    """Which of two changes to a loan holds: the later one, then the one that arrived later."""
+    return F.struct("changed_at", "update_id")

@@ -4,6 +4,8 @@ The date is a column, so one set of rules serves a single day and a backfill. Fo
 Spark folds them to constants and pushes the resulting bounds into the scans.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def week_start(report_date: Column) -> Column:
     return monday_of(week_end(report_date))
 
 
+def in_report_week(day: str, report_date: date) -> Column:
+    """Whether a date column lies in the week of one report date."""
+    return F.col(day).between(week_start(F.lit(report_date)), week_end(F.lit(report_date)))
+
+
 def month_start(report_date: Column) -> Column:
     """The first day of the report month."""
     return month_of(report_date)

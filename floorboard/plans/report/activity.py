@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from floorboard.defaults import REPORT_DATE
 from floorboard.functions.clock import midnight
 from floorboard.functions.events import ACTIVITY_FIGURES, NEW_LEADS, activity_sums, named
-from floorboard.functions.periods import week_end, week_start
+from floorboard.functions.periods import in_report_week, week_start
 from floorboard.functions.roster import ae_name, in_plus_division, is_active, is_active_refi_plus
 from floorboard.operators.day_ranges import on_days
 from floorboard.sources.tables import Sources
@@ -17,12 +17,11 @@ from floorboard.sources.tables import Sources
 
 def activity_figures(events: DataFrame, report_date: date) -> DataFrame:
     """The five activity figures of the report week per employee code."""
-    day = F.lit(report_date)
     return (
-        events.where(F.col("activity_date").between(week_start(day), week_end(day)))
+        events.where(in_report_week("activity_date", report_date))
         .groupBy("employee_code")
         .agg(*activity_sums())
-        .withColumn("report_date", day)
+        .withColumn("report_date", F.lit(report_date))
     )
 
 

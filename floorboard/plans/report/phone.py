@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorboard.defaults import REPORT_DATE
-from floorboard.functions.periods import week_end, week_start
+from floorboard.functions.periods import in_report_week
 from floorboard.functions.phones import EXTENSION_DAY
 from floorboard.functions.roster import is_active_refi_plus
 from floorboard.operators.day_ranges import on_days
@@ -20,12 +20,6 @@ from floorboard.plans.phones.daily import daily_calls, daily_talk
 from floorboard.sources.tables import Sources
 
 
-def in_report_week(phone_rows: DataFrame, report_date: date) -> DataFrame:
-    """The snapshots or talk-time rows of the report week."""
-    day = F.lit(report_date)
-    return phone_rows.where(F.col("call_date").between(week_start(day), week_end(day)))
-
-
 def with_talk(calls: DataFrame, talk_time: DataFrame) -> DataFrame:
     """Add ``talk_sec`` to daily calls. Talk time on a day without a snapshot is not reported."""
     return calls.join(daily_talk(talk_time), EXTENSION_DAY, "left")
@@ -33,8 +27,8 @@ def with_talk(calls: DataFrame, talk_time: DataFrame) -> DataFrame:
 
 def phone_figures(snapshots: DataFrame, talk_time: DataFrame, report_date: date) -> DataFrame:
     """Outbound calls and talk seconds per extension and day of the report week."""
-    calls = daily_calls(in_report_week(snapshots, report_date))
-    figures = with_talk(calls, in_report_week(talk_time, report_date))
+    in_week = in_report_week("call_date", report_date)
+    figures = with_talk(daily_calls(snapshots.where(in_week)), talk_time.where(in_week))
     return figures.withColumn("report_date", F.lit(report_date))
 
 

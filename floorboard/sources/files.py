@@ -39,17 +39,21 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new small file appear whole or not at all."""
-        draft, target = self._at(f"_draft-{uuid.uuid4().hex}"), self._at(name)
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder in one step, never over another one."""
+        target = self._at(new_name)
         if not self._files.exists(target.getParent()):
             self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            self._files.delete(draft, False)
-            raise FileExistsError(f"{self.child(name)} was written by someone else")
+        if self._files.exists(target) or not self._files.rename(self._at(name), target):
+            raise FileExistsError(f"{self.child(new_name)} was written by someone else")
 
     def _at(self, name: str):
         return self._to_path(self.child(name))

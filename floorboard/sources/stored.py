@@ -15,6 +15,7 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from floorboard.operators.joins import matching, not_matching
 from floorboard.sources.files import Folder
 
+MOST_FOLDERS = 16
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = "all"
 
@@ -59,6 +62,10 @@ class StoredTable:
         """The partitions that have been written, empty ones included."""
         return sorted(self._latest().folders)
 
+    def partitions_since(self, day: date) -> list[str]:
+        """The written partitions from a day on, in a table that is separated by dates."""
+        return [name for name in self.partitions() if name >= day.isoformat()]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in."""
         if not self.partition_by:
@@ -80,8 +87,10 @@ class StoredTable:
         return rows.select(*self.schema.names)
 
     def append(self, rows: DataFrame, progress: Mapping[str, object] | None = None) -> None:
-        """Add rows."""
-        self.replace(rows, [], progress)
+        """Add rows. Partitions that earlier appends have splintered are rewritten on the way."""
+        folders = self._latest().folders
+        splintered = [name for name, paths in folders.items() if len(paths) >= MOST_FOLDERS]
+        self.replace(self._with_stored(rows, self.read(splintered)), splintered, progress)
 
     def replace(
         self,
@@ -117,10 +126,10 @@ class StoredTable:
             touched = self.partitions_of(replaced)
         else:
             leaving = matching(self.read(), replaced, keys)
-            touched = self.partitions_of(leaving.unionByName(rows.select(*self.schema.names)))
+            touched = self.partitions_of(self._with_stored(rows, leaving))
         if touched or progress:
             kept = not_matching(self.read(touched), replaced, keys)
-            self.replace(kept.unionByName(rows.select(*self.schema.names)), touched, progress)
+            self.replace(self._with_stored(rows, kept), touched, progress)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for a retention job to clear.
@@ -131,6 +140,10 @@ class StoredTable:
         writes = [self._folders_of(f"data/{name}") for name in self._folder.names("data")]
         return [self._folder.child(p) for write in writes for p in write.values() if p not in live]
 
+    def _with_stored(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        # The left side lends the plan its session, and a stream's own has no adaptive execution.
+        return stored.unionByName(rows.select(*self.schema.names))
+
     def _latest(self) -> _Commit:
         version = self.version()
         if not version:

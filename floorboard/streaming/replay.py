@@ -1,0 +1,55 @@
+"""Running a streaming job over stored feeds, to backfill its tables."""
+
+import math
+import uuid
+
+from pyspark.sql import DataFrame
+
+from floorboard.sources.arrivals import batch_number, read_feed
+from floorboard.sources.files import Folder
+from floorboard.sources.tables import Sources
+from floorboard.streaming.job import StreamingJob
+
+BATCHES = 3
+
+
+class _Inbox:
+    """A feed that is not stored as enough files, cut into deliveries in its order of arrival."""
+
+    def __init__(self, sources: Sources, table: str, path: str, batches: int):
+        self._folder = Folder(sources.spark, path)
+        if not self._folder.has("cut.done"):
+            attempt = f"cut-{uuid.uuid4().hex}"
+            feed = sources.raw(table)
+            numbered = feed.withColumn("delivery", batch_number(feed, table, batches))
+            numbered.write.partitionBy("delivery").parquet(self._folder.child(attempt))
+            self._folder.create_text("cut.done", attempt)
+        self.stream = read_feed(sources.spark, table, self._folder.child("delivered-*"))
+
+    def deliver(self, number: int) -> None:
+        """Let one delivery appear in the stream, unless it is empty or has appeared before."""
+        waiting = f"{self._folder.read_text('cut.done')}/delivery={number}"
+        if self._folder.has(waiting):
+            self._folder.move(waiting, f"delivered-{number}")
+
+
+def replay(job: StreamingJob, batches: int = BATCHES) -> DataFrame:
+    """Stream all of the job's stored feeds through it in several batches, and return its result.
+
+    A feed with enough files is streamed where it lies. Any other is delivered piece by piece, and
+    the job is stopped after each piece and resumed from its checkpoint for the next.
+    """
+    sources, streams, inboxes = job.sources, [], []
+    for table in job.feeds:
+        files = 0 if sources.in_catalog else len(sources.raw(table).inputFiles())
+        if files >= batches:
+            per_batch = math.ceil(files / batches)
+            streams.append(read_feed(sources.spark, table, sources.address(table), per_batch))
+        else:
+            inboxes.append(_Inbox(sources, table, f"{job.work_dir}/inbox/{table}", batches))
+            streams.append(inboxes[-1].stream)
+    for number in range(batches if inboxes else 1):
+        for inbox in inboxes:
+            inbox.deliver(number)
+        job.start(*streams).awaitTermination()
+    return job.result()
