@@ -1,8 +1,12 @@
 """Rules about roster rows. They expect conformed columns, as ``Sources`` gives them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from floorboard.functions.text import fold
+
 
 def ae_name() -> Column:
     """First and last name, null if either is missing."""
@@ -24,6 +28,12 @@ def is_active_refi_plus() -> Column:
     return is_active() & F.expr("startswith(division, 'refi plus')")
 
 
-def in_unreported_division() -> Column:
-    """Whether the division holds managers or trainees, who get no scorecard line."""
-    return F.expr("contains(division, 'avp') OR contains(division, 'rookie')")
+def is_excluded(excluded_codes: Sequence[str]) -> Column:
+    """Whether the employee code is one of these, in any spelling."""
+    return F.col("employee_code").isin([fold(F.lit(code)) for code in excluded_codes])
+
+
+def is_reported(excluded_codes: Sequence[str]) -> Column:
+    """Whether a Refi Plus AE gets a scorecard line. The managers' and trainees' divisions don't."""
+    on_the_floor = F.expr("NOT contains(division, 'avp') AND NOT contains(division, 'rookie')")
+    return on_the_floor & F.isnotnull("employee_code") & ~is_excluded(excluded_codes)

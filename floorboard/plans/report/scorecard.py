@@ -10,11 +10,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from floorboard.defaults import EXCLUDED_CODES, REPORT_DATE
-from floorboard.functions.roster import in_unreported_division
-from floorboard.functions.text import fold
+from floorboard.functions.roster import is_reported
 from floorboard.plans.report import activity, loan_counts, phone
 from floorboard.plans.report.pullthrough import pullthrough, pullthrough_figures
 from floorboard.plans.report.scores import AE_ON_DATE, AO_MONTH, AO_WEEK, FUND, with_scores
@@ -53,6 +51,7 @@ REPORT_COLUMNS = {
     "ao_week_level": "string",
 }
 DATED_REPORT_SCHEMA = "report_date date, " + ", ".join(map(" ".join, REPORT_COLUMNS.items()))
+LINE_ORDER = ("team_desc", "ae_name", "employee_code")
 
 # Pull-through and the scores stay null where nothing is known, because 0 would be a verdict.
 ZERO_IF_ABSENT = ("outbounds", "talk_hours", "voo", "current_pipe", "ao_mo", "funded_mo", "headcount")
@@ -86,13 +85,6 @@ def figures_on(sources: Sources, report_date: date) -> Figures:
     )
 
 
-def reported(lines: DataFrame, excluded_codes: Sequence[str]) -> DataFrame:
-    """Leave out managers, trainees, the excluded codes and rows without a code."""
-    code = F.col("employee_code")
-    excluded = code.isin([fold(F.lit(each)) for each in excluded_codes])
-    return lines.where(code.isNotNull() & ~excluded & ~in_unreported_division())
-
-
 def assemble(lines: DataFrame, per_ae: Sequence[DataFrame], headcount: DataFrame) -> DataFrame:
     """Give the lines each stage's report columns that they don't have yet.
 
@@ -121,7 +113,7 @@ def build_report(
     week = activity.weekly_activity(figures.activity, roster, dates)
     month = loan_counts.month_counts(figures.month_loans, roster)
     return assemble(
-        reported(with_scores(week, prorated, AO_WEEK), excluded_codes),
+        with_scores(week, prorated, AO_WEEK).where(is_reported(excluded_codes)),
         [
             with_scores(month, prorated, FUND, AO_MONTH),
             phone.phone_totals(phone.phone_daily(figures.phone_days, roster, dates)),
@@ -147,4 +139,4 @@ def run_scorecard(
 ) -> DataFrame:
     """The whole report: each AE's activity, phone work, loans, team headcount and three scores."""
     report = report_on(Sources(spark, data_dir), report_date, excluded_codes)
-    return report.drop("report_date").orderBy("team_desc", "ae_name", "employee_code")
+    return report.drop("report_date").orderBy(*LINE_ORDER)

@@ -95,8 +95,7 @@ def tier_detail(counts: DataFrame, prorated: DataFrame, score: Score) -> DataFra
     lacking = F.when(achieved >= target, 0).otherwise(F.ceil(target - achieved))
     return counts.join(prorated, ["report_date", "division"], "left").select(
         *AE_ON_DATE,
-        "ae_name",
-        "division",
+        *[name for name in counts.columns if name in score.tie_breakers],
         score.count,
         "expectation",
         target,
@@ -146,3 +145,11 @@ def run_fund_tier_detail(
     """How many more fundings each AE needs for every level of their division."""
     counts, prorated = _month_and_targets(Sources(spark, data_dir), report_date)
     return tier_detail(counts, prorated, FUND).drop("report_date")
+
+
+def run_ao_week_tier_detail(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """How many more appraisal orders each AE needs this week for every level of their division."""
+    counts, prorated = _week_and_targets(Sources(spark, data_dir), report_date)
+    return tier_detail(counts, prorated, AO_WEEK).drop("report_date")

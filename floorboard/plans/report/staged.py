@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorboard.defaults import EXCLUDED_CODES, REPORT_DATE
+from floorboard.functions.roster import is_reported
 from floorboard.operators.joins import stacked
 from floorboard.plans.report import activity, loan_counts, phone, pullthrough, targets
 from floorboard.plans.report.publish import report_table
-from floorboard.plans.report.scorecard import assemble, reported
+from floorboard.plans.report.scorecard import assemble
 from floorboard.plans.report.scores import AO_MONTH, AO_WEEK, FUND, Score, scores
 from floorboard.sources.files import Folder, RunFolder
 from floorboard.sources.scratch import new_work_dir
@@ -81,7 +82,7 @@ class StagedRun:
         """Save what is missing, store the report, drop the stages and return the row counts."""
         self.save_stages()
         today = [str(self._report_date)]
-        lines = reported(self._dated("weekly_activity"), self._excluded_codes)
+        lines = self._dated("weekly_activity").where(is_reported(self._excluded_codes))
         attached = [self._dated(name) for name in _ATTACHED_STAGES]
         self.scorecard.replace(assemble(lines, attached, self._dated("team_headcount")), today)
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorboard.defaults import EXCLUDED_CODES, REPORT_DATE
+from floorboard.functions.roster import is_reported
 from floorboard.operators.groups import with_preceding
 from floorboard.operators.joins import join_on
 from floorboard.plans.report import activity, loan_counts
-from floorboard.plans.report.scorecard import reported
 from floorboard.plans.report.scores import AO_MONTH, AO_WEEK, FUND, with_scores
 from floorboard.plans.report.targets import prorated_targets
 from floorboard.sources.scratch import saved
@@ -29,7 +29,8 @@ def team_points(sources: Sources, report_date: date, excluded_codes: Sequence[st
     week = activity.weekly_activity(activity.activity_figures(events, report_date), roster, dates)
     month = loan_counts.month_counts(loan_counts.month_figures(sources.loans, report_date), roster)
     members = (
-        reported(with_scores(week, prorated, AO_WEEK), excluded_codes)
+        with_scores(week, prorated, AO_WEEK)
+        .where(is_reported(excluded_codes))
         .where("team_desc IS NOT NULL")
         .select("team_desc", "employee_code", "ao_week_points")
         .distinct()

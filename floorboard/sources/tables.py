@@ -5,13 +5,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from floorboard.functions.text import fold
+from floorboard.sources.files import Folder
 from floorboard.sources.schemas import COMMON_NAMES, SCHEMAS, ddl
 
 CATALOG_PREFIX = "catalog:"
 
 
 class SchemaError(ValueError):
-    """A source table lacks a declared column or stores it with another type."""
+    """The sources are absent, lack a declared column or store one with another type."""
 
 
 def conform(raw: DataFrame, table: str) -> DataFrame:
@@ -42,6 +43,17 @@ class Sources:
             return f"{self.location.removeprefix(CATALOG_PREFIX)}.{table}"
         return f"{self.location}/{table}.parquet"
 
+    def present(self) -> list[str]:
+        """The source tables that exist here. Raises ``SchemaError`` if there is none."""
+        if self.in_catalog:
+            found = [name for name in SCHEMAS if self.spark.catalog.tableExists(self.address(name))]
+        else:
+            folder = Folder(self.spark, self.location)
+            found = [name for name in SCHEMAS if folder.has(f"{name}.parquet")]
+        if not found:
+            raise SchemaError(f"No source tables in {self.location}")
+        return found
+
     def raw(self, table: str) -> DataFrame:
         """A table's declared columns, with names and values as stored."""
         if self.in_catalog:
