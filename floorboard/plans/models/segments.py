@@ -43,7 +43,10 @@ def with_segments(profiles: DataFrame, segments: int) -> DataFrame:
     vectors = VectorAssembler(inputCols=TRAITS, outputCol="traits").transform(profiles)
     scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
     scaled = scaler.fit(vectors).transform(vectors)
-    model = KMeans(k=segments, seed=_SEED, maxIter=_MOST_ITERATIONS, tol=_SETTLED_WITHIN).fit(scaled)
+    # The default solver fails when there are fewer different profiles than segments.
+    model = KMeans(
+        k=segments, seed=_SEED, maxIter=_MOST_ITERATIONS, tol=_SETTLED_WITHIN, solver="row"
+    ).fit(scaled)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     segment = numbers[F.col("prediction")].alias("segment")

@@ -19,9 +19,8 @@ def shared_dir(spark: SparkSession) -> str:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_DIR_SETTING} to a folder that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="floorboard-")
-    spark.conf.set(SHARED_DIR_SETTING, folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="floorboard-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
