@@ -1,4 +1,4 @@
-"""The command line. Every job is a command, and its keyword arguments are that command's options."""
+"""The command line. Every job is a command, with its keyword arguments as options."""
 
 import argparse
 import inspect
@@ -9,9 +9,16 @@ from datetime import date
 
 from floorboard.catalog import Job, jobs, purpose
 from floorboard.session import build_session
+from floorboard.sources.scratch import SHARED_DIR_SETTING
 from floorboard.sources.tables import SchemaError, Sources
 
 _FROM_TEXT = {date: date.fromisoformat, int: int, float: float, str: str}
+_WRITE_OPTIONS = {
+    "parquet": {},
+    "orc": {},
+    "json": {"ignoreNullFields": False},
+    "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False},
+}
 _SHOWN_ROWS = 50
 
 
@@ -24,12 +31,14 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     kind = (typing.get_args(option.annotation) or (option.annotation,))[0]
     is_list = typing.get_origin(option.annotation) is Sequence
     default = " ".join(map(str, option.default)) if is_list else option.default
+    if default is None:
+        default = f"a new folder under {SHARED_DIR_SETTING}"
     command.add_argument(
         f"--{option.name.replace('_', '-')}",
         type=_FROM_TEXT[kind],
         nargs="*" if is_list else None,
         default=option.default,
-        help=f"default: {'a new folder under spark.checkpoint.dir' if default is None else default}",
+        help=f"default: {default}",
     )
 
 
@@ -41,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose(job), description=inspect.getdoc(job))
         command.add_argument("data_dir", help="folder of the source tables, or catalog:<namespace>")
         command.add_argument("--output", help="new folder for the result; without it, it is shown")
-        command.add_argument("--format", choices=["parquet", "orc", "csv", "json"], default="parquet")
+        command.add_argument("--format", choices=_WRITE_OPTIONS, default="parquet")
         for option in _options(job):
             _add_option(command, option)
     return parser
@@ -60,8 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
     result = job(spark, given.data_dir, **{o.name: getattr(given, o.name) for o in _options(job)})
     if given.output:
-        csv_options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False}
-        result.write.save(given.output, given.format, **csv_options if given.format == "csv" else {})
+        result.write.save(given.output, given.format, **_WRITE_OPTIONS[given.format])
     else:
         result.show(_SHOWN_ROWS)
     return 0

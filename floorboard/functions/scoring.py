@@ -8,13 +8,17 @@ LEVEL_POINTS = {"minimum": 0, "expectation": 1, "goal": 2}
 BELOW_MINIMUM_POINTS = -1
 
 
-def level_points(achieved: Column, level: Column, target: Column) -> Column:
-    """The points that one level gives, judged without regard to the other levels.
+def points_if_reached(level: Column) -> Column:
+    """What reaching a level earns, null for an unknown one."""
+    return F.coalesce(*[F.when(level == name, points) for name, points in LEVEL_POINTS.items()])
+
+
+def points_if_missed(level: Column) -> Column:
+    """What missing a level earns, null for all but the minimum."""
+    return F.when(level == "minimum", BELOW_MINIMUM_POINTS)
 
-    Missing a level above the minimum gives null, as do an unknown level and a null target.
-    """
+
+def level_points(achieved: Column, level: Column, target: Column) -> Column:
+    """The points from one level, judged without regard to the others. A null target gives none."""
     reached = achieved >= target
-    points = F.when((level == "minimum") & ~reached, BELOW_MINIMUM_POINTS)
-    for name, value in LEVEL_POINTS.items():
-        points = points.when((level == name) & reached, value)
-    return points
+    return F.when(reached, points_if_reached(level)).when(~reached, points_if_missed(level))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorboard.operators.groups import with_group_totals, with_preceding
+from floorboard.operators.joins import join_on
 
 
 def cumulative_histogram(
@@ -25,17 +25,23 @@ def cumulative_histogram(
     histogram = rows.groupBy(*keys, value).agg(occurrences.alias("occurrences"))
     known = F.expr(f"nvl2({value}, occurrences, 0)")
     if chunk_width is None:
-        group = Window.partitionBy(*keys).orderBy(value)
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return histogram.withColumns(
-            {"at_or_below": F.sum(known).over(group), "group_size": F.sum(known).over(whole)}
-        )
-    sized = with_group_totals(histogram, keys, F.sum(known).alias("group_size"), spread_by=[value])
-    chunk = F.expr(f"{value} DIV {chunk_width}")
+        return _accumulated(histogram, keys, value, known)
+    histogram = histogram.withColumn("_chunk", F.expr(f"{value} DIV {chunk_width}"))
+    chunks = histogram.groupBy(*keys, "_chunk").agg(F.sum(known).alias("_chunk_size"))
+    chunks = _accumulated(chunks, keys, "_chunk", F.col("_chunk_size"))
+    in_chunk = F.sum(known).over(Window.partitionBy(*keys, "_chunk").orderBy(value))
     return (
-        with_preceding(sized, keys, [value], chunk, _below=(F.sum, known))
-        .withColumn("at_or_below", F.zeroifnull("_below") + known)
-        .drop("_below")
+        join_on(histogram, chunks, [*keys, "_chunk"])
+        .withColumn("at_or_below", F.expr("at_or_below - _chunk_size") + in_chunk)
+        .drop("_chunk", "_chunk_size")
+    )
+
+
+def _accumulated(counts: DataFrame, keys: Sequence[str], order: str, count: Column) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(order)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumns(
+        {"at_or_below": F.sum(count).over(so_far), "group_size": F.sum(count).over(whole)}
     )
 
 

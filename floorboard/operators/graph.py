@@ -33,7 +33,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
-    return with_group_totals(links, ["node"], F.expr("min(other) AS lowest"), spread_by=["other"])
+    return with_group_totals(links, ["node"], spread_by="other", lowest=F.min("other"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -1,18 +1,25 @@
 """Window aggregates for groups that may be too large for one task.
 
 A plain window moves all rows of a group to one task. That is right where the calendar bounds the
-group, such as an AE's weeks. These operators give the same answers where nothing does.
+group, such as an AE's weeks. These operators give the same answers where nothing does, by splitting
+groups. Splitting costs a few more shuffles, so on raw rows ``by_group_size`` keeps it to the groups
+that need it.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from floorboard.operators.joins import join_on, stacked
 
 SALTS = 1024
 
+# A hash bucket is crowded with this many rows and this multiple of the mean bucket's.
+SIZE_BUCKETS = 16_384
+CROWDED_ROWS = 5_000
+CROWDED_FACTOR = 4
+
 Fold = tuple[Callable[[str], Column], Column]
 
 
@@ -21,22 +28,54 @@ def sums(*names: str) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], transform: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Apply ``transform(rows, split)`` to the small groups whole and to the large ones split.
+
+    One pass over the keys counts rows in a fixed number of hash buckets. A bucket that is not
+    crowded proves all its groups small, and those are brought together in a single shuffle that
+    serves every window and aggregate by the keys. Each row takes exactly one of the two ways.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), SIZE_BUCKETS)
+    buckets = rows.groupBy(bucket.alias("bucket")).count()
+    mean, candidates = buckets.agg(
+        F.sum("count") / SIZE_BUCKETS,
+        F.expr(f"collect_list(struct(bucket, count)) FILTER (WHERE count >= {CROWDED_ROWS})"),
+    ).first()
+    crowded = [str(each) for each, size in candidates if size > CROWDED_FACTOR * mean]
+    if not crowded:
+        return transform(rows.repartition(*keys), False)
+    marked = rows.withColumn("_bucket", bucket)
+    is_crowded = F.expr(f"_bucket IN ({', '.join(crowded)})")
+    small, large = (marked.where(side).drop("_bucket") for side in (~is_crowded, is_crowded))
+    return transform(small.repartition(*keys), False).unionByName(transform(large, True))
+
+
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    split: bool = True,
+    **totals: Column,
 ) -> DataFrame:
     """Add aggregates over each row's whole group.
 
-    Rows are salted by the ``spread_by`` columns, which should tell a group's rows apart. A group's
-    totals are copied only to the salts that it uses, so a large group is spread over ``SALTS``
-    tasks while the copies never outnumber the rows.
+    To split a group, its rows are salted by ``spread_by``, a column that tells them apart. The
+    totals are copied only to the salts that the group uses, so a large group is spread over
+    ``SALTS`` tasks while the copies never outnumber the rows.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), SALTS))
-    totals = (
+    if not split:
+        group = Window.partitionBy(*keys)
+        return rows.withColumns({name: total.over(group) for name, total in totals.items()})
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    per_salt = (
         salted.groupBy(*keys)
         .agg(*aggregates, F.expr("collect_set(_salt) AS _salt"))
         .withColumn("_salt", F.explode("_salt"))
     )
-    return join_on(salted, totals, [*keys, "_salt"]).drop("_salt")
+    return join_on(salted, per_salt, [*keys, "_salt"]).drop("_salt")
 
 
 def with_preceding(
@@ -44,21 +83,25 @@ def with_preceding(
     keys: Sequence[str],
     order: Sequence[Column | str],
     chunk: Column,
+    split: bool = True,
     **folds: Fold,
 ) -> DataFrame:
     """Add aggregates over the earlier rows of each row's group, null for the first row.
 
     Each fold is ``name=(aggregate, value)``, with ``F.sum``, ``F.min`` or ``F.max`` as the
-    aggregate. ``chunk`` cuts a group into consecutive stretches of ``order``, such as minutes.
-    Each chunk is sorted on its own, headed by one row that stands for all chunks before it, so
-    only one summary per chunk is ever brought together for a whole group.
+    aggregate. To split a group, ``chunk`` cuts it into consecutive stretches of ``order``, such as
+    minutes. Each chunk is sorted on its own, headed by one row that stands for all chunks before
+    it, so only one summary per chunk is ever brought together for a whole group.
     """
 
-    def folded(window) -> dict[str, Column]:
+    def folded(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: aggregate(name).over(earlier) for name, (aggregate, _) in folds.items()}
 
-    rows = rows.withColumns({"_chunk": chunk, **{name: v for name, (_, v) in folds.items()}})
+    rows = rows.withColumns({name: value for name, (_, value) in folds.items()})
+    if not split:
+        return rows.withColumns(folded(Window.partitionBy(*keys).orderBy(*order)))
+    rows = rows.withColumn("_chunk", chunk)
     heads = (
         rows.groupBy(*keys, "_chunk")
         .agg(*[aggregate(name).alias(name) for name, (aggregate, _) in folds.items()])

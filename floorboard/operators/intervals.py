@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorboard.functions.clock import MINUTE, slot_of, slot_start
-from floorboard.operators.groups import with_preceding
+from floorboard.operators.groups import by_group_size, with_preceding
 
 
 def without_overlaps(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -14,17 +14,17 @@ def without_overlaps(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Each span is cut back to the part that no earlier span of its key reaches.
     """
-    longest = spans.groupBy(*keys, "started_at").agg(F.max("ended_at").alias("ended_at"))
-    reached = with_preceding(
-        longest,
-        keys,
-        ["started_at"],
-        slot_of("started_at", 10 * MINUTE),
-        covered_until=(F.max, F.col("ended_at")),
-    )
-    return reached.select(
-        *keys, F.greatest("started_at", "covered_until").alias("started_at"), "ended_at"
-    ).where("started_at < ended_at")
+
+    def cut_back(rows: DataFrame, split: bool) -> DataFrame:
+        longest = rows.groupBy(*keys, "started_at").agg(F.max("ended_at").alias("ended_at"))
+        minute, end = slot_of("started_at", MINUTE), F.col("ended_at")
+        return (
+            with_preceding(longest, keys, ["started_at"], minute, split, covered_until=(F.max, end))
+            .selectExpr(*keys, "greatest(started_at, covered_until) AS started_at", "ended_at")
+            .where("started_at < ended_at")
+        )
+
+    return by_group_size(spans, keys, cut_back)
 
 
 def split_at_slots(spans: DataFrame, seconds: int) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on equal keys, with null equal to null.
 
     Adaptive execution splits a frequent key over many tasks only if both sides of the join come
@@ -19,6 +21,13 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(others), equal, how).drop(*others.values())
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``join_on``, except that a null key finds nothing."""
+    return join_on(rows, table.dropna(subset=list(keys)), keys, how)
+
+
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``wanted``."""
     return join_on(rows, wanted.select(*keys).distinct(), keys, "left_semi")

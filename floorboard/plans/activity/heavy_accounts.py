@@ -19,8 +19,9 @@ def heavy_accounts(events: DataFrame, percent: int) -> DataFrame:
         .groupBy(monday_of("activity_date").alias("week_start"), "employee_code")
         .agg(F.expr("count(*) AS event_estimate"))
     )
-    week_events = F.expr("sum(event_estimate) AS week_events")
-    shares = with_group_totals(counts, ["week_start"], week_events, spread_by=["employee_code"])
+    shares = with_group_totals(
+        counts, ["week_start"], spread_by="employee_code", week_events=F.sum("event_estimate")
+    )
     return shares.where(F.col("event_estimate") * 100 >= F.col("week_events") * percent)
 
 

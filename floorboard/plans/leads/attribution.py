@@ -18,7 +18,7 @@ def channel_attribution(events: DataFrame, loans: DataFrame) -> DataFrame:
         .dropna(subset=["lead_id", "event_dtm"])
         .groupBy("lead_id")
         .agg(earliest_event(NEW_LEADS, "marketing_channel").alias("touch"))
-        .select("lead_id", "touch.marketing_channel", month_of("touch.event_dtm").alias("month_start"))
+        .select("lead_id", "touch.*")
     )
     outcomes = (
         loans.where("lead_id IS NOT NULL")
@@ -32,7 +32,7 @@ def channel_attribution(events: DataFrame, loans: DataFrame) -> DataFrame:
     )
     return (
         first_touches.join(outcomes, "lead_id", "left")
-        .groupBy("marketing_channel", "month_start")
+        .groupBy("marketing_channel", month_of("event_dtm").alias("month_start"))
         .agg(
             F.expr("count(*) AS leads"),
             F.expr("count(funded_loans) AS applied"),

@@ -1,10 +1,10 @@
 """How far and how fast AEs take the leads that they are given.
 
-A lead's events are never gathered or sorted. Its first and last events of a kind are found by
-aggregation and handed back to its rows, which are spread over many tasks if there are many.
+A lead's events are never put in order. Its first and last events of a kind are aggregates that are
+handed back to its rows, which works just as well when those are spread over many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from floorboard.functions.clock import HOUR, seconds_between
@@ -19,7 +19,7 @@ from floorboard.functions.events import (
     named,
 )
 from floorboard.operators.distribution import cumulative_histogram, quantile
-from floorboard.operators.groups import with_group_totals
+from floorboard.operators.groups import by_group_size, with_group_totals
 from floorboard.sources.tables import Sources
 
 
@@ -27,43 +27,48 @@ def _time_of(*names: str) -> Column:
     return F.when(named(*names), F.col("event_dtm"))
 
 
-def _with_arrival(
-    events: DataFrame, arrivals: tuple[str, ...], actions: tuple[str, ...], *totals: Column
-) -> DataFrame:
-    """The arrivals and actions of leads that arrived, each with ``arrived_at`` and the receiver."""
-    steps = (
-        events.where(named(*arrivals, *actions))
-        .dropna(subset=["lead_id", "event_dtm"])
-        .select("lead_id", "event_id", "event_dtm", "event_name", "employee_code")
-        .distinct()
-    )
-    arrival = earliest_event(arrivals, "employee_code").alias("arrival")
+def _lead_steps(events: DataFrame, *names: str) -> DataFrame:
+    usable = events.where(named(*names)).dropna(subset=["lead_id", "event_dtm"])
+    return usable.select("lead_id", "event_id", "event_dtm", "event_name", "employee_code")
+
+
+def _per_arrived_lead(
+    steps: DataFrame, split: bool, arrivals: tuple[str, ...], **totals: Column
+) -> GroupedData:
+    """The steps grouped by lead, with its ``arrived_at`` and the AE who received it."""
+    arrival = earliest_event(arrivals, "employee_code")
+    # Copies change no result, but no salt could spread them.
+    steps = steps.distinct() if split else steps
     return (
-        with_group_totals(steps, ["lead_id"], arrival, *totals, spread_by=["event_id"])
+        with_group_totals(steps, ["lead_id"], "event_id", split, arrival=arrival, **totals)
         .where("arrival IS NOT NULL")
-        .withColumns(
-            {
-                "employee_code": F.col("arrival.employee_code"),
-                "arrived_at": F.col("arrival.event_dtm"),
-            }
-        )
+        .withColumn("arrived_at", F.col("arrival.event_dtm"))
+        .groupBy("lead_id", "arrived_at", "arrival.employee_code")
     )
 
 
-def lead_funnel(events: DataFrame) -> DataFrame:
-    """Per receiving AE, the leads that reached credit pull, pitch and order, in that order.
-
-    The chain is closed from both ends at once: the first pull after the arrival, and the last pitch
-    before the last order. That takes one pass back over the events instead of one per stage.
-    """
-    last_order = F.max(_time_of(*ORDERS)).alias("last_order")
-    steps = _with_arrival(events, NEW_LEADS, (CREDIT_PULL, PITCH, *ORDERS), last_order)
+def _milestones(steps: DataFrame, split: bool) -> DataFrame:
+    """Close a lead's chain from both ends: the first pull after its arrival, and the last pitch
+    before its last order. That takes one pass back over the events instead of one per stage."""
     pull, pitch = _time_of(CREDIT_PULL), _time_of(PITCH)
-    leads = steps.groupBy("lead_id", "employee_code").agg(
+    return _per_arrived_lead(steps, split, NEW_LEADS, last_order=F.max(_time_of(*ORDERS))).agg(
         F.min(F.when(pull >= F.col("arrived_at"), pull)).alias("opened_at"),
         F.max(pitch).alias("last_pitch"),
         F.max(F.when(pitch <= F.col("last_order"), pitch)).alias("last_pitch_before_order"),
     )
+
+
+def _first_answers(steps: DataFrame, split: bool) -> DataFrame:
+    action = _time_of(*LEAD_WORK)
+    return _per_arrived_lead(steps, split, (WEB_LEAD,)).agg(
+        F.min(F.when(action >= F.col("arrived_at"), action)).alias("answered_at")
+    )
+
+
+def lead_funnel(events: DataFrame) -> DataFrame:
+    """Per receiving AE, the leads that reached credit pull, pitch and order, in that order."""
+    steps = _lead_steps(events, *NEW_LEADS, CREDIT_PULL, PITCH, *ORDERS)
+    leads = by_group_size(steps, ["lead_id"], _milestones)
     return leads.groupBy("employee_code").agg(
         F.expr("count(*) AS leads"),
         F.expr("count(opened_at) AS opened"),
@@ -74,13 +79,8 @@ def lead_funnel(events: DataFrame) -> DataFrame:
 
 def lead_response_time(events: DataFrame) -> DataFrame:
     """Per receiving AE, how many web leads were answered, with exact quantiles of the wait."""
-    action = _time_of(*LEAD_WORK)
-    waits = (
-        _with_arrival(events, (WEB_LEAD,), LEAD_WORK)
-        .groupBy("lead_id", "employee_code", "arrived_at")
-        .agg(F.min(F.when(action >= F.col("arrived_at"), action)).alias("answered_at"))
-        .withColumn("wait_sec", seconds_between("arrived_at", "answered_at"))
-    )
+    leads = by_group_size(_lead_steps(events, WEB_LEAD, *LEAD_WORK), ["lead_id"], _first_answers)
+    waits = leads.withColumn("wait_sec", seconds_between("arrived_at", "answered_at"))
     return (
         cumulative_histogram(waits, ["employee_code"], "wait_sec", chunk_width=HOUR)
         .groupBy("employee_code")

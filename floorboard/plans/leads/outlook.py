@@ -7,10 +7,10 @@ on the AE's leads up to the first order, which wins the lead. A lead that goes q
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorboard.functions.clock import HOUR, slot_of
+from floorboard.functions.clock import MINUTE, slot_of
 from floorboard.functions.events import ORDERS, named
 from floorboard.operators.graph import propagate
-from floorboard.operators.groups import with_preceding
+from floorboard.operators.groups import by_group_size, with_preceding
 from floorboard.operators.joins import join_on, matching, not_matching, stacked
 from floorboard.sources.scratch import saved
 from floorboard.sources.tables import Sources
@@ -18,25 +18,31 @@ from floorboard.sources.tables import Sources
 # A chain with up to this many states and kinds of move is solved within one row.
 SMALL_CHAIN = 2_000
 
+_PATH = ["employee_code", "lead_id"]
 _STATE = ["employee_code", "event_name"]
 
 
+def _with_path_so_far(events: DataFrame, split: bool) -> DataFrame:
+    return with_preceding(
+        events.distinct(),
+        _PATH,
+        ["event_dtm", "event_id"],
+        slot_of("event_dtm", MINUTE),
+        split,
+        previous=(F.max, F.struct("event_dtm", "event_id", "event_name")),
+        already_won=(F.max, named(*ORDERS)),
+    )
+
+
 def path_steps(events: DataFrame) -> DataFrame:
     """How often each AE's paths enter a state from each ``previous`` one.
 
     A null ``previous`` is the start of a path, and a null ``event_name`` the state of having won.
     """
-    columns = ["employee_code", "lead_id", "event_dtm", "event_id", "event_name"]
-    paths = with_preceding(
-        events.select(*columns).dropna().distinct(),
-        ["employee_code", "lead_id"],
-        ["event_dtm", "event_id"],
-        slot_of("event_dtm", HOUR),
-        previous=(F.max, F.struct("event_dtm", "event_id", "event_name")),
-        already_won=(F.max, named(*ORDERS)),
-    )
+    usable = events.select(*_PATH, "event_dtm", "event_id", "event_name").dropna()
     return (
-        paths.where("already_won IS NOT TRUE")
+        by_group_size(usable, _PATH, _with_path_so_far)
+        .where("already_won IS NOT TRUE")
         .groupBy(
             "employee_code",
             F.expr("previous.event_name AS previous"),

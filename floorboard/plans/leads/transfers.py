@@ -6,17 +6,16 @@ from pyspark.sql import functions as F
 from floorboard.functions.clock import MINUTE, seconds_between, slot_of
 from floorboard.functions.events import TRANSFER_IN, TRANSFER_OUT, named
 from floorboard.operators.graph import page_rank
-from floorboard.operators.groups import with_preceding
+from floorboard.operators.groups import by_group_size, with_preceding
 from floorboard.sources.tables import Sources
 
 
-def transfer_halves(events: DataFrame) -> DataFrame:
-    """The transfers out and in that have a lead and a time, once each."""
-    return (
-        events.where(named(TRANSFER_OUT, TRANSFER_IN))
-        .dropna(subset=["lead_id", "event_dtm"])
-        .select("lead_id", "event_id", "event_dtm", "event_name", "employee_code")
-        .distinct()
+def _with_last_transfer_out(halves: DataFrame, split: bool) -> DataFrame:
+    sent = F.when(named(TRANSFER_OUT), F.struct("event_dtm", "event_id", "employee_code"))
+    outs_first = ["event_dtm", named(TRANSFER_IN)]
+    minute = slot_of("event_dtm", MINUTE)
+    return with_preceding(
+        halves.distinct(), ["lead_id"], outs_first, minute, split, sent=(F.max, sent)
     )
 
 
@@ -26,16 +25,14 @@ def transfer_flows(events: DataFrame) -> DataFrame:
     A transfer in belongs to its lead's latest transfer out at or before it. That is carried along
     the lead's timeline, so halves are never paired off against each other.
     """
-    sent = F.when(named(TRANSFER_OUT), F.struct("event_dtm", "event_id", "employee_code"))
-    timeline = with_preceding(
-        transfer_halves(events.where("employee_code IS NOT NULL")),
-        ["lead_id"],
-        ["event_dtm", named(TRANSFER_IN)],
-        slot_of("event_dtm", 10 * MINUTE),
-        sent=(F.max, sent),
+    halves = (
+        events.where(named(TRANSFER_OUT, TRANSFER_IN))
+        .select("lead_id", "event_id", "event_dtm", "event_name", "employee_code")
+        .dropna()
     )
     return (
-        timeline.where(named(TRANSFER_IN))
+        by_group_size(halves, ["lead_id"], _with_last_transfer_out)
+        .where(named(TRANSFER_IN))
         .groupBy(F.expr("sent.employee_code AS from_code"), F.expr("employee_code AS to_code"))
         .agg(
             F.expr("count(*) AS transfers"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorboard.functions.loans import is_refi
-from floorboard.operators.joins import matching
+from floorboard.operators.joins import look_up
 from floorboard.plans.people.assignments import divisions_on
 from floorboard.sources.tables import Sources
 
@@ -20,17 +20,14 @@ def carryover_loans(loans: DataFrame, moves: DataFrame) -> DataFrame:
         .agg(F.expr("min(division) != max(division) AS transferred"))
         .where("transferred")
     )
-    funded = matching(
-        loans.dropna(subset=["loan_num", "employee_code", "application_dtm", "funded_date"]).select(
-            "employee_code",
-            "loan_num",
-            F.to_date("application_dtm").alias("from_day"),
-            F.to_date("funded_date").alias("to_day"),
-            (~is_refi()).alias("is_other"),
-        ),
-        transferred,
-        ["employee_code"],
+    all_funded = loans.dropna(subset=["loan_num", "application_dtm", "funded_date"]).select(
+        "employee_code",
+        "loan_num",
+        F.to_date("application_dtm").alias("from_day"),
+        F.to_date("funded_date").alias("to_day"),
+        (~is_refi()).alias("is_other"),
     )
+    funded = look_up(all_funded.distinct(), transferred, ["employee_code"])
     days = funded.selectExpr("employee_code", "explode(array(from_day, to_day)) AS day")
     divisions = divisions_on(days, moves)
     for end in ("from", "to"):
@@ -47,6 +44,6 @@ def carryover_loans(loans: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def run_carryover_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loans that transferred AEs took along, which count for a division that did not win them."""
+    """The loans that transferred AEs took along, and that now count for their new division."""
     sources = Sources(spark, data_dir)
     return carryover_loans(sources.loans, sources.moves)

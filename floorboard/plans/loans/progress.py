@@ -28,7 +28,8 @@ def pullthrough_cohorts(loans: DataFrame) -> DataFrame:
         .withColumn("days_to_fund", days_between("started", "funded"))
     )
     return (
-        per_loan.groupBy("employee_code", "program_class", month_of("started").alias("cohort_month"))
+        per_loan.withColumn("cohort_month", month_of("started"))
+        .groupBy("employee_code", "program_class", "cohort_month")
         .agg(
             F.expr("count(*) AS loan_count"),
             F.expr("count(days_to_fund) AS funded"),
@@ -79,13 +80,14 @@ def time_to_fund_curve(loans: DataFrame, report_date: date) -> DataFrame:
     observed. The windows run over one row per class and age in days.
     """
     last_day = F.least(F.to_date(first_ending()), F.lit(report_date))
+    age = ["program_class", "age_days"]
     ages = (
         _classified(loans)
         .withColumn("age_days", days_between("pre_in_process_dtm", last_day))
         .where("age_days >= 0")
         .withColumn("is_funded", F.to_date("funded_date").eqNullSafe(last_day))
         .withColumn("is_lost", ~F.col("is_funded") & (F.to_date(F.least(*LOSSES)) == last_day))
-        .groupBy("program_class", "age_days")
+        .groupBy(*age)
         .agg(
             F.expr("count(*) AS loans"),
             F.expr("count_if(is_funded) AS funded"),
@@ -99,7 +101,7 @@ def time_to_fund_curve(loans: DataFrame, report_date: date) -> DataFrame:
         .withColumn("still_open", F.product(F.expr("1 - (funded + lost) / at_risk")).over(so_far))
         .withColumn("open_before", F.lag("still_open", default=1.0).over(so_far))
         .withColumn("funded_share", F.expr("sum(open_before * funded / at_risk)").over(so_far))
-        .select("program_class", "age_days", "at_risk", "funded", "lost", "still_open", "funded_share")
+        .select(*age, "at_risk", "funded", "lost", "still_open", "funded_share")
     )
 
 

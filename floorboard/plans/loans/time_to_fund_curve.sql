@@ -20,7 +20,8 @@ ages AS (
 survival AS (
     SELECT *, product(1 - (funded + lost) / at_risk) OVER by_age AS still_open,
            coalesce(product(1 - (funded + lost) / at_risk)
-                    OVER (by_age ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS open_before
+                    OVER (by_age ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1)
+               AS open_before
     FROM ages
     WINDOW by_age AS (PARTITION BY program_class ORDER BY age_days)
 )

@@ -30,19 +30,16 @@ _STANDING = ["step", "wait_band"]
 
 def _with_standing(loans: DataFrame) -> DataFrame:
     """The furthest ``step`` before the day ``as_of`` and the wait since; null unless open then."""
-    as_of = F.col("as_of")
-    furthest = F.coalesce(
-        *[
-            F.when(F.col(step) < as_of, F.struct(F.lit(step).alias("step"), F.col(step).alias("at")))
-            for step in reversed(_OPEN_STEPS)
-        ]
-    )
-    standing = F.when(~(first_ending() < as_of).eqNullSafe(True), furthest)
-    band = F.floor(days_between("standing.at", as_of) / WAIT_BAND_DAYS)
+    reached = [
+        F.expr(f"if({step} < as_of, struct('{step}' AS step, {step} AS since), NULL)")
+        for step in reversed(_OPEN_STEPS)
+    ]
+    has_ended = (first_ending() < F.col("as_of")).eqNullSafe(True)
+    band = F.floor(days_between("furthest.since", "as_of") / WAIT_BAND_DAYS)
     return (
         loans.where("application_dtm < as_of")
-        .withColumn("standing", standing)
-        .withColumns({"step": F.col("standing.step"), "wait_band": F.least(band, F.lit(WAIT_BANDS))})
+        .withColumn("furthest", F.when(~has_ended, F.coalesce(*reached)))
+        .select("*", "furthest.step", F.least(band, F.lit(WAIT_BANDS)).alias("wait_band"))
     )
 
 

@@ -4,7 +4,6 @@ Both are logistic regressions that learn from the loans before a cut-off day and
 it, so the outcomes returned beside the scores are a true holdout.
 """
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -24,36 +23,21 @@ TRAINED_UNTIL = date(2023, 11, 1)
 # Stand-ins for unknown values, near the middle of each range.
 TYPICAL_CREDIT_SCORE = 700
 TYPICAL_AMOUNT = 250_000
+TYPICAL_DAYS_UNTIL = {"pre_in_process_dtm": 1, "approved_date": 21}
 
 _PROGRAM_WORD_SLOTS = 256
 _REGULARIZATION = 0.02
 
 
-@dataclass(frozen=True)
-class Wait:
-    """The days from a loan's application to a step, with a stand-in where they make no sense."""
+def _wait_for(step: str) -> Column:
+    """How much longer than usual the step took from the application, on a log scale."""
+    days = days_between("application_dtm", step)
+    return F.when(days >= 0, F.log((days + 1) / (TYPICAL_DAYS_UNTIL[step] + 1)))
 
-    step: str
-    typical_days: int
 
-    def feature(self) -> Column:
-        days = days_between("application_dtm", self.step)
-        return F.log1p(F.when(days >= 0, days).otherwise(self.typical_days))
-
-
-WAIT_FOR_PREIP = Wait("pre_in_process_dtm", 1)
-WAIT_FOR_APPROVAL = Wait("approved_date", 21)
-
-
-def _examples(loans: DataFrame, usable: Column, outcome: Column, dated: str, wait: Wait) -> DataFrame:
-    """The usable loans with their traits. A loan stored twice has no one outcome and is left out."""
-    columns = {
-        "usable": usable,
-        "outcome": outcome,
-        "dated": F.col(dated),
-        "wait": wait.feature(),
-        **{name: F.col(name) for name in ("uw_program_nm", "loan_amount", "credit_score")},
-    }
+def _examples(loans: DataFrame, **columns: Column) -> DataFrame:
+    """The ``usable`` loans with their traits. One stored twice has no single outcome to learn."""
+    columns |= {name: F.col(name) for name in ("uw_program_nm", "loan_amount", "credit_score")}
     return (
         loans.where("loan_num IS NOT NULL")
         .groupBy("loan_num")
@@ -65,16 +49,24 @@ def _examples(loans: DataFrame, usable: Column, outcome: Column, dated: str, wai
 
 def funding_examples(loans: DataFrame) -> DataFrame:
     """Loans at PreIP. The outcome is 1 if funded, 0 if lost and null while open."""
-    usable = F.expr("application_dtm IS NOT NULL AND pre_in_process_dtm IS NOT NULL")
-    outcome = F.when(F.isnotnull("funded_date"), 1).when(F.coalesce(*LOSSES).isNotNull(), 0)
-    return _examples(loans, usable, outcome, "application_dtm", WAIT_FOR_PREIP)
+    return _examples(
+        loans,
+        usable=F.expr("application_dtm IS NOT NULL AND pre_in_process_dtm IS NOT NULL"),
+        outcome=F.when(F.isnotnull("funded_date"), 1).when(F.coalesce(*LOSSES).isNotNull(), 0),
+        dated=F.col("application_dtm"),
+        wait=_wait_for("pre_in_process_dtm"),
+    )
 
 
 def opt_out_examples(loans: DataFrame) -> DataFrame:
     """Approved refi loans. The outcome is 1 if the customer left, 0 if funded and else null."""
-    usable = is_refi() & F.isnotnull("approved_date")
-    outcome = F.when(is_opt_out(), 1).when(F.isnotnull("funded_date"), 0)
-    return _examples(loans, usable, outcome, "approved_date", WAIT_FOR_APPROVAL)
+    return _examples(
+        loans,
+        usable=is_refi() & F.isnotnull("approved_date"),
+        outcome=F.when(is_opt_out(), 1).when(F.isnotnull("funded_date"), 0),
+        dated=F.col("approved_date"),
+        wait=_wait_for("approved_date"),
+    )
 
 
 def _with_features(examples: DataFrame) -> DataFrame:
@@ -112,7 +104,9 @@ def score(examples: DataFrame, model_dir: str, name: str) -> DataFrame:
     return scored.select("loan_num", "outcome", vector_to_array("probability")[1].alias(name))
 
 
-def _learn_and_score(examples: DataFrame, cutoff: date, model_dir: str | None, name: str) -> DataFrame:
+def _learn_and_score(
+    examples: DataFrame, cutoff: date, model_dir: str | None, name: str
+) -> DataFrame:
     model_dir = model_dir or new_work_dir(examples.sparkSession, "loan-model")
     examples = saved(examples, "loan-examples")
     is_earlier = F.col("dated") < midnight(cutoff)

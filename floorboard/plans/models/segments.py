@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floorboard.functions.events import NEW_LEADS, WEB_LEAD, named
 from floorboard.functions.roster import is_active
-from floorboard.operators.joins import join_on
+from floorboard.operators.joins import look_up
 from floorboard.plans.phones.daily import daily_calls
 from floorboard.sources.scratch import saved
 from floorboard.sources.tables import Sources
@@ -31,8 +31,8 @@ def work_profiles(sources: Sources) -> DataFrame:
         .groupBy("employee_code")
         .agg(F.avg(named(WEB_LEAD).cast("int")).alias("web_share"))
     )
-    seats = sources.roster.where(is_active()).select("employee_code", "extension").dropna().distinct()
-    return join_on(join_on(seats, phones, ["extension"]), lead_mix, ["employee_code"])
+    seats = sources.roster.where(is_active()).select("employee_code", "extension").distinct()
+    return look_up(look_up(seats, phones, ["extension"]), lead_mix, ["employee_code"])
 
 
 def with_segments(profiles: DataFrame, segments: int) -> DataFrame:

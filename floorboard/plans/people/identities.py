@@ -1,7 +1,7 @@
 """Employee codes that share logins or extensions.
 
-The report finds an AE's events by code, their headcount by login and their calls by extension. Where
-codes share one of these, as after a rehire, work can land on the wrong line.
+The report finds an AE's events by code, their headcount by login and their calls by extension.
+Where codes share one of these, as after a rehire, work can land on the wrong line.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +26,7 @@ def ae_identity_clusters(roster: DataFrame) -> DataFrame:
         .where("value != ''")
         .distinct()
     )
-    links = with_group_totals(
-        shared, ["kind", "value"], F.expr("min(source) AS target"), spread_by=["source"]
-    )
+    links = with_group_totals(shared, ["kind", "value"], spread_by="source", target=F.min("source"))
     components = connected_components(links).withColumnRenamed("node", "employee_code")
     clusters = (
         staff.select("employee_code")
@@ -37,7 +35,7 @@ def ae_identity_clusters(roster: DataFrame) -> DataFrame:
         .selectExpr("employee_code", "coalesce(component, employee_code) AS cluster_code")
     )
     return with_group_totals(
-        clusters, ["cluster_code"], F.expr("count(*) AS cluster_size"), spread_by=["employee_code"]
+        clusters, ["cluster_code"], spread_by="employee_code", cluster_size=F.count("*")
     )
 
 

@@ -27,7 +27,9 @@ def monthly_fundings(loans: DataFrame) -> DataFrame:
     )
 
 
-def finished_months(loans: DataFrame, moves: DataFrame, since: date, report_date: date) -> DataFrame:
+def finished_months(
+    loans: DataFrame, moves: DataFrame, since: date, report_date: date
+) -> DataFrame:
     """Refi fundings of each AE who ended a month active in a Plus division, with that division."""
     first, end = since.replace(day=1), report_date.replace(day=1)
     months = [day for day in days_from(first, end) if day.day == 1 and day < end]

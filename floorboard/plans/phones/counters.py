@@ -3,34 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floorboard.functions.clock import HOUR, slot_of
+from floorboard.functions.clock import MINUTE, slot_of
 from floorboard.functions.phones import EXTENSION_DAY
-from floorboard.operators.groups import with_preceding
+from floorboard.operators.groups import by_group_size, with_preceding
 from floorboard.plans.phones.daily import daily_calls
 from floorboard.sources.tables import Sources
 
 
+def _with_previous_reading(readings: DataFrame, split: bool) -> DataFrame:
+    """Readings of one instant are taken in rising order, so their lowest and highest suffice."""
+    instants = readings.groupBy(*EXTENSION_DAY, "captured_at").agg(
+        F.expr("min(outbound_count) AS low"), F.expr("max(outbound_count) AS high")
+    )
+    minute, reading = slot_of("captured_at", MINUTE), F.struct("captured_at", "high")
+    return with_preceding(
+        instants, EXTENSION_DAY, ["captured_at"], minute, split, previous=(F.max, reading)
+    )
+
+
 def outbound_counter_resets(snapshots: DataFrame) -> DataFrame:
     """The extension days on which the counter fell, with the calls that were really made.
 
-    Those are the last reading plus each reading just before a fall. Readings stored at the same
-    instant are taken in rising order, so only their lowest and highest matter.
+    Those are the last reading plus each reading just before a fall.
     """
-    instants = (
-        snapshots.where("outbound_count >= 0")
-        .dropna(subset=EXTENSION_DAY)
-        .groupBy(*EXTENSION_DAY, "captured_at")
-        .agg(F.expr("min(outbound_count) AS low"), F.expr("max(outbound_count) AS high"))
-    )
-    readings = with_preceding(
-        instants,
-        EXTENSION_DAY,
-        ["captured_at"],
-        slot_of("captured_at", HOUR),
-        previous=(F.max, F.struct("captured_at", "high")),
-    )
+    readings = snapshots.where("outbound_count >= 0").dropna(subset=EXTENSION_DAY)
     return (
-        readings.withColumn("fell_from", F.expr("if(low < previous.high, previous.high, NULL)"))
+        by_group_size(readings, EXTENSION_DAY, _with_previous_reading)
+        .withColumn("fell_from", F.expr("if(low < previous.high, previous.high, NULL)"))
         .groupBy(*EXTENSION_DAY)
         .agg(
             F.expr("count(fell_from) AS resets"),

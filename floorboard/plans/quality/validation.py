@@ -59,12 +59,14 @@ class ValidatedSources:
     def __init__(self, spark: SparkSession, path: str):
         self._rules = _rules()
         self._tables = {
-            name: StoredTable(spark, f"{path}/{name}", f"{ddl(name)}, verdict string", "verdict")
+            name: StoredTable(
+                spark, f"{path}/{name}", f"{ddl(name)}, verdict string", "verdict", rebalance=False
+            )
             for name in self._rules
         }
 
     def load(self, sources: Sources) -> None:
-        """Judge and store every row, in one pass per table. A wrong schema stops all of it."""
+        """Store every row with its verdict, in one pass per table, unless a schema is wrong."""
         sources.check(*self._tables)
         for name, table in self._tables.items():
             table.replace(sources.raw(name).withColumn("verdict", self._rules[name].verdict()))
@@ -83,9 +85,8 @@ class ValidatedSources:
             table.read().select(F.lit(name).alias("source_table"), "verdict")
             for name, table in self._tables.items()
         ]
-        return (
-            stacked(*verdicts).groupBy("source_table", "verdict").agg(F.expr("count(*) AS row_count"))
-        )
+        groups = stacked(*verdicts).groupBy("source_table", "verdict")
+        return groups.agg(F.expr("count(*) AS row_count"))
 
 
 def run_source_validation(

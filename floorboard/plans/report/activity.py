@@ -12,6 +12,7 @@ from floorboard.functions.events import ACTIVITY_FIGURES, NEW_LEADS, activity_su
 from floorboard.functions.periods import in_report_week, week_start
 from floorboard.functions.roster import ae_name, in_plus_division, is_active, is_active_refi_plus
 from floorboard.operators.day_ranges import on_days
+from floorboard.operators.joins import look_up
 from floorboard.sources.tables import Sources
 
 
@@ -38,17 +39,14 @@ def weekly_activity(
         .groupBy(ae_name(), "employee_code", "division", "team_desc")
         .agg(F.expr("count(*) AS roster_rows"))
     )
-    return (
-        on_days(seats, report_dates, "report_date")
-        .join(figures, ["report_date", "employee_code"], "left")
-        .selectExpr(
-            "report_date",
-            "ae_name",
-            "employee_code",
-            "division",
-            "team_desc",
-            *[f"coalesce({name}, 0) * roster_rows AS {name}" for name in ACTIVITY_FIGURES],
-        )
+    dated = on_days(seats, report_dates, "report_date")
+    return look_up(dated, figures, ["report_date", "employee_code"], "left").selectExpr(
+        "report_date",
+        "ae_name",
+        "employee_code",
+        "division",
+        "team_desc",
+        *[f"coalesce({name}, 0) * roster_rows AS {name}" for name in ACTIVITY_FIGURES],
     )
 
 
@@ -68,8 +66,7 @@ def team_headcount(takers: DataFrame, roster: DataFrame) -> DataFrame:
     """How many of each team's active Plus-division AEs are at work, going by who took a lead."""
     members = roster.where(is_active() & in_plus_division()).select("team_desc", "user_id")
     return (
-        members.distinct()
-        .join(takers, "user_id")
+        look_up(members.distinct(), takers, ["user_id"])
         .groupBy("report_date", "team_desc")
         .agg(F.expr("count(*) AS headcount"))
     )

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorboard.defaults import EVENT_LOG_START, EXCLUDED_CODES, REPORT_DATE
-from floorboard.functions.clock import day_after, days_from, midnight, month_of
-from floorboard.functions.events import NEW_LEADS, activity_amounts, named
+from floorboard.functions.clock import day_after, days_from, month_of
+from floorboard.functions.events import activity_amounts
 from floorboard.functions.loans import first_ending, is_refi
 from floorboard.functions.periods import WINDOW_CLOSES_DAYS_AGO, WINDOW_OPENS_DAYS_AGO, week_start
 from floorboard.functions.phones import EXTENSION_DAY, counter_reading
@@ -35,11 +35,6 @@ DATES_PER_PASS = 120
 _AE = ["employee_code"]
 
 
-def _once_all(*days: Column) -> Column:
-    """The first day on which all conditions hold, null if one of them never does."""
-    return F.when(F.array_size(F.array_compact(F.array(*days))) == len(days), F.greatest(*days))
-
-
 def _week_dropped(moment: str) -> Column:
     """The first report date whose week lies after the moment: the Tuesday of the next week."""
     return F.date_add(F.next_day(F.to_date(moment), "Monday"), 1)
@@ -55,6 +50,11 @@ def _loan_known() -> Column:
     return F.coalesce(day_after("application_dtm"), F.expr("DATE '0001-01-01'"))
 
 
+def _once_known(day: Column) -> Column:
+    """The day, or the first on which the loan row exists if that is later. Never stays never."""
+    return F.when(day.isNotNull(), F.greatest(day, _loan_known()))
+
+
 @dataclass(frozen=True)
 class _PastFigures:
     """Works out the figures for all report dates from ``first`` to ``last``."""
@@ -96,13 +96,13 @@ class _PastFigures:
             .groupBy(*EXTENSION_DAY, "from_day", "until_day")
             .agg(highest)
         )
-        calls = each_day(readings, "report_date").groupBy("report_date", *EXTENSION_DAY).agg(highest)
-        return with_talk(calls, self._in_some_week(self.sources.talk_time, "call_date"))
+        days = each_day(readings, "report_date").groupBy("report_date", *EXTENSION_DAY)
+        return with_talk(days.agg(highest), self._in_some_week(self.sources.talk_time, "call_date"))
 
     def month_loans(self) -> DataFrame:
         def rest_of_month(step: str, name: str) -> DayRange:
             next_month = F.add_months(month_of(step), 1)
-            return DayRange(_once_all(_loan_known(), day_after(step)), next_month, {name: 1})
+            return DayRange(_once_known(day_after(step)), next_month, {name: 1})
 
         totals = self._totals(
             self.sources.loans.where(is_refi()),
@@ -114,7 +114,7 @@ class _PastFigures:
         return each_day(totals.where("loans > 0").drop("loans"), "report_date")
 
     def open_loans(self) -> DataFrame:
-        in_process = _once_all(_loan_known(), day_after("in_process_date"))
+        in_process = _once_known(day_after("in_process_date"))
         applications = self._totals(
             self.sources.loans.where(is_refi()),
             [*_AE, "application_dtm"],
@@ -130,7 +130,7 @@ class _PastFigures:
 
     def opt_outs(self) -> DataFrame:
         def counted(ending: str, outranked: Column | None = None) -> DayRange:
-            in_week = _once_all(_loan_known(), _days_after_midnight(ending, 1))
+            in_week = _once_known(_days_after_midnight(ending, 1))
             after_approval = F.when(F.col(ending) > F.col("approved_date"), in_week)
             until = F.least(_week_dropped(ending), F.lit(outranked))
             return DayRange(after_approval, until, {"voo": 1})
@@ -146,7 +146,7 @@ class _PastFigures:
     def pullthrough(self) -> DataFrame:
         old_enough = _days_after_midnight("pre_in_process_dtm", WINDOW_CLOSES_DAYS_AGO)
         in_window = DayRange(
-            _once_all(_loan_known(), old_enough),
+            _once_known(old_enough),
             day_after("pre_in_process_dtm", WINDOW_OPENS_DAYS_AGO + 1),
             {"refi_in_window": is_refi(), "other_in_window": ~is_refi()},
         )
@@ -155,7 +155,7 @@ class _PastFigures:
             [*_AE, "loan_num"],
             in_window,
             DayRange(_loan_known(), None, {"twins": 1}),
-            DayRange(_once_all(_loan_known(), day_after("funded_date")), None, {"funded_twins": 1}),
+            DayRange(_once_known(day_after("funded_date")), None, {"funded_twins": 1}),
         )
         credited = per_loan.where("refi_in_window + other_in_window > 0").selectExpr(
             *_AE,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorboard.defaults import EXCLUDED_CODES, REPORT_DATE
 from floorboard.functions.roster import is_reported
+from floorboard.operators.joins import look_up
 from floorboard.plans.report import activity, loan_counts, phone
 from floorboard.plans.report.pullthrough import pullthrough, pullthrough_figures
 from floorboard.plans.report.scores import AE_ON_DATE, AO_MONTH, AO_WEEK, FUND, with_scores
@@ -54,7 +55,15 @@ DATED_REPORT_SCHEMA = "report_date date, " + ", ".join(map(" ".join, REPORT_COLU
 LINE_ORDER = ("team_desc", "ae_name", "employee_code")
 
 # Pull-through and the scores stay null where nothing is known, because 0 would be a verdict.
-ZERO_IF_ABSENT = ("outbounds", "talk_hours", "voo", "current_pipe", "ao_mo", "funded_mo", "headcount")
+ZERO_IF_ABSENT = (
+    "outbounds",
+    "talk_hours",
+    "voo",
+    "current_pipe",
+    "ao_mo",
+    "funded_mo",
+    "headcount",
+)
 
 
 @dataclass(frozen=True)
@@ -99,9 +108,8 @@ def assemble(lines: DataFrame, per_ae: Sequence[DataFrame], headcount: DataFrame
         f"coalesce({name}, CAST(0 AS {kind})) AS {name}" if name in ZERO_IF_ABSENT else name
         for name, kind in REPORT_COLUMNS.items()
     ]
-    return lines.join(headcount, ["report_date", "team_desc"], "left").selectExpr(
-        "report_date", *columns
-    )
+    lines = look_up(lines, headcount, ["report_date", "team_desc"], "left")
+    return lines.selectExpr("report_date", *columns)
 
 
 def build_report(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorboard.defaults import REPORT_DATE
-from floorboard.functions.scoring import level_points
+from floorboard.functions.scoring import level_points, points_if_missed, points_if_reached
 from floorboard.plans.report.activity import activity_figures, weekly_activity
 from floorboard.plans.report.loan_counts import month_counts, month_figures
 from floorboard.plans.report.targets import prorated_targets
@@ -28,22 +28,32 @@ class Score:
     count: str
     tie_breakers: tuple[str, ...]
 
-    def best(self) -> Column:
-        """Aggregate: the winning level among rows that carry their division's ``levels``."""
+    def ladder(self) -> Column:
+        """Aggregate: a division's outcomes from best to worst, each with the count it ``needs``.
+
+        Falling short of the minimum is the last rung and needs nothing.
+        """
+        target, level = F.col(f"{self.name}_target"), F.col("expectation")
 
-        def judged(level: Column) -> Column:
-            target, name = level[f"{self.name}_target"], level["expectation"]
-            points = level_points(F.col(self.count), name, target)
-            ranking = F.struct(
+        def rungs(points: Column, needs: Column) -> Column:
+            rung = F.struct(
                 (-points).alias("minus_points"),
-                *self.tie_breakers,
                 (-target).alias("minus_target"),
-                name.alias("level"),
-                self.count,
+                level.alias("level"),
+                needs.cast("bigint").alias("needs"),
             )
-            return F.when(points.isNotNull(), ranking)
+            return F.collect_set(F.when(points.isNotNull() & target.isNotNull(), rung))
 
-        return F.min(F.array_min(F.transform("levels", judged)))
+        reached = rungs(points_if_reached(level), F.ceil(target))
+        return F.sort_array(F.concat(reached, rungs(points_if_missed(level), F.lit(0))))
+
+    def best(self) -> Column:
+        """Aggregate: the winning outcome among rows that carry their division's ladder."""
+        rung = f"{self.name}_rung"
+        ranking = ", ".join(
+            [f"{rung}.minus_points", *self.tie_breakers, f"{rung}.minus_target", f"{rung}.level"]
+        )
+        return F.expr(f"min(nvl2({rung}, struct({ranking}, {self.count}), NULL))")
 
     def outputs(self) -> list[str]:
         """The target, points and level columns, from a winning level named like the score."""
@@ -59,19 +69,22 @@ AO_MONTH = Score("ao_month", "ao_mo", ("division", "ae_name"))
 AO_WEEK = Score("ao_week", "aos", ("division", "ae_name", "team_desc"))
 
 
-def _with_levels(counts: DataFrame, prorated: DataFrame) -> DataFrame:
-    """Give each row its division's handful of levels as an array, so that no row is multiplied."""
-    level = "struct(expectation, fund_target, ao_month_target, ao_week_target)"
-    levels = prorated.groupBy("report_date", "division").agg(
-        F.expr(f"collect_set({level}) AS levels")
-    )
-    return counts.join(levels, ["report_date", "division"], "left")
+def _with_rungs(counts: DataFrame, prorated: DataFrame, *wanted: Score) -> DataFrame:
+    """Give each row the best rung that it reaches. A division's handful of levels travels as one
+    array, so that no row is multiplied."""
+    keys = ["report_date", "division"]
+    ladders = prorated.groupBy(*keys).agg(*[s.ladder().alias(f"{s.name}_ladder") for s in wanted])
+    rungs = [
+        f"get(filter({s.name}_ladder, rung -> rung.needs <= {s.count}), 0) AS {s.name}_rung"
+        for s in wanted
+    ]
+    return counts.join(ladders, keys, "left").selectExpr("*", *rungs)
 
 
 def scores(counts: DataFrame, prorated: DataFrame, score: Score) -> DataFrame:
     """One row per AE that any level gives points to."""
     return (
-        _with_levels(counts, prorated)
+        _with_rungs(counts, prorated, score)
         .groupBy(*AE_ON_DATE)
         .agg(score.best().alias(score.name))
         .where(f"{score.name} IS NOT NULL")
@@ -83,7 +96,7 @@ def with_scores(counts: DataFrame, prorated: DataFrame, *wanted: Score) -> DataF
     """Add each AE's scores to all their rows, without computing ``counts`` a second time."""
     per_ae = Window.partitionBy(*AE_ON_DATE)
     return (
-        _with_levels(counts, prorated)
+        _with_rungs(counts, prorated, *wanted)
         .withColumns({score.name: score.best().over(per_ae) for score in wanted})
         .selectExpr(*counts.columns, *[column for score in wanted for column in score.outputs()])
     )

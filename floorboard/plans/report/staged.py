@@ -88,7 +88,10 @@ class StagedRun:
 
         tables = {name: self.stage(name) for name in self._builders()}
         tables["scorecard"] = self.scorecard.read(today)
-        counts = [t.selectExpr(f"'{n}' AS stage", "count(*) AS row_count") for n, t in tables.items()]
+        counts = [
+            rows.selectExpr(f"'{name}' AS stage", "count(*) AS row_count")
+            for name, rows in tables.items()
+        ]
         self.row_counts.replace(self._with_date(stacked(*counts)), today)
         self._stages.remove()
         return self.row_counts.read(today).drop("report_date")

@@ -11,5 +11,6 @@ teams AS (
     FROM members
     GROUP BY team_desc, headcount
 )
-SELECT *, if(headcount > 0, rank() OVER (ORDER BY points_per_head DESC NULLS LAST), NULL) AS team_rank
+SELECT *,
+       if(headcount > 0, rank() OVER (ORDER BY points_per_head DESC NULLS LAST), NULL) AS team_rank
 FROM teams

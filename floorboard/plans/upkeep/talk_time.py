@@ -32,6 +32,10 @@ def _seconds_in(state: str) -> Column:
     return F.zeroifnull(F.sum(seconds).cast("bigint"))
 
 
+def _marked(days: DataFrame, refreshed: bool) -> DataFrame:
+    return days.withColumns({"refreshed": F.lit(refreshed), "week_start": monday_of("call_date")})
+
+
 class TalkTimeTable:
     """A stored copy of talk time with one row per extension and day, separated by week."""
 
@@ -48,7 +52,7 @@ class TalkTimeTable:
         if not self.rows.version():
             highest = [F.max(total).alias(total) for total in TOTAL_OF_STATE.values()]
             days = talk_time.dropna(subset=EXTENSION_DAY).groupBy(*EXTENSION_DAY).agg(*highest)
-            self.rows.replace(self._marked(days, refreshed=False))
+            self.rows.replace(_marked(days, refreshed=False))
 
     def refresh(self, raw_states: DataFrame) -> None:
         """Replace the extension days that the spans touch, which must bring those days in full.
@@ -60,19 +64,16 @@ class TalkTimeTable:
             not_matching(broken, self.quarantine.read(), broken.columns), broken.columns
         )
         totals = state_totals(conform(raw_states, "phone_states"))
-        with cached(self._marked(totals, refreshed=True)) as days:
+        with cached(_marked(totals, refreshed=True)) as days:
             stored = self.rows.read(self.rows.partitions_of(days))
-            self.rows.upsert(not_matching(days, stored, days.columns), ["week_start", *EXTENSION_DAY])
+            changed = not_matching(days, stored, days.columns)
+            self.rows.upsert(changed, ["week_start", *EXTENSION_DAY])
 
     def talk_time(self) -> DataFrame:
         """The current table, under the source's column names."""
         source_names = {"extension": "reporting", "call_date": "talk_date"}
         return self.rows.read().drop("week_start").withColumnsRenamed(source_names)
 
-    @staticmethod
-    def _marked(days: DataFrame, refreshed: bool) -> DataFrame:
-        return days.withColumns({"refreshed": F.lit(refreshed), "week_start": monday_of("call_date")})
-
 
 def run_talk_time_refresh(
     spark: SparkSession, data_dir: str, work_dir: str | None = None

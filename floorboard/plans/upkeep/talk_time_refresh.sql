@@ -3,7 +3,8 @@ WITH pieces AS (
            epoch_us(least(ended_at, day_start + INTERVAL 1 DAY))
                - epoch_us(greatest(started_at, day_start)) AS micros
     FROM (
-        SELECT *, unnest(range(date_trunc('day', started_at), ended_at, INTERVAL 1 DAY)) AS day_start
+        SELECT *,
+               unnest(range(date_trunc('day', started_at), ended_at, INTERVAL 1 DAY)) AS day_start
         FROM ${covered_spans}
         WHERE agent_state IN ('talk', 'idle')
     )

@@ -14,6 +14,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One report generates more classes than the default cache holds, and streams rerun it often.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A class loader per session would make every restarted stream compile them all again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column expression makes plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

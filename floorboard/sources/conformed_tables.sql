@@ -31,7 +31,8 @@ event_rows AS (
            lower(rtrim(event_name, ' ')) IN ('web lead', 'router call') AS is_lead,
            lower(rtrim(event_name, ' ')) IN ('credit pull', 'pitch', 'follow up', 'voicemail')
                AS is_work,
-           lower(rtrim(event_name, ' ')) IN ('appraisal order', 'initial scrub cleared') AS is_order,
+           lower(rtrim(event_name, ' ')) IN ('appraisal order', 'initial scrub cleared')
+               AS is_order,
            activity_date, event_dtm, lead_id, loaded_at
     FROM ae_events
 ),

@@ -39,15 +39,23 @@ class _Commit:
 class StoredTable:
     """A table at ``path``, optionally separated by one column of dates, numbers or plain words.
 
-    Partitions are named by the text of their value, such as ``2024-01-25``.
+    Partitions are named by the text of their value, such as ``2024-01-25``. Before they are
+    written, a shuffle gathers each small one in one file and spreads each large one over many.
+    A table with only a few partitions can do without that, by ``rebalance=False``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
+        self._rebalance = rebalance
         self._folder = Folder(spark, path)
 
     def version(self) -> int:
@@ -153,12 +161,10 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         write = f"data/write_id=w{uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names).to(self.schema)
-        if self.partition_by:
-            # Rebalancing gathers a small partition in one file and spreads a large one over many.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        writer.parquet(self._folder.child(write))
+        columns = [self.partition_by] if self.partition_by else []
+        if self._rebalance:
+            rows = rows.hint("rebalance", *columns)
+        rows.write.parquet(self._folder.child(write), partitionBy=self.partition_by)
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> dict[str, str]:

@@ -18,13 +18,12 @@ _AE_WEEK = ["employee_code", "week_start"]
 
 def goals_reached(orders: DataFrame, goals: DataFrame) -> DataFrame:
     """The time of the order with which each AE's week reached their ``goal``."""
-    counted = with_preceding(
-        orders, _AE_WEEK, ["event_dtm"], slot_of("event_dtm", 10 * MINUTE), earlier=(F.sum, F.lit(1))
-    )
-    numbered = counted.withColumn("goal", F.expr("CAST(zeroifnull(earlier) + 1 AS BIGINT)"))
-    return join_on(numbered, goals, ["employee_code", "goal"]).selectExpr(
-        *_AE_WEEK, "CAST(goal AS INT) AS goal", "event_dtm AS reached_at"
+    minute = slot_of("event_dtm", MINUTE)
+    counted = with_preceding(orders, _AE_WEEK, ["event_dtm"], minute, earlier=(F.sum, F.lit(1)))
+    goals_met = counted.selectExpr(
+        *_AE_WEEK, "zeroifnull(earlier) + 1 AS goal", "event_dtm AS reached_at"
     )
+    return join_on(goals_met, goals, ["employee_code", "goal"])
 
 
 class GoalNotices(StreamingJob):

@@ -14,7 +14,7 @@ LATE_AFTER_SECONDS = DAY
 
 
 class EventIntake(StreamingJob):
-    """Stores each event once under its business day, and sets aside those that cannot be counted."""
+    """Stores each event once under its business day, and sets aside the unusable ones."""
 
     def __init__(self, sources: Sources, work_dir: str | None = None):
         super().__init__(sources, work_dir)
@@ -28,7 +28,8 @@ class EventIntake(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         append_once(self.quarantine, batch.where("reason IS NOT NULL"), batch_id)
-        append_once(self.events, unseen_events(self.events, batch.where("reason IS NULL")), batch_id)
+        new_events = unseen_events(self.events, batch.where("reason IS NULL"))
+        append_once(self.events, new_events, batch_id)
 
     def result(self) -> DataFrame:
         return self.events.read().select("event_id", *REQUIRED_COLUMNS, "event_dtm", "is_late")

@@ -6,10 +6,15 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from floorboard.sources.arrivals import read_feed
+from floorboard.sources.files import Folder
 from floorboard.sources.scratch import cached, new_work_dir
 from floorboard.sources.stored import StoredTable
 from floorboard.sources.tables import Sources, conform
 
+# The part of a job's folder in which a replay keeps its copies of the feeds.
+INBOX = "inbox"
+
 
 class StreamingJob(ABC):
     """A Structured Streaming query that keeps stored tables under ``work_dir`` current.
@@ -41,7 +46,7 @@ class StreamingJob(ABC):
         """Store what the job needs from the tables that stand still, unless it has before."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Take in new rows at an interval such as ``"1 minute"``, or those waiting and then stop."""
+        """Take in rows at an interval such as ``"1 minute"``, or else only those now waiting."""
         self.prepare()
         conformed = [conform(rows, feed) for rows, feed in zip(streams, self.feeds, strict=True)]
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -54,6 +59,17 @@ class StreamingJob(ABC):
             .start()
         )
 
+    def follow(
+        self, every: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
+        """``start`` on the files that land in the feeds' own folders among the sources."""
+        spark = self.sources.spark
+        if Folder(spark, self.work_dir).has(INBOX):
+            raise ValueError(f"{self.work_dir} has already counted a replayed copy of the feeds")
+        paths = {feed: self.sources.address(feed) for feed in self.feeds}
+        streams = [read_feed(spark, feed, path, files_per_batch) for feed, path in paths.items()]
+        return self.start(*streams, every=every)
+
     def table(self, name: str, schema: str, partition_by: str | None = None) -> StoredTable:
         """One of the job's stored tables."""
         return StoredTable(self.sources.spark, f"{self.work_dir}/{name}", schema, partition_by)

@@ -10,6 +10,7 @@ from floorboard.defaults import EXCLUDED_CODES, REPORT_DATE
 from floorboard.functions.events import ACTIVITY_FIGURES, activity_amounts
 from floorboard.functions.periods import in_report_week
 from floorboard.functions.phones import EXTENSION_DAY, counter_reading
+from floorboard.operators.day_ranges import on_days
 from floorboard.operators.groups import sums
 from floorboard.operators.joins import stacked
 from floorboard.plans.report.activity import leads_taken
@@ -84,7 +85,7 @@ class LiveScorecard(StreamingJob):
 
     def _report_from(self, live: DataFrame) -> DataFrame:
         def part(figures: DataFrame, *columns: str) -> DataFrame:
-            return figures.select(*columns).dropna().withColumn("report_date", F.lit(self.report_date))
+            return on_days(figures.select(*columns).dropna(), [self.report_date], "report_date")
 
         loans = self.loan_figures.read()
         talk_time = self.sources.talk_time.where(in_report_week("call_date", self.report_date))

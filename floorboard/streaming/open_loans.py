@@ -59,8 +59,9 @@ class OpenLoans(StreamingJob):
         changed_before = before.where("update_id IS NOT NULL")
         with cached(outranking(batch, changed_before, _LOAN, change_order())) as newer:
             after = stacked(not_matching(before, newer, _LOAN), newer)
-            affected = stacked(newer, matching(before, newer, _LOAN))
-            self.counts.upsert(_open_counts(matching(after, affected, _AE)), _AE, scope=affected)
+            owners = stacked(matching(before, newer, _LOAN), newer).select(*_AE)
+            with cached(owners.distinct()) as affected:
+                self.counts.upsert(_open_counts(matching(after, affected, _AE)), _AE, affected)
             self.states.upsert(newer, _LOAN)
 
     def result(self) -> DataFrame:

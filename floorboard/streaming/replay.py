@@ -1,6 +1,6 @@
-"""Running a streaming job over stored feeds, to backfill its tables."""
+"""Running a streaming job over feeds that have already arrived."""
 
-import math
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame
@@ -8,27 +8,31 @@ from pyspark.sql import DataFrame
 from floorboard.sources.arrivals import batch_number, read_feed
 from floorboard.sources.files import Folder
 from floorboard.sources.tables import Sources
-from floorboard.streaming.job import StreamingJob
+from floorboard.streaming.job import INBOX, StreamingJob
 
 BATCHES = 3
 
 
 class _Inbox:
-    """A feed that is not stored as enough files, cut into deliveries in its order of arrival."""
+    """A copy of a feed, cut into deliveries in its order of arrival."""
 
-    def __init__(self, sources: Sources, table: str, path: str, batches: int):
-        self._folder = Folder(sources.spark, path)
-        if not self._folder.has("cut.done"):
+    def __init__(self, sources: Sources, table: str, folder: Folder, batches: int):
+        feed = sources.raw(table)
+        origin = hashlib.sha256(repr(sorted(feed.inputFiles())).encode()).hexdigest()
+        if not folder.has("cut.done"):
             attempt = f"cut-{uuid.uuid4().hex}"
-            feed = sources.raw(table)
             numbered = feed.withColumn("delivery", batch_number(feed, table, batches))
-            numbered.write.partitionBy("delivery").parquet(self._folder.child(attempt))
-            self._folder.create_text("cut.done", attempt)
-        self.stream = read_feed(sources.spark, table, self._folder.child("delivered-*"))
+            numbered.write.partitionBy("delivery").parquet(folder.child(attempt))
+            folder.create_text("cut.done", f"{attempt}\n{origin}")
+        self._folder = folder
+        self._cut, cut_from = folder.read_text("cut.done").splitlines()
+        if cut_from != origin:
+            raise ValueError(f"{folder.path} was cut from other files of {table}; use a new folder")
+        self.stream = read_feed(sources.spark, table, folder.child("delivered-*"))
 
     def deliver(self, number: int) -> None:
         """Let one delivery appear in the stream, unless it is empty or has appeared before."""
-        waiting = f"{self._folder.read_text('cut.done')}/delivery={number}"
+        waiting = f"{self._cut}/delivery={number}"
         if self._folder.has(waiting):
             self._folder.move(waiting, f"delivered-{number}")
 
@@ -41,13 +45,14 @@ def replay(job: StreamingJob, batches: int = BATCHES) -> DataFrame:
     """
     sources, streams, inboxes = job.sources, [], []
     for table in job.feeds:
+        folder = Folder(sources.spark, f"{job.work_dir}/{INBOX}/{table}")
         files = 0 if sources.in_catalog else len(sources.raw(table).inputFiles())
-        if files >= batches:
-            per_batch = math.ceil(files / batches)
-            streams.append(read_feed(sources.spark, table, sources.address(table), per_batch))
-        else:
-            inboxes.append(_Inbox(sources, table, f"{job.work_dir}/inbox/{table}", batches))
+        if files < batches or folder.count():
+            inboxes.append(_Inbox(sources, table, folder, batches))
             streams.append(inboxes[-1].stream)
+        else:
+            path = sources.address(table)
+            streams.append(read_feed(sources.spark, table, path, files // batches))
     for number in range(batches if inboxes else 1):
         for inbox in inboxes:
             inbox.deliver(number)

@@ -77,9 +77,9 @@ class WorkSessions(StreamingJob):
                 return
             if not has_taken(self.sessions, batch_id):
                 weeks = self.sessions.partitions_since(first_week)
-                joined = join_stretches(stacked(self.sessions.read(weeks), hourly_stretches(events)))
-                dated = joined.withColumn("end_week", monday_of("ended_at"))
-                self.sessions.replace(dated, weeks, {"batch_id": batch_id})
+                stretches = stacked(self.sessions.read(weeks), hourly_stretches(events))
+                joined = join_stretches(stretches).withColumn("end_week", monday_of("ended_at"))
+                self.sessions.replace(joined, weeks, {"batch_id": batch_id})
             self.seen.append(events)
 
     def result(self) -> DataFrame:

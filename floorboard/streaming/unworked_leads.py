@@ -49,7 +49,7 @@ def unworked(days: DataFrame) -> DataFrame:
 
 
 class UnworkedLeads(StreamingJob):
-    """Judges a lead again whenever it gets an event or its deadline passes.
+    """Looks at a lead again whenever it gets an event or its deadline passes.
 
     The clock is the latest event time seen, and is stored with the alerts. A late event can
     withdraw an alert by showing work, or move it by showing an earlier arrival.

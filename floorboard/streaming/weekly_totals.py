@@ -7,7 +7,6 @@ from floorboard.functions.clock import monday_of
 from floorboard.functions.events import ACTIVITY_SCHEMA, NEW_LEADS, activity_sums, named
 from floorboard.functions.phones import EXTENSION_DAY, counter_reading
 from floorboard.functions.roster import in_plus_division, is_active, is_active_refi_plus
-from floorboard.operators.joins import matching
 from floorboard.sources.tables import Sources
 from floorboard.streaming.job import StreamingJob, append_once
 from floorboard.streaming.replay import replay
@@ -16,7 +15,10 @@ _WEEKDAYS = range(7)
 
 
 class WeeklyActivity(StreamingJob):
-    """Sums the five activity figures in the state store and upserts the AE weeks that changed."""
+    """Sums the five activity figures in the state store and upserts the AE weeks that changed.
+
+    The roster is consulted after the sums, so a busy account is never joined event by event.
+    """
 
     output_mode = "update"
 
@@ -26,15 +28,16 @@ class WeeklyActivity(StreamingJob):
         self.figures = self.table("figures", schema, "week_start")
 
     def changes(self, events: DataFrame) -> DataFrame:
+        staff = self.sources.roster.where(is_active_refi_plus()).select("employee_code").distinct()
         return (
             events.dropna(subset=["employee_code", "activity_date"])
             .groupBy("employee_code", monday_of("activity_date").alias("week_start"))
             .agg(*activity_sums())
+            .join(staff.withColumn("is_followed", F.lit(True)), "employee_code", "left")
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        staff = self.sources.roster.where(is_active_refi_plus())
-        self.figures.upsert(matching(batch, staff, ["employee_code"]), ["employee_code", "week_start"])
+        self.figures.upsert(batch.where("is_followed"), ["employee_code", "week_start"])
 
     def result(self) -> DataFrame:
         return self.figures.read()

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from floorboard.operators import groups
 from floorboard.session import build_session
 from floorboard.sources.files import Folder
 from tests.awkward import write_awkward_tables
@@ -50,6 +51,12 @@ def tables(tmp_path_factory):
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
 
 
+@pytest.fixture
+def low_crowding_bar(monkeypatch):
+    """Make the largest groups of the small test tables count as too large for one task."""
+    monkeypatch.setattr(groups, "CROWDED_ROWS", 30)
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Arrange for the job to be killed once, just before or after one of its coming commits."""

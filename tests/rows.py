@@ -58,8 +58,13 @@ def snapshot(calls, at="2024-01-23 10:00", **values):
     }
 
 
-def span(started_at, ended_at, state="Talk", extension="xe1"):
-    return {"reporting": extension, "agent_state": state, "started_at": started_at, "ended_at": ended_at}
+def span(started_at, ended_at):
+    return {
+        "reporting": "xe1",
+        "agent_state": "Talk",
+        "started_at": started_at,
+        "ended_at": ended_at,
+    }
 
 
 def move(move_id, effective_date, division):

@@ -13,8 +13,15 @@ from floorboard.plans.activity.lead_reach import (
     run_approx_distinct_leads,
     sketch_table,
 )
-from floorboard.plans.models import loan_outcomes
 from floorboard.plans.models.fund_forecast import FORECAST_DATE, month_end_fund_forecast
+from floorboard.plans.models.loan_outcomes import (
+    funding_examples,
+    opt_out_examples,
+    run_funding_propensity,
+    run_opt_out_risk,
+    score,
+    train,
+)
 from floorboard.plans.models.order_forecast import FIRST_FORECAST_WEEK, weekly_ao_forecast
 from floorboard.plans.models.segments import TRAITS, run_ae_work_segments
 from floorboard.sources.tables import Sources
@@ -22,19 +29,19 @@ from tests.comparing import assert_matches_statement, assert_same_rows, connect
 from tests.rows import ae, event, loan, snapshot
 
 
-@pytest.mark.parametrize("job", [loan_outcomes.run_funding_propensity, loan_outcomes.run_opt_out_risk])
+@pytest.mark.parametrize("job", [run_funding_propensity, run_opt_out_risk])
 def test_classifiers_rank_later_loans_well(spark, sample_dir, job):
     scored = job(spark, sample_dir("sf0.1")).toDF("loan_num", "label", "rawPrediction")
     assert BinaryClassificationEvaluator().evaluate(scored.dropna()) >= 0.66
 
 
-@pytest.mark.parametrize("examples", [loan_outcomes.funding_examples, loan_outcomes.opt_out_examples])
+@pytest.mark.parametrize("examples", [funding_examples, opt_out_examples])
 def test_scores_are_chances_that_ignore_how_a_loan_ended(spark, awkward_dir, tmp_path, examples):
     loans, model_dir = Sources(spark, awkward_dir).loans, str(tmp_path / "model")
-    loan_outcomes.train(examples(loans), model_dir)
+    train(examples(loans), model_dir)
 
     def chances(rows):
-        return dict(loan_outcomes.score(examples(rows), model_dir, "chance").drop("outcome").collect())
+        return dict(score(examples(rows), model_dir, "chance").drop("outcome").collect())
 
     scores = chances(loans)
     assert scores and all(0 <= chance <= 1 for chance in scores.values())
@@ -58,9 +65,9 @@ def test_which_loans_are_scored_and_their_outcomes(spark, tables):
             approved("purchase", uw_program_nm="Purchase", funded_date="2023-11-05"),
         ]
     )
-    funding = loan_outcomes.run_funding_propensity(spark, data_dir).drop("fund_chance")
+    funding = run_funding_propensity(spark, data_dir).drop("fund_chance")
     assert dict(funding.collect()) == {"open": None, "denied": 0, "rescinded": 1, "purchase": 1}
-    opting_out = loan_outcomes.run_opt_out_risk(spark, data_dir).drop("risk")
+    opting_out = run_opt_out_risk(spark, data_dir).drop("risk")
     assert dict(opting_out.collect()) == {"open": None, "denied": None, "rescinded": 1}
 
 
@@ -68,7 +75,8 @@ def test_which_loans_are_scored_and_their_outcomes(spark, tables):
 def test_fund_forecast_beats_the_straight_line(spark, sample_dir, scale):
     forecast = month_end_fund_forecast(Sources(spark, sample_dir(scale)).loans, FORECAST_DATE)
     error, straight_line_error = forecast.selectExpr(
-        "avg(abs(funded_forecast - funded_actual))", "avg(abs(funded_so_far / 0.45D - funded_actual))"
+        "avg(abs(funded_forecast - funded_actual))",
+        "avg(abs(funded_so_far / 0.45D - funded_actual))",
     ).first()
     assert error <= 0.85 * straight_line_error
 
@@ -103,7 +111,8 @@ def test_order_forecast_beats_repeating_the_last_week(spark, sample_dir, scale):
 
 def test_order_forecast_does_not_look_ahead(spark, tables):
     past = [event("Appraisal Order", day) for day in ("2023-12-24", "2023-12-25", "2023-12-31")]
-    later = [event("Appraisal Order", "2024-01-14"), event("Pitch", "2024-01-01", employee_code="e2")]
+    new_hire = event("Pitch", "2024-01-01", employee_code="e2")
+    later = [event("Appraisal Order", "2024-01-14"), new_hire]
     full, blind = (
         weekly_ao_forecast(Sources(spark, tables(ae_events=log)).events, FIRST_FORECAST_WEEK, 3)
         for log in (past + later, past)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from floorboard.operators.distribution import cumulative_histogram, quantile
 from floorboard.operators.graph import connected_components, page_rank, shortest_paths
-from floorboard.operators.groups import with_group_totals, with_preceding
+from floorboard.operators.groups import by_group_size, with_group_totals, with_preceding
 from floorboard.plans.leads.outlook import lead_stage_outlook
 from floorboard.plans.phones.concurrency import run_peak_concurrent_calls
 from floorboard.sources.tables import Sources
@@ -33,8 +33,13 @@ def edges_from(spark, edges):
     return spark.sql(f"SELECT * FROM VALUES {values} AS edges (source, target, weight)")
 
 
+def test_only_large_groups_are_split_and_no_row_is_lost(rows, low_crowding_bar):
+    ways = by_group_size(rows, ["key"], lambda part, split: part.withColumn("split", F.lit(split)))
+    assert_same_rows(ways.collect(), rows.withColumn("split", F.isnull("key")).collect())
+
+
 def test_group_totals(rows):
-    spread = with_group_totals(rows, ["key"], F.sum("value").alias("total"), spread_by=["id"])
+    spread = with_group_totals(rows, ["key"], spread_by="id", total=F.sum("value"))
     plain = rows.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
     assert_same_rows(spread.collect(), plain.collect())
 
@@ -52,8 +57,8 @@ def test_preceding_rows(rows, chunk_size):
 def test_quantiles(rows, chunk_width):
     histogram = cumulative_histogram(rows, ["key"], "value", chunk_width=chunk_width)
     counted = histogram.groupBy("key").agg(quantile("value", 25), quantile("value", 50))
-    by_sorting = [F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY value)") for p in (0.25, 0.5)]
-    plain = rows.groupBy("key").agg(*[column.cast("int") for column in by_sorting])
+    by_sorting = [f"percentile_disc({p}) WITHIN GROUP (ORDER BY value)" for p in (0.25, 0.5)]
+    plain = rows.groupBy("key").agg(*[F.expr(each).cast("int") for each in by_sorting])
     assert_same_rows(counted.collect(), plain.collect())
 
 
@@ -95,7 +100,10 @@ def test_large_markov_chains_are_solved_like_small_ones(spark, awkward_dir):
 
 
 def test_an_hour_that_the_session_zone_skips_still_counts(spark, tables):
-    calls = [span("2024-03-10 01:30", "2024-03-10 03:00"), span("2024-03-10 02:10", "2024-03-10 02:20")]
+    calls = [
+        span("2024-03-10 01:30", "2024-03-10 03:00"),
+        span("2024-03-10 02:10", "2024-03-10 02:20"),
+    ]
     one, two = datetime(2024, 3, 10, 1), datetime(2024, 3, 10, 2)
     assert_same_rows(
         run_peak_concurrent_calls(spark, tables(phone_states=calls)).collect(),

@@ -75,7 +75,7 @@ def test_nothing_is_forced_through_one_place(no_small_tables, awkward_dir, plan_
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_frequent_key_is_split_even_when_joined_to_its_own_aggregate(no_small_tables, plan_of, how):
+def test_a_frequent_key_is_split_when_joined_to_its_own_aggregate(no_small_tables, plan_of, how):
     no_small_tables.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     no_small_tables.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
     no_small_tables.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")

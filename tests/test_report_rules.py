@@ -65,22 +65,12 @@ def test_spelling_is_ignored_and_a_loan_without_program_is_in_no_class(spark, ta
 @pytest.mark.parametrize(
     ("loans", "preip", "funded_since"),
     [
-        pytest.param(
-            [("1", "2023-12-26", None), ("2", "2023-12-26 00:00:01", None), ("3", "2023-11-26", None)],
-            2,
-            0,
-            id="the window closes at midnight",
-        ),
-        pytest.param(
-            [("1", "2023-12-01", "2024-01-02"), ("1", "2023-12-01", None)],
-            4,
-            2,
-            id="twins multiply",
-        ),
-        pytest.param(
-            [(None, "2023-12-01", "2024-01-02")] * 2, 2, 0, id="no loan number, no twins"
-        ),
+        ([("1", "2023-11-25 23:59:59", None), ("2", "2023-11-26", None)], 1, 0),
+        ([("1", "2023-12-26", None), ("2", "2023-12-26 00:00:01", None)], 1, 0),
+        ([("1", "2023-12-01", "2024-01-02"), ("1", "2023-12-01", None)], 4, 2),
+        ([(None, "2023-12-01", "2024-01-02")] * 2, 2, 0),
     ],
+    ids=["opens at midnight", "closes at midnight", "twins multiply", "no number, no twins"],
 )
 def test_pullthrough(spark, tables, loans, preip, funded_since):
     rows = [loan(loan_num=n, pre_in_process_dtm=at, funded_date=funded) for n, at, funded in loans]
@@ -189,13 +179,15 @@ def test_scorecard_lines_and_their_order(spark, tables):
         loans=[loan(ae_emp_id="twice")],
     )
     lines = run_scorecard(spark, data_dir, excluded_codes=["EXCLUDED "]).collect()
-    assert [line.employee_code for line in lines] == ["teamless", "nameless", "twice", "twice", "a27x"]
-    assert (lines[0].voo, lines[0].headcount, lines[0].preip, lines[0].fund_points) == (0, 0, None, None)
+    codes = [line.employee_code for line in lines]
+    assert codes == ["teamless", "nameless", "twice", "twice", "a27x"]
+    idle = lines[0]
+    assert (idle.voo, idle.headcount, idle.preip, idle.fund_points) == (0, 0, None, None)
 
 
 def test_export_has_headings_and_stored_spellings(spark, tables, tmp_path):
     export_dir = str(tmp_path / "export")
-    run_scorecard_export(spark, tables(ae_roster=[ae("E1  ")]), excluded_codes=[], export_dir=export_dir)
+    run_scorecard_export(spark, tables(ae_roster=[ae("E1  ")]), export_dir=export_dir)
     written = spark.read.parquet(export_dir)
     assert written.columns == list(HEADINGS.values())
     assert written.first()[:4] == ("Ana Berg", "E1", "Refi Plus East", "Team 1")

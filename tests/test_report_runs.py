@@ -4,12 +4,13 @@ from datetime import date
 
 import pytest
 
-from floorboard.defaults import REPORT_DATE
-from floorboard.plans.report.history import backfill
+from floorboard.defaults import EXCLUDED_CODES, REPORT_DATE
+from floorboard.plans.report.history import backfill, past_reports
 from floorboard.plans.report.publish import publish, report_table
 from floorboard.plans.report.staged import StagedRun
 from floorboard.sources.tables import Sources
-from tests.comparing import assert_matches_statement, assert_same_rows
+from floorboard.statements import statement
+from tests.comparing import assert_matches_statement, assert_same_rows, connect
 from tests.conftest import Stopped
 from tests.rows import ae, event
 
@@ -51,6 +52,14 @@ def test_a_backfill_adds_only_missing_dates_and_sees_late_rows_late(spark, table
     )
 
 
+@pytest.mark.parametrize("days", [[TUESDAY], [date(2023, 12, 26), date(2024, 1, 2)]])
+def test_past_dates_come_out_the_same_on_their_own(spark, awkward_dir, days):
+    with connect(awkward_dir) as database:
+        history = database.sql(statement("scorecard_history")).fetchall()
+    alone = past_reports(Sources(spark, awkward_dir), days, EXCLUDED_CODES)
+    assert_same_rows(alone.collect(), [row for row in history if row[0] in days])
+
+
 def test_a_staged_run_resumes_and_clears_only_its_own_stages(
     spark, awkward_dir, tmp_path, stop_at_commit
 ):

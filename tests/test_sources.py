@@ -45,7 +45,8 @@ def test_a_wrong_schema_is_named_before_anything_is_written(spark, misshapen_dir
 def test_sources_can_come_from_a_catalog(spark, awkward_dir):
     Sources(spark, awkward_dir).raw("loans").createOrReplaceGlobalTempView("loans")
     assert Sources(spark, "catalog:global_temp").present() == ["loans"]
-    assert_matches_statement(jobs()["opt_outs"](spark, "catalog:global_temp"), "opt_outs", awkward_dir)
+    result = jobs()["opt_outs"](spark, "catalog:global_temp")
+    assert_matches_statement(result, "opt_outs", awkward_dir)
 
 
 def test_an_iteration_keeps_only_its_latest_state_in_the_shared_folder(spark):

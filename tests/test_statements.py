@@ -25,6 +25,21 @@ def test_job_on_awkward_tables(spark, awkward_dir, name):
     assert assert_matches_statement(jobs()[name](spark, awkward_dir), name, awkward_dir) > 0
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "lead_funnel",
+        "lead_response_time",
+        "lead_stage_outlook",
+        "outbound_counter_resets",
+        "peak_concurrent_calls",
+        "transfer_flows",
+    ],
+)
+def test_job_with_its_largest_groups_split(spark, awkward_dir, low_crowding_bar, name):
+    assert_matches_statement(jobs()[name](spark, awkward_dir), name, awkward_dir)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
 def test_scorecard_on_sample_tables(spark, sample_dir, scale):
     data_dir = sample_dir(scale)
@@ -32,7 +47,8 @@ def test_scorecard_on_sample_tables(spark, sample_dir, scale):
 
 
 @pytest.mark.parametrize(
-    "name", ["ae_identity_clusters", "loan_merge", "product_mix_cube", "transfer_rank", *sorted(ESTIMATES)]
+    "name",
+    ["ae_identity_clusters", "loan_merge", "product_mix_cube", "transfer_rank", *sorted(ESTIMATES)],
 )
 def test_empty_tables_give_no_rows(spark, tables, name):
     assert jobs()[name](spark, tables()).collect() == []

@@ -63,7 +63,7 @@ class Harness:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_arrival_and_a_stop_in_mid_batch(spark, awkward_dir, tmp_path, stop_at_commit, name):
+def test_shuffled_rows_and_a_stop_in_mid_batch(spark, awkward_dir, tmp_path, stop_at_commit, name):
     harness = Harness(JOBS[name], Sources(spark, awkward_dir), tmp_path)
 
     def drop_half(half):
@@ -125,6 +125,21 @@ def test_intake_of_a_feed_that_is_streamed_where_it_lies(spark, tmp_path):
     assert job.events.read().select("event_name", "remark").collect() == [("pitch", "Call BACK ")]
     assert job.quarantine.read().select("reason").collect() == [("missing_event_name",)]
 
+    pq.write_table(arrow_table("ae_events", [kept, event("Voicemail")]), feed / "3.parquet")
+    job.follow().awaitTermination()
+    assert job.result().count() == 2
+
+
+def test_a_folder_that_replayed_a_copy_is_not_fed_other_files(spark, tables, tmp_path):
+    def job():
+        return TeamHeadcount(Sources(spark, tables(ae_events=[event("Pitch")])), str(tmp_path))
+
+    replay(job())
+    with pytest.raises(ValueError, match="other files"):
+        replay(job())
+    with pytest.raises(ValueError, match="replayed copy"):
+        job().follow()
+
 
 def test_the_live_scorecard_lists_aes_before_anything_arrives(spark, tables):
     report = run_stream_scorecard(spark, tables(ae_roster=[ae()]))

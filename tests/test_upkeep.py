@@ -25,8 +25,9 @@ def test_loan_merge_survives_a_stop_a_replay_and_a_late_change(
     spark, sources, tmp_path, stop_at_commit
 ):
     extract = sources(loans=[loan(loan_num="0A"), loan(loan_num="0a "), loan(loan_num="A")])
-    newer = [update(1, "2024-01-28", "Delete", loan_num="0a"), update(2, "2024-01-28", loan_num=None)]
-    newer = sources(loan_updates=newer).raw("loan_updates")
+    deletion = update(1, "2024-01-28", "Delete", loan_num="0a")
+    numberless = update(2, "2024-01-28", loan_num=None)
+    newer = sources(loan_updates=[deletion, numberless]).raw("loan_updates")
     older = sources(loan_updates=[update(3, "2024-01-27", loan_num="0A")]).raw("loan_updates")
     table = LoanTable(spark, str(tmp_path))
     table.start_from(extract.raw("loans"))
