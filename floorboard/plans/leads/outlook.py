@@ -18,7 +18,7 @@ from floorboard.sources.tables import Sources
 # A chain with up to this many states and kinds of move is solved within one row.
 SMALL_CHAIN = 2_000
 
-_PATH = ["employee_code", "lead_id"]
+_PATH = ["lead_id", "employee_code"]
 _STATE = ["employee_code", "event_name"]
 
 

@@ -2,8 +2,8 @@
 
 Running the report once per date would read the tables once per date. Instead, each source row is
 turned into the range of report dates on which it counts: from the day after it became known until
-its week, month or window has moved on. Adding those ranges up gives all dates' figures for the
-price of one report.
+its week, month or window has moved on. Adding those ranges up gives all dates' figures while
+reading the tables no more often than one report does.
 """
 
 from collections.abc import Sequence
@@ -55,6 +55,11 @@ def _once_known(day: Column) -> Column:
     return F.when(day.isNotNull(), F.greatest(day, _loan_known()))
 
 
+def _per_report_date(ranges: DataFrame) -> DataFrame:
+    """A row per date. Spark would size it by its ranges, far too low, and might broadcast it."""
+    return each_day(ranges, "report_date").hint("merge")
+
+
 @dataclass(frozen=True)
 class _PastFigures:
     """Works out the figures for all report dates from ``first`` to ``last``."""
@@ -76,12 +81,12 @@ class _PastFigures:
             activity_amounts(),
         )
         events = self._in_some_week(self.sources.events, "activity_date")
-        return each_day(self._totals(events, _AE, counted), "report_date")
+        return _per_report_date(self._totals(events, _AE, counted))
 
     def lead_takers(self) -> DataFrame:
         counted = DayRange(day_after("loaded_at"), _week_dropped("event_dtm"), {"leads": 1})
         totals = self._totals(leads_taken(self.sources.events, self.first), ["user_id"], counted)
-        return each_day(totals.where("leads > 0").drop("leads"), "report_date")
+        return _per_report_date(totals.where("leads > 0").drop("leads"))
 
     def phone_days(self) -> DataFrame:
         highest = F.expr("CAST(max(outbounds) AS INT) AS outbounds")
@@ -96,7 +101,7 @@ class _PastFigures:
             .groupBy(*EXTENSION_DAY, "from_day", "until_day")
             .agg(highest)
         )
-        days = each_day(readings, "report_date").groupBy("report_date", *EXTENSION_DAY)
+        days = _per_report_date(readings).groupBy("report_date", *EXTENSION_DAY)
         return with_talk(days.agg(highest), self._in_some_week(self.sources.talk_time, "call_date"))
 
     def month_loans(self) -> DataFrame:
@@ -111,7 +116,7 @@ class _PastFigures:
             rest_of_month("funded_date", "funded_mo"),
             rest_of_month("appr_ord_date", "ao_mo"),
         )
-        return each_day(totals.where("loans > 0").drop("loans"), "report_date")
+        return _per_report_date(totals.where("loans > 0").drop("loans"))
 
     def open_loans(self) -> DataFrame:
         in_process = _once_known(day_after("in_process_date"))
@@ -126,7 +131,7 @@ class _PastFigures:
             .drop("application_dtm")
         )
         totals = add_up(once_each, _AE).where("open_rows > 0").drop("open_rows")
-        return each_day(totals, "report_date")
+        return _per_report_date(totals)
 
     def opt_outs(self) -> DataFrame:
         def counted(ending: str, outranked: Column | None = None) -> DayRange:
@@ -141,7 +146,7 @@ class _PastFigures:
             counted("rescinded_dtm"),
             counted("withdrawn_dt", outranked=day_after("rescinded_dtm")),
         )
-        return each_day(totals.where("voo > 0"), "report_date")
+        return _per_report_date(totals.where("voo > 0"))
 
     def pullthrough(self) -> DataFrame:
         old_enough = _days_after_midnight("pre_in_process_dtm", WINDOW_CLOSES_DAYS_AGO)
@@ -163,7 +168,7 @@ class _PastFigures:
             "until_day",
             *[f"{credit} AS {name}" for name, credit in LOAN_CREDITS.items()],
         )
-        return each_day(add_up(credited, _AE), "report_date")
+        return _per_report_date(add_up(credited, _AE))
 
 
 def past_reports(

@@ -81,19 +81,24 @@ def _with_rungs(counts: DataFrame, prorated: DataFrame, *wanted: Score) -> DataF
     return counts.join(ladders, keys, "left").selectExpr("*", *rungs)
 
 
-def scores(counts: DataFrame, prorated: DataFrame, score: Score) -> DataFrame:
-    """One row per AE that any level gives points to."""
+def scores(counts: DataFrame, prorated: DataFrame, *wanted: Score) -> DataFrame:
+    """One row per AE that any level gives points to, with the count that earned them."""
+    columns = [each for s in wanted for each in (f"{s.name}.{s.count}", *s.outputs())]
     return (
-        _with_rungs(counts, prorated, score)
+        _with_rungs(counts, prorated, *wanted)
         .groupBy(*AE_ON_DATE)
-        .agg(score.best().alias(score.name))
-        .where(f"{score.name} IS NOT NULL")
-        .selectExpr(*AE_ON_DATE, f"{score.name}.{score.count}", *score.outputs())
+        .agg(*[score.best().alias(score.name) for score in wanted])
+        .dropna(how="all", subset=[score.name for score in wanted])
+        .selectExpr(*AE_ON_DATE, *columns)
     )
 
 
 def with_scores(counts: DataFrame, prorated: DataFrame, *wanted: Score) -> DataFrame:
-    """Add each AE's scores to all their rows, without computing ``counts`` a second time."""
+    """Add each AE's scores to all their rows, without computing ``counts`` a second time.
+
+    The window holds one row for each name, division and team of an AE: the very rows that the
+    report goes on to combine into that AE's lines.
+    """
     per_ae = Window.partitionBy(*AE_ON_DATE)
     return (
         _with_rungs(counts, prorated, *wanted)

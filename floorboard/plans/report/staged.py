@@ -14,7 +14,7 @@ from floorboard.plans.report import activity, loan_counts, phone, pullthrough, t
 from floorboard.plans.report.publish import report_table
 from floorboard.plans.report.scorecard import assemble
 from floorboard.plans.report.scores import AO_MONTH, AO_WEEK, FUND, Score, scores
-from floorboard.sources.files import Folder, RunFolder
+from floorboard.sources.files import RunFolder
 from floorboard.sources.scratch import new_work_dir
 from floorboard.sources.stored import StoredTable
 
@@ -50,7 +50,6 @@ class StagedRun:
         self._data_dir = data_dir
         self._report_date = report_date
         self._excluded_codes = excluded_codes
-        self._stages = self._own_folder(Folder(spark, work_dir))
         self.scorecard = report_table(spark, f"{work_dir}/scorecard")
         self.row_counts = StoredTable(
             spark,
@@ -58,6 +57,7 @@ class StagedRun:
             "report_date date, stage string, row_count bigint",
             partition_by="report_date",
         )
+        self._stages = self._own_folder(work_dir)
 
     def save_stages(self, stop_after: str | None = None) -> list[str]:
         """Save the stages that are not finished yet, in order, and return their names."""
@@ -92,7 +92,7 @@ class StagedRun:
             rows.selectExpr(f"'{name}' AS stage", "count(*) AS row_count")
             for name, rows in tables.items()
         ]
-        self.row_counts.replace(self._with_date(stacked(*counts)), today)
+        self.row_counts.replace(self._with_date(stacked(*counts)), today, dict.fromkeys(today))
         self._stages.remove()
         return self.row_counts.read(today).drop("report_date")
 
@@ -115,17 +115,17 @@ class StagedRun:
             "ao_week_scores": lambda: self._scores("weekly_activity", AO_WEEK),
         }
 
-    def _own_folder(self, work_dir: Folder) -> RunFolder:
-        """The folder that this run made before it was stopped, or a new one."""
-        purpose = f"stages-{self._report_date}"
-        begun = [name for name in work_dir.names() if work_dir.has(f"{name}/{purpose}.id")]
-        if begun:
-            run_id = uuid.UUID(work_dir.read_text(f"{begun[0]}/{purpose}.id"))
-            return RunFolder(self._spark, work_dir.path, purpose, run_id)
-        run_id = uuid.uuid4()
-        folder = RunFolder(self._spark, work_dir.path, purpose, run_id)
-        folder.create_text(f"{purpose}.id", run_id.hex)
-        return folder
+    def _own_folder(self, work_dir: str) -> RunFolder:
+        """The folder that this run made before it was stopped, or a new one.
+
+        A run notes its folder's random id with the row counts when it begins, and strikes it in
+        the commit that stores them. A finished run's stages are therefore never used again.
+        """
+        day = str(self._report_date)
+        if not (run_id := self.row_counts.progress().get(day)):
+            run_id = uuid.uuid4().hex
+            self.row_counts.record({day: run_id})
+        return RunFolder(self._spark, work_dir, f"stages-{day}", uuid.UUID(run_id))
 
     def _save(self, name: str, rows: DataFrame) -> None:
         attempt = f"{name}-{uuid.uuid4().hex}"

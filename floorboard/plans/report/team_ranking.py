@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from floorboard.defaults import EXCLUDED_CODES, REPORT_DATE
 from floorboard.functions.roster import is_reported
 from floorboard.operators.groups import with_preceding
-from floorboard.operators.joins import join_on
+from floorboard.operators.joins import look_up
 from floorboard.plans.report import activity, loan_counts
-from floorboard.plans.report.scores import AO_MONTH, AO_WEEK, FUND, with_scores
+from floorboard.plans.report.scores import AE_ON_DATE, AO_MONTH, AO_WEEK, FUND, scores
 from floorboard.plans.report.targets import prorated_targets
 from floorboard.sources.scratch import saved
 from floorboard.sources.tables import Sources
@@ -28,23 +28,14 @@ def team_points(sources: Sources, report_date: date, excluded_codes: Sequence[st
     prorated = prorated_targets(sources.targets, dates)
     week = activity.weekly_activity(activity.activity_figures(events, report_date), roster, dates)
     month = loan_counts.month_counts(loan_counts.month_figures(sources.loans, report_date), roster)
-    members = (
-        with_scores(week, prorated, AO_WEEK)
-        .where(is_reported(excluded_codes))
-        .where("team_desc IS NOT NULL")
-        .select("team_desc", "employee_code", "ao_week_points")
-        .distinct()
-    )
-    month_points = (
-        with_scores(month, prorated, FUND, AO_MONTH)
-        .select("employee_code", "fund_points", "ao_month_points")
-        .distinct()
-    )
+    members = week.where(is_reported(excluded_codes)).select("team_desc", *AE_ON_DATE)
+    members = members.dropna().distinct()
+    for earned in (scores(week, prorated, AO_WEEK), scores(month, prorated, FUND, AO_MONTH)):
+        members = look_up(members, earned, AE_ON_DATE, "left")
     headcount = activity.team_headcount(activity.lead_takers(events, report_date), roster)
     points = "zeroifnull(fund_points) + zeroifnull(ao_month_points) + zeroifnull(ao_week_points)"
     return (
-        members.join(month_points, "employee_code", "left")
-        .groupBy("team_desc")
+        members.groupBy("team_desc")
         .agg(F.expr("count(*) AS aes"), F.expr(f"sum({points}) AS points"))
         .join(headcount, "team_desc", "left")
         .selectExpr(
@@ -67,7 +58,7 @@ def team_ranking(teams: DataFrame) -> DataFrame:
     ranks = with_preceding(
         per_value, [], [worse], F.floor(worse * _CHUNKS_PER_POINT), ahead=(F.sum, F.col("count"))
     ).selectExpr("points_per_head", "zeroifnull(ahead) + 1 AS team_rank")
-    return join_on(teams, ranks, ["points_per_head"], "left")
+    return look_up(teams, ranks, ["points_per_head"], "left")
 
 
 def run_team_ranking(

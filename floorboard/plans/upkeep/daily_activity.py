@@ -32,16 +32,17 @@ def refresh_activity(table: StoredTable, events: DataFrame) -> None:
     """
     if mark := table.progress().get("loaded_until"):
         events = events.where(F.col("loaded_at") > instant(mark))
-    new_mark = events.selectExpr("CAST(max(loaded_at) AS STRING)").first()[0]
-    if new_mark is None:
+    events = events.dropna(subset=["employee_code", "activity_date"])
+    events = events.withColumn("week_start", monday_of("activity_date"))
+    last_loads = dict(events.groupBy("week_start").agg(F.max("loaded_at")).collect())
+    if not last_loads:
         return
+    weeks, new_mark = [str(week) for week in last_loads], str(max(last_loads.values()))
     amounts = (
         events.where(F.col("loaded_at") <= instant(new_mark))
-        .withColumns({"week_start": monday_of("activity_date"), **activity_amounts()})
+        .withColumns(activity_amounts())
         .select(*_KEYS, *ACTIVITY_FIGURES)
-        .dropna()
     )
-    weeks = table.partitions_of(amounts)
     counts = table.read(weeks).unionByName(amounts).groupBy(*_KEYS).agg(*sums(*ACTIVITY_FIGURES))
     table.replace(counts, weeks, {"loaded_until": new_mark})
 

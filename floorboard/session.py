@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs jobs in."""
+"""Starting a Spark session for the jobs, and telling what kind it is."""
 
 from collections.abc import Mapping
 
@@ -27,3 +27,8 @@ def build_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
     """Start a session. The master, memory and ``spark.checkpoint.dir`` come from the cluster."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,9 +1,10 @@
 """Feeds as they arrive: as a stream of files, or as batches cut from a stored feed."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorboard.functions.clock import slot_of
 from floorboard.sources.schemas import SCHEMAS, ddl
 
 # The column of each feed that rises as its rows come in.
@@ -25,18 +26,18 @@ def read_feed(
     return reader.parquet(path)
 
 
-def batch_number(feed: DataFrame, table: str, batches: int) -> Column:
-    """Which of ``batches`` equal stretches of the feed's arrival order a row is in, from 0."""
-    column = ARRIVAL_ORDER[table]
-    position = F.col(column) if SCHEMAS[table][column] == "bigint" else slot_of(column, 1)
-    first, last = feed.agg(F.min(position), F.max(position)).first()
+def batch_conditions(feed: DataFrame, table: str, batches: int) -> list[Column]:
+    """Conditions that cut a feed into equal stretches of its arrival order. Each row meets one."""
+    name = ARRIVAL_ORDER[table]
+    first, last = feed.agg(F.min(name), F.max(name)).first()
     if first is None:
-        return F.lit(0)
-    starts = [first + (last - first) * number // batches for number in range(1, batches)]
-    return sum((F.when(position > start, 1).otherwise(0) for start in starts), F.lit(0))
+        return [F.lit(True)]
+    cuts = [first + (last - first) * number // batches for number in range(1, batches)]
+    kind = SCHEMAS[table][name]
+    beyond = [F.expr(f"{name} IS NOT NULL AND {name} > CAST('{cut}' AS {kind})") for cut in cuts]
+    return [start & ~end for start, end in pairwise([F.lit(True), *beyond, F.lit(False)])]
 
 
 def in_batches(feed: DataFrame, table: str, batches: int) -> list[DataFrame]:
-    """A stored feed cut into batches in its order of arrival. Each row is in exactly one."""
-    number = batch_number(feed, table, batches)
-    return [feed.where(number == each) for each in range(batches)]
+    """A stored feed as the batches in which it might have arrived."""
+    return [feed.where(condition) for condition in batch_conditions(feed, table, batches)]

@@ -23,11 +23,12 @@ class Folder:
 
     def names(self, subfolder: str = "") -> list[str]:
         """The names of the entries, sorted."""
-        return sorted(entry.getPath().getName() for entry in self._entries(subfolder))
+        entries = self._files.listStatus(self._at(subfolder)) if self.has(subfolder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
-    def count(self, subfolder: str = "") -> int:
-        """The number of entries."""
-        return len(self._entries(subfolder))
+    def count(self, pattern: str) -> int:
+        """The number of entries that match a pattern with a wildcard."""
+        return len(self._files.globStatus(self._at(pattern)))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -58,9 +59,6 @@ class Folder:
     def _at(self, name: str):
         return self._to_path(self.child(name))
 
-    def _entries(self, subfolder: str):
-        return self._files.listStatus(self._at(subfolder)) if self.has(subfolder) else []
-
 
 class RunFolder(Folder):
     """A folder that one run makes for itself under a random id. No other kind can be removed."""

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floorboard.session import is_single_machine
 from floorboard.sources.files import RunFolder
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
@@ -17,7 +18,7 @@ def shared_dir(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_DIR_SETTING} to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="floorboard-"))
     return spark.sparkContext.getCheckpointDir()

@@ -28,6 +28,8 @@ MOST_FOLDERS = 16
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = "all"
 
+Progress = Mapping[str, object]
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -60,7 +62,7 @@ class StoredTable:
 
     def version(self) -> int:
         """The number of finished writes, 0 for a table that was never written."""
-        return self._folder.count("commits")
+        return self._folder.count("commits/*.json")
 
     def progress(self) -> dict[str, object]:
         """What the writers have recorded about how far they have come."""
@@ -94,7 +96,7 @@ class StoredTable:
         rows = reader.option("basePath", self._folder.child("data")).parquet(*paths)
         return rows.select(*self.schema.names)
 
-    def append(self, rows: DataFrame, progress: Mapping[str, object] | None = None) -> None:
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows. Partitions that earlier appends have splintered are rewritten on the way."""
         folders = self._latest().folders
         splintered = [name for name, paths in folders.items() if len(paths) >= MOST_FOLDERS]
@@ -104,7 +106,7 @@ class StoredTable:
         self,
         rows: DataFrame,
         partitions: Iterable[str] | None = None,
-        progress: Mapping[str, object] | None = None,
+        progress: Progress | None = None,
     ) -> None:
         """Empty the named partitions, or the whole table, and add ``rows``, in one step."""
         before = self._latest()
@@ -113,15 +115,19 @@ class StoredTable:
             folders = {**before.folders, **{name: [] for name in partitions}}
         for name, path in self._write(rows).items():
             folders[name] = [*folders.get(name, []), path]
-        commit = _Commit(before.version + 1, folders, {**before.progress, **(progress or {})})
-        self._folder.create_text(f"commits/{commit.version}.json", json.dumps(asdict(commit)))
+        self._commit(before, folders, progress)
+
+    def record(self, progress: Progress) -> None:
+        """Note progress that changes no row."""
+        before = self._latest()
+        self._commit(before, before.folders, progress)
 
     def upsert(
         self,
         rows: DataFrame,
         keys: Sequence[str],
         scope: DataFrame | None = None,
-        progress: Mapping[str, object] | None = None,
+        progress: Progress | None = None,
     ) -> None:
         """Put ``rows`` in place of the stored rows with the same keys.
 
@@ -135,9 +141,11 @@ class StoredTable:
         else:
             leaving = matching(self.read(), replaced, keys)
             touched = self.partitions_of(self._with_stored(rows, leaving))
-        if touched or progress:
+        if touched:
             kept = not_matching(self.read(touched), replaced, keys)
             self.replace(self._with_stored(rows, kept), touched, progress)
+        elif progress:
+            self.record(progress)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for a retention job to clear.
@@ -158,6 +166,10 @@ class StoredTable:
             return _Commit()
         return _Commit(**json.loads(self._folder.read_text(f"commits/{version}.json")))
 
+    def _commit(self, before: _Commit, folders: dict, progress: Progress | None) -> None:
+        commit = _Commit(before.version + 1, folders, {**before.progress, **(progress or {})})
+        self._folder.create_text(f"commits/{commit.version}.json", json.dumps(asdict(commit)))
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         write = f"data/write_id=w{uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names).to(self.schema)

@@ -1,17 +1,21 @@
 """Running a streaming job over feeds that have already arrived."""
 
 import hashlib
+import math
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from floorboard.sources.arrivals import batch_number, read_feed
+from floorboard.sources.arrivals import batch_conditions, read_feed
 from floorboard.sources.files import Folder
 from floorboard.sources.tables import Sources
 from floorboard.streaming.job import INBOX, StreamingJob
 
 BATCHES = 3
 
+_CUT_MARKER = "cut.done"
+
 
 class _Inbox:
     """A copy of a feed, cut into deliveries in its order of arrival."""
@@ -19,13 +23,15 @@ class _Inbox:
     def __init__(self, sources: Sources, table: str, folder: Folder, batches: int):
         feed = sources.raw(table)
         origin = hashlib.sha256(repr(sorted(feed.inputFiles())).encode()).hexdigest()
-        if not folder.has("cut.done"):
+        if not folder.has(_CUT_MARKER):
             attempt = f"cut-{uuid.uuid4().hex}"
-            numbered = feed.withColumn("delivery", batch_number(feed, table, batches))
+            conditions = batch_conditions(feed, table, batches)
+            delivery = F.coalesce(*[F.when(met, number) for number, met in enumerate(conditions)])
+            numbered = feed.withColumn("delivery", delivery)
             numbered.write.partitionBy("delivery").parquet(folder.child(attempt))
-            folder.create_text("cut.done", f"{attempt}\n{origin}")
+            folder.create_text(_CUT_MARKER, f"{attempt}\n{origin}")
         self._folder = folder
-        self._cut, cut_from = folder.read_text("cut.done").splitlines()
+        self._cut, cut_from = folder.read_text(_CUT_MARKER).splitlines()
         if cut_from != origin:
             raise ValueError(f"{folder.path} was cut from other files of {table}; use a new folder")
         self.stream = read_feed(sources.spark, table, folder.child("delivered-*"))
@@ -47,12 +53,12 @@ def replay(job: StreamingJob, batches: int = BATCHES) -> DataFrame:
     for table in job.feeds:
         folder = Folder(sources.spark, f"{job.work_dir}/{INBOX}/{table}")
         files = 0 if sources.in_catalog else len(sources.raw(table).inputFiles())
-        if files < batches or folder.count():
+        if files < batches or folder.has(_CUT_MARKER):
             inboxes.append(_Inbox(sources, table, folder, batches))
             streams.append(inboxes[-1].stream)
         else:
             path = sources.address(table)
-            streams.append(read_feed(sources.spark, table, path, files // batches))
+            streams.append(read_feed(sources.spark, table, path, math.ceil(files / batches)))
     for number in range(batches if inboxes else 1):
         for inbox in inboxes:
             inbox.deliver(number)

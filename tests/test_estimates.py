@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from floorboard.catalog import jobs
 from floorboard.functions.loans import ENDINGS, LOSSES, STEPS
 from floorboard.plans.activity.lead_reach import (
     leads_between,
@@ -25,10 +26,27 @@ from floorboard.plans.models.loan_outcomes import (
 from floorboard.plans.models.order_forecast import FIRST_FORECAST_WEEK, weekly_ao_forecast
 from floorboard.plans.models.segments import TRAITS, run_ae_work_segments
 from floorboard.sources.tables import Sources
+from floorboard.statements import statement
 from tests.comparing import assert_matches_statement, assert_same_rows, connect
 from tests.rows import ae, event, loan, snapshot
 
 
+@pytest.mark.parametrize(
+    ("name", "estimate", "facts"),
+    [
+        ("ae_work_segments", "segment", "work_profiles"),
+        ("funding_propensity", "fund_chance", "funding_outcomes"),
+        ("month_end_fund_forecast", "funded_forecast", "forecast_month_fundings"),
+        ("opt_out_risk", "risk", "opt_out_outcomes"),
+        ("weekly_ao_forecast", "forecast_aos", "forecast_week_orders"),
+    ],
+)
+def test_each_row_has_its_facts_right_and_an_estimate(spark, awkward_dir, name, estimate, facts):
+    result = jobs()[name](spark, awkward_dir)
+    assert assert_matches_statement(result.drop(estimate), facts, awkward_dir) > 0
+    assert all(0 <= row[estimate] < np.inf for row in result.collect())
+
+
 @pytest.mark.parametrize("job", [run_funding_propensity, run_opt_out_risk])
 def test_classifiers_rank_later_loans_well(spark, sample_dir, job):
     scored = job(spark, sample_dir("sf0.1")).toDF("loan_num", "label", "rawPrediction")
@@ -151,17 +169,7 @@ def test_identical_aes_share_one_segment(spark, tables):
 def test_lead_sketches_come_close_to_exact_counts(spark, sample_dir, tmp_path):
     data_dir = sample_dir("sf0.1")
     with connect(data_dir) as database:
-        exact = database.sql("""
-            WITH seen AS (
-                SELECT DISTINCT lower(rtrim(marketing_channel)) AS channel, activity_date, lead_id
-                FROM ae_events WHERE lead_id IS NOT NULL
-            )
-            SELECT d.channel, d.activity_date,
-                   count(*) FILTER (s.activity_date = d.activity_date), count(DISTINCT lead_id)
-            FROM (SELECT DISTINCT channel, activity_date FROM seen) d
-            JOIN seen s ON s.channel IS NOT DISTINCT FROM d.channel
-                       AND d.activity_date - s.activity_date BETWEEN 0 AND 27
-            GROUP BY ALL""").fetchall()
+        exact = database.sql(statement("exact_distinct_leads")).fetchall()
     expected = {row[:2]: pytest.approx(row[2:], rel=0.04, abs=1) for row in exact}
     estimates = run_approx_distinct_leads(spark, data_dir, work_dir=str(tmp_path)).collect()
     assert {row[:2]: row[2:] for row in estimates} == expected
