@@ -82,16 +82,17 @@ def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    chunk: Column,
+    chunks: Sequence[Column],
     split: bool = True,
     **folds: Fold,
 ) -> DataFrame:
     """Add aggregates over the earlier rows of each row's group, null for the first row.
 
     Each fold is ``name=(aggregate, value)``, with ``F.sum``, ``F.min`` or ``F.max`` as the
-    aggregate. To split a group, ``chunk`` cuts it into consecutive stretches of ``order``, such as
-    minutes. Each chunk is sorted on its own, headed by one row that stands for all chunks before
-    it, so only one summary per chunk is ever brought together for a whole group.
+    aggregate. To split a group, ``chunks`` cut it into consecutive stretches of ``order``, such as
+    minutes, each further one cutting finer. Every chunk is sorted on its own, headed by one row
+    that stands for all chunks before it. Those heads come from the chunks' summaries in the same
+    way, so only the coarsest summaries are ever brought together for a whole group.
     """
 
     def folded(window: WindowSpec) -> dict[str, Column]:
@@ -99,20 +100,20 @@ def with_preceding(
         return {name: aggregate(name).over(earlier) for name, (aggregate, _) in folds.items()}
 
     rows = rows.withColumns({name: value for name, (_, value) in folds.items()})
-    if not split:
+    if not (split and chunks):
         return rows.withColumns(folded(Window.partitionBy(*keys).orderBy(*order)))
-    rows = rows.withColumn("_chunk", chunk)
+
+    chunk = [f"_chunk_{level}_of_{len(chunks)}" for level in range(len(chunks))]
+    rows = rows.withColumns(dict(zip(chunk, chunks)))
+    summaries = rows.groupBy(*keys, *chunk).agg(
+        *[aggregate(name).alias(name) for name, (aggregate, _) in folds.items()]
+    )
+    refolds = {name: (aggregate, F.col(name)) for name, (aggregate, _) in folds.items()}
     heads = (
-        rows.groupBy(*keys, "_chunk")
-        .agg(*[aggregate(name).alias(name) for name, (aggregate, _) in folds.items()])
-        .withColumns(folded(Window.partitionBy(*keys).orderBy("_chunk")))
+        with_preceding(summaries, keys, chunk, [F.col(name) for name in chunk[:-1]], **refolds)
         .dropna(how="all", subset=list(folds))
         .withColumn("_head", F.lit(True))
     )
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(F.desc_nulls_last("_head"), *order)
-    return (
-        stacked(rows, heads)
-        .withColumns(folded(in_chunk))
-        .where("_head IS NULL")
-        .drop("_head", "_chunk")
-    )
+    in_chunk = Window.partitionBy(*keys, *chunk).orderBy(F.desc_nulls_last("_head"), *order)
+    headed = stacked(rows, heads).withColumns(folded(in_chunk))
+    return headed.where("_head IS NULL").drop("_head", *chunk)

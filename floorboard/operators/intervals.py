@@ -17,9 +17,9 @@ def without_overlaps(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def cut_back(rows: DataFrame, split: bool) -> DataFrame:
         longest = rows.groupBy(*keys, "started_at").agg(F.max("ended_at").alias("ended_at"))
-        minute, end = slot_of("started_at", MINUTE), F.col("ended_at")
+        minutes, reach = [slot_of("started_at", MINUTE)], (F.max, F.col("ended_at"))
         return (
-            with_preceding(longest, keys, ["started_at"], minute, split, covered_until=(F.max, end))
+            with_preceding(longest, keys, ["started_at"], minutes, split, covered_until=reach)
             .selectExpr(*keys, "greatest(started_at, covered_until) AS started_at", "ended_at")
             .where("started_at < ended_at")
         )

@@ -18,16 +18,18 @@ from floorboard.sources.tables import Sources
 # A chain with up to this many states and kinds of move is solved within one row.
 SMALL_CHAIN = 2_000
 
+_IDS_PER_CHUNK = 10_000
 _PATH = ["lead_id", "employee_code"]
 _STATE = ["employee_code", "event_name"]
 
 
 def _with_path_so_far(events: DataFrame, split: bool) -> DataFrame:
+    same_instant = F.expr(f"struct(event_dtm, event_id DIV {_IDS_PER_CHUNK} AS ids)")
     return with_preceding(
         events.distinct(),
         _PATH,
         ["event_dtm", "event_id"],
-        slot_of("event_dtm", MINUTE),
+        [slot_of("event_dtm", MINUTE), same_instant],
         split,
         previous=(F.max, F.struct("event_dtm", "event_id", "event_name")),
         already_won=(F.max, named(*ORDERS)),

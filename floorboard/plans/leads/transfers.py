@@ -11,12 +11,15 @@ from floorboard.sources.tables import Sources
 
 
 def _with_last_transfer_out(halves: DataFrame, split: bool) -> DataFrame:
-    sent = F.when(named(TRANSFER_OUT), F.struct("event_dtm", "event_id", "employee_code"))
-    outs_first = ["event_dtm", named(TRANSFER_IN)]
-    minute = slot_of("event_dtm", MINUTE)
-    return with_preceding(
-        halves.distinct(), ["lead_id"], outs_first, minute, split, sent=(F.max, sent)
+    """Halves that differ in nothing but their id travel as one row with a count."""
+    instants = (
+        halves.distinct()
+        .groupBy("lead_id", "event_dtm", "event_name", "employee_code")
+        .agg(F.expr("count(*) AS halves"), F.expr("max(event_id) AS event_id"))
     )
+    sent = F.when(named(TRANSFER_OUT), F.struct("event_dtm", "event_id", "employee_code"))
+    outs_first, minutes = ["event_dtm", named(TRANSFER_IN)], [slot_of("event_dtm", MINUTE)]
+    return with_preceding(instants, ["lead_id"], outs_first, minutes, split, sent=(F.max, sent))
 
 
 def transfer_flows(events: DataFrame) -> DataFrame:
@@ -35,7 +38,7 @@ def transfer_flows(events: DataFrame) -> DataFrame:
         .where(named(TRANSFER_IN))
         .groupBy(F.expr("sent.employee_code AS from_code"), F.expr("employee_code AS to_code"))
         .agg(
-            F.expr("count(*) AS transfers"),
+            F.expr("sum(halves) AS transfers"),
             F.max(seconds_between("sent.event_dtm", "event_dtm")).alias("longest_wait_sec"),
         )
     )

@@ -8,14 +8,12 @@ from floorboard.operators.groups import sums, with_preceding
 from floorboard.operators.intervals import split_at_slots, without_overlaps
 from floorboard.sources.tables import Sources
 
-_SWEEP_CHUNK_SECONDS = 10
-
 
 def peak_concurrent_calls(phone_states: DataFrame) -> DataFrame:
     """Per clock hour, the most extensions talking at once, when that first was, and talk time.
 
     Each call adds one at its start and takes it away at its end. Calls are cut at the full hours,
-    so every hour's running sum starts from zero, and that sum is itself spread over many tasks.
+    so every hour's running sum starts from zero, and that sum is itself split by the second.
     """
     calls = phone_states.where("agent_state = 'talk' AND ended_at > started_at")
     changes = (
@@ -32,7 +30,7 @@ def peak_concurrent_calls(phone_states: DataFrame) -> DataFrame:
         changes,
         ["hour_start"],
         ["instant"],
-        slot_of("instant", _SWEEP_CHUNK_SECONDS),
+        [slot_of("instant", 1)],
         talking=(F.sum, F.col("change")),
     )
     return (

@@ -17,7 +17,7 @@ def _with_previous_reading(readings: DataFrame, split: bool) -> DataFrame:
     )
     minute, reading = slot_of("captured_at", MINUTE), F.struct("captured_at", "high")
     return with_preceding(
-        instants, EXTENSION_DAY, ["captured_at"], minute, split, previous=(F.max, reading)
+        instants, EXTENSION_DAY, ["captured_at"], [minute], split, previous=(F.max, reading)
     )
 
 

@@ -56,7 +56,7 @@ def team_ranking(teams: DataFrame) -> DataFrame:
     per_value = teams.where("points_per_head IS NOT NULL").groupBy("points_per_head").count()
     worse = -F.col("points_per_head")
     ranks = with_preceding(
-        per_value, [], [worse], F.floor(worse * _CHUNKS_PER_POINT), ahead=(F.sum, F.col("count"))
+        per_value, [], [worse], [F.floor(worse * _CHUNKS_PER_POINT)], ahead=(F.sum, F.col("count"))
     ).selectExpr("points_per_head", "zeroifnull(ahead) + 1 AS team_rank")
     return look_up(teams, ranks, ["points_per_head"], "left")
 

@@ -7,7 +7,7 @@ from floorboard.functions.clock import MINUTE, monday_of, slot_of
 from floorboard.functions.events import ORDERS, named
 from floorboard.functions.roster import is_active
 from floorboard.operators.groups import with_preceding
-from floorboard.operators.joins import join_on, matching
+from floorboard.operators.joins import look_up, matching
 from floorboard.plans.people.levels import lowest_weekly_target
 from floorboard.sources.tables import Sources
 from floorboard.streaming.job import StreamingJob, append_once
@@ -18,12 +18,14 @@ _AE_WEEK = ["employee_code", "week_start"]
 
 def goals_reached(orders: DataFrame, goals: DataFrame) -> DataFrame:
     """The time of the order with which each AE's week reached their ``goal``."""
-    minute = slot_of("event_dtm", MINUTE)
-    counted = with_preceding(orders, _AE_WEEK, ["event_dtm"], minute, earlier=(F.sum, F.lit(1)))
-    goals_met = counted.selectExpr(
-        *_AE_WEEK, "zeroifnull(earlier) + 1 AS goal", "event_dtm AS reached_at"
+    instants = orders.groupBy(*_AE_WEEK, "event_dtm").agg(F.expr("count(*) AS orders"))
+    minutes, orders_before = [slot_of("event_dtm", MINUTE)], (F.sum, F.col("orders"))
+    counted = with_preceding(instants, _AE_WEEK, ["event_dtm"], minutes, earlier=orders_before)
+    return (
+        look_up(counted, goals, ["employee_code"])
+        .where("goal - zeroifnull(earlier) BETWEEN 1 AND orders")
+        .selectExpr(*_AE_WEEK, "goal", "event_dtm AS reached_at")
     )
-    return join_on(goals_met, goals, ["employee_code", "goal"])
 
 
 class GoalNotices(StreamingJob):

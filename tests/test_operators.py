@@ -44,10 +44,11 @@ def test_group_totals(rows):
     assert_same_rows(spread.collect(), plain.collect())
 
 
-@pytest.mark.parametrize("chunk_size", [1, 64, 10_000])
-def test_preceding_rows(rows, chunk_size):
+@pytest.mark.parametrize("chunk_sizes", [[], [1], [64], [10_000], [640, 8]])
+def test_preceding_rows(rows, chunk_sizes):
     folds = {aggregate.__name__: (aggregate, F.col("value")) for aggregate in (F.sum, F.min, F.max)}
-    chunked = with_preceding(rows, ["key"], ["id"], F.expr(f"id DIV {chunk_size}"), **folds)
+    chunks = [F.expr(f"id DIV {size}") for size in chunk_sizes]
+    chunked = with_preceding(rows, ["key"], ["id"], chunks, **folds)
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     plain = rows.withColumns({name: fold(v).over(earlier) for name, (fold, v) in folds.items()})
     assert_same_rows(chunked.collect(), plain.collect())
