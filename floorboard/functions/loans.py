@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from floorboard.functions.text import fold
+
 # Parts of a program name that mark the refinance programs: cash-out, and rate and term.
 REFI_MARKERS = ("yr co", "yr rt")
 
@@ -51,6 +53,16 @@ def is_opt_out() -> Column:
     return customer_exit() > F.col("approved_date")
 
 
+def loan_key() -> Column:
+    """What a change finds its loan by: the folded number, in raw and conformed rows alike.
+
+    Rows without a number get varied keys that no folded text equals, so they don't pile up in the
+    one task that a join sends all nulls to.
+    """
+    stand_in = F.expr("concat('NONE ', xxhash64(application_dtm, lead_id, loan_amount))")
+    return F.coalesce(fold("loan_num"), stand_in)
+
+
 def change_order() -> Column:
     """Which of two changes to a loan holds: the later one, then the one that arrived later."""
     return F.struct("changed_at", "update_id")

@@ -64,8 +64,13 @@ def pullthrough(figures: DataFrame, roster: DataFrame) -> DataFrame:
     return figures.join(seats, "employee_code").selectExpr("report_date", "employee_code", *counts)
 
 
-def _one_class(sources: Sources, report_date: date, columns: tuple[str, str]) -> DataFrame:
-    both = pullthrough(pullthrough_figures(sources.loans, report_date), sources.roster)
+def pullthrough_on(sources: Sources, report_date: date) -> DataFrame:
+    """``pullthrough`` for one date, from the tables as they stand."""
+    return pullthrough(pullthrough_figures(sources.loans, report_date), sources.roster)
+
+
+def one_class(both: DataFrame, columns: tuple[str, str]) -> DataFrame:
+    """One program class's two counts, for the AEs who have loans of that class."""
     return both.select("employee_code", *columns).dropna(subset=columns)
 
 
@@ -73,11 +78,11 @@ def run_pullthrough_refi(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """Each Plus-division AE's refi loans of the pull-through window, and those that funded."""
-    return _one_class(Sources(spark, data_dir), report_date, REFI_COLUMNS)
+    return one_class(pullthrough_on(Sources(spark, data_dir), report_date), REFI_COLUMNS)
 
 
 def run_pullthrough_other(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """Each Plus-division AE's other loans of the pull-through window, and those that funded."""
-    return _one_class(Sources(spark, data_dir), report_date, OTHER_COLUMNS)
+    return one_class(pullthrough_on(Sources(spark, data_dir), report_date), OTHER_COLUMNS)

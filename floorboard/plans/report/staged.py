@@ -17,6 +17,7 @@ from floorboard.plans.report.scores import AO_MONTH, AO_WEEK, FUND, Score, score
 from floorboard.sources.files import RunFolder
 from floorboard.sources.scratch import new_work_dir
 from floorboard.sources.stored import StoredTable
+from floorboard.sources.tables import Sources
 
 _ATTACHED_STAGES = (
     "month_counts",
@@ -66,7 +67,7 @@ class StagedRun:
             raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(builders)}")
         written = []
         for name, build in builders.items():
-            if not self._stages.has(f"{name}.done"):
+            if not self._is_saved(name):
                 self._save(name, build().drop("report_date"))
                 written.append(name)
             if name == stop_after:
@@ -92,7 +93,8 @@ class StagedRun:
             rows.selectExpr(f"'{name}' AS stage", "count(*) AS row_count")
             for name, rows in tables.items()
         ]
-        self.row_counts.replace(self._with_date(stacked(*counts)), today, dict.fromkeys(today))
+        no_open_run = {str(self._report_date): None}
+        self.row_counts.replace(self._with_date(stacked(*counts)), today, no_open_run)
         self._stages.remove()
         return self.row_counts.read(today).drop("report_date")
 
@@ -101,8 +103,8 @@ class StagedRun:
         return {
             "month_counts": lambda: loan_counts.run_month_counts(*on_date),
             "month_counts_other": lambda: loan_counts.run_month_counts_other(*on_date),
-            "pullthrough_refi": lambda: pullthrough.run_pullthrough_refi(*on_date),
-            "pullthrough_other": lambda: pullthrough.run_pullthrough_other(*on_date),
+            "pullthrough_refi": lambda: self._pullthrough(pullthrough.REFI_COLUMNS),
+            "pullthrough_other": lambda: self._pullthrough(pullthrough.OTHER_COLUMNS),
             "open_loans": lambda: loan_counts.run_open_loans(self._spark, self._data_dir),
             "weekly_activity": lambda: activity.run_weekly_activity(*on_date),
             "phone_daily": lambda: phone.run_phone_daily(*on_date),
@@ -127,11 +129,21 @@ class StagedRun:
             self.row_counts.record({day: run_id})
         return RunFolder(self._spark, work_dir, f"stages-{day}", uuid.UUID(run_id))
 
+    def _is_saved(self, name: str) -> bool:
+        return self._stages.has(f"{name}.done")
+
     def _save(self, name: str, rows: DataFrame) -> None:
         attempt = f"{name}-{uuid.uuid4().hex}"
         rows.write.parquet(self._stages.child(attempt))
         self._stages.create_text(f"{name}.done", f"{attempt}\n{rows.schema.toDDL()}")
 
+    def _pullthrough(self, columns: tuple[str, str]) -> DataFrame:
+        """One class's stage. The costly pass over the loans is saved once and serves both."""
+        if not self._is_saved("pullthrough"):
+            sources = Sources(self._spark, self._data_dir)
+            self._save("pullthrough", pullthrough.pullthrough_on(sources, self._report_date))
+        return pullthrough.one_class(self.stage("pullthrough"), columns)
+
     def _scores(self, counts: str, score: Score) -> DataFrame:
         return scores(self._dated(counts), self._dated("prorated_targets"), score)
 

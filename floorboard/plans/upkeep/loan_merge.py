@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorboard.functions.clock import month_of
-from floorboard.functions.loans import change_order
+from floorboard.functions.loans import change_order, loan_key
 from floorboard.functions.text import fold
 from floorboard.operators.joins import outranking, stacked
 from floorboard.sources.arrivals import in_batches
@@ -15,7 +15,7 @@ from floorboard.sources.tables import Sources
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"loan_key": fold("loan_num"), "vintage": month_of("application_dtm")})
+    return rows.withColumns({"loan_key": loan_key(), "vintage": month_of("application_dtm")})
 
 
 class LoanTable:

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from floorboard.operators.joins import matching, not_matching
 from floorboard.sources.files import Folder
 
+# A partition is rewritten in one piece once appends have left it in this many folders.
 MOST_FOLDERS = 16
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -150,7 +151,8 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for a retention job to clear.
 
-        The table never removes them itself, because a reader may still be at work on them.
+        The table never removes them itself: a reader may still be at work on a replaced folder,
+        and the writer on an unfinished one. Clear only those that are older than any running job.
         """
         live = {path for paths in self._latest().folders.values() for path in paths}
         writes = [self._folders_of(f"data/{name}") for name in self._folder.names("data")]

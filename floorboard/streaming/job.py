@@ -40,7 +40,8 @@ class StreamingJob(ABC):
     """A Structured Streaming query that keeps stored tables under ``work_dir`` current.
 
     A job that is given the same folder again resumes where it stopped. Spark then repeats the batch
-    that was under way, so ``apply`` must be safe to repeat from any point.
+    that was under way, so ``apply`` must be safe to repeat from any point. Sources other than the
+    feeds, such as the roster, are taken to stand still while the job runs.
     """
 
     feeds: ClassVar[tuple[str, ...]] = ("ae_events",)

@@ -4,19 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorboard.functions.clock import month_of
-from floorboard.functions.loans import change_order, is_open_refi
+from floorboard.functions.loans import change_order, is_open_refi, loan_key
 from floorboard.operators.joins import matching, not_matching, outranking, stacked
 from floorboard.sources.scratch import cached
 from floorboard.sources.tables import Sources
 from floorboard.streaming.job import StreamingJob
 from floorboard.streaming.replay import replay
 
-_LOAN = ["loan_num"]
+_LOAN = ["loan_key"]
 _AE = ["employee_code"]
 
 
 def _with_state(loans: DataFrame, is_open: Column) -> DataFrame:
-    return loans.withColumns({"is_open": is_open, "vintage": month_of("application_dtm")})
+    return loans.withColumns(
+        {"loan_key": loan_key(), "is_open": is_open, "vintage": month_of("application_dtm")}
+    )
 
 
 def _open_counts(states: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ class OpenLoans(StreamingJob):
         super().__init__(sources, work_dir)
         self.states = self.table(
             "loan_states",
-            "loan_num string, employee_code string, application_dtm timestamp_ntz, "
+            "loan_key string, employee_code string, application_dtm timestamp_ntz, "
             "is_open boolean, changed_at timestamp_ntz, update_id bigint, vintage date",
             "vintage",
         )

@@ -9,6 +9,9 @@ from floorboard.sources.files import Folder
 from tests.awkward import write_awkward_tables
 from tests.tables import write_tables
 
+# The tables are tiny, so the JVM's optimizing compiler would cost more time than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 class Stopped(Exception):
     """Stands in for a job being killed."""
@@ -23,6 +26,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
             # No result may depend on the zone, so the tests run in one with daylight saving.
