@@ -66,6 +66,11 @@ def slot_of(moment: str, seconds: int) -> Column:
     return F.expr(f"CAST({moment} - {_ORIGIN} AS BIGINT) DIV {seconds}")
 
 
+def day_and_minute(moment: str) -> list[Column]:
+    """A timestamp column's slots from coarse to fine, for cutting a long timeline into chunks."""
+    return [slot_of(moment, DAY), slot_of(moment, MINUTE)]
+
+
 def slot_start(slot: Column, seconds: int) -> Column:
     """The first instant of a slot numbered by ``slot_of``."""
     return F.expr(_ORIGIN) + duration(seconds) * slot

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorboard.functions.clock import MINUTE, slot_of, slot_start
+from floorboard.functions.clock import day_and_minute, slot_of, slot_start
 from floorboard.operators.groups import by_group_size, with_preceding
 
 
@@ -17,9 +17,9 @@ def without_overlaps(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def cut_back(rows: DataFrame, split: bool) -> DataFrame:
         longest = rows.groupBy(*keys, "started_at").agg(F.max("ended_at").alias("ended_at"))
-        minutes, reach = [slot_of("started_at", MINUTE)], (F.max, F.col("ended_at"))
+        chunks, reach = day_and_minute("started_at"), (F.max, F.col("ended_at"))
         return (
-            with_preceding(longest, keys, ["started_at"], minutes, split, covered_until=reach)
+            with_preceding(longest, keys, ["started_at"], chunks, split, covered_until=reach)
             .selectExpr(*keys, "greatest(started_at, covered_until) AS started_at", "ended_at")
             .where("started_at < ended_at")
         )

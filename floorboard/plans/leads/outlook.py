@@ -7,7 +7,7 @@ on the AE's leads up to the first order, which wins the lead. A lead that goes q
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorboard.functions.clock import MINUTE, slot_of
+from floorboard.functions.clock import day_and_minute
 from floorboard.functions.events import ORDERS, named
 from floorboard.operators.graph import propagate
 from floorboard.operators.groups import by_group_size, with_preceding
@@ -29,7 +29,7 @@ def _with_path_so_far(events: DataFrame, split: bool) -> DataFrame:
         events.distinct(),
         _PATH,
         ["event_dtm", "event_id"],
-        [slot_of("event_dtm", MINUTE), same_instant],
+        [*day_and_minute("event_dtm"), same_instant],
         split,
         previous=(F.max, F.struct("event_dtm", "event_id", "event_name")),
         already_won=(F.max, named(*ORDERS)),

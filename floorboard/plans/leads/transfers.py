@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorboard.functions.clock import MINUTE, seconds_between, slot_of
+from floorboard.functions.clock import day_and_minute, seconds_between
 from floorboard.functions.events import TRANSFER_IN, TRANSFER_OUT, named
 from floorboard.operators.graph import page_rank
 from floorboard.operators.groups import by_group_size, with_preceding
@@ -18,8 +18,8 @@ def _with_last_transfer_out(halves: DataFrame, split: bool) -> DataFrame:
         .agg(F.expr("count(*) AS halves"), F.expr("max(event_id) AS event_id"))
     )
     sent = F.when(named(TRANSFER_OUT), F.struct("event_dtm", "event_id", "employee_code"))
-    outs_first, minutes = ["event_dtm", named(TRANSFER_IN)], [slot_of("event_dtm", MINUTE)]
-    return with_preceding(instants, ["lead_id"], outs_first, minutes, split, sent=(F.max, sent))
+    outs_first, chunks = ["event_dtm", named(TRANSFER_IN)], day_and_minute("event_dtm")
+    return with_preceding(instants, ["lead_id"], outs_first, chunks, split, sent=(F.max, sent))
 
 
 def transfer_flows(events: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floorboard.functions.clock import MINUTE, slot_of
+from floorboard.functions.clock import day_and_minute
 from floorboard.functions.phones import EXTENSION_DAY
 from floorboard.operators.groups import by_group_size, with_preceding
 from floorboard.plans.phones.daily import daily_calls
@@ -15,9 +15,9 @@ def _with_previous_reading(readings: DataFrame, split: bool) -> DataFrame:
     instants = readings.groupBy(*EXTENSION_DAY, "captured_at").agg(
         F.expr("min(outbound_count) AS low"), F.expr("max(outbound_count) AS high")
     )
-    minute, reading = slot_of("captured_at", MINUTE), F.struct("captured_at", "high")
+    chunks, reading = day_and_minute("captured_at"), F.struct("captured_at", "high")
     return with_preceding(
-        instants, EXTENSION_DAY, ["captured_at"], [minute], split, previous=(F.max, reading)
+        instants, EXTENSION_DAY, ["captured_at"], chunks, split, previous=(F.max, reading)
     )
 
 

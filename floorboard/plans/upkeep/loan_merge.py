@@ -1,21 +1,26 @@
 """The loan table, kept current from a feed of changes that arrives in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorboard.functions.clock import month_of
 from floorboard.functions.loans import change_order, loan_key
 from floorboard.functions.text import fold
-from floorboard.operators.joins import outranking, stacked
+from floorboard.operators.groups import SALTS
+from floorboard.operators.joins import matching, outranking, stacked
 from floorboard.sources.arrivals import in_batches
 from floorboard.sources.schemas import SCHEMAS, ddl
 from floorboard.sources.scratch import cached, new_work_dir
 from floorboard.sources.stored import StoredTable
 from floorboard.sources.tables import Sources
 
+_PLACE = ["vintage", "loan_key", "salt"]
 
-def _keyed(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"loan_key": loan_key(), "vintage": month_of("application_dtm")})
+
+def _placed(rows: DataFrame, salt: Column) -> DataFrame:
+    return rows.withColumns(
+        {"vintage": month_of("application_dtm"), "loan_key": loan_key(), "salt": salt}
+    )
 
 
 class LoanTable:
@@ -23,28 +28,31 @@ class LoanTable:
 
     Each row remembers the change that it came from, and a deleted loan stays as a hidden row, so a
     change that turns up late can be told from a new one. Rows are separated by the month of their
-    application, because changes cluster in recent loans and the other months stay unwritten.
+    application, because changes cluster in recent loans and the other months stay unwritten. The
+    extract's rows also get a salt, which spreads even identical copies of one loan over many tasks.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        updates = ddl("loan_updates")
-        self.rows = StoredTable(
-            spark, f"{path}/loans", f"{updates}, loan_key string, vintage date", "vintage"
-        )
-        self.quarantine = StoredTable(spark, f"{path}/quarantine", updates)
+        schema = f"{ddl('loan_updates')}, vintage date, loan_key string, salt int"
+        self.rows = StoredTable(spark, f"{path}/loans", schema, partition_by="vintage")
+        self.quarantine = StoredTable(spark, f"{path}/quarantine", ddl("loan_updates"))
 
     def start_from(self, loans: DataFrame) -> None:
         """Copy an extract of the loans, unless the table has been started before."""
         if not self.rows.version():
-            self.rows.replace(stacked(self.rows.read(), _keyed(loans)))
+            any_salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), SALTS)
+            self.rows.replace(stacked(self.rows.read(), _placed(loans, any_salt)))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply each loan's latest change. Changes without a loan number go to the quarantine."""
         self.quarantine.upsert(updates.where("loan_num IS NULL").distinct(), ["update_id"])
-        changes = _keyed(updates.where("loan_num IS NOT NULL"))
-        changed_before = self.rows.read().where("update_id IS NOT NULL")
+        stored = self.rows.read()
+        changes = _placed(updates.where("loan_num IS NOT NULL"), salt=F.lit(0))
+        changed_before = stored.where("update_id IS NOT NULL")
         with cached(outranking(changes, changed_before, ["loan_key"], change_order())) as newer:
-            self.rows.upsert(newer, ["loan_key"])
+            vacated = matching(stored.select(*_PLACE).distinct(), newer, ["loan_key"])
+            with cached(vacated.unionByName(newer.select(*_PLACE))) as places:
+                self.rows.upsert(newer, _PLACE, scope=places)
 
     def loans(self) -> DataFrame:
         """The current loans, with the source's columns."""

@@ -20,7 +20,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from floorboard.operators.joins import matching, not_matching
+from floorboard.operators.joins import matching, not_matching, stacked
 from floorboard.sources.files import Folder
 
 # A partition is rewritten in one piece once appends have left it in this many folders.
@@ -140,8 +140,8 @@ class StoredTable:
         if self.partition_by is None or self.partition_by in keys:
             touched = self.partitions_of(replaced)
         else:
-            leaving = matching(self.read(), replaced, keys)
-            touched = self.partitions_of(self._with_stored(rows, leaving))
+            places = self.read().select(*keys, self.partition_by).distinct()
+            touched = self.partitions_of(stacked(matching(places, replaced, keys), rows))
         if touched:
             kept = not_matching(self.read(touched), replaced, keys)
             self.replace(self._with_stored(rows, kept), touched, progress)

@@ -1,14 +1,12 @@
 """What all streaming jobs share: their folder, their checkpoint and the way they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from floorboard.session import is_single_machine
+from floorboard.session import stream_settings
 from floorboard.sources.arrivals import read_feed
 from floorboard.sources.files import Folder
 from floorboard.sources.scratch import cached, new_work_dir
@@ -19,23 +17,6 @@ from floorboard.sources.tables import Sources, conform
 INBOX = "inbox"
 
 
-@contextmanager
-def _state_partitions_that_fit(spark: SparkSession) -> Iterator[None]:
-    """Give a query that starts on a single machine no more partitions than it has cores.
-
-    Each partition of state writes files for every batch, and is never merged with another. A
-    cluster may still grow, so there the configured number stands.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    if is_single_machine(spark):
-        spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
-
-
 class StreamingJob(ABC):
     """A Structured Streaming query that keeps stored tables under ``work_dir`` current.
 
@@ -78,7 +59,7 @@ class StreamingJob(ABC):
             .foreachBatch(self._apply_cached)
             .trigger(**trigger)
         )
-        with _state_partitions_that_fit(self.sources.spark):
+        with stream_settings(self.sources.spark):
             return writer.start()
 
     def follow(

@@ -47,7 +47,8 @@ class OpenLoans(StreamingJob):
     def prepare(self) -> None:
         if not self.counts.version():
             open_now = _with_state(self.sources.loans, is_open_refi()).where("is_open")
-            self.states.replace(stacked(self.states.read([]), open_now))
+            unchanged = stacked(self.states.read([]), open_now).select(*self.states.schema.names)
+            self.states.replace(unchanged.distinct())
             self.counts.replace(_open_counts(self.states.read()))
 
     def changes(self, updates: DataFrame) -> DataFrame:

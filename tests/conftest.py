@@ -9,8 +9,8 @@ from floorboard.sources.files import Folder
 from tests.awkward import write_awkward_tables
 from tests.tables import write_tables
 
-# The tables are tiny, so the JVM's optimizing compiler would cost more time than it saves.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+# The tables are tiny, so more threads and the optimizing compiler would cost more than they save.
+QUICK_JVM = "-XX:ActiveProcessorCount=2 -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
 
 
 class Stopped(Exception):

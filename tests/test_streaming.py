@@ -141,6 +141,12 @@ def test_a_folder_that_replayed_a_copy_is_not_fed_other_files(spark, tables, tmp
         job().follow()
 
 
+def test_starting_a_stream_leaves_the_session_as_it_was(spark, tables):
+    before = spark.conf.getAll
+    replay(PhoneTotals(Sources(spark, tables())))
+    assert spark.conf.getAll == before
+
+
 def test_the_live_scorecard_lists_aes_before_anything_arrives(spark, tables):
     report = run_stream_scorecard(spark, tables(ae_roster=[ae()]))
     assert report.select("employee_code", "aos", "outbounds").collect() == [("e1", 0, 0)]
