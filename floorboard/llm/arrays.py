@@ -53,14 +53,13 @@ def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def unpacked(strings: pa.Array | pa.ChunkedArray, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds that ``packed`` was given. A null is an empty part."""
-    parts = byte_strings(strings)
-    values = np.frombuffer(b"".join(parts), dtype)
-    return values, bounds_of([len(part) for part in parts]) // values.itemsize
+    values = np.frombuffer(b"".join(byte_strings(strings)), dtype)
+    return values, bounds_of(_sizes(strings)) // values.itemsize
 
 
 def byte_strings(strings: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """Texts as UTF-8 and byte strings as they are, with null as empty."""
-    return [each or b"" for each in strings.cast(pa.large_binary()).to_pylist()]
+    return strings.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def portions(weights: ArrayLike, budget: int) -> Iterator[slice]:
@@ -77,6 +76,9 @@ def bounded(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold at most ``max_bytes`` of a column, or a single row."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for rows in portions(sizes, max_bytes):
+        for rows in portions(_sizes(batch[column]), max_bytes):
             yield batch[rows]
+
+
+def _sizes(strings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.binary_length(strings).fill_null(0).to_numpy()

@@ -130,7 +130,7 @@ class MergeReplay:
         urgent = chosen[((formed != NONE) & (formed < rank)).any(axis=0)]
         if not len(urgent):
             return chosen
-        last_urgent = np.append(0, urgent)[np.searchsorted(urgent, places)]
+        last_urgent = np.append(-1, urgent)[np.searchsorted(urgent, places)]
         waiting = places[self._word[last_urgent] == self._word[places]]
         self._file(waiting)
         return np.setdiff1d(chosen, waiting, assume_unique=True)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from floorboard.llm.arrays import bounds_of, mixed, part_sums, ranges, run_starts
+from floorboard.llm.arrays import bounds_of, byte_strings, mixed, part_sums, ranges, run_starts
 from floorboard.llm.words import AT_WHITE_SPACE, split_words
 
 # The highest chance that the sketches of two documents at the threshold hide their link.
@@ -52,7 +52,7 @@ class Similarity:
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles as ascending 64-bit hashes, so a set starts with its sketch."""
     words = split_words(texts, AT_WHITE_SPACE)
-    spellings = words.vocabulary.to_pylist()
+    spellings = byte_strings(words.vocabulary)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.ids]
     shingles = _window_hashes(hashes, width)
     sets = []

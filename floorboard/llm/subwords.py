@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from floorboard.llm.arrays import bounds_of, mixed, part_sums, ranges
+from floorboard.llm.arrays import bounds_of, byte_strings, mixed, part_sums, ranges
 from floorboard.llm.words import AT_PUNCTUATION, split_words
 
 SUBWORD_LENGTHS = range(3, 7)
@@ -31,7 +31,7 @@ class SubwordBags:
 
     def __init__(self, texts: pa.Array):
         self._words = split_words(texts, AT_PUNCTUATION)
-        marked = b"".join(b"<%b>" % word for word in self._words.vocabulary.to_pylist())
+        marked = b"><".join([b"", *byte_strings(self._words.vocabulary), b""])[1:-1]
         letters = np.frombuffer(marked.decode(errors="replace").lower().encode("utf-32-le"), "<u4")
         word_bounds = np.append(np.flatnonzero(letters == ord("<")), len(letters))
         room = np.repeat(word_bounds[1:], np.diff(word_bounds)) - np.arange(len(letters))
