@@ -109,6 +109,8 @@ class _TreeBuilder(HTMLParser):
             self._end_text()
         if tag == "br":
             self.handle_data(" ")
+        if tag == "body":
+            self._nodes[0].answer = answer
         if tag in _WITHOUT_CONTENT or tag in _ALWAYS_OPEN:
             return
 

@@ -6,6 +6,7 @@ from floorboard.llm.arrays import bounds_of
 from floorboard.llm.dom import HINT, KIND, Node
 
 _CLUTTER_KINDS = [KIND["header"], KIND["form"], KIND["margin"]]
+_LINE_KINDS = [KIND["paragraph"], KIND["headline"], KIND["heading"]]
 
 
 class Forest:
@@ -61,8 +62,21 @@ def node_features(forest: Forest) -> np.ndarray:
 
     before = bounds_of(forest.own_chars)[:-1]
     headlines_before = bounds_of(kind == KIND["headline"])[:-1]
+    prose = np.bincount(parent, chars * (kind == KIND["paragraph"]), len(kind))
+    most_prose = np.zeros(len(kind))
+    np.maximum.at(most_prose, root, prose)
+    # A block of text is judged by where the paragraph or heading around it stands.
+    level = depth - ((kind == KIND["text"]) & np.isin(kind[parent], _LINE_KINDS))
+
+    def levels_below(flags: np.ndarray) -> np.ndarray:
+        found = forest.nearest(flags)
+        return np.where(flags[found], level - depth[found], -1)
+
     place = [
         depth,
+        levels_below(headlines > 0),
+        levels_below(np.bincount(parent, kind == KIND["headline"], len(kind)) > 0),
+        levels_below(prose == most_prose[root]),
         _ratio(before - before[root], chars[root]),
         _ratio(before - before[root] + chars, chars[root]),
         headlines_before > headlines_before[root],
@@ -79,7 +93,8 @@ def node_features(forest: Forest) -> np.ndarray:
         sibling_mean,
         _ratio(forest.among_siblings(np.abs(chars - sibling_mean)), chars[parent]),
         _ratio(np.bincount(alike)[alike], siblings),
-        _ratio(forest.among_siblings(chars * (kind == KIND["paragraph"])), chars[root]),
+        _ratio(prose[parent], chars[root]),
+        kind[parent[parent]],
         kind[parent],
         *(each[parent] for each in (page_share, link_share, density, headlines > 0)),
     ]

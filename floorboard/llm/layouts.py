@@ -27,7 +27,8 @@ class _Layout:
     def __init__(self, random: Random):
         self._random = random
         self._has_landmarks = self._chance(0.55)
-        self._has_names = self._chance(0.8)
+        self._has_names = self._chance(0.7)
+        self._crowding = random.choice([0.2, 0.6, 1, 1])
 
     def page(self) -> str:
         top = self._some(self._notice, self._masthead, self._menu, self._menu, self._advert)
@@ -37,17 +38,19 @@ class _Layout:
             tag = "main" if self._has_landmarks and self._chance(0.6) else "div"
             column = [_element(tag, *column, name=self._name("content") * self._chance(0.5))]
         middle = [*self._some(self._sidebar, chance=0.2), *column, *self._some(self._sidebar)]
+        if not self._has_landmarks and self._chance(0.2):
+            middle = [_element("table", _element("tr", *[_element("td", each) for each in middle]))]
         body = "".join([*top, *middle, *self._some(self._footer, self._notice, chance=0.7)])
         for _ in range(self._random.choice([0, 0, 1, 2])):
             misleading = self._name(self._random.choice(list(HINTS))) * self._chance(0.25)
             body = _element("form" if self._chance(0.05) else "div", body, name=misleading)
-        return body
+        return _element("body", body, main=True)
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
 
     def _some(self, *parts: Callable[[], str], chance: float = 0.45) -> list[str]:
-        return [part() for part in parts if self._chance(chance)]
+        return [part() for part in parts if self._chance(chance * self._crowding)]
 
     def _several(self, part: Callable[[], str], fewest: int, most: int) -> list[str]:
         return [part() for _ in range(self._random.randint(fewest, most))]
@@ -161,6 +164,8 @@ class _Layout:
         headline = _element("h1", self._words(1, 14)) * self._chance(0.9)
         if self._has_landmarks and self._chance(0.25):
             headline = _element("header", headline, name=self._name("masthead") * self._chance(0.5))
+        if self._chance(0.15):
+            return "".join([headline, *blocks])
         is_article = self._has_landmarks and self._chance(0.85)
         name = self._name("content") * self._chance(0.5 if is_article else 0.85)
-        return _element("article" if is_article else "div", headline, *blocks, name=name, main=True)
+        return _element("article" if is_article else "div", headline, *blocks, name=name)

@@ -24,6 +24,8 @@ PADDING = 500
 EPOCHS = 250
 LEARNING_RATE = 0.05
 WEIGHT_DECAY = 3e-4
+# A misspelling loses some of a word's n-grams, so training thins each bag by up to this share.
+MOST_THINNING = 0.6
 
 
 class SubwordBags:
@@ -104,9 +106,10 @@ def train(buckets: np.ndarray, examples: Examples, dimensions: int) -> SubwordMo
     shares, lengths = shares * scale, np.diff(bounds)
     optimizer = _Adam([vectors, weights, bias])
     for _ in range(EPOCHS):
-        margins = part_sums(_margin(vectors @ weights)[slots] * shares, bounds) + _margin(bias)
-        errors = (_softmax_of_second(margins) - labels) / len(labels)
-        by_slot = np.bincount(slots, np.repeat(errors, lengths) * shares, len(buckets))
+        left = 1 - random.uniform(0, MOST_THINNING, len(labels))
+        margins = left * part_sums(_margin(vectors @ weights)[slots] * shares, bounds)
+        errors = (_softmax_of_second(margins + _margin(bias)) - labels) / len(labels)
+        by_slot = np.bincount(slots, np.repeat(errors * left, lengths) * shares, len(buckets))
         by_class = np.outer(by_slot, [-1, 1])
         optimizer.step(
             by_class @ weights.T + WEIGHT_DECAY * vectors,
