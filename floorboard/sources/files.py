@@ -26,9 +26,9 @@ class Folder:
         entries = self._files.listStatus(self._at(subfolder)) if self.has(subfolder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def count(self, pattern: str) -> int:
-        """The number of entries that match a pattern with a wildcard."""
-        return len(self._files.globStatus(self._at(pattern)))
+    def has_file(self, name: str) -> bool:
+        """Whether the name exists and is no folder."""
+        return self.has(name) and self._files.getFileStatus(self._at(name)).isFile()
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from floorboard.operators.joins import matching, not_matching, stacked
 from floorboard.sources.files import Folder
 
-# A partition is rewritten in one piece once appends have left it in this many folders.
+# This many of a partition's folders of one tier are gathered into one folder of the next tier.
 MOST_FOLDERS = 16
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -39,6 +39,11 @@ class _Commit:
     progress: dict[str, object] = field(default_factory=dict)
 
 
+def _tier_of(path: str) -> int:
+    """How many times a folder's rows have been gathered, which its write id ends with."""
+    return int(path.split("/")[1].partition("-")[2] or 0)
+
+
 class StoredTable:
     """A table at ``path``, optionally separated by one column of dates, numbers or plain words.
 
@@ -60,10 +65,19 @@ class StoredTable:
         self.partition_by = partition_by
         self._rebalance = rebalance
         self._folder = Folder(spark, path)
+        self._seen_version = 0
 
     def version(self) -> int:
-        """The number of finished writes, 0 for a table that was never written."""
-        return self._folder.count("commits/*.json")
+        """The number of the newest commit, 0 for a table that was never written.
+
+        Old commits may have been cleared away. They are listed only if the last one seen is gone.
+        """
+        if not self._folder.has(f"commits/{self._seen_version}.json"):
+            numbers = [name.removesuffix(".json") for name in self._folder.names("commits")]
+            self._seen_version = max(map(int, filter(str.isdecimal, numbers)), default=0)
+        while self._folder.has(f"commits/{self._seen_version + 1}.json"):
+            self._seen_version += 1
+        return self._seen_version
 
     def progress(self) -> dict[str, object]:
         """What the writers have recorded about how far they have come."""
@@ -89,19 +103,21 @@ class StoredTable:
         """The current rows, of all partitions or of some. Later writes don't change them."""
         folders = self._latest().folders
         wanted = folders if partitions is None else sorted(set(partitions))
-        paths = [self._folder.child(path) for name in wanted for path in folders.get(name, [])]
-        if not paths:
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("write_id", "string"))
-        rows = reader.option("basePath", self._folder.child("data")).parquet(*paths)
-        return rows.select(*self.schema.names)
+        return self._read_folders([path for name in wanted for path in folders.get(name, [])])
+
+    def read_for(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows with the same keys as ``rows``, from the partitions of those alone."""
+        return matching(self.read(self.partitions_of(rows)), rows, keys)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add rows. Partitions that earlier appends have splintered are rewritten on the way."""
-        folders = self._latest().folders
-        splintered = [name for name, paths in folders.items() if len(paths) >= MOST_FOLDERS]
-        self.replace(self._with_stored(rows, self.read(splintered)), splintered, progress)
+        """Add rows, after gathering the small folders that earlier appends have piled up.
+
+        Only folders of one tier are gathered, so n appends rewrite each row about log n times.
+        """
+        tier = 0
+        while self._gather(tier):
+            tier += 1
+        self.replace(self._with_stored(rows, self.read([])), [], progress)
 
     def replace(
         self,
@@ -140,7 +156,7 @@ class StoredTable:
         if self.partition_by is None or self.partition_by in keys:
             touched = self.partitions_of(replaced)
         else:
-            places = self.read().select(*keys, self.partition_by).distinct()
+            places = self.read().select(*keys, self.partition_by)
             touched = self.partitions_of(stacked(matching(places, replaced, keys), rows))
         if touched:
             kept = not_matching(self.read(touched), replaced, keys)
@@ -158,6 +174,25 @@ class StoredTable:
         writes = [self._folders_of(f"data/{name}") for name in self._folder.names("data")]
         return [self._folder.child(p) for write in writes for p in write.values() if p not in live]
 
+    def _read_folders(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        reader = self.spark.read.schema(StructType(list(self.schema)).add("write_id", "string"))
+        reader = reader.option("basePath", self._folder.child("data"))
+        return reader.parquet(*map(self._folder.child, paths)).select(*self.schema.names)
+
+    def _gather(self, tier: int) -> bool:
+        before = self._latest()
+        piles = [[p for p in paths if _tier_of(p) == tier] for paths in before.folders.values()]
+        piled = {path for pile in piles if len(pile) >= MOST_FOLDERS for path in pile}
+        if piled:
+            rest = {name: sorted(set(paths) - piled) for name, paths in before.folders.items()}
+            for name, path in self._write(self._read_folders(sorted(piled)), tier + 1).items():
+                rest[name].append(path)
+            self._commit(before, rest, None)
+        return bool(piled)
+
     def _with_stored(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         # The left side lends the plan its session, and a stream's own has no adaptive execution.
         return stored.unionByName(rows.select(*self.schema.names))
@@ -172,8 +207,8 @@ class StoredTable:
         commit = _Commit(before.version + 1, folders, {**before.progress, **(progress or {})})
         self._folder.create_text(f"commits/{commit.version}.json", json.dumps(asdict(commit)))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        write = f"data/write_id=w{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, tier: int = 0) -> dict[str, str]:
+        write = f"data/write_id=w{uuid.uuid4().hex}-{tier}"
         rows = rows.select(*self.schema.names).to(self.schema)
         columns = [self.partition_by] if self.partition_by else []
         if self._rebalance:

@@ -1,16 +1,23 @@
 import os
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from floorboard.operators import groups
 from floorboard.session import build_session
 from floorboard.sources.files import Folder
+from floorboard.sources.stored import StoredTable
 from tests.awkward import write_awkward_tables
 from tests.tables import write_tables
 
 # The tables are tiny, so more threads and the optimizing compiler would cost more than they save.
 QUICK_JVM = "-XX:ActiveProcessorCount=2 -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+# On a local disk, the default writer starts a process for each file that it renames.
+PLAIN_CHECKPOINT_WRITER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 
 class Stopped(Exception):
@@ -26,6 +33,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.sql.streaming.checkpointFileManagerClass": PLAIN_CHECKPOINT_WRITER,
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.ui.showConsoleProgress": "false",
@@ -42,6 +50,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The folder of the sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -81,3 +91,27 @@ def stop_at_commit(monkeypatch):
         monkeypatch.setattr(Folder, "create_text", commit_or_stop)
 
     return arrange
+
+
+@pytest.fixture
+def traffic(monkeypatch):
+    """Counts the rows in the folders that stored tables open to be ``read``, and those ``written``."""
+    counts, read, write = Counter(), StoredTable._read_folders, StoredTable._write
+
+    def count(direction, table, folders):
+        for folder in folders:
+            files = Path(table._folder.child(folder)).glob("*.parquet")
+            counts[direction] += sum(pq.read_metadata(file).num_rows for file in files)
+
+    def counted_read(table, folders):
+        count("read", table, folders)
+        return read(table, folders)
+
+    def counted_write(table, *arguments):
+        folders = write(table, *arguments)
+        count("written", table, folders.values())
+        return folders
+
+    monkeypatch.setattr(StoredTable, "_read_folders", counted_read)
+    monkeypatch.setattr(StoredTable, "_write", counted_write)
+    return counts

@@ -52,9 +52,22 @@ def test_a_stopped_write_changes_neither_rows_nor_progress(table, rows, stop_at_
     assert not any(leftover in path for path in table.read().inputFiles())
 
 
-def test_appends_are_gathered_before_they_pile_up(table, rows, monkeypatch):
+def test_appends_are_gathered_without_rewriting_the_large_folders(table, rows, monkeypatch, traffic):
     monkeypatch.setattr(stored, "MOST_FOLDERS", 2)
-    for _ in range(4):
+    for _ in range(8):
         table.append(rows("('c', 3)"))
-    assert table.read(["3"]).count() == 5
-    assert len({Path(file).parent for file in table.read(["3"]).inputFiles()}) <= 2
+    assert traffic["written"] == 8 + 3 * 8
+    assert table.read(["3"]).count() == 9
+    assert len({Path(file).parent for file in table.read(["3"]).inputFiles()}) == 2
+
+
+def test_the_newest_rows_are_read_when_old_commits_are_gone(spark, table, rows, tmp_path):
+    def reopened():
+        return StoredTable(spark, str(tmp_path), "key string, part int", partition_by="part")
+
+    assert table.version() == 1
+    for key in "xy":
+        reopened().replace(rows(f"('{key}', 1)"))
+    for version in (1, 2):
+        (tmp_path / "commits" / f"{version}.json").unlink()
+    assert table.read().collect() == reopened().read().collect() == [("y", 1)]
