@@ -67,28 +67,27 @@ def _only_stars(links: DataFrame) -> bool:
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """Each ``source`` with each other node, ``target``, that it reaches, and the fewest ``steps``.
+    """Each ``source`` with each ``target`` that it reaches, itself too, and the fewest ``steps``.
 
-    Every pass doubles the length of the known paths by extending only the longest ones, so a
-    hierarchy of depth d takes log2(d) passes. Loops end because they yield no shorter path.
+    Every edge has its own positive ``steps``. Every pass doubles the number of edges in the known
+    paths by extending only the longest ones, so paths of up to d edges take log2(d) passes. Loops
+    end because they yield no shorter path.
     """
+
+    def shortest(paths: DataFrame) -> DataFrame:
+        best = F.min(F.struct("steps", "edges")).alias("best")
+        return paths.groupBy("source", "target").agg(best).select("source", "target", "best.*")
+
     scratch = Scratch("paths")
-    direct = edges.where("source != target").selectExpr("source", "target", "1 AS steps")
-    paths = scratch.save(direct.distinct())
-    length = 1
-    while not (longest := paths.where(F.col("steps") == length)).isEmpty():
+    paths, length = scratch.save(shortest(edges.withColumn("edges", F.lit(1)))), 1
+    while not (longest := paths.where(F.col("edges") == length)).isEmpty():
         extended = join_on(
-            longest.selectExpr("source", "target AS via"),
-            paths.selectExpr("source AS via", "target", f"steps + {length} AS steps"),
+            longest.selectExpr("source", "target AS via", "steps AS so_far"),
+            paths.withColumnRenamed("source", "via"),
             ["via"],
-        )
-        paths = scratch.save(
-            stacked(paths, extended.where("source != target"))
-            .groupBy("source", "target")
-            .agg(F.min("steps").alias("steps"))
-        )
-        length *= 2
-    return paths
+        ).selectExpr("source", "target", "so_far + steps AS steps", f"edges + {length} AS edges")
+        paths, length = scratch.save(shortest(stacked(paths, extended))), 2 * length
+    return paths.drop("edges")
 
 
 def propagate(edges: DataFrame, values: DataFrame, steps: int) -> DataFrame:

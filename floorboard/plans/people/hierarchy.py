@@ -7,46 +7,30 @@ from pyspark.sql import functions as F
 
 from floorboard.defaults import REPORT_DATE
 from floorboard.functions.clock import midnight
-from floorboard.operators.graph import shortest_paths
-from floorboard.operators.joins import join_on, matching
+from floorboard.operators.joins import matching
+from floorboard.operators.rollup import roll_up
 from floorboard.plans.report.loan_counts import month_figures
+from floorboard.sources.scratch import saved
 from floorboard.sources.tables import Sources
 
 
 def manager_rollup(roster: DataFrame, loans: DataFrame, report_date: date) -> DataFrame:
     """Each person's own refi fundings this month, and those of everyone under them.
 
-    People can have several managers and reporting lines can loop, so subtotals cannot simply be
-    passed upwards. Each person is paired once with each of the managers above them instead.
+    People can have several managers and reporting lines can loop. Everyone still counts once.
     """
-    people = roster.selectExpr("employee_code AS source").dropna().distinct()
+    people = roster.select("employee_code").dropna().distinct()
     lines = roster.selectExpr("employee_code AS source", "manager_code AS target").dropna()
-    chains = shortest_paths(matching(lines, people.toDF("target"), ["target"]))
-
     this_month = loans.where(F.col("funded_date") >= midnight(report_date.replace(day=1)))
-    funded = month_figures(this_month, report_date).selectExpr(
-        "employee_code AS source", "funded_mo"
-    )
-    below = (
-        join_on(chains, funded, ["source"], "left")
-        .groupBy(F.expr("target AS source"))
-        .agg(
-            F.expr("count(*) AS reports"),
-            F.expr("max(steps) AS depth"),
-            F.expr("sum(funded_mo) AS funded_below"),
-        )
-    )
-    return (
-        people.join(below, "source", "left")
-        .join(funded, "source", "left")
-        .fillna(0)
-        .selectExpr(
-            "source AS employee_code",
-            "reports",
-            "depth",
-            "funded_mo AS own_funded",
-            "funded_mo + funded_below AS total_funded",
-        )
+    funded = people.join(month_figures(this_month, report_date), "employee_code", "left")
+    own = saved(funded.selectExpr("employee_code AS node", "zeroifnull(funded_mo) AS value"), "own")
+    totals = roll_up(own, matching(lines, people.toDF("target"), ["target"]))
+    return totals.join(own.toDF("node", "own_funded"), "node").selectExpr(
+        "node AS employee_code",
+        "nodes - 1 AS reports",
+        "steps AS depth",
+        "own_funded",
+        "value AS total_funded",
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from floorboard.operators.distribution import cumulative_histogram, quantile
 from floorboard.operators.graph import connected_components, page_rank, shortest_paths
 from floorboard.operators.groups import by_group_size, with_group_totals, with_preceding
+from floorboard.operators.rollup import roll_up
 from floorboard.plans.leads.outlook import lead_stage_outlook
 from floorboard.plans.phones.concurrency import run_peak_concurrent_calls
 from floorboard.sources.tables import Sources
@@ -72,15 +73,46 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert_same_rows(connected_components(edges_from(spark, edges)).collect(), expected.items())
 
 
+def reached_from(start, edges):
+    """The fewest steps to each node that can be reached, which includes the start on a loop."""
+    found, reached, steps = {}, {start}, 0
+    while reached := {b for a, b in edges if a in reached} - found.keys():
+        steps += 1
+        found |= dict.fromkeys(reached, steps)
+    return found
+
+
 def test_shortest_paths_through_shortcuts_and_loops(spark):
     edges = [(n, n + 1) for n in range(40)] + [(3, 9), (12, 10), (20, 20), (0, 1)]
-    expected = []
-    for start in range(41):
-        seen, reached, steps = {start}, {start}, 0
-        while reached := {b for a, b in edges if a in reached} - seen:
-            seen, steps = seen | reached, steps + 1
-            expected += [(start, node, steps) for node in reached]
-    assert_same_rows(shortest_paths(edges_from(spark, edges)).collect(), expected)
+    expected = [(n, *path) for n in range(41) for path in reached_from(n, edges).items()]
+    paths = shortest_paths(edges_from(spark, edges).withColumnRenamed("weight", "steps"))
+    assert_same_rows(paths.collect(), expected)
+
+
+def test_roll_up_through_forks_and_loops(spark):
+    pick, edges = random.Random(1), []
+    for first in range(0, 600, 20):
+        group = range(first, first + 20)
+        edges += [(n, pick.choice([n - 1, n - 1, pick.randrange(first, n)])) for n in group[1:]]
+        edges += [(first, pick.choice(group))] * (first % 40 == 0)
+        edges += [(pick.choice(group), pick.choice(group)) for _ in range(first // 20 % 5)]
+    below = {node: {node: 0} for node in range(600)}
+    for start in below:
+        for node, steps in reached_from(start, edges).items():
+            below[node].setdefault(start, steps)
+    values = spark.range(600).selectExpr("int(id) AS node", "id AS value")
+    assert_same_rows(
+        roll_up(values, edges_from(spark, edges)).collect(),
+        [(node, len(found), sum(found), max(found.values())) for node, found in below.items()],
+    )
+
+
+def test_roll_up_of_a_very_long_chain_with_a_fork_at_its_foot(spark):
+    size = 20_000
+    chain = spark.range(size - 1).selectExpr("id AS source", "id + 1 AS target")
+    values = spark.range(size).selectExpr("id AS node", "2L AS value")
+    totals = roll_up(values, chain.union(spark.sql("SELECT 0, 2")))
+    assert sorted(totals.collect()) == [(n, n + 1, 2 * n + 2, n - (n > 1)) for n in range(size)]
 
 
 def test_page_rank_shares_out_what_dead_ends_hold(spark):
