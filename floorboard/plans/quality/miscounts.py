@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorboard.defaults import REPORT_DATE
+from floorboard.functions.clock import days_between
 from floorboard.functions.events import NEW_LEADS, named
 from floorboard.functions.loans import is_refi
 from floorboard.operators.joins import look_up, matching, not_matching
@@ -23,13 +24,16 @@ def inflated_fund_scores(
     """The AEs who are scored on more fundings than they have, with their points either way.
 
     The report counts a loan once per stored row and roster row, and has no end to its month. The
-    true count takes each loan number once, and only if it had funded by the report date.
+    true count takes each loan number once, and each different row without a number. It leaves out
+    fundings that are dated after the report date or on a day before their application.
     """
     this_month = F.to_date("funded_date").between(report_date.replace(day=1), report_date)
+    before_application = (days_between("application_dtm", "funded_date") < 0).eqNullSafe(True)
+    loan = F.struct("loan_num", F.when(F.isnull("loan_num"), F.struct(*loans.columns)))
     true_counts = (
-        loans.where(this_month & is_refi())
+        loans.where(this_month & ~before_application & is_refi())
         .groupBy("employee_code")
-        .agg(F.expr("count(DISTINCT loan_num) AS true_funded"))
+        .agg(F.count_distinct(loan).alias("true_funded"))
     )
 
     def with_true_count(rows: DataFrame) -> DataFrame:
@@ -44,6 +48,7 @@ def inflated_fund_scores(
         .where("funded_mo > true_funded")
         .select("employee_code", "funded_mo", "fund_points", "true_funded", "recount_points")
         .withColumnRenamed("recount_points", "true_points")
+        .withColumn("points_changed", F.expr("NOT fund_points <=> true_points"))
     )
 
 
@@ -65,7 +70,7 @@ def login_mismatches(events: DataFrame, roster: DataFrame) -> DataFrame:
 def run_inflated_fund_scores(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
-    """AEs whose funding score rests on repeated or misdated rows, and the score they would have."""
+    """AEs whose fundings include repeated or misdated rows, and whether that changes their score."""
     sources = Sources(spark, data_dir)
     return inflated_fund_scores(sources.loans, sources.roster, sources.targets, report_date)
 
