@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The bit filter of ``probably_matching`` has this many 64-bit words at most.
+FILTER_WORDS = 1 << 21
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -33,6 +36,20 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return join_on(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
+def probably_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``wanted`` and a few others, found without shuffling ``rows``.
+
+    Each wanted key sets one bit of a filter, which is broadcast as at most ``FILTER_WORDS`` rows.
+    Towards a hundred million keys it lets more and more others through, but never loses a row.
+    """
+    key = F.xxhash64(*keys)
+    word = F.pmod(key, FILTER_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(key, 58))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def not_matching(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys don't occur in ``unwanted``."""
     return join_on(rows, unwanted.select(*keys).distinct(), keys, "left_anti")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from floorboard.functions.loans import first_ending
 from floorboard.functions.roster import is_active
-from floorboard.operators.joins import not_matching, stacked
+from floorboard.operators.joins import not_matching, probably_matching, stacked
 from floorboard.sources.schemas import COMMON_NAMES
 from floorboard.sources.tables import Sources
 
@@ -64,10 +64,15 @@ def orphan_keys(sources: Sources) -> DataFrame:
 
 
 def duplicate_loans(loans: DataFrame) -> DataFrame:
-    """The loan numbers with several rows, and whether those rows disagree about having ended."""
+    """The loan numbers with several rows, and whether those rows disagree about having ended.
+
+    The numbers are counted on their own first, so that whole rows move only for repeated ones.
+    """
+    numbered = loans.where("loan_num IS NOT NULL")
+    repeated = numbered.groupBy("loan_num").count().where("count > 1")
     has_ended = first_ending().isNotNull()
     return (
-        loans.where("loan_num IS NOT NULL")
+        probably_matching(numbered, repeated, ["loan_num"])
         .groupBy(*loans.columns)
         .agg(F.expr("count(*) AS copies"))
         .groupBy("loan_num")

@@ -23,7 +23,7 @@ from floorboard.operators.day_ranges import DayRange, add_up, day_ranges, each_d
 from floorboard.plans.report.activity import leads_taken
 from floorboard.plans.report.phone import with_talk
 from floorboard.plans.report.publish import report_table
-from floorboard.plans.report.pullthrough import LOAN_CREDITS
+from floorboard.plans.report.pullthrough import LOAN_CREDITS, window_loans
 from floorboard.plans.report.scorecard import Figures, build_report
 from floorboard.sources.scratch import new_work_dir
 from floorboard.sources.stored import StoredTable
@@ -109,12 +109,20 @@ class _PastFigures:
             next_month = F.add_months(month_of(step), 1)
             return DayRange(_once_known(day_after(step)), next_month, {name: 1})
 
+        def opted_out(ending: str, outranked: Column | None = None) -> DayRange:
+            in_week = _once_known(_days_after_midnight(ending, 1))
+            after_approval = F.when(F.col(ending) > F.col("approved_date"), in_week)
+            until = F.least(_week_dropped(ending), F.lit(outranked))
+            return DayRange(after_approval, until, {"voo": 1})
+
         totals = self._totals(
             self.sources.loans.where(is_refi()),
             _AE,
             DayRange(_loan_known(), None, {"loans": 1}),
             rest_of_month("funded_date", "funded_mo"),
             rest_of_month("appr_ord_date", "ao_mo"),
+            opted_out("rescinded_dtm"),
+            opted_out("withdrawn_dt", outranked=day_after("rescinded_dtm")),
         )
         return _per_report_date(totals.where("loans > 0").drop("loans"))
 
@@ -133,21 +141,6 @@ class _PastFigures:
         totals = add_up(once_each, _AE).where("open_rows > 0").drop("open_rows")
         return _per_report_date(totals)
 
-    def opt_outs(self) -> DataFrame:
-        def counted(ending: str, outranked: Column | None = None) -> DayRange:
-            in_week = _once_known(_days_after_midnight(ending, 1))
-            after_approval = F.when(F.col(ending) > F.col("approved_date"), in_week)
-            until = F.least(_week_dropped(ending), F.lit(outranked))
-            return DayRange(after_approval, until, {"voo": 1})
-
-        totals = self._totals(
-            self.sources.loans.where(is_refi()),
-            _AE,
-            counted("rescinded_dtm"),
-            counted("withdrawn_dt", outranked=day_after("rescinded_dtm")),
-        )
-        return _per_report_date(totals.where("voo > 0"))
-
     def pullthrough(self) -> DataFrame:
         old_enough = _days_after_midnight("pre_in_process_dtm", WINDOW_CLOSES_DAYS_AGO)
         in_window = DayRange(
@@ -156,7 +149,7 @@ class _PastFigures:
             {"refi_in_window": is_refi(), "other_in_window": ~is_refi()},
         )
         per_loan = self._totals(
-            self.sources.loans,
+            window_loans(self.sources.loans, self.sources.roster, self.first, self.last),
             [*_AE, "loan_num"],
             in_window,
             DayRange(_loan_known(), None, {"twins": 1}),
@@ -187,7 +180,6 @@ def past_reports(
         phone_days=past.phone_days(),
         month_loans=past.month_loans(),
         open_loans=past.open_loans(),
-        opt_outs=past.opt_outs(),
         pullthrough=past.pullthrough(),
     )
     return build_report(figures, sources.roster, sources.targets, excluded_codes)

@@ -4,9 +4,10 @@ Loans are reduced to one row per AE before they meet the roster, so the house de
 table costs no more than anyone else's.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorboard.defaults import REPORT_DATE
@@ -18,25 +19,38 @@ from floorboard.operators.joins import look_up
 from floorboard.sources.tables import Sources
 
 
+def counting_rules(report_date: date) -> dict[str, Column]:
+    """Whether a loan row counts as funded or ordered this month, or as an opt-out of the week.
+
+    The week's last day counts only with its first instant, which is where date-only entries lie.
+    """
+    day = F.lit(report_date)
+    since = midnight(month_start(day))
+    in_week = customer_exit().between(midnight(week_start(day)), midnight(week_end(day)))
+    return {
+        "funded_mo": F.col("funded_date") >= since,
+        "ao_mo": F.col("appr_ord_date") >= since,
+        "voo": in_week & is_opt_out(),
+    }
+
+
 def month_figures(loans: DataFrame, report_date: date, refi: bool = True) -> DataFrame:
     """Fundings and appraisal orders since the month began, in the refi programs or outside them.
 
     Every AE who ever had such a loan gets a row. Zeros are scored, while a missing row is not.
+    The week's opt-outs come along, which saves the report a pass over the loans.
     """
-    day = F.lit(report_date)
-    since = midnight(month_start(day))
     return (
         loans.where(is_refi() == refi)
         .groupBy("employee_code")
-        .agg(
-            F.count_if(F.col("funded_date") >= since).alias("funded_mo"),
-            F.count_if(F.col("appr_ord_date") >= since).alias("ao_mo"),
-        )
-        .withColumn("report_date", day)
+        .agg(*[F.count_if(rule).alias(name) for name, rule in counting_rules(report_date).items()])
+        .withColumn("report_date", F.lit(report_date))
     )
 
 
-def _per_roster_row(figures: DataFrame, roster: DataFrame, *groups: str) -> DataFrame:
+def _per_roster_row(
+    figures: DataFrame, roster: DataFrame, groups: Sequence[str] = (), carried: Sequence[str] = ()
+) -> DataFrame:
     seats = roster.groupBy("employee_code", ae_name(), *groups).agg(
         F.expr("count(*) AS roster_rows")
     )
@@ -47,12 +61,16 @@ def _per_roster_row(figures: DataFrame, roster: DataFrame, *groups: str) -> Data
         *groups,
         "funded_mo * roster_rows AS funded_mo",
         "ao_mo * roster_rows AS ao_mo",
+        *carried,
     )
 
 
-def month_counts(refi_figures: DataFrame, roster: DataFrame) -> DataFrame:
-    """The refi month figures per Plus-division AE and division, once for each roster row."""
-    return _per_roster_row(refi_figures, roster.where(in_plus_division()), "division")
+def month_counts(refi_figures: DataFrame, roster: DataFrame, *carried: str) -> DataFrame:
+    """The refi month figures per Plus-division AE and division, once for each roster row.
+
+    The ``carried`` figures come along as they are.
+    """
+    return _per_roster_row(refi_figures, roster.where(in_plus_division()), ["division"], carried)
 
 
 def month_counts_other(other_figures: DataFrame, roster: DataFrame) -> DataFrame:
@@ -81,17 +99,12 @@ def open_loans(figures: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def opt_outs(loans: DataFrame, report_date: date) -> DataFrame:
-    """Refi loans per AE whose customer left after approval in the report week.
-
-    The week's last day counts only with its first instant, which is where date-only entries lie.
-    """
-    day = F.lit(report_date)
-    in_week = customer_exit().between(midnight(week_start(day)), midnight(week_end(day)))
+    """Refi loans per AE whose customer left after approval in the report week."""
     return (
-        loans.where(in_week & is_opt_out() & is_refi())
+        loans.where(counting_rules(report_date)["voo"] & is_refi())
         .groupBy("employee_code")
         .agg(F.expr("count(*) AS voo"))
-        .withColumn("report_date", day)
+        .withColumn("report_date", F.lit(report_date))
     )
 
 

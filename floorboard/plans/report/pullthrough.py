@@ -7,7 +7,7 @@ multiplied in, so a loan that is stored a million times costs one row rather tha
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorboard.defaults import REPORT_DATE
@@ -15,6 +15,8 @@ from floorboard.functions.clock import midnight
 from floorboard.functions.loans import is_refi
 from floorboard.functions.periods import window_end, window_start
 from floorboard.functions.roster import in_plus_division
+from floorboard.operators.groups import sums
+from floorboard.operators.joins import matching, probably_matching
 from floorboard.sources.tables import Sources
 
 REFI_COLUMNS = ("preip", "funded_since")
@@ -29,26 +31,46 @@ LOAN_CREDITS = {
 }
 
 
-def pullthrough_figures(loans: DataFrame, report_date: date) -> DataFrame:
-    """Both program classes' pull-through counts per employee code, from one pass over the loans."""
-    day = F.lit(report_date)
-    in_window = F.col("pre_in_process_dtm").between(
-        midnight(window_start(day)), midnight(window_end(day))
-    )
+def in_a_window(first: date, last: date) -> Column:
+    """Whether a loan row reached PreIP in the window of some report date from first to last."""
+    opens, closes = window_start(F.lit(first)), window_end(F.lit(last))
+    return F.col("pre_in_process_dtm").between(midnight(opens), midnight(closes))
+
+
+def window_loans(loans: DataFrame, roster: DataFrame, first: date, last: date) -> DataFrame:
+    """The rows that Plus-division AEs have in those dates' windows, their twins, and few others.
+
+    The window is a small part of the table, and twins may have any date. So a first scan, with the
+    window pushed down, finds the loans, and the second lets only their rows go on to a shuffle.
+    """
+    started = loans.where(in_a_window(first, last))
+    wanted = matching(started, roster.where(in_plus_division()), ["employee_code"])
+    return probably_matching(loans, wanted, ["employee_code", "loan_num"])
+
+
+def loan_credits(loans: DataFrame, roster: DataFrame, report_date: date) -> DataFrame:
+    """What each loan number adds to its AE's counts, complete for the Plus divisions' codes."""
+    in_window = in_a_window(report_date, report_date)
     return (
-        loans.groupBy("employee_code", "loan_num")
+        window_loans(loans, roster, report_date, report_date)
+        .groupBy("employee_code", "loan_num")
         .agg(
             F.count_if(in_window & is_refi()).alias("refi_in_window"),
             F.count_if(in_window & ~is_refi()).alias("other_in_window"),
             F.expr("count(*) AS twins"),
             F.expr("count(funded_date) AS funded_twins"),
         )
-        .groupBy("employee_code")
-        .agg(*[F.expr(f"sum({credit}) AS {name}") for name, credit in LOAN_CREDITS.items()])
-        .withColumn("report_date", day)
+        .withColumns({name: F.expr(credit) for name, credit in LOAN_CREDITS.items()})
+        .select("employee_code", "loan_num", *LOAN_CREDITS)
     )
 
 
+def pullthrough_figures(loans: DataFrame, roster: DataFrame, report_date: date) -> DataFrame:
+    """Both program classes' pull-through counts, complete for the Plus divisions' codes."""
+    per_ae = loan_credits(loans, roster, report_date).groupBy("employee_code")
+    return per_ae.agg(*sums(*LOAN_CREDITS)).withColumn("report_date", F.lit(report_date))
+
+
 def pullthrough(figures: DataFrame, roster: DataFrame) -> DataFrame:
     """The counts per Plus-division AE, once for each roster row, null for a class without loans."""
     seats = (
@@ -66,7 +88,8 @@ def pullthrough(figures: DataFrame, roster: DataFrame) -> DataFrame:
 
 def pullthrough_on(sources: Sources, report_date: date) -> DataFrame:
     """``pullthrough`` for one date, from the tables as they stand."""
-    return pullthrough(pullthrough_figures(sources.loans, report_date), sources.roster)
+    figures = pullthrough_figures(sources.loans, sources.roster, report_date)
+    return pullthrough(figures, sources.roster)
 
 
 def one_class(both: DataFrame, columns: tuple[str, str]) -> DataFrame:

@@ -76,7 +76,6 @@ class Figures:
     phone_days: DataFrame
     month_loans: DataFrame
     open_loans: DataFrame
-    opt_outs: DataFrame
     pullthrough: DataFrame
 
 
@@ -89,8 +88,7 @@ def figures_on(sources: Sources, report_date: date) -> Figures:
         phone_days=phone.phone_figures(sources.snapshots, sources.talk_time, report_date),
         month_loans=loan_counts.month_figures(sources.loans, report_date),
         open_loans=loan_counts.open_figures(sources.loans, report_date),
-        opt_outs=loan_counts.opt_outs(sources.loans, report_date),
-        pullthrough=pullthrough_figures(sources.loans, report_date),
+        pullthrough=pullthrough_figures(sources.loans, sources.roster, report_date),
     )
 
 
@@ -119,14 +117,13 @@ def build_report(
     dates = figures.report_dates
     prorated = prorated_targets(targets, dates)
     week = activity.weekly_activity(figures.activity, roster, dates)
-    month = loan_counts.month_counts(figures.month_loans, roster)
+    month = loan_counts.month_counts(figures.month_loans, roster, "voo")
     return assemble(
         with_scores(week, prorated, AO_WEEK).where(is_reported(excluded_codes)),
         [
             with_scores(month, prorated, FUND, AO_MONTH),
             phone.phone_totals(phone.phone_daily(figures.phone_days, roster, dates)),
             loan_counts.open_loans(figures.open_loans, roster),
-            figures.opt_outs,
             pullthrough(figures.pullthrough, roster),
         ],
         activity.team_headcount(figures.lead_takers, roster),

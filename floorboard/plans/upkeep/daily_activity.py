@@ -9,6 +9,7 @@ from floorboard.defaults import REPORT_DATE
 from floorboard.functions.clock import instant, monday_of
 from floorboard.functions.events import ACTIVITY_FIGURES, ACTIVITY_SCHEMA, activity_amounts
 from floorboard.operators.groups import sums
+from floorboard.operators.joins import stacked
 from floorboard.sources.scratch import new_work_dir
 from floorboard.sources.stored import StoredTable
 from floorboard.sources.tables import Sources
@@ -16,35 +17,51 @@ from floorboard.sources.tables import Sources
 FIRST_REFRESH_DAY = REPORT_DATE - timedelta(days=2)
 
 _KEYS = ("employee_code", "activity_date", "week_start")
+_AT_MARK = {figure: f"{figure}_at_mark" for figure in ACTIVITY_FIGURES}
 
 
 def daily_activity_table(spark: SparkSession, path: str) -> StoredTable:
-    """The figures per AE and day. Its progress, ``loaded_until``, is the last load it counted."""
-    schema = f"employee_code string, activity_date date, week_start date, {ACTIVITY_SCHEMA}"
-    return StoredTable(spark, path, schema, partition_by="week_start")
+    """The figures per AE and day, and the share of each that was loaded at the table's mark.
+
+    The mark, ``loaded_until`` in the table's progress, is the last load time that it has counted.
+    """
+    shares = ", ".join(f"{share} bigint" for share in _AT_MARK.values())
+    keys = "employee_code string, activity_date date, week_start date"
+    return StoredTable(spark, path, f"{keys}, {ACTIVITY_SCHEMA}, {shares}", "week_start")
 
 
 def refresh_activity(table: StoredTable, events: DataFrame) -> None:
-    """Add the events loaded since the last refresh to their days, however old those are.
+    """Add what the log ``events`` has gained since the last refresh to its days, however old.
 
-    The counts and the mark are committed together, so a refresh that is stopped and started again
-    counts nothing twice. The rows of one load, which share a ``loaded_at``, must appear at once.
+    More rows may yet appear with the mark's own load time, so that instant's share is taken back
+    and counted afresh. Counts and mark are committed together, so a restart counts nothing twice.
     """
-    if mark := table.progress().get("loaded_until"):
-        events = events.where(F.col("loaded_at") > instant(mark))
+    before = table.progress()
+    if mark := before.get("loaded_until"):
+        events = events.where(F.col("loaded_at") >= instant(mark))
     events = events.dropna(subset=["employee_code", "activity_date"])
     events = events.withColumn("week_start", monday_of("activity_date"))
-    last_loads = dict(events.groupBy("week_start").agg(F.max("loaded_at")).collect())
-    if not last_loads:
+    loads = events.groupBy("week_start", "loaded_at").count()
+    newest = dict(loads.groupBy("week_start").agg(F.max(F.struct("loaded_at", "count"))).collect())
+    if not newest:
         return
-    weeks, new_mark = [str(week) for week in last_loads], str(max(last_loads.values()))
-    amounts = (
-        events.where(F.col("loaded_at") <= instant(new_mark))
-        .withColumns(activity_amounts())
-        .select(*_KEYS, *ACTIVITY_FIGURES)
+    mark = max(newest.values()).loaded_at
+    at_mark = sum(rows for loaded_at, rows in newest.values() if loaded_at == mark)
+    progress = {"loaded_until": str(mark), "rows_at_mark": at_mark}
+    if progress == before:
+        return
+
+    weeks, is_at_mark = list(map(str, newest)), F.col("loaded_at") == instant(str(mark))
+    settled = table.read(weeks).select(
+        *_KEYS, *[(F.col(figure) - F.col(share)).alias(figure) for figure, share in _AT_MARK.items()]
     )
-    counts = table.read(weeks).unionByName(amounts).groupBy(*_KEYS).agg(*sums(*ACTIVITY_FIGURES))
-    table.replace(counts, weeks, {"loaded_until": new_mark})
+    amounts = events.withColumns(activity_amounts()).select(*_KEYS, *ACTIVITY_FIGURES, "loaded_at")
+    shares = [
+        F.sum(F.when(is_at_mark, F.col(figure)).otherwise(0)).alias(share)
+        for figure, share in _AT_MARK.items()
+    ]
+    counts = stacked(settled, amounts).groupBy(*_KEYS).agg(*sums(*ACTIVITY_FIGURES), *shares)
+    table.replace(counts, weeks, progress)
 
 
 def run_activity_incremental_refresh(
@@ -52,15 +69,17 @@ def run_activity_incremental_refresh(
     data_dir: str,
     first_refresh_day: date = FIRST_REFRESH_DAY,
     work_dir: str | None = None,
+    new_only: bool = False,
 ) -> DataFrame:
     """Each AE's daily leads and sales, built once and then refreshed from new events only.
 
-    The refreshes see the log as it stood before and after the first refresh day, then all of it,
-    and then the same again.
+    With ``new_only`` there is one refresh. Without, the refreshes see the log as it stood before
+    and after the first refresh day, then all of it, and then the same again.
     """
     events = Sources(spark, data_dir).events
     table = daily_activity_table(spark, work_dir or new_work_dir(spark, "daily-activity"))
     loaded, day = F.to_date("loaded_at"), F.lit(first_refresh_day)
-    for log in (events.where(loaded < day), events.where(loaded <= day), events, events):
+    earlier = [] if new_only else [events.where(loaded < day), events.where(loaded <= day), events]
+    for log in (*earlier, events):
         refresh_activity(table, log)
-    return table.read().drop("week_start")
+    return table.read().drop("week_start", *_AT_MARK.values())

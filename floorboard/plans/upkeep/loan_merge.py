@@ -1,72 +1,103 @@
 """The loan table, kept current from a feed of changes that arrives in any order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorboard.functions.clock import month_of
 from floorboard.functions.loans import change_order, loan_key
 from floorboard.functions.text import fold
-from floorboard.operators.groups import SALTS
-from floorboard.operators.joins import matching, outranking, stacked
-from floorboard.sources.arrivals import in_batches
+from floorboard.operators.joins import not_matching, outranking, stacked
+from floorboard.sources.arrivals import apply_new_rows, in_batches
 from floorboard.sources.schemas import SCHEMAS, ddl
 from floorboard.sources.scratch import cached, new_work_dir
 from floorboard.sources.stored import StoredTable
 from floorboard.sources.tables import Sources
 
-_PLACE = ["vintage", "loan_key", "salt"]
+_LOAN = ["loan_key"]
 
 
-def _placed(rows: DataFrame, salt: Column) -> DataFrame:
-    return rows.withColumns(
-        {"vintage": month_of("application_dtm"), "loan_key": loan_key(), "salt": salt}
-    )
+def _deciding(loans: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each loan's latest update, unless its row in ``loans`` came from one that is no older."""
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.dropna(subset=["loan_num", "update_id"]).withColumn("loan_key", loan_key())
+
+    applied = stacked(loans, updates.limit(0))
+    return outranking(keyed(updates), keyed(applied), _LOAN, change_order())
+
+
+def merged_loans(loans: DataFrame, updates: DataFrame) -> DataFrame:
+    """The loans after the updates, both as stored. Updates without a loan number are left out."""
+    deciding = _deciding(loans, updates)
+    untouched = not_matching(loans.withColumn("loan_key", loan_key()), deciding, _LOAN)
+    is_deleted = fold("change_kind").eqNullSafe(F.lit("delete"))
+    return stacked(untouched, deciding).where(~is_deleted).select(*SCHEMAS["loans"])
 
 
 class LoanTable:
     """A stored copy of the loans, with all values as the source spelled them.
 
-    Each row remembers the change that it came from, and a deleted loan stays as a hidden row, so a
-    change that turns up late can be told from a new one. Rows are separated by the month of their
-    application, because changes cluster in recent loans and the other months stay unwritten. The
-    extract's rows also get a salt, which spreads even identical copies of one loan over many tasks.
+    A merge only appends to a table of changes, which readers lay over the rows, so it costs what
+    its batch does. ``fold_in`` moves the changes into the rows, which are separated by the month of
+    their application. Each row remembers the change that it came from, and a deleted loan stays as
+    a hidden row, so a change that turns up late can still be told from a new one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{ddl('loan_updates')}, vintage date, loan_key string, salt int"
-        self.rows = StoredTable(spark, f"{path}/loans", schema, partition_by="vintage")
-        self.quarantine = StoredTable(spark, f"{path}/quarantine", ddl("loan_updates"))
+        update = ddl("loan_updates")
+        self.rows = StoredTable(
+            spark, f"{path}/loans", f"{update}, vintage date, loan_key string", "vintage"
+        )
+        self.changes = StoredTable(spark, f"{path}/changes", update)
+        self.quarantine = StoredTable(spark, f"{path}/quarantine", update)
 
     def start_from(self, loans: DataFrame) -> None:
         """Copy an extract of the loans, unless the table has been started before."""
         if not self.rows.version():
-            any_salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), SALTS)
-            self.rows.replace(stacked(self.rows.read(), _placed(loans, any_salt)))
+            placed = {"vintage": month_of("application_dtm"), "loan_key": loan_key()}
+            self.rows.replace(stacked(self.rows.read(), loans.withColumns(placed)))
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply each loan's latest change. Changes without a loan number go to the quarantine."""
-        self.quarantine.upsert(updates.where("loan_num IS NULL").distinct(), ["update_id"])
-        stored = self.rows.read()
-        changes = _placed(updates.where("loan_num IS NOT NULL"), salt=F.lit(0))
-        changed_before = stored.where("update_id IS NOT NULL")
-        with cached(outranking(changes, changed_before, ["loan_key"], change_order())) as newer:
-            vacated = matching(stored.select(*_PLACE).distinct(), newer, ["loan_key"])
-            with cached(vacated.unionByName(newer.select(*_PLACE))) as places:
-                self.rows.upsert(newer, _PLACE, scope=places)
+        """Take in each loan's latest change. Changes without a loan number go to the quarantine."""
+        numberless = updates.where("loan_num IS NULL").distinct()
+        self.quarantine.append(not_matching(numberless, self.quarantine.read(), ["update_id"]))
+        self.changes.append(_deciding(self.rows.read([]), updates))
+
+    def fold_in(self) -> None:
+        """Rewrite the months that have changes, which makes reading cheap again.
+
+        The loans read the same before, after, and if this is stopped between its two steps.
+        """
+        with cached(_deciding(self.rows.read(), self.changes.read())) as deciding:
+            self.rows.upsert(deciding.withColumn("vintage", month_of("application_dtm")), _LOAN)
+        self.changes.replace(self.changes.read([]))
 
     def loans(self) -> DataFrame:
         """The current loans, with the source's columns."""
-        is_deleted = fold("change_kind").eqNullSafe(F.lit("delete"))
-        return self.rows.read().where(~is_deleted).select(*SCHEMAS["loans"])
+        return merged_loans(self.rows.read(), self.changes.read())
 
 
 def run_loan_merge(
-    spark: SparkSession, data_dir: str, batches: int = 2, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    batches: int = 2,
+    work_dir: str | None = None,
+    new_only: bool = False,
+    fold_in: bool = False,
 ) -> DataFrame:
-    """The loan table after merging the feed of inserts, updates and deletes into a stored copy."""
+    """The loan table after merging the feed of inserts, updates and deletes into a stored copy.
+
+    With ``new_only`` the updates since the last such run are one batch. Without, the whole feed is
+    cut into ``batches``. Give ``fold_in`` now and then, when the changes have piled up.
+    """
     sources = Sources(spark, data_dir)
     table = LoanTable(spark, work_dir or new_work_dir(spark, "loan-merge"))
     table.start_from(sources.raw("loans"))
-    for batch in in_batches(sources.raw("loan_updates"), "loan_updates", batches):
-        table.merge(batch)
+    if new_only:
+        apply_new_rows(sources.raw("loan_updates"), "loan_updates", table.changes, table.merge)
+    else:
+        for batch in in_batches(sources.raw("loan_updates"), "loan_updates", batches):
+            table.merge(batch)
+    if fold_in:
+        table.fold_in()
     return table.loans()

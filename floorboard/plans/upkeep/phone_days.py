@@ -1,6 +1,7 @@
 """The append-only counter readings as a table with one row per extension and day."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from floorboard.defaults import REPORT_DATE
 from floorboard.functions.clock import midnight
 from floorboard.functions.phones import EXTENSION_DAY, counter_reading
 from floorboard.operators.joins import outranking
+from floorboard.sources.arrivals import apply_new_rows
 from floorboard.sources.scratch import cached, new_work_dir
 from floorboard.sources.stored import StoredTable
 from floorboard.sources.tables import Sources
@@ -39,13 +41,18 @@ def run_phone_day_upsert(
     data_dir: str,
     first_upsert_day: date = FIRST_UPSERT_DAY,
     work_dir: str | None = None,
+    new_only: bool = False,
 ) -> DataFrame:
     """One row of calls per extension and day, kept current by upserting batches of readings.
 
-    The batches are the backlog, one day's readings, all later ones, and that one day once more.
+    With ``new_only`` the readings since the last such run are one batch. Without, the batches are
+    the backlog, one day's readings, all later ones, and that one day once more.
     """
     snapshots = Sources(spark, data_dir).snapshots
     table = phone_day_table(spark, work_dir or new_work_dir(spark, "phone-days"))
+    if new_only:
+        apply_new_rows(snapshots, "phone_snapshots", table, partial(upsert_readings, table))
+        return table.read()
     captured, day = F.to_date("captured_at"), F.lit(first_upsert_day)
     for in_batch in (captured < day, captured == day, captured > day, captured == day):
         upsert_readings(table, snapshots.where(in_batch))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from floorboard.operators.joins import matching, outranking, stacked
 from floorboard.plans.people.assignments import ASSIGNMENT, holding_moves
-from floorboard.sources.arrivals import in_batches
+from floorboard.sources.arrivals import apply_new_rows, in_batches
 from floorboard.sources.scratch import cached, new_work_dir
 from floorboard.sources.stored import StoredTable
 from floorboard.sources.tables import Sources
@@ -56,10 +56,22 @@ class RosterHistory:
 
 
 def run_roster_history(
-    spark: SparkSession, data_dir: str, batches: int = 2, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    batches: int = 2,
+    work_dir: str | None = None,
+    new_only: bool = False,
 ) -> DataFrame:
-    """Who was in which division and team when, built by merging batches of moves."""
+    """Who was in which division and team when, built by merging batches of moves.
+
+    With ``new_only`` the moves since the last such run are one batch. Without, the whole feed is
+    cut into ``batches``.
+    """
     history = RosterHistory(spark, work_dir or new_work_dir(spark, "roster-history"))
-    for batch in in_batches(Sources(spark, data_dir).moves, "roster_moves", batches):
-        history.merge(batch)
+    moves = Sources(spark, data_dir).moves
+    if new_only:
+        apply_new_rows(moves, "roster_moves", history.rows, history.merge)
+    else:
+        for batch in in_batches(moves, "roster_moves", batches):
+            history.merge(batch)
     return history.periods()

@@ -1,8 +1,6 @@
-"""Starting a Spark session for the jobs, and fitting streams to it."""
+"""Starting a Spark session for the jobs."""
 
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -24,13 +22,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_CHECKPOINT_WRITER = "spark.sql.streaming.checkpointFileManagerClass"
-_PLAIN_CHECKPOINT_WRITER = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
-_settings_lock = threading.Lock()
-
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master, memory and ``spark.checkpoint.dir`` come from the cluster."""
@@ -41,26 +32,3 @@ def build_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs all its tasks in its own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
-
-
-@contextmanager
-def stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Fit a stream that starts within this block to a single machine. A cluster's settings stand.
-
-    Each partition of state writes files for every batch, so there are no more of them than cores.
-    Unless another is named, they use the checkpoint writer that renames a local file without
-    starting a process for it. The stream takes a copy, and the session gets its own values back.
-    """
-    if not is_single_machine(spark):
-        yield
-        return
-    with _settings_lock:
-        partitions, writer = spark.conf.get(_PARTITIONS), spark.conf.get(_CHECKPOINT_WRITER, None)
-        spark.conf.set(_PARTITIONS, min(int(partitions), spark.sparkContext.defaultParallelism))
-        spark.conf.set(_CHECKPOINT_WRITER, writer or _PLAIN_CHECKPOINT_WRITER)
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS, partitions)
-            if not writer:
-                spark.conf.unset(_CHECKPOINT_WRITER)

@@ -1,11 +1,18 @@
-"""Feeds as they arrive: as a stream of files, or as batches cut from a stored feed."""
+"""Feeds as they arrive: as a stream, as the rows that are new, or cut into batches."""
 
+from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorboard.sources.files import Folder
 from floorboard.sources.schemas import SCHEMAS, ddl
+from floorboard.sources.stored import StoredTable
+from floorboard.sources.tables import Sources
+
+# The most that one batch of a stream takes from a feed, unless a single file is larger.
+BATCH_BYTES = 4 << 30
 
 # The column of each feed that rises as its rows come in.
 ARRIVAL_ORDER = {
@@ -16,14 +23,31 @@ ARRIVAL_ORDER = {
 }
 
 
-def read_feed(
-    spark: SparkSession, table: str, path: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that appear under ``path``, as a stream with the declared schema."""
-    reader = spark.readStream.schema(ddl(table))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+def read_feed(sources: Sources, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A source table as a stream with the declared columns, read where it lies."""
+    reader = sources.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    if sources.in_catalog:
+        return reader.table(sources.address(table)).select(*SCHEMAS[table])
+    folder, name = Folder(sources.spark, sources.location), f"{table}.parquet"
+    # A stream's path must be a folder or a pattern, so a lone file is named by a pattern.
+    path = folder.child(f"{{{name}}}" if folder.has_file(name) else name)
+    return reader.schema(ddl(table)).parquet(path)
+
+
+def apply_new_rows(
+    feed: DataFrame, table: str, kept: StoredTable, apply: Callable[[DataFrame], None]
+) -> None:
+    """Apply the rows that have arrived since the last call, and note in ``kept`` how far that is.
+
+    Rows at the noted place itself come again, as more of them may have appeared since. So ``apply``
+    must change nothing for a row that it has seen.
+    """
+    name = ARRIVAL_ORDER[table]
+    if mark := kept.progress().get("arrived_until"):
+        feed = feed.where(F.col(name) >= F.lit(mark).cast(SCHEMAS[table][name]))
+    if newest := feed.agg(F.max(name).cast("string")).first()[0]:
+        apply(feed)
+        kept.record({"arrived_until": newest})
 
 
 def batch_conditions(feed: DataFrame, table: str, batches: int) -> list[Column]:

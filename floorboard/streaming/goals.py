@@ -9,9 +9,9 @@ from floorboard.functions.roster import is_active
 from floorboard.operators.groups import with_preceding
 from floorboard.operators.joins import look_up, matching
 from floorboard.plans.people.levels import lowest_weekly_target
+from floorboard.sources.arrivals import BATCH_BYTES
 from floorboard.sources.tables import Sources
 from floorboard.streaming.job import StreamingJob, append_once
-from floorboard.streaming.replay import replay
 
 _AE_WEEK = ["employee_code", "week_start"]
 
@@ -61,7 +61,7 @@ class GoalNotices(StreamingJob):
 
 
 def run_stream_goal_reached(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The moment at which each AE reaches the full weekly goal for appraisal orders."""
-    return replay(GoalNotices(Sources(spark, data_dir), work_dir))
+    return GoalNotices(Sources(spark, data_dir), work_dir).catch_up(batch_bytes)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorboard.functions.clock import DAY, duration
+from floorboard.sources.arrivals import BATCH_BYTES
 from floorboard.sources.schemas import ddl
 from floorboard.sources.tables import Sources
 from floorboard.streaming.job import StreamingJob, append_once, unseen_events
-from floorboard.streaming.replay import replay
 
 REQUIRED_COLUMNS = ("employee_code", "event_name", "activity_date")
 LATE_AFTER_SECONDS = DAY
@@ -36,7 +36,7 @@ class EventIntake(StreamingJob):
 
 
 def run_stream_event_intake(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The event stream landed in a table by day, each event once, with late arrivals marked."""
-    return replay(EventIntake(Sources(spark, data_dir), work_dir))
+    return EventIntake(Sources(spark, data_dir), work_dir).catch_up(batch_bytes)

@@ -6,16 +6,11 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from floorboard.session import stream_settings
-from floorboard.sources.arrivals import read_feed
-from floorboard.sources.files import Folder
+from floorboard.sources.arrivals import BATCH_BYTES, read_feed
 from floorboard.sources.scratch import cached, new_work_dir
 from floorboard.sources.stored import StoredTable
 from floorboard.sources.tables import Sources, conform
 
-# The part of a job's folder in which a replay keeps its copies of the feeds.
-INBOX = "inbox"
-
 
 class StreamingJob(ABC):
     """A Structured Streaming query that keeps stored tables under ``work_dir`` current.
@@ -52,27 +47,25 @@ class StreamingJob(ABC):
         self.prepare()
         conformed = [conform(rows, feed) for rows, feed in zip(streams, self.feeds, strict=True)]
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.changes(*conformed)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.work_dir}/checkpoint")
             .foreachBatch(self._apply_cached)
             .trigger(**trigger)
+            .start()
         )
-        with stream_settings(self.sources.spark):
-            return writer.start()
-
-    def follow(
-        self, every: str | None = None, files_per_batch: int | None = None
-    ) -> StreamingQuery:
-        """``start`` on the files that land in the feeds' own folders among the sources."""
-        spark = self.sources.spark
-        if Folder(spark, self.work_dir).has(INBOX):
-            raise ValueError(f"{self.work_dir} has already counted a replayed copy of the feeds")
-        paths = {feed: self.sources.address(feed) for feed in self.feeds}
-        streams = [read_feed(spark, feed, path, files_per_batch) for feed, path in paths.items()]
+
+    def follow(self, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
+        """``start`` on the job's feeds among the sources, in batches of bounded size."""
+        streams = [read_feed(self.sources, feed, batch_bytes) for feed in self.feeds]
         return self.start(*streams, every=every)
 
+    def catch_up(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """Take in all that the feeds have gained since the last run, and return the result."""
+        self.follow(batch_bytes=batch_bytes).awaitTermination()
+        return self.result()
+
     def table(self, name: str, schema: str, partition_by: str | None = None) -> StoredTable:
         """One of the job's stored tables."""
         return StoredTable(self.sources.spark, f"{self.work_dir}/{name}", schema, partition_by)

@@ -7,27 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorboard.defaults import EXCLUDED_CODES, REPORT_DATE
-from floorboard.functions.events import ACTIVITY_FIGURES, activity_amounts
+from floorboard.functions.events import ACTIVITY_FIGURES, ACTIVITY_SCHEMA, activity_amounts
 from floorboard.functions.periods import in_report_week
 from floorboard.functions.phones import EXTENSION_DAY, counter_reading
 from floorboard.operators.day_ranges import on_days
 from floorboard.operators.groups import sums
-from floorboard.operators.joins import stacked
+from floorboard.operators.joins import join_on, matching, stacked
 from floorboard.plans.report.activity import leads_taken
-from floorboard.plans.report.loan_counts import month_figures, open_figures, opt_outs
+from floorboard.plans.report.loan_counts import month_figures, open_figures
 from floorboard.plans.report.phone import with_talk
-from floorboard.plans.report.publish import report_table
 from floorboard.plans.report.pullthrough import LOAN_CREDITS, pullthrough_figures
-from floorboard.plans.report.scorecard import Figures, build_report
+from floorboard.plans.report.scorecard import DATED_REPORT_SCHEMA, Figures, build_report
+from floorboard.sources.arrivals import BATCH_BYTES
+from floorboard.sources.scratch import Scratch
+from floorboard.sources.shards import staff_shard
 from floorboard.sources.tables import Sources
 from floorboard.streaming.job import StreamingJob
-from floorboard.streaming.replay import replay
 
 _LOAN_FIGURES = ("funded_mo", "ao_mo", "current_pipe", "voo", *LOAN_CREDITS)
+_LIVE_KEYS = ("employee_code", "user_id", *EXTENSION_DAY)
 
 
 class LiveScorecard(StreamingJob):
-    """Keeps the week's figures in the state store and rebuilds the report from them each batch.
+    """Keeps the week's figures in the state store and redraws the lines that a batch changes.
 
     Both streams feed one aggregation, so it does not matter which runs ahead. Its state is a few
     rows per AE, and the loan figures are worked out once, so no batch reads past events or loans.
@@ -35,7 +37,7 @@ class LiveScorecard(StreamingJob):
     """
 
     feeds = ("ae_events", "phone_snapshots")
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(
         self,
@@ -49,13 +51,21 @@ class LiveScorecard(StreamingJob):
         self.excluded_codes = excluded_codes
         figures = ", ".join(f"{name} bigint" for name in _LOAN_FIGURES)
         self.loan_figures = self.table("loan_figures", f"employee_code string, {figures}")
-        self.report = report_table(sources.spark, f"{self.work_dir}/scorecard")
+        self.live_figures = self.table(
+            "live_figures",
+            "employee_code string, user_id string, extension string, call_date date, "
+            f"{ACTIVITY_SCHEMA}, outbounds int, shard int",
+            "shard",
+        )
+        self.report = self.table("scorecard", f"{DATED_REPORT_SCHEMA}, shard int", "shard")
+        self._scratch = Scratch("redrawn-roster")
 
     def prepare(self) -> None:
         day = {"report_date": str(self.report_date)}
         if not self.loan_figures.version():
-            stages = (month_figures, open_figures, opt_outs, pullthrough_figures)
-            figures = [stage(self.sources.loans, self.report_date) for stage in stages]
+            loans, stages = self.sources.loans, (month_figures, open_figures)
+            figures = [stage(loans, self.report_date) for stage in stages]
+            figures.append(pullthrough_figures(loans, self.sources.roster, self.report_date))
             self.loan_figures.replace(stacked(*figures), progress=day)
         elif self.loan_figures.progress() != day:
             raise ValueError(f"{self.work_dir} holds the live scorecard of another report date")
@@ -68,38 +78,66 @@ class LiveScorecard(StreamingJob):
             leads_taken(events, self.report_date).select("user_id"),
             week_readings.select(*EXTENSION_DAY, counter_reading().alias("outbounds")),
         )
-        return facts.groupBy("employee_code", "user_id", *EXTENSION_DAY).agg(
+        return facts.groupBy(*_LIVE_KEYS).agg(
             *sums(*ACTIVITY_FIGURES), F.expr("max(outbounds) AS outbounds")
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # The state is saved only once the batch is read, which an empty roster would skip.
-        batch.count()
-        self.report.replace(self._report_from(batch))
+        changed = batch.withColumn("shard", staff_shard(*_LIVE_KEYS))
+        self.live_figures.upsert(changed, ["shard", *_LIVE_KEYS])
+        if not self.report.version():
+            self.report.replace(self._lines_of(self.sources.roster))
+            return
+        roster = self._scratch.save(_roster_around(self.sources.roster, batch))
+        redrawn = roster.where("is_redrawn").withColumn("shard", staff_shard("employee_code"))
+        lines = matching(self._lines_of(roster), redrawn, ["employee_code"])
+        self.report.upsert(lines, ["shard", "employee_code"], scope=redrawn)
 
     def result(self) -> DataFrame:
-        if self.report.version():
-            return self.report.read().drop("report_date")
-        nothing_yet = [self.sources.conformed(feed).where("false") for feed in self.feeds]
-        return self._report_from(self.changes(*nothing_yet)).drop("report_date")
+        lines = self.report.read() if self.report.version() else self._lines_of(self.sources.roster)
+        return lines.drop("report_date", "shard")
 
-    def _report_from(self, live: DataFrame) -> DataFrame:
+    def _lines_of(self, roster: DataFrame) -> DataFrame:
         def part(figures: DataFrame, *columns: str) -> DataFrame:
             return on_days(figures.select(*columns).dropna(), [self.report_date], "report_date")
 
-        loans = self.loan_figures.read()
+        live, loans = self.live_figures.read(), self.loan_figures.read()
         talk_time = self.sources.talk_time.where(in_report_week("call_date", self.report_date))
         figures = Figures(
             report_dates=[self.report_date],
             activity=part(live, "employee_code", *ACTIVITY_FIGURES),
             lead_takers=part(live, "user_id"),
             phone_days=with_talk(part(live, *EXTENSION_DAY, "outbounds"), talk_time),
-            month_loans=part(loans, "employee_code", "funded_mo", "ao_mo"),
+            month_loans=part(loans, "employee_code", "funded_mo", "ao_mo", "voo"),
             open_loans=part(loans, "employee_code", "current_pipe"),
-            opt_outs=part(loans, "employee_code", "voo"),
             pullthrough=part(loans, "employee_code", *LOAN_CREDITS),
         )
-        return build_report(figures, self.sources.roster, self.sources.targets, self.excluded_codes)
+        lines = build_report(figures, roster, self.sources.targets, self.excluded_codes)
+        return lines.withColumn("shard", staff_shard("employee_code"))
+
+
+def _roster_around(roster: DataFrame, changed: DataFrame) -> DataFrame:
+    """The roster rows that are needed to redraw the lines which the changed figures show on.
+
+    A line ``is_redrawn`` if its code's activity or calls changed, or a login of its team took a
+    lead. It also depends on its team, for the headcount, and on namesakes, who may get its calls.
+    """
+
+    def flagged(rows: DataFrame, name: str, wanted: DataFrame, *keys: str) -> DataFrame:
+        for key in keys:
+            found = wanted.select(key, F.lit(True).alias(f"by_{key}")).distinct()
+            rows = join_on(rows, found, [key], "left")
+        flags = [f"by_{key}" for key in keys]
+        return rows.withColumn(name, F.coalesce(*flags, F.lit(False))).drop(*flags)
+
+    def with_changed(key: str) -> DataFrame:
+        return matching(roster, changed.dropna(subset=key), [key])
+
+    teammates = matching(roster, with_changed("user_id"), ["team_desc"])
+    moved = stacked(with_changed("employee_code"), with_changed("extension"), teammates)
+    marked = flagged(roster, "is_redrawn", moved, "employee_code")
+    around = flagged(marked, "is_needed", marked.where("is_redrawn"), "team_desc", "agent_name")
+    return around.where("is_needed").drop("is_needed")
 
 
 def run_stream_scorecard(
@@ -108,6 +146,8 @@ def run_stream_scorecard(
     report_date: date = REPORT_DATE,
     excluded_codes: Sequence[str] = EXCLUDED_CODES,
     work_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The whole report, updated as events and phone readings arrive instead of being rerun."""
-    return replay(LiveScorecard(Sources(spark, data_dir), work_dir, report_date, excluded_codes))
+    job = LiveScorecard(Sources(spark, data_dir), work_dir, report_date, excluded_codes)
+    return job.catch_up(batch_bytes)

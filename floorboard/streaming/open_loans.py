@@ -4,75 +4,104 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorboard.functions.clock import month_of
-from floorboard.functions.loans import change_order, is_open_refi, loan_key
-from floorboard.operators.joins import matching, not_matching, outranking, stacked
+from floorboard.functions.loans import change_order, is_open_refi
+from floorboard.operators.groups import sums
+from floorboard.operators.joins import join_on, matching, not_matching, outranking, stacked
+from floorboard.sources.arrivals import BATCH_BYTES
 from floorboard.sources.scratch import cached
+from floorboard.sources.shards import serial_shard, staff_shard
 from floorboard.sources.tables import Sources
-from floorboard.streaming.job import StreamingJob
-from floorboard.streaming.replay import replay
+from floorboard.streaming.job import StreamingJob, append_once, has_taken
 
-_LOAN = ["loan_key"]
-_AE = ["employee_code"]
+_LOAN = ["loan_num"]
+_APPLICATION = ["employee_code", "application_dtm"]
 
 
-def _with_state(loans: DataFrame, is_open: Column) -> DataFrame:
-    return loans.withColumns(
-        {"loan_key": loan_key(), "is_open": is_open, "vintage": month_of("application_dtm")}
+def _entries(states: DataFrame, amount: Column) -> DataFrame:
+    """What loan states add to the number of ``open_rows`` of each AE's application."""
+    return (
+        states.where("is_open")
+        .dropna(subset=_APPLICATION)
+        .groupBy(*_APPLICATION)
+        .agg(F.sum(amount).alias("open_rows"))
+        .where("open_rows != 0")
+        .withColumn("vintage", month_of("application_dtm"))
     )
 
 
-def _open_counts(states: DataFrame) -> DataFrame:
-    applications = states.where("is_open").select("employee_code", "application_dtm").dropna()
-    return applications.distinct().groupBy(*_AE).agg(F.expr("count(*) AS current_pipe"))
-
-
 class OpenLoans(StreamingJob):
-    """Tracks the open loans and each loan's last change, and recounts the AEs that a batch affects.
+    """Moves an AE's count when one of their applications gains its first or loses its last open row.
 
-    Those are the AEs whom a changed loan now belongs to and those whom it belonged to before.
+    The loans' states and the applications' open rows are logs that only grow. A batch looks up its
+    own loans and applications in them, appends what changes, and rewrites the counts that move.
     """
 
     feeds = ("loan_updates",)
 
     def __init__(self, sources: Sources, work_dir: str | None = None):
         super().__init__(sources, work_dir)
+        application = "employee_code string, application_dtm timestamp_ntz"
         self.states = self.table(
             "loan_states",
-            "loan_key string, employee_code string, application_dtm timestamp_ntz, "
-            "is_open boolean, changed_at timestamp_ntz, update_id bigint, vintage date",
-            "vintage",
+            f"loan_num string, {application}, is_open boolean, changed_at timestamp_ntz, "
+            "update_id bigint, shard int",
+            "shard",
+        )
+        self.ledger = self.table(
+            "ledger", f"{application}, open_rows bigint, vintage date", "vintage"
+        )
+        self.counts = self.table(
+            "counts", "employee_code string, current_pipe bigint, shard int", "shard"
         )
-        self.counts = self.table("counts", "employee_code string, current_pipe bigint")
 
     def prepare(self) -> None:
-        if not self.counts.version():
-            open_now = _with_state(self.sources.loans, is_open_refi()).where("is_open")
-            unchanged = stacked(self.states.read([]), open_now).select(*self.states.schema.names)
-            self.states.replace(unchanged.distinct())
-            self.counts.replace(_open_counts(self.states.read()))
+        if self.counts.version():
+            return
+        open_now = self.sources.loans.where(is_open_refi()).select(*_LOAN, *_APPLICATION).distinct()
+        states = open_now.withColumns({"is_open": F.lit(True), "shard": serial_shard("loan_num")})
+        self.states.replace(stacked(self.states.read([]), states.dropna(subset=_LOAN)))
+        self.ledger.replace(_entries(states, F.lit(1)))
+        counts = self.ledger.read().groupBy("employee_code").agg(F.expr("count(*) AS current_pipe"))
+        self.counts.replace(counts.withColumn("shard", staff_shard("employee_code")))
 
     def changes(self, updates: DataFrame) -> DataFrame:
         is_open = is_open_refi() & F.expr("change_kind != 'delete'")
-        states = _with_state(updates.where("loan_num IS NOT NULL"), is_open)
-        return states.select(*self.states.schema.names)
+        states = updates.withColumns({"is_open": is_open, "shard": serial_shard("loan_num")})
+        return states.dropna(subset=_LOAN).select(*self.states.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # The states are stored last, so a repeated batch still sees whom its loans belonged to.
-        before = self.states.read()
-        changed_before = before.where("update_id IS NOT NULL")
-        with cached(outranking(batch, changed_before, _LOAN, change_order())) as newer:
-            after = stacked(not_matching(before, newer, _LOAN), newer)
-            owners = stacked(matching(before, newer, _LOAN), newer).select(*_AE)
-            with cached(owners.distinct()) as affected:
-                self.counts.upsert(_open_counts(matching(after, affected, _AE)), _AE, affected)
-            self.states.upsert(newer, _LOAN)
+        # Each table is written after all that is worked out from it, so a batch can be repeated.
+        history = self.states.read_for(batch, _LOAN)
+        changed = history.where("update_id IS NOT NULL")
+        latest = changed.groupBy(*_LOAN).agg(F.max_by(F.struct("*"), change_order()).alias("state"))
+        standing = stacked(latest.select("state.*"), not_matching(history, changed, _LOAN))
+        with cached(outranking(batch, changed, _LOAN, change_order())) as newer:
+            undone = matching(standing, newer, _LOAN).withColumn("sign", F.lit(-1))
+            signed = stacked(undone, newer.withColumn("sign", F.lit(1)))
+            with cached(_entries(signed, F.col("sign"))) as entries:
+                if not has_taken(self.counts, batch_id):
+                    self._move_counts(entries, batch_id)
+                append_once(self.ledger, entries, batch_id)
+            append_once(self.states, newer, batch_id)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read().where("current_pipe > 0").drop("shard")
+
+    def _move_counts(self, entries: DataFrame, batch_id: int) -> None:
+        logged = self.ledger.read_for(entries, _APPLICATION)
+        before = logged.groupBy(*_APPLICATION).agg(F.expr("sum(open_rows) AS before"))
+        moves = join_on(entries, before, _APPLICATION, "left").fillna(0, "before").select(
+            "employee_code",
+            F.expr("bigint(before + open_rows > 0) - bigint(before > 0) AS current_pipe"),
+            staff_shard("employee_code").alias("shard"),
+        )
+        shards = self.counts.partitions_of(entries.withColumn("shard", staff_shard("employee_code")))
+        counts = stacked(self.counts.read(shards), moves).groupBy("employee_code", "shard")
+        self.counts.replace(counts.agg(*sums("current_pipe")), shards, {"batch_id": batch_id})
 
 
 def run_stream_open_loans(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Each AE's count of open refi applications, kept current as loans change, end or move."""
-    return replay(OpenLoans(Sources(spark, data_dir), work_dir))
+    return OpenLoans(Sources(spark, data_dir), work_dir).catch_up(batch_bytes)

@@ -7,16 +7,18 @@ from floorboard.functions.clock import HOUR, duration, monday_of, slot_of
 from floorboard.functions.events import PITCH, named
 from floorboard.operators.groups import sums
 from floorboard.operators.joins import stacked
+from floorboard.sources.arrivals import BATCH_BYTES
 from floorboard.sources.scratch import cached
 from floorboard.sources.tables import Sources
-from floorboard.streaming.job import StreamingJob, has_taken, unseen_events
-from floorboard.streaming.replay import replay
+from floorboard.streaming.job import StreamingJob, append_once, has_taken, unseen_events
 
 LONGEST_PAUSE_SECONDS = HOUR
 
+_AE_DAY = ["employee_code", "day"]
 
-def _combined(stretches: DataFrame, part: Column) -> DataFrame:
-    return stretches.groupBy("employee_code", part.alias("part")).agg(
+
+def _combined(stretches: DataFrame, *keys: Column | str) -> DataFrame:
+    return stretches.groupBy(*keys).agg(
         F.expr("min(started_at) AS started_at"),
         F.expr("max(ended_at) AS ended_at"),
         *sums("event_count", "pitches"),
@@ -28,25 +30,27 @@ def hourly_stretches(events: DataFrame) -> DataFrame:
     single = events.withColumns(
         {"started_at": F.col("event_dtm"), "ended_at": F.col("event_dtm"), "event_count": F.lit(1)}
     )
-    return _combined(single, slot_of("event_dtm", LONGEST_PAUSE_SECONDS))
+    hour = slot_of("event_dtm", LONGEST_PAUSE_SECONDS).alias("hour")
+    return _combined(single, *_AE_DAY, hour).drop("hour")
 
 
-def join_stretches(stretches: DataFrame) -> DataFrame:
-    """Join the stretches of an AE that overlap or are no more than the longest pause apart."""
-    in_order = Window.partitionBy("employee_code").orderBy("started_at", "ended_at")
+def join_stretches(stretches: DataFrame, *keys: str) -> DataFrame:
+    """Join the stretches of a key that overlap or are no more than the longest pause apart."""
+    in_order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
     busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_break = F.col("started_at") > busy_until + duration(LONGEST_PAUSE_SECONDS)
     numbered = stretches.withColumn("after_break", after_break).withColumn(
         "breaks", F.count_if("after_break").over(in_order)
     )
-    return _combined(numbered, F.col("breaks"))
+    return _combined(numbered, *keys, "breaks").drop("breaks")
 
 
 class WorkSessions(StreamingJob):
-    """Joins each batch's new events with the stored sessions that they could extend or bridge.
+    """Joins each batch's new events with the stored sessions of the same AEs and days.
 
-    Events are reduced to hours first, so even a shared account that never pauses puts only a few
-    rows per hour into the window.
+    Sessions are stored cut at midnight and joined across it when read, so an event changes its own
+    day alone, however late it is. Events are reduced to hours first, so even a shared account that
+    never pauses puts only a few rows per hour into the window.
     """
 
     def __init__(self, sources: Sources, work_dir: str | None = None):
@@ -55,8 +59,8 @@ class WorkSessions(StreamingJob):
         self.sessions = self.table(
             "sessions",
             "employee_code string, started_at timestamp_ntz, ended_at timestamp_ntz, "
-            "event_count bigint, pitches bigint, end_week date",
-            "end_week",
+            "event_count bigint, pitches bigint, day date",
+            "day",
         )
 
     def changes(self, events: DataFrame) -> DataFrame:
@@ -65,29 +69,28 @@ class WorkSessions(StreamingJob):
             "employee_code",
             "event_dtm",
             F.when(named(PITCH), 1).otherwise(0).alias("pitches"),
+            F.to_date("event_dtm").alias("day"),
             monday_of("event_dtm").alias("week_start"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The ids are stored last, so a repeated batch finds the same events to be new.
         with cached(unseen_events(self.seen, batch)) as events:
-            reach = F.min("event_dtm") - duration(LONGEST_PAUSE_SECONDS)
-            first_week = events.select(monday_of(reach)).first()[0]
-            if first_week is None:
-                return
             if not has_taken(self.sessions, batch_id):
-                weeks = self.sessions.partitions_since(first_week)
-                stretches = stacked(self.sessions.read(weeks), hourly_stretches(events))
-                joined = join_stretches(stretches).withColumn("end_week", monday_of("ended_at"))
-                self.sessions.replace(joined, weeks, {"batch_id": batch_id})
-            self.seen.append(events)
+                theirs = self.sessions.read_for(events, _AE_DAY)
+                joined = join_stretches(stacked(theirs, hourly_stretches(events)), *_AE_DAY)
+                self.sessions.upsert(joined, _AE_DAY, events, {"batch_id": batch_id})
+            append_once(self.seen, events, batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("end_week")
+        pause, pieces = duration(LONGEST_PAUSE_SECONDS), self.sessions.read().drop("day")
+        is_whole = F.to_date(F.col("started_at") - pause) == F.to_date(F.col("ended_at") + pause)
+        rejoined = join_stretches(pieces.where(~is_whole), "employee_code")
+        return pieces.where(is_whole).unionByName(rejoined)
 
 
 def run_stream_work_sessions(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Each AE's events grouped into sessions that no pause of over an hour interrupts."""
-    return replay(WorkSessions(Sources(spark, data_dir), work_dir))
+    return WorkSessions(Sources(spark, data_dir), work_dir).catch_up(batch_bytes)

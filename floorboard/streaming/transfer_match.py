@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from floorboard.functions.clock import MINUTE, duration, monday_of, seconds_between, slot_of
 from floorboard.functions.events import TRANSFER_IN, TRANSFER_OUT, named
 from floorboard.operators.joins import matching
+from floorboard.sources.arrivals import BATCH_BYTES
 from floorboard.sources.scratch import cached
 from floorboard.sources.tables import Sources
 from floorboard.streaming.job import StreamingJob, append_once
-from floorboard.streaming.replay import replay
 
 MATCH_WITHIN_SECONDS = 15 * MINUTE
 
@@ -88,7 +88,7 @@ class TransferMatch(StreamingJob):
 
 
 def run_stream_transfer_match(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Each transfer out with its transfer in, exposing the hand-overs that nobody picked up."""
-    return replay(TransferMatch(Sources(spark, data_dir), work_dir))
+    return TransferMatch(Sources(spark, data_dir), work_dir).catch_up(batch_bytes)

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floorboard.functions.clock import DAY, duration, instant, monday_of
+from floorboard.functions.clock import DAY, duration, instant
 from floorboard.functions.events import LEAD_WORK, NEW_LEADS, earliest_event, named
-from floorboard.operators.joins import matching, not_matching, stacked
+from floorboard.operators.joins import stacked
+from floorboard.sources.arrivals import BATCH_BYTES
 from floorboard.sources.scratch import cached
+from floorboard.sources.shards import serial_shard
 from floorboard.sources.tables import Sources
 from floorboard.streaming.job import StreamingJob, append_once
-from floorboard.streaming.replay import replay
+
+_LEAD = ["shard", "lead_id"]
 
 
 def lead_days(events: DataFrame) -> DataFrame:
@@ -21,13 +24,12 @@ def lead_days(events: DataFrame) -> DataFrame:
     worked_at = F.when(named(*LEAD_WORK), F.col("event_dtm"))
     return (
         events.where(named(*NEW_LEADS, *LEAD_WORK))
-        .groupBy("lead_id", F.to_date("event_dtm").alias("day"))
+        .groupBy(*_LEAD, F.to_date("event_dtm").alias("day"))
         .agg(
             earliest_event(NEW_LEADS, "employee_code").alias("arrival"),
             F.min(worked_at).alias("first_work"),
             F.max(worked_at).alias("last_work"),
         )
-        .withColumn("week_start", monday_of("day"))
     )
 
 
@@ -41,64 +43,59 @@ def unworked(days: DataFrame) -> DataFrame:
     return (
         days.withColumn("arrival", F.min("arrival").over(Window.partitionBy("lead_id")))
         .where("arrival IS NOT NULL")
-        .groupBy("lead_id", F.col("arrival.employee_code"), arrived_at.alias("arrived_at"))
+        .groupBy(*_LEAD, F.col("arrival.employee_code"), arrived_at.alias("arrived_at"))
         .agg(F.count_if(in_time[0] | in_time[1]).alias("worked"))
         .where("worked = 0")
-        .withColumn("week_start", monday_of("arrived_at"))
     )
 
 
 class UnworkedLeads(StreamingJob):
     """Looks at a lead again whenever it gets an event or its deadline passes.
 
-    The clock is the latest event time seen, and is stored with the alerts. A late event can
-    withdraw an alert by showing work, or move it by showing an earlier arrival.
+    The clock is the latest event time seen. Unworked leads wait in a table of their own until it
+    passes their deadline. A late event can withdraw an alert by showing work, or move it by showing
+    an earlier arrival. All tables are separated by lead, so a batch reads only its leads' shards.
     """
 
     def __init__(self, sources: Sources, work_dir: str | None = None):
         super().__init__(sources, work_dir)
         self.days = self.table(
             "lead_days",
-            "lead_id bigint, week_start date, first_work timestamp_ntz, last_work timestamp_ntz, "
+            "lead_id bigint, shard int, first_work timestamp_ntz, last_work timestamp_ntz, "
             "arrival struct<event_dtm: timestamp_ntz, event_id: bigint, employee_code: string>",
-            "week_start",
-        )
-        self.alerts = self.table(
-            "alerts",
-            "lead_id bigint, employee_code string, arrived_at timestamp_ntz, week_start date",
-            "week_start",
+            "shard",
         )
+        alert = "lead_id bigint, employee_code string, arrived_at timestamp_ntz, shard int"
+        self.waiting = self.table("waiting", alert, "shard")
+        self.alerts = self.table("alerts", alert, "shard")
 
     def changes(self, events: DataFrame) -> DataFrame:
-        return events.dropna(subset=["lead_id", "event_dtm"]).select(
-            "lead_id", "event_id", "event_dtm", "event_name", "employee_code"
+        return (
+            events.dropna(subset=["lead_id", "event_dtm"])
+            .withColumn("shard", serial_shard("lead_id"))
+            .select(*_LEAD, "event_id", "event_dtm", "event_name", "employee_code")
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        old_clock, one_day = instant(self.alerts.progress().get("clock")), duration(DAY)
-        first_week, clock = batch.select(
-            monday_of(F.least(F.min("event_dtm"), old_clock) - one_day),
-            F.greatest(F.max("event_dtm"), old_clock).cast("string"),
-        ).first()
+        old_clock = instant(self.waiting.progress().get("clock"))
+        clock = batch.select(F.greatest(F.max("event_dtm"), old_clock).cast("string")).first()[0]
         if clock is None:
             return
         append_once(self.days, lead_days(batch), batch_id)
 
-        recent_weeks = self.days.partitions_since(first_week)
-        recent = self.days.read(recent_weeks)
-        settled = self.days.read(set(self.days.partitions()) - set(recent_weeks))
-        waiting = recent.where(F.col("arrival.event_dtm") >= old_clock - one_day)
-        with cached(matching(recent, stacked(batch, waiting), ["lead_id"])) as touched:
-            overdue = unworked(touched).where(F.col("arrived_at") + one_day < instant(clock))
-            alerts = not_matching(overdue, settled.where("arrival IS NOT NULL"), ["lead_id"])
-            self.alerts.upsert(alerts, ["week_start", "lead_id"], touched, {"clock": clock})
+        # The waiting leads are stored last, so a repeated batch finds the same ones overdue.
+        is_overdue = F.col("arrived_at") < instant(clock) - duration(DAY)
+        touched = stacked(self.waiting.read().where(is_overdue), batch).select(*_LEAD)
+        with cached(unworked(self.days.read_for(touched, _LEAD))) as leads:
+            self.alerts.upsert(leads.where(is_overdue), _LEAD, touched)
+            self.waiting.upsert(leads.where(~is_overdue), _LEAD, touched, {"clock": clock})
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("week_start")
+        return self.alerts.read().drop("shard")
 
 
 def run_stream_unworked_leads(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The standing alerts for leads that nobody worked within 24 hours of their arrival."""
-    return replay(UnworkedLeads(Sources(spark, data_dir), work_dir))
+    return UnworkedLeads(Sources(spark, data_dir), work_dir).catch_up(batch_bytes)

@@ -7,9 +7,9 @@ from floorboard.functions.clock import monday_of
 from floorboard.functions.events import ACTIVITY_SCHEMA, NEW_LEADS, activity_sums, named
 from floorboard.functions.phones import EXTENSION_DAY, counter_reading
 from floorboard.functions.roster import in_plus_division, is_active, is_active_refi_plus
+from floorboard.sources.arrivals import BATCH_BYTES
 from floorboard.sources.tables import Sources
 from floorboard.streaming.job import StreamingJob, append_once
-from floorboard.streaming.replay import replay
 
 _WEEKDAYS = range(7)
 
@@ -110,21 +110,21 @@ class TeamHeadcount(StreamingJob):
 
 
 def run_stream_weekly_activity(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The five activity figures per active Refi Plus AE and week, kept current as events arrive."""
-    return replay(WeeklyActivity(Sources(spark, data_dir), work_dir))
+    return WeeklyActivity(Sources(spark, data_dir), work_dir).catch_up(batch_bytes)
 
 
 def run_stream_phone_totals(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Weekly outbound calls per extension, kept current as counter readings arrive."""
-    return replay(PhoneTotals(Sources(spark, data_dir), work_dir))
+    return PhoneTotals(Sources(spark, data_dir), work_dir).catch_up(batch_bytes)
 
 
 def run_stream_team_headcount(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Each team's weekly count of AEs who took a lead, kept current as events arrive."""
-    return replay(TeamHeadcount(Sources(spark, data_dir), work_dir))
+    return TeamHeadcount(Sources(spark, data_dir), work_dir).catch_up(batch_bytes)

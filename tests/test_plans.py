@@ -10,6 +10,7 @@ from floorboard.defaults import REPORT_DATE
 from floorboard.functions.clock import days_from
 from floorboard.operators.joins import join_on
 from floorboard.plans.report.history import FIRST_REPORT_DATE, past_reports
+from floorboard.plans.report.pullthrough import window_loans
 from floorboard.sources.tables import Sources
 
 
@@ -43,8 +44,12 @@ def test_scorecard_pushes_its_windows_into_the_scans(spark, awkward_dir, plan_of
     assert (scans_of("ae_events", plan), scans_of("phone_snapshots", plan)) == (2, 1)
 
 
-def test_pullthrough_reads_the_loans_once(spark, awkward_dir, plan_of):
-    assert scans_of("loans", plan_of(jobs()["pullthrough_refi"](spark, awkward_dir))) == 1
+def test_pullthrough_shuffles_only_the_loans_of_its_window(spark, sample_dir, plan_of):
+    sources = Sources(spark, sample_dir("sf0.01"))
+    narrowed = window_loans(sources.loans, sources.roster, REPORT_DATE, REPORT_DATE)
+    assert "GreaterThanOrEqual(pre_in_process_dtm,2023-11-26" in plan_of(narrowed)
+    assert scans_of("loans", plan_of(narrowed)) == 2
+    assert narrowed.count() < sources.loans.count() / 5
 
 
 def test_a_backfill_reads_no_more_often_than_one_report(spark, awkward_dir, plan_of):
@@ -71,7 +76,9 @@ def test_a_backfill_reads_no_more_often_than_one_report(spark, awkward_dir, plan
 )
 def test_nothing_is_forced_through_one_place(no_small_tables, awkward_dir, plan_of, name):
     plan = plan_of(jobs()[name](no_small_tables, awkward_dir))
-    assert not re.search("Broadcast|Cartesian|SinglePartition|EvalPython", plan)
+    assert not re.search("NestedLoop|Cartesian|SinglePartition|EvalPython", plan)
+    broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan)
+    assert broadcast == (["_word"] if name == "scorecard" else []), "only the bounded bit filter"
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -14,13 +14,12 @@ from floorboard.streaming.goals import GoalNotices
 from floorboard.streaming.intake import EventIntake
 from floorboard.streaming.live_scorecard import LiveScorecard, run_stream_scorecard
 from floorboard.streaming.open_loans import OpenLoans
-from floorboard.streaming.replay import replay
 from floorboard.streaming.sessions import WorkSessions
 from floorboard.streaming.transfer_match import TransferMatch
 from floorboard.streaming.unworked_leads import UnworkedLeads
 from floorboard.streaming.weekly_totals import PhoneTotals, TeamHeadcount, WeeklyActivity
-from tests.comparing import assert_matches_statement
-from tests.rows import ae, event
+from tests.comparing import assert_matches_statement, assert_same_rows
+from tests.rows import ae, event, loan, snapshot, update
 from tests.tables import arrow_table
 
 JOBS = {
@@ -42,23 +41,24 @@ class Harness:
 
     def __init__(self, job_class, sources: Sources, folder: Path):
         self.job = lambda: job_class(sources, str(folder / "job"))
-        self._spark = sources.spark
+        self._inbox = Sources(sources.spark, str(folder))
         self._folder = folder
         self._feeds = job_class.feeds
 
     def drop(self, feed, rows):
-        inbox = self._folder / feed
+        inbox = self._folder / f"{feed}.parquet"
         inbox.mkdir(exist_ok=True)
         pq.write_table(rows, inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
     def run(self):
-        streams = [read_feed(self._spark, feed, str(self._folder / feed)) for feed in self._feeds]
+        streams = [read_feed(self._inbox, feed) for feed in self._feeds]
         job = self.job()
         job.start(*streams).awaitTermination()
         return job.result()
 
-    def after(self, *events):
-        self.drop("ae_events", arrow_table("ae_events", list(events)))
+    def after(self, *rows, feed=None):
+        feed = feed or self._feeds[0]
+        self.drop(feed, arrow_table(feed, list(rows)))
         return self.run().collect()
 
 
@@ -120,7 +120,7 @@ def test_intake_of_a_feed_that_is_streamed_where_it_lies(spark, tmp_path):
     for number, row in enumerate([kept, event(None), kept]):
         pq.write_table(arrow_table("ae_events", [row]), feed / f"{number}.parquet")
     job = EventIntake(Sources(spark, str(tmp_path)), str(tmp_path / "job"))
-    replay(job)
+    job.catch_up(batch_bytes=1)
     assert job.events.progress() == {"batch_id": 2}
     assert job.events.read().select("event_name", "remark").collect() == [("pitch", "Call BACK ")]
     assert job.quarantine.read().select("reason").collect() == [("missing_event_name",)]
@@ -130,21 +130,60 @@ def test_intake_of_a_feed_that_is_streamed_where_it_lies(spark, tmp_path):
     assert job.result().count() == 2
 
 
-def test_a_folder_that_replayed_a_copy_is_not_fed_other_files(spark, tables, tmp_path):
-    def job():
-        return TeamHeadcount(Sources(spark, tables(ae_events=[event("Pitch")])), str(tmp_path))
-
-    replay(job())
-    with pytest.raises(ValueError, match="other files"):
-        replay(job())
-    with pytest.raises(ValueError, match="replayed copy"):
-        job().follow()
-
-
-def test_starting_a_stream_leaves_the_session_as_it_was(spark, tables):
-    before = spark.conf.getAll
-    replay(PhoneTotals(Sources(spark, tables())))
-    assert spark.conf.getAll == before
+@pytest.mark.parametrize("files", [1, 2, 30])
+def test_a_rerun_takes_in_new_files_however_many_the_feed_had(spark, tmp_path, files):
+    feed = Harness(TeamHeadcount, Sources(spark, str(tmp_path)), tmp_path)
+    roster = [ae(f"e{n}") for n in range(files + 1)]
+    pq.write_table(arrow_table("ae_roster", roster), tmp_path / "ae_roster.parquet")
+    for arrivals, headcount in ((roster[1:], files), (roster[:1], files + 1)):
+        for row in arrivals:
+            lead = event("Web Lead", user_id=row["user_id"])
+            feed.drop("ae_events", arrow_table("ae_events", [lead]))
+        assert feed.job().catch_up(batch_bytes=50_000).first().headcount == headcount
+    assert {path.name for path in (tmp_path / "job").iterdir()} == {"checkpoint", "counts", "takers"}
+
+
+def test_a_feed_can_be_a_catalog_table(spark, tables):
+    snapshots = Sources(spark, tables(phone_snapshots=[snapshot(4)])).raw("phone_snapshots")
+    spark.sql("CREATE DATABASE feeds")
+    snapshots.write.saveAsTable("feeds.phone_snapshots")
+    assert PhoneTotals(Sources(spark, "catalog:feeds")).catch_up().first().outbounds == 4
+
+
+def test_the_live_scorecard_redraws_teammates_and_leaves_the_rest(spark, tables, tmp_path, traffic):
+    roster = [ae(f"e{n}", team_desc=f"Team {n // 2}") for n in range(200)]
+    report = Harness(LiveScorecard, Sources(spark, tables(ae_roster=roster)), tmp_path)
+    report.drop("phone_snapshots", arrow_table("phone_snapshots", [snapshot(4)]))
+    report.after(event("Pitch", employee_code="e7"))
+    traffic.clear()
+    lines = report.after(event("Web Lead"))
+    assert traffic["written"] < len(roster) / 4
+    assert_same_rows(
+        [(r.employee_code, r.net_web_leads, r.pitches, r.outbounds, r.headcount) for r in lines],
+        [(f"e{n}", int(n == 1), int(n == 7), 4 * (n == 1), int(n < 2)) for n in range(200)],
+    )
+
+
+@pytest.mark.parametrize("job_class", [EventIntake, WorkSessions, UnworkedLeads, OpenLoans])
+def test_one_late_row_costs_a_fraction_of_the_history(spark, tables, tmp_path, traffic, job_class):
+    history = [(n, f"e{n % 150}", f"2023-{1 + n // 150:02}-10 09:00") for n in range(1800)]
+    loans = [
+        loan(loan_num=f"{n * 100:07}", ae_emp_id=code, application_dtm=at, in_process_date=at)
+        for n, code, at in history
+    ]
+    job = Harness(job_class, Sources(spark, tables(loans=loans)), tmp_path)
+    if job_class is OpenLoans:
+        late = update(1, "2024-01-26", "delete", loan_num="0000100")
+        job.job().prepare()
+    else:
+        late = event("Pitch", "2023-01-10 09:30", lead_id=100)
+        job.after(*[event("Web Lead", at, employee_code=c, lead_id=n * 100) for n, c, at in history])
+    before = job.job().result().collect()
+    traffic.clear()
+    job.drop(job_class.feeds[0], arrow_table(job_class.feeds[0], [late]))
+    job.job().start(read_feed(Sources(spark, str(tmp_path)), job_class.feeds[0])).awaitTermination()
+    assert traffic["read"] < len(history) / 3 and traffic["written"] < len(history) / 10
+    assert set(job.job().result().collect()) != set(before)
 
 
 def test_the_live_scorecard_lists_aes_before_anything_arrives(spark, tables):

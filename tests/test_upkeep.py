@@ -46,6 +46,35 @@ def test_loan_merge_survives_a_stop_a_replay_and_a_late_change(
     assert table.loans().select("loan_num").collect() == [("A",)]
     assert table.quarantine.read().select("update_id").collect() == [(2,)]
 
+    stop_at_commit(2)
+    with pytest.raises(Stopped):
+        table.fold_in()
+    table.fold_in()
+    assert table.changes.read().isEmpty()
+    table.merge(older)
+    assert table.loans().select("loan_num").collect() == [("A",)]
+
+
+def test_a_loan_merge_touches_only_its_own_rows(spark, sources, tmp_path, traffic):
+    given = sources(
+        loans=[loan(loan_num=f"0{n}") for n in range(500)], loan_updates=[update(1, "2024-01-26")]
+    )
+    table = LoanTable(spark, str(tmp_path))
+    table.start_from(given.raw("loans"))
+    traffic.clear()
+    table.merge(given.raw("loan_updates"))
+    assert (traffic["read"], traffic["written"]) == (0, 1)
+
+
+def test_a_load_that_is_split_over_refreshes_counts_in_full(spark, sources, tmp_path):
+    table = daily_activity_table(spark, str(tmp_path))
+    load = [event("Pitch", day, loaded_at="2024-01-20") for day in ("2024-01-02", "2024-01-19")]
+    log = [event("Pitch", "2024-01-02"), *load, *load, event("Pitch", "2024-01-21")]
+    for visible in (2, 4, 6, 6):
+        refresh_activity(table, sources(ae_events=log[:visible]).events)
+    assert table.version() == 3
+    assert [row.pitches for row in table.read().orderBy("activity_date").collect()] == [3, 2, 1]
+
 
 def test_phone_upsert_writes_only_the_days_that_change(spark, sources, tmp_path):
     table = phone_day_table(spark, str(tmp_path))
