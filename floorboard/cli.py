@@ -4,15 +4,18 @@ import argparse
 import inspect
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from floorboard.catalog import Job, jobs, purpose
+from floorboard.functions.clock import parse_day
 from floorboard.session import build_session
 from floorboard.sources.scratch import SHARED_DIR_SETTING
 from floorboard.sources.tables import SchemaError, Sources
 
-_FROM_TEXT = {date: date.fromisoformat, int: int, float: float, str: str}
+_FROM_TEXT = {date: parse_day, int: int, float: float, str: str}
 _WRITE_OPTIONS = {
     "parquet": {},
     "orc": {},
@@ -20,6 +23,8 @@ _WRITE_OPTIONS = {
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False},
 }
 _SHOWN_ROWS = 50
+# The options that say which day a run is for. A forgotten one must not report on some other day.
+_DAY_OF_RUN = ("report_date", "report_dates", "last_date", "forecast_date")
 
 
 def _options(job: Job) -> list[inspect.Parameter]:
@@ -28,26 +33,36 @@ def _options(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    flag = f"--{option.name.replace('_', '-')}"
+    if option.annotation is bool:
+        command.add_argument(flag, action="store_true")
+        return
     kind = (typing.get_args(option.annotation) or (option.annotation,))[0]
     is_list = typing.get_origin(option.annotation) is Sequence
+    if option.name in _DAY_OF_RUN:
+        days = "+" if is_list else None
+        command.add_argument(
+            flag, type=parse_day, nargs=days, required=True, help="YYYY-MM-DD or today"
+        )
+        return
     default = " ".join(map(str, option.default)) if is_list else option.default
-    if default is None:
+    if default is None and option.name.endswith("_dir"):
         default = f"a new folder under {SHARED_DIR_SETTING}"
     command.add_argument(
-        f"--{option.name.replace('_', '-')}",
+        flag,
         type=_FROM_TEXT[kind],
         nargs="*" if is_list else None,
         default=option.default,
-        help=f"default: {default}",
+        help=None if default is None else f"default: {default}",
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="floorboard", description="Run a sales-floor job.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
-        command = commands.add_parser(name, help=purpose(job), description=inspect.getdoc(job))
+def build_parser(commands: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for the given jobs, by default those of the sales floor."""
+    parser = argparse.ArgumentParser(prog="floorboard", description="Run a job on Spark.")
+    choices = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in (commands or jobs()).items():
+        command = choices.add_parser(name, help=purpose(job), description=inspect.getdoc(job))
         command.add_argument("data_dir", help="folder of the source tables, or catalog:<namespace>")
         command.add_argument("--output", help="new folder for the result; without it, it is shown")
         command.add_argument("--format", choices=_WRITE_OPTIONS, default="parquet")
@@ -56,10 +71,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def run_command(spark: SparkSession, job: Job, given: argparse.Namespace) -> None:
+    """Run a job with its parsed options, and write or show its result."""
+    result = job(spark, given.data_dir, **{o.name: getattr(given, o.name) for o in _options(job)})
+    if given.output:
+        result.write.save(given.output, given.format, **_WRITE_OPTIONS[given.format])
+    else:
+        result.show(_SHOWN_ROWS)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Check the sources' schemas, run one job, and write or show its result."""
+    """Check the sources' schemas and run one job."""
     given = build_parser().parse_args(arguments)
-    job = jobs()[given.job]
     spark = build_session(f"floorboard {given.job}")
     sources = Sources(spark, given.data_dir)
     try:
@@ -67,9 +90,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except SchemaError as error:
         print(error, file=sys.stderr)
         return 1
-    result = job(spark, given.data_dir, **{o.name: getattr(given, o.name) for o in _options(job)})
-    if given.output:
-        result.write.save(given.output, given.format, **_WRITE_OPTIONS[given.format])
-    else:
-        result.show(_SHOWN_ROWS)
+    run_command(spark, jobs()[given.job], given)
     return 0

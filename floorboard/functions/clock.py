@@ -76,6 +76,11 @@ def slot_start(slot: Column, seconds: int) -> Column:
     return F.expr(_ORIGIN) + duration(seconds) * slot
 
 
+def parse_day(text: str) -> date:
+    """A day from YYYY-MM-DD or ``today``. This is the only place where the clock is read."""
+    return date.today() if text == "today" else date.fromisoformat(text)
+
+
 def monday_on_or_before(day: date) -> date:
     """``monday_of`` for a job's date argument."""
     return day - timedelta(days=day.weekday())

@@ -19,7 +19,7 @@ from floorboard.sources.tables import Sources
 
 FORECAST_DATE = date(2023, 12, 15)
 
-BACKTEST_WEEKS = 8
+LEARNING_WEEKS = 8
 WAIT_BAND_DAYS = 4
 WAIT_BANDS = 15
 PRIOR_LOANS = 2
@@ -43,14 +43,16 @@ def _with_standing(loans: DataFrame) -> DataFrame:
     )
 
 
-def funding_chances(loans: DataFrame, forecast_date: date, days_left: int) -> DataFrame:
+def funding_chances(
+    loans: DataFrame, forecast_date: date, days_left: int, learning_weeks: int
+) -> DataFrame:
     """Per standing, the share of open loans that funded within ``days_left`` days.
 
     It is measured on the same weekday of earlier weeks, all long enough ago for the outcome to have
     been known by the forecast date. Thin bands lean on their step's overall share.
     """
     nearest = math.ceil(days_left / 7)
-    days = [forecast_date - timedelta(weeks=nearest + n) for n in range(BACKTEST_WEEKS)]
+    days = [forecast_date - timedelta(weeks=nearest + n) for n in range(learning_weeks)]
     step = Window.partitionBy("step")
     step_share = F.sum("funded").over(step) / F.sum("loans").over(step)
     return (
@@ -68,12 +70,15 @@ def funding_chances(loans: DataFrame, forecast_date: date, days_left: int) -> Da
     )
 
 
-def month_end_fund_forecast(loans: DataFrame, forecast_date: date) -> DataFrame:
+def month_end_fund_forecast(
+    loans: DataFrame, forecast_date: date, learning_weeks: int = LEARNING_WEEKS
+) -> DataFrame:
     """Each AE's fundings so far, the forecast for the month, and what the month really brought."""
     month_days = calendar.monthrange(forecast_date.year, forecast_date.month)[1]
     refi = loans.where(is_refi()).where("employee_code IS NOT NULL")
+    days_left = month_days - forecast_date.day + 1
     # At most one row per step and wait band, however many loans there are.
-    chances = F.broadcast(funding_chances(refi, forecast_date, month_days - forecast_date.day + 1))
+    chances = F.broadcast(funding_chances(refi, forecast_date, days_left, learning_weeks))
     in_month = "trunc(to_date(funded_date), 'month') = trunc(as_of, 'month')"
     return (
         _with_standing(refi.withColumn("as_of", F.lit(forecast_date)))
@@ -90,7 +95,14 @@ def month_end_fund_forecast(loans: DataFrame, forecast_date: date) -> DataFrame:
 
 
 def run_month_end_fund_forecast(
-    spark: SparkSession, data_dir: str, forecast_date: date = FORECAST_DATE
+    spark: SparkSession,
+    data_dir: str,
+    forecast_date: date = FORECAST_DATE,
+    learning_weeks: int = LEARNING_WEEKS,
 ) -> DataFrame:
-    """How many refi loans each AE will have funded by month end, going by their open loans."""
-    return month_end_fund_forecast(Sources(spark, data_dir).loans, forecast_date)
+    """How many refi loans each AE will have funded by month end, going by their open loans.
+
+    The chances are learned from the loans that were open in the last ``learning_weeks`` weeks whose
+    outcome is known. More weeks steady them, and fewer follow a changing market sooner.
+    """
+    return month_end_fund_forecast(Sources(spark, data_dir).loans, forecast_date, learning_weeks)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from floorboard.defaults import EXCLUDED_CODES, REPORT_DATE
 from floorboard.operators.joins import join_on
-from floorboard.plans.report.scorecard import LINE_ORDER, REPORT_COLUMNS, report_on
+from floorboard.plans.report.scorecard import LINE_ORDER, report_on
 from floorboard.sources.scratch import new_work_dir
 from floorboard.sources.tables import Sources
 
@@ -85,4 +85,5 @@ def run_scorecard_export(
     export_dir = export_dir or new_work_dir(spark, "scorecard-export")
     shown = for_display(report_on(sources, report_date, excluded_codes), sources.raw("ae_roster"))
     shown.write.parquet(export_dir)
-    return spark.read.schema(shown.schema).parquet(export_dir).toDF(*REPORT_COLUMNS)
+    written = spark.read.schema(shown.schema).parquet(export_dir)
+    return written.orderBy(*[F.lower(HEADINGS[name]) for name in LINE_ORDER])

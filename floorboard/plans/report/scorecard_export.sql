@@ -9,13 +9,35 @@ WITH spellings AS (
         ORDER BY shown_name, shown_code, shown_division, shown_team
     )
 )
-SELECT line.* REPLACE (
-    shown_name AS ae_name, shown_code AS employee_code,
-    shown_division AS division, shown_team AS team_desc,
-    upper(fund_level[1]) || fund_level[2:] AS fund_level,
-    upper(ao_month_level[1]) || ao_month_level[2:] AS ao_month_level,
-    upper(ao_week_level[1]) || ao_week_level[2:] AS ao_week_level
-)
+SELECT shown_name AS "AE Name",
+       shown_code AS "Employee_Code",
+       shown_division AS "WaterFallDivision",
+       shown_team AS "Team_Desc",
+       net_web_leads AS "Net Web Leads",
+       net_router_leads AS "Net Router Leads",
+       opens AS "Open",
+       pitches AS "Pitches",
+       aos AS "AOs",
+       outbounds AS "Outbounds",
+       talk_hours AS "TalkTime",
+       voo AS "VOO",
+       current_pipe AS "Current Pipe",
+       ao_mo AS "AOmo",
+       funded_mo AS "FundedMo",
+       headcount AS "Headcount",
+       preip AS "PreIP2mo",
+       funded_since AS "FundedSince",
+       preip_other AS "PreIP2moOther",
+       funded_since_other AS "FundedSinceOther",
+       fund_target AS "CurrentFundExpMonth",
+       fund_points AS "FundExpectationPoints",
+       upper(fund_level[1]) || fund_level[2:] AS "FundExpReached",
+       ao_month_target AS "CurrentAOExpMonth",
+       ao_month_points AS "AOMonthExpectationPoints",
+       upper(ao_month_level[1]) || ao_month_level[2:] AS "AOMoExpReached",
+       ao_week_target AS "CurrentAOExpWeek",
+       ao_week_points AS "AOWeekExpectationPoints",
+       upper(ao_week_level[1]) || ao_week_level[2:] AS "AOWeekExpReached"
 FROM ${scorecard} line
 JOIN spellings
     ON lower(shown_code) = employee_code AND lower(shown_division) = division

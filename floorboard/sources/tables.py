@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorboard.functions.text import fold
 from floorboard.sources.files import Folder
+from floorboard.sources.schema_check import column_problems, file_problems
 from floorboard.sources.schemas import COMMON_NAMES, SCHEMAS, ddl
 
 CATALOG_PREFIX = "catalog:"
@@ -65,19 +66,13 @@ class Sources:
         return conform(self.raw(table), table)
 
     def check(self, *tables: str) -> None:
-        """Raise ``SchemaError``, naming every declared column that is missing or mistyped.
-
-        Parquet fills a missing column with nulls, so reading alone would not notice.
-        """
-        open_table = self.spark.table if self.in_catalog else self.spark.read.parquet
+        """Raise ``SchemaError`` if any file lacks a declared column or gives it another type."""
         problems = []
         for table in tables:
-            stored = {name.lower(): kind for name, kind in open_table(self.address(table)).dtypes}
-            for name, kind in SCHEMAS[table].items():
-                if name not in stored:
-                    problems.append(f"{table}.{name} is missing")
-                elif stored[name] != kind:
-                    problems.append(f"{table}.{name} is {stored[name]} but must be {kind}")
+            if self.in_catalog:
+                problems += column_problems(self.spark.table(self.address(table)), table)
+            else:
+                problems += file_problems(self.spark, self.address(table), table)
         if problems:
             raise SchemaError(f"Unusable sources in {self.location}: {'; '.join(problems)}")
 

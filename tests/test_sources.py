@@ -1,5 +1,6 @@
 """Finding, checking and validating the sources, and running jobs from the command line."""
 
+from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -13,7 +14,8 @@ from floorboard.plans.quality.validation import ValidatedSources
 from floorboard.sources.scratch import Scratch, new_work_dir, shared_dir
 from floorboard.sources.tables import SchemaError, Sources
 from tests.comparing import assert_matches_statement, assert_same_rows
-from tests.rows import ae, target
+from tests.rows import ae, event, move, snapshot, target, update
+from tests.tables import arrow_table
 
 
 @pytest.fixture
@@ -42,6 +44,29 @@ def test_a_wrong_schema_is_named_before_anything_is_written(spark, misshapen_dir
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize(
+    "column, kind, problem",
+    [
+        *[(name, None, "missing") for name in ("agent_reporting", "midnight_start_date")],
+        *[(name, None, "missing") for name in ("outbound_count", "captured_at")],
+        ("outbound_count", pa.int64(), "bigint but must be int"),
+    ],
+)
+def test_one_bad_file_among_good_ones_is_named(spark, tmp_path, column, kind, problem):
+    folder = tmp_path / "with space" / "phone_snapshots.parquet"
+    folder.mkdir(parents=True)
+    good, sources = arrow_table("phone_snapshots", [snapshot(1), {}]), Sources(spark, folder.parent)
+    for number in range(5):
+        pq.write_table(good, folder / f"{number}.parquet")
+    sources.check("phone_snapshots")
+
+    bad = good.drop_columns(column)
+    bad = bad.append_column(column, good[column].cast(kind)) if kind else bad
+    pq.write_table(bad, folder / "3.parquet")
+    with pytest.raises(SchemaError, match=f"{column} is {problem} in .*/3.parquet"):
+        sources.check("phone_snapshots")
+
+
 def test_sources_can_come_from_a_catalog(spark, awkward_dir):
     Sources(spark, awkward_dir).raw("loans").createOrReplaceGlobalTempView("loans")
     assert Sources(spark, "catalog:global_temp").present() == ["loans"]
@@ -73,9 +98,32 @@ def test_only_a_single_machine_may_go_without_a_shared_folder():
 
 
 def test_every_job_is_a_command():
-    parser = build_parser()
-    assert all(parser.parse_args([name, "tables"]).job == name for name in jobs())
-    assert "scorecard" in parser.format_help()
+    assert set(jobs()) <= set(build_parser().format_help().split())
+
+
+def test_a_command_must_be_told_its_day(capsys):
+    with pytest.raises(SystemExit):
+        main(["morning_run", "tables"])
+    assert "required: --report-date" in capsys.readouterr().err
+    before = date.today()
+    given = build_parser().parse_args(["morning_run", "tables", "--report-date", "today"])
+    assert before <= given.report_date <= date.today()
+
+
+@pytest.mark.parametrize(
+    "job, feed, row",
+    [
+        ("loan_merge", "loan_updates", lambda n: update(n, "2024-01-26", loan_num=f"0{n}")),
+        ("roster_history", "roster_moves", lambda n: move(n, f"2024-01-0{n}", f"Division {n}")),
+        ("phone_day_upsert", "phone_snapshots", lambda n: snapshot(1, f"2024-01-0{n}")),
+        ("activity_incremental_refresh", "ae_events", lambda n: event("Pitch", f"2024-01-0{n}")),
+    ],
+)
+def test_a_command_can_apply_only_the_new_rows(spark, tables, tmp_path, job, feed, row):
+    for run, arrivals in enumerate([[2], [1, 2, 3]], 1):
+        options = ["--new-only", f"--work-dir={tmp_path}/kept", f"--output={tmp_path}/{run}"]
+        assert main([job, tables(**{feed: list(map(row, arrivals))}), *options]) == 0
+        assert spark.read.parquet(f"{tmp_path}/{run}").count() == run
 
 
 @pytest.mark.usefixtures("spark")
@@ -92,7 +140,7 @@ def test_a_command_takes_options_and_writes_its_result(tables, tmp_path):
 
 @pytest.mark.usefixtures("spark")
 def test_a_command_refuses_unusable_sources(misshapen_dir, tmp_path, capsys):
-    assert main(["scorecard", misshapen_dir]) == 1
+    assert main(["scorecard", misshapen_dir, "--report-date=today"]) == 1
     assert "talk_time.talk_date is missing" in capsys.readouterr().err
-    assert main(["scorecard", str(tmp_path)]) == 1
+    assert main(["scorecard", str(tmp_path), "--report-date=today"]) == 1
     assert "No source tables" in capsys.readouterr().err
