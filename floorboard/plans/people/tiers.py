@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorboard.defaults import LOAN_TABLE_START, REPORT_DATE
@@ -45,9 +45,19 @@ def finished_months(
     )
 
 
-def _with_points(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add the best points that ``funded`` earns against the division's full monthly levels."""
-    points = level_points(F.col("funded"), F.col("expectation"), F.col("close_month"))
+def counted_loans(loans: DataFrame) -> DataFrame:
+    """The refi loan numbers that count in each AE's month, with the day each was ``funded_on``."""
+    return (
+        loans.where(is_refi())
+        .dropna(subset=["employee_code", "loan_num", "funded_date"])
+        .groupBy("employee_code", month_of("funded_date").alias("month_start"), "loan_num")
+        .agg(F.to_date(F.min("funded_date")).alias("funded_on"))
+    )
+
+
+def with_points(rows: DataFrame, targets: DataFrame, share: Column | int = 1) -> DataFrame:
+    """Add the best points that ``funded`` earns against a share of the division's monthly levels."""
+    points = level_points(F.col("funded"), F.col("expectation"), F.col("close_month") * share)
     judged = rows.join(targets, "division", "left")
     return judged.groupBy(*rows.columns).agg(F.max(points).alias("points"))
 
@@ -57,7 +67,7 @@ def month_end_tiers(months: DataFrame, targets: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("employee_code").orderBy("month_start")
     follows_on = F.lag("month_start").over(in_order) == F.add_months("month_start", -1)
     previous = F.when(follows_on, F.lag("points").over(in_order))
-    return _with_points(months, targets).withColumn("previous_points", previous)
+    return with_points(months, targets).withColumn("previous_points", previous)
 
 
 def target_calibration(months: DataFrame, targets: DataFrame) -> DataFrame:
@@ -71,7 +81,7 @@ def target_calibration(months: DataFrame, targets: DataFrame) -> DataFrame:
         return f"try_divide(sum(if(points = {points}, occurrences, 0)), {scored})"
 
     return (
-        _with_points(cumulative_histogram(months, ["division"], "funded"), targets)
+        with_points(cumulative_histogram(months, ["division"], "funded"), targets)
         .groupBy("division")
         .agg(
             F.expr("sum(occurrences) AS ae_months"),

@@ -1,5 +1,5 @@
 -- What each event adds to the five activity figures.
-SELECT employee_code, activity_date,
+SELECT event_id, employee_code, activity_date,
        if(marketing_channel = 'web',
           CASE event_name WHEN 'web lead' THEN 1 WHEN 'transfer in' THEN 1
                           WHEN 'transfer out' THEN -1 ELSE 0 END, 0) AS net_web_leads,

@@ -2,6 +2,8 @@
 
 from itertools import count
 
+EAST = "refi plus east"
+
 _event_ids = count()
 
 
@@ -67,11 +69,20 @@ def span(started_at, ended_at):
     }
 
 
-def move(move_id, effective_date, division):
+def move(move_id, effective_date, division="Refi Plus East", **values):
     return {
         "move_id": move_id,
         "employee_code": "e1",
         "effective_date": effective_date,
         "waterfall_division": division,
         "active_cd": "Y",
+        **values,
     }
+
+
+def talk(seconds, day="2024-01-23", **values):
+    return {"reporting": "xe1", "talk_date": day, "total_talk_sec": seconds, **values}
+
+
+def funded(number, day, **values):
+    return loan(loan_num=number, funded_date=day, **values)

@@ -5,14 +5,18 @@ from datetime import date
 import pytest
 
 from floorboard.defaults import EXCLUDED_CODES, REPORT_DATE
+from floorboard.plans.people.adjustments import PayTiers, run_pay_tier_adjustments
+from floorboard.plans.report.audit_trail import run_figure_audit_trail, trail_table
+from floorboard.plans.report.export import HEADINGS, run_scorecard_export
 from floorboard.plans.report.history import backfill, past_reports
+from floorboard.plans.report.morning import MorningRun
 from floorboard.plans.report.publish import publish, report_table
 from floorboard.plans.report.staged import StagedRun
 from floorboard.sources.tables import Sources
 from floorboard.statements import statement
 from tests.comparing import assert_matches_statement, assert_same_rows, connect
 from tests.conftest import Stopped
-from tests.rows import ae, event
+from tests.rows import ae, event, loan, move, snapshot, update
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (22, 23, 24))
 
@@ -84,3 +88,46 @@ def test_a_staged_run_resumes_and_clears_only_its_own_stages(
 def test_an_unknown_stage_is_refused(spark, tables, tmp_path):
     with pytest.raises(ValueError, match="Unknown stage 'phones'"):
         StagedRun(spark, tables(), str(tmp_path)).save_stages(stop_after="phones")
+
+
+def test_an_export_of_many_files_comes_back_in_order_with_its_headings(spark, tables, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 3)
+    teams = [None, *[f"{'team' if n % 2 else 'TEAM'} {n:02}" for n in range(35)]]
+    roster = [ae(f"e{99 - n}", team_desc=team) for n, team in enumerate(teams)]
+    exported = run_scorecard_export(session, tables(ae_roster=roster), export_dir=f"{tmp_path}/out")
+    assert len(exported.inputFiles()) >= 12
+    assert exported.columns == list(HEADINGS.values())
+    assert [line["Team_Desc"] for line in exported.collect()] == teams
+
+
+def test_a_morning_rerun_completes_its_own_provisional_report(spark, tables, tmp_path):
+    on_time = {
+        "ae_roster": [ae()],
+        "ae_events": [event("Pitch", "2024-01-22")],
+        "phone_snapshots": [snapshot(1, "2024-01-22")],
+        "loans": [loan(application_dtm="2024-01-22")],
+    }
+    late, morning = [{"talk_date": "2024-01-22"}], MorningRun(spark, str(tmp_path))
+    for day, talk_time in ((WEDNESDAY, late), (TUESDAY, []), ("2024-01-23", late)):
+        morning.run(Sources(spark, tables(**on_time, talk_time=talk_time)), day)
+    expected = [(TUESDAY, "complete"), (WEDNESDAY, "provisional")]
+    for stored in (morning.reports.read(), morning.log.read().where("table_name = 'scorecard'")):
+        assert_same_rows(stored.select("report_date", "status").collect(), expected)
+
+
+def test_an_audit_trail_replaces_only_its_own_date(spark, tables, tmp_path):
+    data_dir = tables(ae_roster=[ae()], ae_events=[event("Pitch", "2024-01-22")])
+    for day in (TUESDAY, WEDNESDAY, TUESDAY):
+        run_figure_audit_trail(spark, data_dir, day, work_dir=str(tmp_path))
+    stored = trail_table(spark, str(tmp_path)).read().select("report_date", "amount")
+    assert_same_rows(stored.collect(), [(TUESDAY, 1), (WEDNESDAY, 1)])
+
+
+def test_settled_tiers_stay_when_a_later_extract_holds_the_correction(spark, tables, tmp_path):
+    staff, funded = [move(1, "2023-12-01", "Refi Plus East")], {"funded_date": "2023-12-05"}
+    for rows in ({"loan_updates": [update(1, "2024-01-26", **funded)]}, {"loans": [loan(**funded)]}):
+        data_dir = tables(roster_moves=staff, **rows)
+        adjusted = run_pay_tier_adjustments(spark, data_dir, work_dir=str(tmp_path))
+        assert adjusted.select("funded_before", "funded_after").collect() == [(0, 1)]
+    assert PayTiers(spark, str(tmp_path)).settled.read().select("funded").collect() == [(0,)]
