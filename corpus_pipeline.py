@@ -50,10 +50,9 @@ def without_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, with their number and whether they decode to it."""
-    vocabulary = load_vocabulary()
     signed = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
     return (
-        byte_bpe.decode(byte_bpe.encode(signed, vocabulary), vocabulary)
+        byte_bpe.round_trip(signed, load_vocabulary())
         .withColumn("n_tokens", byte_bpe.token_count("token_ids"))
         .withColumn("round_trips", F.sha2("decoded", 256) == F.col("text_sha256"))
         .drop("decoded")

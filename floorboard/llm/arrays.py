@@ -57,6 +57,11 @@ def unpacked(strings: pa.Array | pa.ChunkedArray, dtype: str) -> tuple[np.ndarra
     return values, bounds_of(_sizes(strings)) // values.itemsize
 
 
+def joined(strings: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Each part's byte strings as one."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(bounds, strings), b"")
+
+
 def byte_strings(strings: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """Texts as UTF-8 and byte strings as they are, with null as empty."""
     return strings.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()

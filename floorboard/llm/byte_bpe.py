@@ -6,6 +6,7 @@ byte string per text, of little-endian unsigned 32-bit integers.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorboard.llm.arrays import bounded, bounds_of, byte_strings, packed, ranges, unpacked
+from floorboard.llm.arrays import bounded, bounds_of, byte_strings, joined, packed, unpacked
 from floorboard.llm.merge_replay import MergeReplay, Vocabulary
 
 # How the public byte-level vocabularies of 50,000 tokens cut a text into words.
@@ -34,21 +35,8 @@ def encode(
     merges first. A null or empty text has no ids, and a long one is encoded whole. Every row is
     returned, repeats included. Other columns pass through, but one named ``token_ids`` is replaced.
     """
-    splitter = regex.compile(pattern)
-
-    def encode_shard(texts: pa.Array) -> pa.Array:
-        split = [
-            pa.array(splitter.findall(text.decode(errors="replace")), pa.string())
-            for text in byte_strings(texts)
-        ]
-        words = pa.concat_arrays(split).dictionary_encode()
-        ids, bounds = MergeReplay(vocabulary, words.dictionary).run()
-        used = words.indices.to_numpy()
-        lengths = np.diff(bounds)[used]
-        text_bounds = bounds_of(lengths)[bounds_of([len(each) for each in split])]
-        return packed(ids.astype(ID_TYPE)[ranges(bounds[used], lengths)], text_bounds)
-
-    return _converted(docs, "text", "token_ids", encode_shard, shard_bytes, keep_source=False)
+    convert = partial(_encoded, vocabulary, pattern)
+    return _extended(docs, "text", {"token_ids": convert}, shard_bytes)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -56,13 +44,16 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null ids spell nothing. An id that the vocabulary lacks is an error.
     """
+    return _extended(encoded, "token_ids", {"decoded": partial(_decoded, vocabulary)}, SHARD_BYTES)
 
-    def decode_shard(token_ids: pa.Array) -> pa.Array:
-        ids, bounds = unpacked(token_ids, ID_TYPE)
-        letters, token_bounds = vocabulary.spelled(ids)
-        return packed(letters, token_bounds[bounds])
 
-    return _converted(encoded, "token_ids", "decoded", decode_shard, 1 << 20, keep_source=True)
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker for each task instead of two."""
+    steps = {
+        "token_ids": partial(_encoded, vocabulary, pattern),
+        "decoded": partial(_decoded, vocabulary),
+    }
+    return _extended(docs, "text", steps, SHARD_BYTES)
 
 
 def token_count(token_ids: Column | str) -> Column:
@@ -70,21 +61,38 @@ def token_count(token_ids: Column | str) -> Column:
     return (F.octet_length(token_ids) / np.dtype(ID_TYPE).itemsize).cast("long")
 
 
-def _converted(
-    rows: DataFrame,
-    source: str,
-    target: str,
-    convert: Callable[[pa.Array], pa.Array],
-    shard_bytes: int,
-    keep_source: bool,
+def _encoded(vocabulary: Vocabulary, pattern: str, texts: pa.Array) -> pa.Array:
+    splitter = regex.compile(pattern)
+    split = [
+        pa.array(splitter.findall(text.decode(errors="replace")), pa.string())
+        for text in byte_strings(texts)
+    ]
+    words = pa.concat_arrays(split).dictionary_encode()
+    ids, bounds = MergeReplay(vocabulary, words.dictionary).run()
+    by_word = packed(ids.astype(ID_TYPE), bounds).take(words.indices)
+    return joined(by_word, bounds_of([len(each) for each in split]))
+
+
+def _decoded(vocabulary: Vocabulary, token_ids: pa.Array) -> pa.Array:
+    ids, bounds = unpacked(token_ids, ID_TYPE)
+    return joined(vocabulary.spelled(ids), bounds)
+
+
+def _extended(
+    rows: DataFrame, source: str, steps: dict[str, Callable[[pa.Array], pa.Array]], shard_bytes: int
 ) -> DataFrame:
-    rows = rows.drop(target)
-    kept = rows if keep_source else rows.drop(source)
+    """Add a binary column per step, each made from the one before. A source of text is dropped."""
+    rows = rows.drop(*steps)
+    kept = rows.drop("text") if source == "text" else rows
     names = kept.columns
 
-    def convert_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in bounded(batches, source, shard_bytes):
-            yield shard.select(names).append_column(target, convert(shard[source]))
-
-    schema = kept.withColumn(target, F.lit(None).cast("binary")).schema
-    return rows.mapInArrow(convert_shards, schema)
+            column, result = shard[source], shard.select(names)
+            for name, convert in steps.items():
+                column = convert(column)
+                result = result.append_column(name, column)
+            yield result
+
+    added = dict.fromkeys(steps, F.lit(None).cast("binary"))
+    return rows.mapInArrow(extend, kept.withColumns(added).schema)

@@ -142,9 +142,8 @@ def run_bpe_round_trip(
     spark: SparkSession, data_dir: str, ranks_path: str | None = None
 ) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the bytes."""
-    vocabulary = load_vocabulary(ranks_path)
     texts = identified_texts(corpus_table(spark, data_dir, "documents"))
-    return byte_bpe.decode(byte_bpe.encode(texts, vocabulary), vocabulary).select(
+    return byte_bpe.round_trip(texts, load_vocabulary(ranks_path)).select(
         "doc_id",
         byte_bpe.token_count("token_ids").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

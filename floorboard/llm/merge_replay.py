@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from floorboard.llm.arrays import bounds_of, ranges, run_starts, unpacked
 
 NONE = -1
+PLACES_AT_ONCE = 1 << 18
 
 
 class Vocabulary:
@@ -24,8 +25,6 @@ class Vocabulary:
         by_rank = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)])
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._bytes, self._bounds = unpacked(self.tokens, "u1")
-        self._lengths = np.append(np.diff(self._bounds), 0)
         merges = sorted(
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
             for token, rank in ranks.items()
@@ -46,13 +45,12 @@ class Vocabulary:
         found = np.searchsorted(self._pairs, pairs)
         return np.where(self._pairs[found] == pairs, self._merged[found], NONE)
 
-    def spelled(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of the tokens, one after another, and each token's bounds in them."""
-        lengths = self._lengths.take(ids, mode="clip")
-        for empty in np.unique(ids[lengths == 0]).tolist():
-            if empty >= len(self.tokens) or not self.tokens[empty].is_valid:
-                raise ValueError(f"The vocabulary has no token {empty}")
-        return self._bytes[ranges(self._bounds[ids], lengths)], bounds_of(lengths)
+    def spelled(self, ids: np.ndarray) -> pa.Array:
+        """The bytes of each token."""
+        tokens = self.tokens.take(pa.array(ids, mask=ids >= len(self.tokens)))
+        if tokens.null_count:
+            raise ValueError(f"The vocabulary has no token {pa.array(ids).filter(tokens.is_null())[0]}")
+        return tokens
 
 
 class MergeReplay:
@@ -84,7 +82,9 @@ class MergeReplay:
         self._pair = np.full(size, NONE, np.int32)
         self._index: dict[int, list[np.ndarray]] = {}
         self._due: list[int] = []
-        self._file(np.flatnonzero(self._token != NONE).astype(np.int32))
+        filled = np.flatnonzero(self._token != NONE).astype(np.int32)
+        for first in range(0, len(filled), PLACES_AT_ONCE):
+            self._file(filled[first : first + PLACES_AT_ONCE])
 
     def run(self) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one word after another, and each word's bounds in them."""
