@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,13 +22,19 @@ def jobs() -> dict[str, Job]:
     found = {}
     for package in (plans, streaming):
         for info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(info.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if name.startswith(_PREFIX) and function.__module__ == info.name:
-                    found[name.removeprefix(_PREFIX)] = function
+            found |= jobs_in(importlib.import_module(info.name))
     return found
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module itself defines."""
+    return {
+        name.removeprefix(_PREFIX): function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if name.startswith(_PREFIX) and function.__module__ == module.__name__
+    }
+
+
 def purpose(job: Job) -> str:
     """What a job is for, in one line."""
     return inspect.getdoc(job).splitlines()[0]

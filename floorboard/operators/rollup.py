@@ -35,7 +35,7 @@ def roll_up(values: DataFrame, edges: DataFrame) -> DataFrame:
     has_forks = not forks.isEmpty()
     if not has_forks and not has_plain_loop:
         return trees
-    looped = jumps[-1].selectExpr("above AS node") if has_plain_loop else own.select("node").limit(0)
+    looped = (jumps[-1] if has_plain_loop else plain.limit(0)).selectExpr("above AS node")
     if has_forks:
         forks = _paths(_passed_up(forks, jumps, _nearest))
         looped = stacked(looped, matching(forks, forks.where("source = node"), ["source"]))

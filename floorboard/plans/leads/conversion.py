@@ -18,7 +18,8 @@ def mix_adjusted_conversion(events: DataFrame, loans: DataFrame) -> DataFrame:
     tables are reduced to one row per lead before they meet.
     """
     transfer = F.when(named(TRANSFER_IN), F.struct("event_dtm", "event_id", "employee_code"))
-    owner = "if(transfer.event_dtm >= arrival.event_dtm, transfer.employee_code, arrival.employee_code)"
+    taken_over = F.expr("transfer.event_dtm >= arrival.event_dtm")
+    owner = F.coalesce(F.when(taken_over, F.col("transfer.employee_code")), "arrival.employee_code")
     funded = loans.dropna(subset=["lead_id", "funded_date"]).selectExpr("lead_id", "1 AS funded")
     per_owner = (
         events.where(named(*NEW_LEADS, TRANSFER_IN))
@@ -31,14 +32,15 @@ def mix_adjusted_conversion(events: DataFrame, loans: DataFrame) -> DataFrame:
         .where("arrival IS NOT NULL")
         .join(funded.distinct(), "lead_id", "left")
         .groupBy(
-            F.expr(owner).alias("employee_code"),
+            owner.alias("employee_code"),
             "arrival.marketing_channel",
             monday_of("arrival.event_dtm").alias("week_start"),
         )
         .agg(F.expr("count(*) AS leads"), F.expr("count(funded) AS funded"))
     )
+    funded_share = F.sum("funded") / F.sum("leads")
     return (
-        with_group_totals(per_owner, _PEERS, "employee_code", share=F.sum("funded") / F.sum("leads"))
+        with_group_totals(per_owner, _PEERS, "employee_code", share=funded_share)
         .groupBy("employee_code")
         .agg(*sums("leads", "funded"), F.expr("sum(leads * share) AS expected_funded"))
         .withColumn("conversion_index", F.try_divide("funded", "expected_funded"))

@@ -46,13 +46,17 @@ class PayTiers:
         """
         settled = self.settled.read()
         now = matching(counted_loans(corrected_loans), settled, ["month_start"])
+        before = self.counted.read()
         differences = (
-            stacked(now.withColumn("net", F.lit(1)), self.counted.read().withColumn("net", F.lit(-1)))
+            stacked(now.withColumn("net", F.lit(1)), before.withColumn("net", F.lit(-1)))
             .groupBy(*AE_MONTH, "loan_num")
             .agg(F.expr("sum(net) AS net"))
             .where("net != 0")
             .groupBy(*AE_MONTH)
-            .agg(F.expr("count_if(net > 0) AS loans_gained"), F.expr("count_if(net < 0) AS loans_lost"))
+            .agg(
+                F.expr("count_if(net > 0) AS loans_gained"),
+                F.expr("count_if(net < 0) AS loans_lost"),
+            )
         )
         changed = (
             settled.withColumnsRenamed({"funded": "funded_before", "points": "points_before"})

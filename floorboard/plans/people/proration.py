@@ -26,11 +26,12 @@ def proration_backtest(months: DataFrame, loans: DataFrame, targets: DataFrame)
         .groupBy(*AE_MONTH)
         .agg(F.collect_list(F.struct("funded_on", "count")).alias("days"))
     )
-    so_far = "aggregate(days, 0L, (total, day) -> total + if(day.funded_on < report_date, day.count, 0))"
+    earlier_days = "filter(days, day -> day.funded_on < report_date)"
+    so_far = f"aggregate({earlier_days}, 0L, (total, day) -> total + day.count)"
     whole_months = (
         with_points(months, targets)
         .join(daily, AE_MONTH, "left")
-        .withColumns({"from_day": F.col("month_start"), "until_day": F.add_months("month_start", 1)})
+        .selectExpr("*", "month_start AS from_day", "add_months(month_start, 1) AS until_day")
     )
     standings = (
         each_day(whole_months, "report_date")

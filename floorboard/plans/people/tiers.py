@@ -56,7 +56,7 @@ def counted_loans(loans: DataFrame) -> DataFrame:
 
 
 def with_points(rows: DataFrame, targets: DataFrame, share: Column | int = 1) -> DataFrame:
-    """Add the best points that ``funded`` earns against a share of the division's monthly levels."""
+    """Add the best points that ``funded`` earns against a share of the division's levels."""
     points = level_points(F.col("funded"), F.col("expectation"), F.col("close_month") * share)
     judged = rows.join(targets, "division", "left")
     return judged.groupBy(*rows.columns).agg(F.max(points).alias("points"))

@@ -70,7 +70,7 @@ def login_mismatches(events: DataFrame, roster: DataFrame) -> DataFrame:
 def run_inflated_fund_scores(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
-    """AEs whose fundings include repeated or misdated rows, and whether that changes their score."""
+    """AEs whose fundings include repeated or misdated rows, and whether it alters their score."""
     sources = Sources(spark, data_dir)
     return inflated_fund_scores(sources.loans, sources.roster, sources.targets, report_date)
 

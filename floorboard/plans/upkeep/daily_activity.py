@@ -52,8 +52,8 @@ def refresh_activity(table: StoredTable, events: DataFrame) -> None:
         return
 
     weeks, is_at_mark = list(map(str, newest)), F.col("loaded_at") == instant(str(mark))
-    settled = table.read(weeks).select(
-        *_KEYS, *[(F.col(figure) - F.col(share)).alias(figure) for figure, share in _AT_MARK.items()]
+    settled = table.read(weeks).selectExpr(
+        *_KEYS, *[f"{figure} - {share} AS {figure}" for figure, share in _AT_MARK.items()]
     )
     amounts = events.withColumns(activity_amounts()).select(*_KEYS, *ACTIVITY_FIGURES, "loaded_at")
     shares = [

@@ -51,7 +51,8 @@ def file_problems(spark: SparkSession, path: str, table: str) -> list[str]:
             return [f"the files of {table} disagree about a type"]
 
     if not (overall := problems_of(path)):
-        suspects = (unquote(row[0]) for row in _with_stand_ins(spark, path, table).toLocalIterator())
+        flagged = _with_stand_ins(spark, path, table).toLocalIterator()
+        suspects = (unquote(row.file_path) for row in flagged)
     else:
         suspects = sorted(map(unquote, spark.read.schema(ddl(table)).parquet(path).inputFiles()))
         while half := len(suspects) // 2:

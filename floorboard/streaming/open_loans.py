@@ -30,7 +30,7 @@ def _entries(states: DataFrame, amount: Column) -> DataFrame:
 
 
 class OpenLoans(StreamingJob):
-    """Moves an AE's count when one of their applications gains its first or loses its last open row.
+    """Moves an AE's count when an application gains its first open row or loses its last.
 
     The loans' states and the applications' open rows are logs that only grow. A batch looks up its
     own loans and applications in them, appends what changes, and rewrites the counts that move.
@@ -90,12 +90,10 @@ class OpenLoans(StreamingJob):
     def _move_counts(self, entries: DataFrame, batch_id: int) -> None:
         logged = self.ledger.read_for(entries, _APPLICATION)
         before = logged.groupBy(*_APPLICATION).agg(F.expr("sum(open_rows) AS before"))
-        moves = join_on(entries, before, _APPLICATION, "left").fillna(0, "before").select(
-            "employee_code",
-            F.expr("bigint(before + open_rows > 0) - bigint(before > 0) AS current_pipe"),
-            staff_shard("employee_code").alias("shard"),
-        )
-        shards = self.counts.partitions_of(entries.withColumn("shard", staff_shard("employee_code")))
+        move = F.expr("bigint(before + open_rows > 0) - bigint(before > 0) AS current_pipe")
+        sharded = entries.withColumn("shard", staff_shard("employee_code"))
+        moves = join_on(sharded, before, _APPLICATION, "left").fillna(0, "before").select("*", move)
+        shards = self.counts.partitions_of(sharded)
         counts = stacked(self.counts.read(shards), moves).groupBy("employee_code", "shard")
         self.counts.replace(counts.agg(*sums("current_pipe")), shards, {"batch_id": batch_id})
 

@@ -95,7 +95,7 @@ def stop_at_commit(monkeypatch):
 
 @pytest.fixture
 def traffic(monkeypatch):
-    """Counts the rows in the folders that stored tables open to be ``read``, and those ``written``."""
+    """Counts the rows that stored tables open to be ``read``, and the rows ``written``."""
     counts, read, write = Counter(), StoredTable._read_folders, StoredTable._write
 
     def count(direction, table, folders):

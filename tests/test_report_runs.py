@@ -109,7 +109,7 @@ def test_a_morning_rerun_completes_its_own_provisional_report(spark, tables, tmp
         "loans": [loan(application_dtm="2024-01-22")],
     }
     late, morning = [{"talk_date": "2024-01-22"}], MorningRun(spark, str(tmp_path))
-    for day, talk_time in ((WEDNESDAY, late), (TUESDAY, []), ("2024-01-23", late)):
+    for day, talk_time in ((WEDNESDAY, []), (TUESDAY, []), ("2024-01-23", late)):
         morning.run(Sources(spark, tables(**on_time, talk_time=talk_time)), day)
     expected = [(TUESDAY, "complete"), (WEDNESDAY, "provisional")]
     for stored in (morning.reports.read(), morning.log.read().where("table_name = 'scorecard'")):
@@ -126,7 +126,8 @@ def test_an_audit_trail_replaces_only_its_own_date(spark, tables, tmp_path):
 
 def test_settled_tiers_stay_when_a_later_extract_holds_the_correction(spark, tables, tmp_path):
     staff, funded = [move(1, "2023-12-01", "Refi Plus East")], {"funded_date": "2023-12-05"}
-    for rows in ({"loan_updates": [update(1, "2024-01-26", **funded)]}, {"loans": [loan(**funded)]}):
+    correction = update(1, "2024-01-26", **funded)
+    for rows in ({"loan_updates": [correction]}, {"loans": [loan(**funded)]}):
         data_dir = tables(roster_moves=staff, **rows)
         adjusted = run_pay_tier_adjustments(spark, data_dir, work_dir=str(tmp_path))
         assert adjusted.select("funded_before", "funded_after").collect() == [(0, 1)]

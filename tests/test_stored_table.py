@@ -52,7 +52,7 @@ def test_a_stopped_write_changes_neither_rows_nor_progress(table, rows, stop_at_
     assert not any(leftover in path for path in table.read().inputFiles())
 
 
-def test_appends_are_gathered_without_rewriting_the_large_folders(table, rows, monkeypatch, traffic):
+def test_appends_are_gathered_in_tiers(table, rows, monkeypatch, traffic):
     monkeypatch.setattr(stored, "MOST_FOLDERS", 2)
     for _ in range(8):
         table.append(rows("('c', 3)"))

@@ -56,9 +56,8 @@ class Harness:
         job.start(*streams).awaitTermination()
         return job.result()
 
-    def after(self, *rows, feed=None):
-        feed = feed or self._feeds[0]
-        self.drop(feed, arrow_table(feed, list(rows)))
+    def after(self, *events):
+        self.drop("ae_events", arrow_table("ae_events", list(events)))
         return self.run().collect()
 
 
@@ -140,7 +139,8 @@ def test_a_rerun_takes_in_new_files_however_many_the_feed_had(spark, tmp_path, f
             lead = event("Web Lead", user_id=row["user_id"])
             feed.drop("ae_events", arrow_table("ae_events", [lead]))
         assert feed.job().catch_up(batch_bytes=50_000).first().headcount == headcount
-    assert {path.name for path in (tmp_path / "job").iterdir()} == {"checkpoint", "counts", "takers"}
+    kept = {path.name for path in (tmp_path / "job").iterdir()}
+    assert kept == {"checkpoint", "counts", "takers"}
 
 
 def test_a_feed_can_be_a_catalog_table(spark, tables):
@@ -177,7 +177,8 @@ def test_one_late_row_costs_a_fraction_of_the_history(spark, tables, tmp_path, t
         job.job().prepare()
     else:
         late = event("Pitch", "2023-01-10 09:30", lead_id=100)
-        job.after(*[event("Web Lead", at, employee_code=c, lead_id=n * 100) for n, c, at in history])
+        leads = [event("Web Lead", at, employee_code=c, lead_id=n * 100) for n, c, at in history]
+        job.after(*leads)
     before = job.job().result().collect()
     traffic.clear()
     job.drop(job_class.feeds[0], arrow_table(job_class.feeds[0], [late]))

@@ -98,6 +98,8 @@ def test_call_effort_regression(expect):
         "call_effort_regression",
         [(EAST, 2, 0.2, 1.0, 1.0), ("purchase", 1, None, None, None)],
         ae_roster=[ae(), ae(), ae("e2", waterfall_division="Purchase")],
-        phone_snapshots=[*[snapshot(*each) for each in readings], snapshot(1, agent_reporting="xe2")],
+        phone_snapshots=[
+            *[snapshot(*each) for each in readings], snapshot(1, agent_reporting="xe2")
+        ],
         ae_events=[event("Pitch", "2024-01-15"), *[event("Pitch")] * 3],
     )

@@ -14,7 +14,7 @@ def test_channel_attribution(expect):
         ae_events=[
             event("Web Lead", "2023-12-31 23:59"),
             event("Router Call", "2023-12-31 23:59", marketing_channel="TV"),
-            *[event("Web Lead", "2024-01-01", lead_id=n, marketing_channel=None) for n in (2, 3, None)],
+            *[at("09:00", "Web Lead", lead, marketing_channel=None) for lead in (2, 3, None)],
         ],
         loans=[
             *[funded("01", "2024-01-20", lead_id=1, loan_amount=n) for n in (100, 300, None)],

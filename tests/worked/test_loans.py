@@ -8,7 +8,9 @@ def test_carryover_loans(expect):
     expect(
         "carryover_loans",
         [("e1", "east", "west", 2, 1)],
-        roster_moves=[move(1, "2023-11-01", "East"), move(2, "2023-12-01"), move(3, "2023-12-01", "West")],
+        roster_moves=[
+            move(1, "2023-11-01", "East"), move(2, "2023-12-01"), move(3, "2023-12-01", "West")
+        ],
         loans=[
             *[funded("01", "2023-12-01", uw_program_nm="Purchase", **begun)] * 2,
             funded("02", "2023-12-09", uw_program_nm=None, **begun),

@@ -35,13 +35,17 @@ def test_login_mismatches(expect):
         "login_mismatches",
         [("e1", "ue2", 2, 2, date(2024, 1, 23))],
         ae_roster=[ae("e1"), ae("e2"), ae("e3", user_id="ue1")],
-        ae_events=[borrowed, borrowed, *[event("Pitch", user_id=u) for u in ("ue1", "nobody", None)]],
+        ae_events=[
+            borrowed, borrowed, *[event("Pitch", user_id=u) for u in ("ue1", "nobody", None)]
+        ],
     )
 
 
 def test_unreported_work(expect):
     roster = [ae(), ae(active_cd="N"), ae("gone", active_cd=None), ae("A27X")]
-    roster += [ae("buy", waterfall_division="Purchase"), ae("new", waterfall_division="Refi Plus Rookie")]
+    roster += [
+        ae("buy", waterfall_division="Purchase"), ae("new", waterfall_division="Refi Plus Rookie")
+    ]
     reasons = {"gone": "inactive", "a27x": "excluded_code", "buy": "other_division"}
     reasons |= {"new": "manager_or_trainee", None: "not_on_roster"}
     days = ("2024-01-21", "2024-01-22", "2024-01-24", "2024-01-25")
@@ -49,7 +53,9 @@ def test_unreported_work(expect):
         "unreported_work",
         [(code, reason, 2, 2) for code, reason in reasons.items()],
         ae_roster=roster,
-        ae_events=[event("Appraisal Order", d, employee_code=c) for c in ("e1", *reasons) for d in days],
+        ae_events=[
+            event("Appraisal Order", d, employee_code=c) for c in ("e1", *reasons) for d in days
+        ],
     )
 
 
@@ -88,7 +94,9 @@ def test_ao_reconciliation(expect):
         "ao_reconciliation",
         [("e1", 1, 1, 1, 1)],
         ae_events=[event("Appraisal Order", day, lead_id=lead) for lead, day in ordered],
-        loans=[loan(lead_id=n, appr_ord_date=day) for n, day in [*booked, (None, "2023-10-05")] * 2],
+        loans=[
+            loan(lead_id=n, appr_ord_date=day) for n, day in [*booked, (None, "2023-10-05")] * 2
+        ],
     )
 
 
@@ -116,7 +124,11 @@ def test_late_event_restatement(expect):
 def test_orphan_keys(expect):
     expect(
         "orphan_keys",
-        [("loans.ae_emp_id", None, 2), ("ae_events.user_id", "e1", 1), ("talk_time.reporting", " xe1", 1)],
+        [
+            ("loans.ae_emp_id", None, 2),
+            ("ae_events.user_id", "e1", 1),
+            ("talk_time.reporting", " xe1", 1),
+        ],
         ae_roster=[ae(active_cd="N"), ae(None)],
         loans=[loan(ae_emp_id=code) for code in ("E1 ", None, None)],
         ae_events=[event("Pitch", user_id="e1")],

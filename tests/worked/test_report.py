@@ -30,7 +30,9 @@ def test_fund_tier_detail(expect):
         + [(*line, "minimum", Decimal("0.77"), 0, 0), (*line, "minimum", None, None, None)],
         ae_roster=[ae()],
         loans=[funded("01", "2024-01-01")],
-        division_targets=[*[target("Goal", 100)] * 2, target("Minimum", 1), target("Minimum", None)],
+        division_targets=[
+            *[target("Goal", 100)] * 2, target("Minimum", 1), target("Minimum", None)
+        ],
     )
 
 
@@ -115,14 +117,18 @@ def test_morning_run(expect):
         ],
         where="day(log_date) > 20",
         ae_roster=[ae()],
-        ae_events=[row for day, n in counts.items() for row in [event("Pitch", f"2024-01-{day}")] * n],
+        ae_events=[
+            row for day, n in counts.items() for row in [event("Pitch", f"2024-01-{day}")] * n
+        ],
         loans=[loan()],
     )
 
 
 def test_stream_goal_reached(expect):
     first = event("Appraisal Order", "2024-01-22 00:00")
-    later = [event("Appraisal Order", at) for at in ("2024-01-21 23:59", "2024-01-24", "2024-01-23")]
+    later = [
+        event("Appraisal Order", at) for at in ("2024-01-21 23:59", "2024-01-24", "2024-01-23")
+    ]
     expect(
         "stream_goal_reached",
         [("e1", WEEK, 2, datetime(2024, 1, 23))],
@@ -164,7 +170,9 @@ def test_stream_team_headcount(expect):
         "stream_team_headcount",
         [("team 1", WEEK, 1), (None, WEEK, 1), ("team 1", WEEK_BEFORE, 1)],
         ae_roster=[ae(), ae(), ae(team_desc=None), ae("e2")],
-        ae_events=[*[event("Web Lead")] * 2, event("Router Call", "2024-01-21 23:59", user_id="ue2")],
+        ae_events=[
+            *[event("Web Lead")] * 2, event("Router Call", "2024-01-21 23:59", user_id="ue2")
+        ],
     )
 
 
