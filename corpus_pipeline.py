@@ -29,7 +29,8 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     was_cut = F.col("n_removed") > 0
     rows = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
     cleaned = F.col("document").withField("text", F.col("text"))
-    cleaned = cleaned.withField("n_chars", F.length("text").cast("long"))
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withField("n_chars", F.length("text").cast("long"))
     return (
         remove_boilerplate(rows, keep_first=True)
         .where(~was_cut | F.col("text").rlike(r"\S"))

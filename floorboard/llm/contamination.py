@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from floorboard.llm.frames import without_documents
 from floorboard.llm.phrase_index import build_index, find_passages, indexed_documents
 from floorboard.operators.joins import look_up
-from floorboard.sources.scratch import saved
+from floorboard.sources.scratch import Scratch
 
 
 def contamination(
@@ -23,8 +23,11 @@ def contamination(
     ``doc_id`` share their hits, and a row without one has none. An item without an id hits words
     but is not listed. Against an empty benchmark all is clean. Other columns are ignored.
     """
-    index = saved(build_index(docs), "phrase-index")
+    scratch = Scratch("phrase-index")
+    index = scratch.save(build_index(docs))
     passages = find_passages(index, benchmark, window, slack).dropna(subset="doc_id")
+    # The passages are stored by now, so the small list of documents can take the index's place.
+    documents = scratch.save(indexed_documents(index))
     earlier = Window.partitionBy("doc_id").orderBy("start", "end")
     covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     newly_hit = F.greatest(F.col("end") - F.greatest("start", covered), F.lit(0))
@@ -34,7 +37,7 @@ def contamination(
         .agg(F.sum("n_hit").alias("n_hit"), F.collect_set("item_id").alias("item_ids"))
     )
     is_contaminated = 100 * F.col("n_hit") >= min_percent * F.col("n_words")
-    return look_up(indexed_documents(index), hits, ["doc_id"], "left").select(
+    return look_up(documents, hits, ["doc_id"], "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),

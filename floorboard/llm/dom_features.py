@@ -101,7 +101,10 @@ def node_features(forest: Forest) -> np.ndarray:
 
     clutter = forest.nearest(forest.is_clutter)
     content = forest.nearest((kind == KIND["article"]) | (forest.hints == HINT["content"]))
-    in_clutter = clutter != root
+
+    def of_ancestor(found: np.ndarray, *features: np.ndarray) -> list[np.ndarray]:
+        return [np.where(found != root, feature[found], -1) for feature in features]
+
     markup = [
         kind,
         *(forest.hints & hint > 0 for hint in HINT.values()),
@@ -110,8 +113,8 @@ def node_features(forest: Forest) -> np.ndarray:
         forest.above(kind == KIND["margin"]),
         forest.above(forest.is_clutter & (headlines == 0) & (articles == 0)),
         np.sign(depth[content] - depth[clutter]),
-        *(np.where(in_clutter, each[clutter], -1) for each in (kind, page_share, headlines, blocks)),
-        *(np.where(content != root, each[content], -1) for each in (kind, page_share, headlines)),
+        *of_ancestor(clutter, kind, page_share, headlines, blocks),
+        *of_ancestor(content, kind, page_share, headlines),
     ]
     return np.array([*subtree, *place, *family, *markup], np.float32)
 

@@ -24,6 +24,16 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def lowest_hashed(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """A repeatable sample: up to ``size`` rows, those whose ``key`` has the lowest hash.
+
+    A plain top-k would gather ``size`` rows from every partition in one place. So only the part of
+    the hash range in which the sample is expected, with plenty to spare, takes part.
+    """
+    place = F.xxhash64(key) / 2.0**64 + 0.5
+    return rows.where(place * rows.count() <= 1.2 * size + 100).orderBy(place, key).limit(size)
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with a null text as an empty one."""
     return docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))

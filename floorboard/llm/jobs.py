@@ -50,7 +50,7 @@ def load_vocabulary(ranks_path: str | None = None) -> Vocabulary:
 
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> SubwordModel:
-    """The classifier learned from the stored labels, but for a fifth that is held out to test it."""
+    """The classifier learned from the stored labels, less a fifth that is held out to test it."""
     labels = corpus_table(docs.sparkSession, data_dir, "labels")
     return fit_toxicity(docs, labels.where(~_is_held_out()))
 

@@ -101,8 +101,8 @@ class _Layout:
         return self._clutter("footer", *self._some(lambda: self._links(3)), self._line(50))
 
     def _sidebar(self) -> str:
-        parts = self._some(self._heading, lambda: self._line(90), lambda: self._links(9), chance=0.7)
-        return self._clutter("sidebar", *parts)
+        parts = (self._heading, lambda: self._line(90), lambda: self._links(9))
+        return self._clutter("sidebar", *self._some(*parts, chance=0.7))
 
     def _actions(self) -> str:
         if self._chance(0.5):

@@ -49,7 +49,8 @@ class Vocabulary:
         """The bytes of each token."""
         tokens = self.tokens.take(pa.array(ids, mask=ids >= len(self.tokens)))
         if tokens.null_count:
-            raise ValueError(f"The vocabulary has no token {pa.array(ids).filter(tokens.is_null())[0]}")
+            unknown = pa.array(ids).filter(tokens.is_null())
+            raise ValueError(f"The vocabulary has no token {unknown[0]}")
         return tokens
 
 

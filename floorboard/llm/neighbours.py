@@ -83,7 +83,7 @@ def _each_of(blocks: int) -> Column:
 
 
 class _Block(NamedTuple):
-    """Vectors as ``scales * codes``, each off by at most ``errors`` and no longer than ``norms``."""
+    """Vectors as ``scales * codes``, off by at most ``errors`` and no longer than ``norms``."""
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -129,7 +129,8 @@ def _survivors(queries: _Block, candidates: _Block, k: int) -> np.ndarray:
     carrier = np.float32 if queries.codes.shape[1] * 127**2 < 2**24 else np.float64
     products = queries.codes.astype(carrier) @ candidates.codes.astype(carrier).T
     estimates = products * np.outer(queries.scales, candidates.scales)
-    margins = np.column_stack([queries.errors, queries.norms]) @ [candidates.norms, candidates.errors]
+    margins = np.outer(queries.errors, candidates.norms)
+    margins += np.outer(queries.norms, candidates.errors)
     is_other = queries.ids[:, None] != candidates.ids
     if len(candidates.ids) <= k:
         return is_other

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorboard.llm.arrays import bounded, bounds_of
-from floorboard.llm.frames import identified_texts, without_documents
+from floorboard.llm.frames import identified_texts, lowest_hashed, without_documents
 from floorboard.llm.subwords import BUCKETS, Examples, SubwordBags, SubwordModel, train
-from floorboard.sources.scratch import cached
+from floorboard.sources.scratch import cached, saved
 
 # Subwords take more room than words, so their batches are smaller.
 BATCH_BYTES = 2 << 20
@@ -37,11 +37,8 @@ def fit_toxicity(
     """
     flags = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = identified_texts(docs)
-    chosen = (
-        flags.join(texts, "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
+    labelled = saved(flags.join(texts, "doc_id", "left_semi"), "labels")
+    chosen = lowest_hashed(labelled, "doc_id", max_examples)
     sample = (
         texts.join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", F.col("toxic").cast("int").alias("label"))

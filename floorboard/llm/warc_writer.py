@@ -118,8 +118,8 @@ def _records(capture: dict, date: str, segment_bytes: int, chunk_bytes: int) ->
     if page_id is not None:
         first[PAGE_ID_FIELD] = page_id
         if original not in (None, page_id):
-            revisit = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(original, sha1)}
-            yield record({**first, "WARC-Type": "revisit", **revisit}, HTTP_HEAD)
+            first |= {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE}
+            yield record(first | {"WARC-Refers-To": _record_id(original, sha1)}, HTTP_HEAD)
             return
 
     block = HTTP_HEAD + chunked(capture["payload"], chunk_bytes)

@@ -5,7 +5,7 @@ import pytest
 def documents(spark):
     """Texts as documents, numbered from 0 unless they come as pairs of id and text.
 
-    ``clashing`` names extra columns, for checking that an operator does not trip over its own names.
+    ``clashing`` names extra columns, to show that an operator does not trip over its own names.
     """
 
     def build(texts, clashing=""):

@@ -19,7 +19,7 @@ BYTES = [bytes([byte]) for byte in range(256)]
 
 def tiktoken_for(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def test_round_trip_with_the_public_vocabulary(documents):

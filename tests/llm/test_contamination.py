@@ -34,7 +34,7 @@ def test_passages_match_a_scan(spark, documents, slack):
     random = Random(slack)
 
     def text(longest):
-        return " ".join(random.choices(["a", "B,", "b", "c9", "é", "É"], k=random.randint(0, longest)))
+        return " ".join(random.choices("a B, b c9 é É".split(), k=random.randint(0, longest)))
 
     texts, items = [text(40) for _ in range(60)], [text(9) for _ in range(25)]
     index = build_index(documents(texts), segment_bytes=500)

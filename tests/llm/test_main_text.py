@@ -67,9 +67,11 @@ def test_odd_rows(spark, model):
 
 
 def test_blocks_of_untidy_markup():
-    html = """<P> a<b>b </b>&lt;c&gt;&#233;&amp;amp;<br>d\n\te<span hidden>no</span><p><i>f<div>g</i>h
-        </div>i</p>j<style>p {}</style><div style="display: none"><p>no</div></span>k<hr>l"""
-    assert [n.text for n in parse(html) if n.text] == ["ab <c>é&amp; d e", "f", "gh", "i", "jk", "l"]
+    html = """<P> a<b>b </b>&lt;c&gt;&#233;&amp;amp;<br>d\n\te<span hidden>no</span><p><i>f
+        <div>g</i>h</div>i</p>j<style>p {}</style><div style="display: none"><p>no</div></span>k
+        <hr>l"""
+    blocks = [node.text for node in parse(html) if node.text]
+    assert blocks == ["ab <c>é&amp; d e", "f", "gh", "i", "jk", "l"]
 
 
 @pytest.mark.parametrize("seed", range(10))

@@ -31,8 +31,8 @@ def all_pairs(texts, width, percent=80):
 def test_odd_texts_ties_and_chains(documents):
     random = Random(1)
     tie, chain, long = words(random, 13), words(random, 200), prose(random, 60_000)
-    texts = [None, "", " \t\n", "", "a b", "A\x0bB ", "a b c", "É", "é", "a\0b", "x " * 50, "x " * 9]
-    texts += [" ".join(tie), " ".join(tie[:11]), " ".join(tie[3:])]
+    texts = [None, "", " \t\n", "", "a b", "A\x0bB ", "a b c", "É", "é", "a\0b"]
+    texts += ["x " * 50, "x " * 9, " ".join(tie), " ".join(tie[:11]), " ".join(tie[3:])]
     texts += [" ".join(chain[at : at + 100]) for at in range(0, 100, 10)]
     texts += [long, edited(random, long, 500), long[: len(long) // 2] + prose(random, 30_000)]
     docs = documents(texts, "kept sketch component pool n_shingles")
@@ -53,7 +53,7 @@ def test_large_groups_are_split_without_losing_a_link(documents):
 def test_a_tile_links_exactly_the_pairs_at_the_threshold(percent):
     random = Random(percent)
     bases = [prose(random, random.choice([3, 20, 70, 400])) for _ in range(40)]
-    texts = [edited(random, b, random.randint(0, 1 + len(b) // 150)) for b in bases for _ in range(4)]
+    texts = [edited(random, b, random.randint(0, 1 + len(b) // 150)) for b in bases * 4]
     tile = Tile(shingle_sets(pa.array(texts), 4), Similarity.of(4, percent / 100, 64))
     expected = [row[2] for row in all_pairs(texts, 4, percent)]
     assert tile.merged(np.arange(len(texts))).tolist() == expected

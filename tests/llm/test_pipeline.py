@@ -41,7 +41,7 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     data_dir = write_corpus(
         spark,
         tmp_path,
-        documents=[(n, t, f"s{n}" if n else None, t and len(t) or 0, 7, 7) for n, t in texts.items()],
+        documents=[(n, t, f"s{n}" if n else None, len(t or ""), 7, 7) for n, t in texts.items()],
         labels=[(n, int(n >= 200)) for n in [*range(100), *range(200, 230)]],
         benchmark=[(1, question)],
     )

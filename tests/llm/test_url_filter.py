@@ -27,7 +27,9 @@ def likelihood_under(urls, order):
     def probability(context, symbol):
         shorter = probability(context[1:], symbol) if context else 1 / 256
         seen = followers[context]
-        return (seen[symbol] + len(seen) * shorter) / (seen.total() + len(seen)) if seen else shorter
+        if not seen:
+            return shorter
+        return (seen[symbol] + len(seen) * shorter) / (seen.total() + len(seen))
 
     return lambda url: sum(math.log(probability(*g)) for g in grams(url, order)) / (len(url) + 1)
 
@@ -61,10 +63,9 @@ def test_unruled_urls_are_judged_by_the_ratio_of_the_models(spark):
     random = Random(1)
     topics = {ALLOW: ["news", "science", "library"], BLOCK: ["casino", "jackpot", "pills"]}
     truth = [random.choice([ALLOW, BLOCK]) for _ in range(400)]
-    urls = [
-        f"http://{'new' if n < 60 else verdict}.test/{'-'.join(random.choices(topics[verdict], k=3))}/{n}"
-        for n, verdict in enumerate(truth)
-    ]
+    hosts = ["new"] * 60 + truth[60:]
+    paths = ["-".join(random.choices(topics[verdict], k=3)) for verdict in truth]
+    urls = [f"http://{host}.test/{path}/{n}" for n, (host, path) in enumerate(zip(hosts, paths))]
     pages = spark.createDataFrame(enumerate(urls), PAGES)
     rules = [Rule(verdict, f"{verdict}.test", "/") for verdict in topics]
     judged = filter_urls(pages, rules, max_order=3).orderBy("page_id").collect()

@@ -33,8 +33,8 @@ def segments(name, total=len(BODY)):
 
 def test_round_trip_over_many_small_files(spark, tmp_path):
     at_limit, below, long = "é" * 500, "x" * 999, prose(Random(1), 20_000)
-    pages = [(1, at_limit), (2, at_limit), (3, at_limit), (4, below), (5, below), (6, None), (7, "")]
-    pages += [(8, long), (9, long), (10, "0\r\n\r\nWARC/1.1\r\n\0"), (1, at_limit), (None, at_limit)]
+    payloads = [*[at_limit] * 3, below, below, None, "", long, long, "0\r\n\r\nWARC/1.1\r\n\0"]
+    pages = [*enumerate(payloads, 1), (1, at_limit), (None, at_limit)]
     rows = [(n, "http://a/ b\r\n" if n == 8 else None, html, "extra") for n, html in pages]
     table = spark.createDataFrame(rows, "page_id long, url string, html string, payload string")
     write_warc(table, str(tmp_path / "out"), segment_bytes=777, chunk_bytes=99, file_bytes=30_000)
@@ -42,7 +42,7 @@ def test_round_trip_over_many_small_files(spark, tmp_path):
     files = list((tmp_path / "out").glob("*.warc.gz"))
     assert len(files) > 3
     assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in files)
-    records = with_originals(read_warc(spark, str(tmp_path / "out")), "page_id", "payload").collect()
+    records = with_originals(read_warc(spark, f"{tmp_path}/out"), "page_id", "payload").collect()
     holders = {1: 3, 2: 3, 8: 9}
     assert_same_rows(
         [(row.page_id, row.record_type, row.status, *row.original) for row in records],
@@ -71,7 +71,8 @@ def test_scattered_segments_and_damage(spark, tmp_path):
     ]
     Random(1).shuffle(records)
     (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join(records[::2])))
-    (tmp_path / "b.warc").write_bytes(b"".join(records[1::2]) + stored("response", "cut", BODY)[:-9])
+    cut_off = stored("response", "cut", BODY)[:-9]
+    (tmp_path / "b.warc").write_bytes(b"".join(records[1::2]) + cut_off)
     assert_same_rows(
         read_warc(spark, str(tmp_path)).select("record_id", "status", "payload").collect(),
         [
