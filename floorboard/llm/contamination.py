@@ -32,7 +32,8 @@ def contamination(
     covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     newly_hit = F.greatest(F.col("end") - F.greatest("start", covered), F.lit(0))
     hits = (
-        passages.withColumn("n_hit", newly_hit)
+        passages.distinct()
+        .withColumn("n_hit", newly_hit)
         .groupBy("doc_id")
         .agg(F.sum("n_hit").alias("n_hit"), F.collect_set("item_id").alias("item_ids"))
     )

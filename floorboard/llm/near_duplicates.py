@@ -8,13 +8,13 @@
    not once per list. Pools are cut into blocks, and a tile of two blocks is compared in one task:
    by overlap, then by the union sketch, then exactly. A tile returns a spanning forest, not pairs.
 4. In a pool of many blocks only neighbouring blocks meet at first, which unites a group of near
-   copies in linear work. What then remains outside the pool's largest component, and has enough
-   shingles in common with others to be linked at all, meets every block.
+   copies in linear work. Its members are then pooled again by the rarest shingles of their full
+   sets, which parts those that merely share a long passage. In each new pool, whatever is still
+   outside the largest component meets every block. Only that last step can outgrow the input.
 """
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -138,14 +138,16 @@ def _components(
 ) -> DataFrame:
     """``node`` and ``component`` of every document that is linked with a lower one."""
     pooled = lookup_table(pools.select("doc_id").distinct(), "pooled-documents")
-    texts = saved(texts.join(pooled, "doc_id", "left_semi"), "pooled-texts")
+    with_words = texts.join(pooled, "doc_id", "left_semi").where(F.col("text").rlike(r"\S"))
+    texts = saved(with_words.distinct(), "pooled-texts")
     components = connected_components(_links(_neighbouring_tiles(pools), texts, similarity))
 
     unfinished = pools.where("blocks > 2")
     if unfinished.isEmpty():
         return components
-    loners = _loners(texts.join(unfinished, "doc_id", "left_semi"), similarity)
-    members = _with_component(unfinished.join(loners, "doc_id", "left_anti"), components)
+    exact = similarity.on_full_sets()
+    full_sets = saved(_sketches(texts.join(unfinished, "doc_id", "left_semi"), exact), "full-sets")
+    members = _with_component(_pools(full_sets, exact, block_size), components)
     tiles = _outsider_tiles(saved(members, "unfinished-pools"), block_size)
     links = saved(_links(tiles, texts, similarity), "late-links")
     if links.isEmpty():
@@ -204,38 +206,5 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         after = Tile(sets, similarity).merged(before)
         return pa.table({"source": before, "target": after}).filter(before != after)
 
-    with_words = texts.where(F.col("text").rlike(r"\S"))
-    placed = tiles.join(with_words, "doc_id").drop("doc_id")
+    placed = tiles.join(texts, "doc_id").drop("doc_id")
     return placed.groupBy("pool", "tile").applyInArrow(link, "source long, target long")
-
-
-def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents that share too few shingles with all the others together to have a link."""
-
-    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", BATCH_BYTES):
-            sets = shingle_sets(batch["text"], similarity.shingle_words)
-            sizes = np.array([len(each) for each in sets])
-            shingles, first, holders = np.unique(
-                np.concatenate(sets), return_index=True, return_counts=True
-            )
-            rows = np.repeat(np.arange(len(sets)), sizes)[first]
-            yield pa.record_batch(
-                [shingles, holders, batch["doc_id"].take(rows), sizes[rows]],
-                ["shingle", "holders", "doc_id", "n_shingles"],
-            )
-
-    return (
-        texts.mapInArrow(count_holders, "shingle long, holders long, doc_id long, n_shingles long")
-        .groupBy("shingle")
-        .agg(
-            F.sum("holders").alias("holders"),
-            F.min("doc_id").alias("doc_id"),
-            F.min("n_shingles").alias("n_shingles"),
-        )
-        .where("holders = 1")
-        .groupBy("doc_id", "n_shingles")
-        .count()
-        .where(~similarity.reached(F.col("n_shingles") - F.col("count"), F.col("n_shingles")))
-        .select("doc_id")
-    )

@@ -1,7 +1,7 @@
 """Shingle sets, their bottom-k sketches, and the comparison of one tile of documents."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import accumulate, pairwise
 
@@ -40,6 +40,10 @@ class Similarity:
         exact = Fraction(threshold).limit_denominator(1_000_000)
         return cls(shingle_words, exact, sketch_size, min_shared)
 
+    def on_full_sets(self) -> "Similarity":
+        """The same rule with sketches so large that they are the sets, and no margin for chance."""
+        return replace(self, sketch_size=2**31 - 1, min_shared=2**31 - 1)
+
     def reached(self, shared, total):
         """Whether ``shared / total`` reaches the threshold, for numbers, arrays or columns."""
         return shared * self.threshold.denominator >= total * self.threshold.numerator

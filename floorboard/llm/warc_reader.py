@@ -84,7 +84,7 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
 
 def _reassembled(segments: DataFrame) -> DataFrame:
     """One row per origin, with its first segment's header and all content in order."""
-    parts = F.sort_array(F.collect_list(F.struct("segment", "total", "payload")))
+    parts = F.sort_array(F.collect_set(F.struct("segment", "total", "payload")))
     header = F.min(F.struct("segment", *_DESCRIBING))
     content = F.array_join(F.col("parts.payload").cast("array<string>"), "").cast("binary")
     total = F.element_at("parts", -1)["total"]
@@ -96,7 +96,7 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     )
     return (
         segments.groupBy("origin_id")
-        .agg(F.array_distinct(parts).alias("parts"), header.alias("header"))
+        .agg(parts.alias("parts"), header.alias("header"))
         .withColumn("payload", content)
         .select(*[f"header.{name}" for name in _DESCRIBING], status.alias("status"), "payload")
     )
