@@ -7,6 +7,7 @@ from floorboard.operators.joins import matching, outranking, stacked
 from floorboard.plans.people.assignments import ASSIGNMENT, holding_moves
 from floorboard.sources.arrivals import apply_new_rows, in_batches
 from floorboard.sources.scratch import cached, new_work_dir
+from floorboard.sources.shards import staff_shard
 from floorboard.sources.stored import StoredTable
 from floorboard.sources.tables import Sources
 
@@ -34,18 +35,20 @@ class RosterHistory:
     def __init__(self, spark: SparkSession, path: str):
         schema = (
             "employee_code string, effective_date date, valid_to date, division string, "
-            "team_desc string, active_cd string, move_id bigint, starts_period boolean"
+            "team_desc string, active_cd string, move_id bigint, starts_period boolean, shard int"
         )
-        self.rows = StoredTable(spark, path, schema)
+        self.rows = StoredTable(spark, path, schema, partition_by="shard")
 
     def merge(self, moves: DataFrame) -> None:
         """Redraw the periods of the AEs for whom the batch holds a new or corrected move."""
-        stored = self.rows.read()
+        shard = staff_shard("employee_code")
+        moves = moves.withColumn("shard", shard)
+        stored = self.rows.read(self.rows.partitions_of(moves))
         news = outranking(moves, stored, ["employee_code", "effective_date"], F.col("move_id"))
         with cached(news):
-            if not news.isEmpty():
-                theirs = stacked(matching(stored, news, ["employee_code"]), news)
-                self.rows.upsert(with_periods(theirs), ["employee_code"], scope=news)
+            theirs = stacked(matching(stored, news, ["employee_code"]), news)
+            periods = with_periods(theirs).withColumn("shard", shard)
+            self.rows.upsert(periods, ["shard", "employee_code"], scope=news)
 
     def periods(self) -> DataFrame:
         """The periods. Each ends on the day that the next begins, and the last has no end."""

@@ -1,5 +1,7 @@
 """Working space in the folder that all executors share."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,13 +16,18 @@ SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder. Only a single-machine session may go without naming one."""
+    """The cluster's shared folder. Only a single-machine session may go without naming one.
+
+    It then gets a temporary folder, which lasts as long as the process.
+    """
     folder = spark.conf.get(SHARED_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_DIR_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="floorboard-"))
+    temporary = tempfile.mkdtemp(prefix="floorboard-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(temporary)
     return spark.sparkContext.getCheckpointDir()
 
 

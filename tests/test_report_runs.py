@@ -11,12 +11,14 @@ from floorboard.plans.report.export import HEADINGS, run_scorecard_export
 from floorboard.plans.report.history import backfill, past_reports
 from floorboard.plans.report.morning import MorningRun
 from floorboard.plans.report.publish import publish, report_table
+from floorboard.plans.report.scorecard import run_scorecard
 from floorboard.plans.report.staged import StagedRun
 from floorboard.sources.tables import Sources
 from floorboard.statements import statement
 from tests.comparing import assert_matches_statement, assert_same_rows, connect
 from tests.conftest import Stopped
 from tests.rows import ae, event, loan, move, snapshot, update
+from tests.stepwise_report import stepwise_report
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (22, 23, 24))
 
@@ -132,3 +134,8 @@ def test_settled_tiers_stay_when_a_later_extract_holds_the_correction(spark, tab
         adjusted = run_pay_tier_adjustments(spark, data_dir, work_dir=str(tmp_path))
         assert adjusted.select("funded_before", "funded_after").collect() == [(0, 1)]
     assert PayTiers(spark, str(tmp_path)).settled.read().select("funded").collect() == [(0,)]
+
+
+def test_the_report_equals_one_built_step_by_step(spark, awkward_dir):
+    stepwise = stepwise_report(Sources(spark, awkward_dir), REPORT_DATE)
+    assert_same_rows(run_scorecard(spark, awkward_dir).collect(), stepwise.collect())
