@@ -2,6 +2,10 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the location of the
 other tables. All but the last return the columns that they were given.
+
+Every stage reads texts whole, passes extra columns through whatever their names, treats repeated
+rows alike, and gives no rows for no rows. Stages drop documents by ``doc_id``, so a row without one
+can lose lines but is dropped only if none are left.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +21,19 @@ from floorboard.sources.scratch import Scratch
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learned from the stored labels, finds toxic."""
+    """Drop the documents that a classifier, learned from the stored labels, finds toxic.
+
+    A score of exactly a half is toxic. Null and empty texts get the score of a text without any
+    telling subword. Null labels are ignored, and without labels nothing is dropped.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that many sources share, and drop the documents that had nothing else.
 
-    A line stays in its first document, or an article that is widely reprinted would be lost.
+    A line stays in its first document, or an article that is widely reprinted would be lost. Null
+    and empty texts stay, a null source counts as none, and ``n_chars`` follows a text that is cut.
     """
     was_cut = F.col("n_removed") > 0
     rows = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
@@ -40,17 +49,27 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    A similarity of exactly 0.8 links two documents. Null and wordless texts are copies of nothing.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def without_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more quotes the benchmark."""
+    """Drop the documents of which a twentieth or more quotes the benchmark.
+
+    Null and wordless texts stay, and such benchmark items match nothing.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, with their number and whether they decode to it."""
+    """Replace each text by its ``token_ids``, with their number and whether they decode to it.
+
+    A null text has no ids, like an empty one. Extra columns named like the added ones, or
+    ``decoded``, give way.
+    """
     signed = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
     return (
         byte_bpe.round_trip(signed, load_vocabulary())

@@ -1,5 +1,16 @@
 import pytest
 
+from floorboard.llm import frames
+
+
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Make every join take the way that it takes on a corpus too large for a broadcast."""
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
 
 @pytest.fixture
 def documents(spark):

@@ -28,6 +28,7 @@ def empty_corpus(spark, tmp_path_factory):
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"))
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     random = Random(1)
     question, notice = prose(random, 20), "All rights reserved."

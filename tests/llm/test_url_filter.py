@@ -59,7 +59,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
     )
 
 
-def test_unruled_urls_are_judged_by_the_ratio_of_the_models(spark):
+def test_unruled_urls_are_judged_by_the_ratio_of_the_models(spark, no_broadcasts):
+    # The sites are made up for the test.
     random = Random(1)
     topics = {ALLOW: ["news", "science", "library"], BLOCK: ["casino", "jackpot", "pills"]}
     truth = [random.choice([ALLOW, BLOCK]) for _ in range(400)]

@@ -31,7 +31,7 @@ def segments(name, total=len(BODY)):
     ]
 
 
-def test_round_trip_over_many_small_files(spark, tmp_path):
+def test_round_trip_over_many_small_files(spark, tmp_path, no_broadcasts):
     at_limit, below, long = "é" * 500, "x" * 999, prose(Random(1), 20_000)
     payloads = [*[at_limit] * 3, below, below, None, "", long, long, "0\r\n\r\nWARC/1.1\r\n\0"]
     pages = [*enumerate(payloads, 1), (1, at_limit), (None, at_limit)]
