@@ -59,6 +59,8 @@ _ENDS = {
     "a": (("a",), ()),
 }
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to convert thousands of digits. Eight of them already exceed every code point.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -74,8 +76,10 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The nodes in page order, starting with a root. What a browser does not show is left out."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
+    # A line feed flushes the last text. Closing would also retry an unfinished tag or comment, which
+    # browsers drop, and takes quadratic time over many of them.
+    builder.feed("\n")
     return builder.finished()
 
 

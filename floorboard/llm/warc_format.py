@@ -8,6 +8,8 @@ from typing import BinaryIO
 
 CRLF = b"\r\n"
 BLANK_LINE = CRLF * 2
+# No Spark value is longer, so a record that claims more is taken to be damaged.
+LONGEST_BLOCK = 2**31 - 1
 
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
@@ -35,7 +37,7 @@ def records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             head.append(line)
         fields = _fields(b"".join(head))
         length = number(fields.get("content-length"))
-        if length is None or len(block := archive.read(length)) < length:
+        if length is None or length > LONGEST_BLOCK or len(block := archive.read(length)) < length:
             raise FramingError("A record lacks its length or ends before it")
         yield fields, block
 

@@ -74,6 +74,26 @@ def test_blocks_of_untidy_markup():
     assert blocks == ["ab <c>é&amp; d e", "f", "gh", "i", "jk", "l"]
 
 
+def test_references_of_any_length():
+    assert parse(f"&#{'0' * 5000}65;&#{'9' * 5000};")[1].text == "A\ufffd"
+
+
+@pytest.mark.parametrize("ending", ["", "<a ", "<!--", "<![", "<?"])
+def test_a_page_may_break_off_anywhere(ending):
+    assert [node.text for node in parse("<p>R&D" + ending * 50_000) if node.text] == ["R&D"]
+
+
+def test_any_tag_soup_gives_a_proper_tree():
+    tags = "p div a b li ul td tr table button script h1 body br dd".split() + ["span hidden"]
+    parts = [f"<{slash}{tag}>" for tag in tags for slash in ("", "/")]
+    parts += ["x", "y ", "<", "<!", "<![", "<!--", "-->", "&", "&#", "</>", "<?", "<p/>", "<a b="]
+    random = Random(1)
+    for _ in range(2000):
+        nodes = parse("".join(random.choices(parts, k=30)))
+        for index, node in enumerate(nodes[1:], 1):
+            assert node.parent < index < node.end <= nodes[node.parent].end
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_decoding_finds_the_best_consistent_choice(seed):
     nodes, random = parse("<div><p>a</p><div>b<p>c</p></div></div><p>d</p>"), Random(seed)
