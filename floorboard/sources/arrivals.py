@@ -39,8 +39,9 @@ def apply_new_rows(
 ) -> None:
     """Apply the rows that have arrived since the last call, and note in ``kept`` how far that is.
 
-    Rows at the noted place itself come again, as more of them may have appeared since. So ``apply``
-    must change nothing for a row that it has seen.
+    This goes by ``ARRIVAL_ORDER``, so a feed that is backfilled below the noted place needs a full
+    run. Rows at that place itself come again, as more of them may have appeared since. ``apply``
+    must therefore change nothing for a row that it has seen.
     """
     name = ARRIVAL_ORDER[table]
     if mark := kept.progress().get("arrived_until"):

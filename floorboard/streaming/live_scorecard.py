@@ -119,8 +119,8 @@ class LiveScorecard(StreamingJob):
 def _roster_around(roster: DataFrame, changed: DataFrame) -> DataFrame:
     """The roster rows that are needed to redraw the lines which the changed figures show on.
 
-    A line ``is_redrawn`` if its code's activity or calls changed, or a login of its team took a
-    lead. It also depends on its team, for the headcount, and on namesakes, who may get its calls.
+    A line depends on its code's activity, on its team's logins for the headcount, and on the calls
+    of everyone with its agent name. It ``is_redrawn`` if any of those changed.
     """
 
     def flagged(rows: DataFrame, name: str, wanted: DataFrame, *keys: str) -> DataFrame:
@@ -134,7 +134,8 @@ def _roster_around(roster: DataFrame, changed: DataFrame) -> DataFrame:
         return matching(roster, changed.dropna(subset=key), [key])
 
     teammates = matching(roster, with_changed("user_id"), ["team_desc"])
-    moved = stacked(with_changed("employee_code"), with_changed("extension"), teammates)
+    namesakes = matching(roster, with_changed("extension"), ["agent_name"])
+    moved = stacked(with_changed("employee_code"), namesakes, teammates)
     marked = flagged(roster, "is_redrawn", moved, "employee_code")
     around = flagged(marked, "is_needed", marked.where("is_redrawn"), "team_desc", "agent_name")
     return around.where("is_needed").drop("is_needed")

@@ -97,6 +97,7 @@ def stepwise_report(sources: Sources, day: date) -> DataFrame:
     return (
         report.join(month.select(CODE, "funded_mo", "ao_mo"), CODE, "left")
         .join(_stage(headcount), "team_desc", "left")
+        .where(staff.is_reported(EXCLUDED_CODES))
         .fillna(0, ZERO_IF_ABSENT)
         .select(*REPORT_COLUMNS)
         .orderBy(*LINE_ORDER)
