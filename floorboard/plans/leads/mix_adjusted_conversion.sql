@@ -21,5 +21,7 @@ owned AS (
 )
 SELECT owner AS employee_code, count(*) AS leads, CAST(sum(is_funded) AS BIGINT) AS funded,
        sum(share) AS expected_funded, sum(is_funded) / nullif(sum(share), 0) AS conversion_index
-FROM (SELECT *, avg(is_funded) OVER (PARTITION BY marketing_channel, week_start) AS share FROM owned)
+FROM (
+    SELECT *, avg(is_funded) OVER (PARTITION BY marketing_channel, week_start) AS share FROM owned
+)
 GROUP BY ALL

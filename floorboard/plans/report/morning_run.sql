@@ -5,7 +5,8 @@ WITH fed AS (
     UNION ALL SELECT 'loans', CAST(application_dtm AS DATE) FROM loans
 ),
 calendar AS (
-    SELECT table_name, CAST(unnest(range(min(day), report_date, INTERVAL 1 DAY)) AS DATE) AS log_date
+    SELECT table_name,
+           CAST(unnest(range(min(day), report_date, INTERVAL 1 DAY)) AS DATE) AS log_date
     FROM fed, report_day
     GROUP BY table_name, report_date
 ),

@@ -15,7 +15,6 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -87,10 +86,6 @@ class StoredTable:
         """The partitions that have been written, empty ones included."""
         return sorted(self._latest().folders)
 
-    def partitions_since(self, day: date) -> list[str]:
-        """The written partitions from a day on, in a table that is separated by dates."""
-        return [name for name in self.partitions() if name >= day.isoformat()]
-
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall in."""
         if not self.partition_by:

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorboard.functions.clock import MINUTE, duration, monday_of, seconds_between, slot_of
+from floorboard.functions.clock import MINUTE, duration, seconds_between, slot_of
 from floorboard.functions.events import TRANSFER_IN, TRANSFER_OUT, named
-from floorboard.operators.joins import matching
 from floorboard.sources.arrivals import BATCH_BYTES
 from floorboard.sources.scratch import cached
+from floorboard.sources.shards import serial_shard
 from floorboard.sources.tables import Sources
 from floorboard.streaming.job import StreamingJob, append_once
 
 MATCH_WITHIN_SECONDS = 15 * MINUTE
 
+_LEAD = ["shard", "lead_id"]
+
 
 def match_transfers(halves: DataFrame) -> DataFrame:
     """Each transfer out with each transfer in that follows in time, or with nulls if none does.
@@ -38,7 +40,7 @@ def match_transfers(halves: DataFrame) -> DataFrame:
             "sent.employee_code AS from_code",
             "taken.employee_code AS to_code",
             "wait_sec",
-            "sent.week_start",
+            "sent.shard",
         )
     )
 
@@ -55,36 +57,31 @@ class TransferMatch(StreamingJob):
         self.halves = self.table(
             "halves",
             "lead_id bigint, event_id bigint, event_dtm timestamp_ntz, event_name string, "
-            "employee_code string, week_start date",
-            "week_start",
+            "employee_code string, shard int",
+            "shard",
         )
         self.matches = self.table(
             "matches",
             "out_event_id bigint, in_event_id bigint, lead_id bigint, from_code string, "
-            "to_code string, wait_sec bigint, week_start date",
-            "week_start",
+            "to_code string, wait_sec bigint, shard int",
+            "shard",
         )
 
     def changes(self, events: DataFrame) -> DataFrame:
         return (
             events.where(named(TRANSFER_OUT, TRANSFER_IN))
             .dropna(subset=["lead_id", "event_dtm"])
-            .withColumn("week_start", monday_of("event_dtm"))
+            .withColumn("shard", serial_shard("lead_id"))
             .select(*self.halves.schema.names)
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earliest_partner = F.min("event_dtm") - duration(MATCH_WITHIN_SECONDS)
-        first_week = batch.select(monday_of(earliest_partner)).first()[0]
-        if first_week is None:
-            return
         append_once(self.halves, batch, batch_id)
-        recent = self.halves.read(self.halves.partitions_since(first_week))
-        with cached(matching(recent, batch, ["lead_id"]).distinct()) as touched:
-            self.matches.upsert(match_transfers(touched), ["week_start", "lead_id"], scope=touched)
+        with cached(self.halves.read_for(batch, _LEAD).distinct()) as touched:
+            self.matches.upsert(match_transfers(touched), _LEAD, scope=batch)
 
     def result(self) -> DataFrame:
-        return self.matches.read().drop("week_start")
+        return self.matches.read().drop("shard")
 
 
 def run_stream_transfer_match(
