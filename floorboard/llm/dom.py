@@ -77,8 +77,8 @@ def parse(html: str) -> list[Node]:
     """The nodes in page order, starting with a root. What a browser does not show is left out."""
     builder = _TreeBuilder()
     builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
-    # A line feed flushes the last text. Closing would also retry an unfinished tag or comment, which
-    # browsers drop, and takes quadratic time over many of them.
+    # A line feed flushes the last text. Closing would also retry an unfinished tag or comment,
+    # which browsers drop, and takes quadratic time over many of them.
     builder.feed("\n")
     return builder.finished()
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from floorboard.llm.arrays import bounds_of, ranges, run_starts, unpacked
+from floorboard.llm.arrays import ranges, run_starts, unpacked
 
 NONE = -1
 PLACES_AT_ONCE = 1 << 18
