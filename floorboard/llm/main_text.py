@@ -16,7 +16,7 @@ from floorboard.llm.arrays import bounded, byte_strings
 from floorboard.llm.boosting import BoostedTrees, fit_trees
 from floorboard.llm.dom import KIND, Node, parse
 from floorboard.llm.dom_features import Forest, node_features
-from floorboard.llm.frames import text_or_empty
+from floorboard.llm.frames import lowest_hashed, text_or_empty
 from floorboard.llm.layouts import practice_page
 
 BATCH_BYTES = 1 << 20
@@ -32,17 +32,13 @@ def fit_extractor(
 ) -> BoostedTrees:
     """Learn which nodes hold main text, from practice pages and from a sample of ``pages``.
 
-    The sample is the ``sample_pages`` pages with the lowest hash among those that have one
-    ``<article>`` and at most ``sample_page_bytes``, labelled by that landmark. It may be empty.
+    The sample is the ``sample_pages`` pages with the lowest hash of their id. Those that have one
+    ``<article>`` and at most ``sample_page_bytes`` are labelled by that landmark. None need have.
     """
-    html = F.col("html")
-    sample = (
-        pages.select(text_or_empty("html").alias("html"))
-        .where(F.octet_length(html) <= sample_page_bytes)
-        .where(F.regexp_count(html, F.lit("<article[ >]")) == 1)
-        .orderBy(F.xxhash64(html))
-        .limit(sample_pages)
-    )
+    has_landmark = F.regexp_count("html", F.lit("<article[ >]")) == 1
+    usable = F.when((F.octet_length("html") <= sample_page_bytes) & has_landmark, F.col("html"))
+    offered = pages.select("page_id", usable.alias("html"))
+    sample = lowest_hashed(offered, "page_id", sample_pages).dropna(subset="html")
     practice = [parse(practice_page(seed)) for seed in range(practice_pages)]
     sampled = [parse(page) for page in sorted({row.html for row in sample.collect()})]
     forest = Forest(practice + sampled)
