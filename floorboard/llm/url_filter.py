@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorboard.llm.frames import digest, lookup_table, text_or_empty
+from floorboard.llm.frames import digest, text_or_empty
 from floorboard.operators.joins import join_on
 from floorboard.sources.scratch import saved
 
@@ -94,14 +94,14 @@ def _log_ratios(urls: DataFrame, max_order: int) -> DataFrame:
     """Each URL's mean, over its characters and its end, of log P(block) - log P(allow)."""
     padded = F.concat(F.lit(_START * max_order), "url", F.lit(_END))
     each_gram = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{max_order + 1}}}))."), 1)
-    grams = urls.select("url_key", F.explode(each_gram).alias("gram"), "verdict", "held_out")
+    grams = _spread(urls, "url_key").withColumn("gram", F.explode(each_gram)).drop("url")
     counts = saved(
         grams.groupBy("gram").agg(
             *[F.count_if(~F.col("held_out") & (F.col("verdict") == v)).alias(v) for v in VERDICTS]
         ),
         "url-grams",
     )
-    by_gram = lookup_table(_gram_log_ratios(counts, max_order), "url-model")
+    by_gram = _gram_log_ratios(_spread(counts, "gram"), max_order)
     # Decimals add up to the same in any order, so a verdict does not depend on the partitioning.
     mean = F.sum(F.col("log_ratio").cast("decimal(18, 12)")).cast("double") / F.count("*")
     return (
@@ -111,6 +111,11 @@ def _log_ratios(urls: DataFrame, max_order: int) -> DataFrame:
     )
 
 
+def _spread(rows: DataFrame, key: str) -> DataFrame:
+    """Use all shuffle partitions. Spark would size tasks by these rows, before they multiply."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def _gram_log_ratios(counts: DataFrame, max_order: int) -> DataFrame:
     """For each gram, the log ratio of its last character's probabilities after the others."""
     endings = counts.withColumn("order", F.explode(F.lit(list(range(max_order + 1))))).withColumns(
