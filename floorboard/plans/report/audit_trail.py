@@ -55,7 +55,7 @@ def audit_trail(sources: Sources, report_date: date, excluded_codes: Sequence[st
         .selectExpr("employee_code", "application_dtm", "1L AS current_pipe")
         .distinct()
     )
-    credits = loan_credits(sources.loans, sources.roster, report_date)
+    credits = loan_credits(sources.loans, report_date)
     trail = stacked(
         by_figure(events, "event_id", ACTIVITY_FIGURES),
         by_figure(loans, "loan_num", rules),

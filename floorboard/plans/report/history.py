@@ -149,7 +149,7 @@ class _PastFigures:
             {"refi_in_window": is_refi(), "other_in_window": ~is_refi()},
         )
         per_loan = self._totals(
-            window_loans(self.sources.loans, self.sources.roster, self.first, self.last),
+            window_loans(self.sources.loans, self.first, self.last),
             [*_AE, "loan_num"],
             in_window,
             DayRange(_loan_known(), None, {"twins": 1}),

@@ -16,7 +16,7 @@ from floorboard.functions.loans import is_refi
 from floorboard.functions.periods import window_end, window_start
 from floorboard.functions.roster import in_plus_division
 from floorboard.operators.groups import sums
-from floorboard.operators.joins import matching, probably_matching
+from floorboard.operators.joins import probably_matching
 from floorboard.sources.tables import Sources
 
 REFI_COLUMNS = ("preip", "funded_since")
@@ -37,22 +37,21 @@ def in_a_window(first: date, last: date) -> Column:
     return F.col("pre_in_process_dtm").between(midnight(opens), midnight(closes))
 
 
-def window_loans(loans: DataFrame, roster: DataFrame, first: date, last: date) -> DataFrame:
-    """The rows that Plus-division AEs have in those dates' windows, their twins, and few others.
+def window_loans(loans: DataFrame, first: date, last: date) -> DataFrame:
+    """The rows in those dates' windows, their twins, and few others.
 
     The window is a small part of the table, and twins may have any date. So a first scan, with the
     window pushed down, finds the loans, and the second lets only their rows go on to a shuffle.
     """
     started = loans.where(in_a_window(first, last))
-    wanted = matching(started, roster.where(in_plus_division()), ["employee_code"])
-    return probably_matching(loans, wanted, ["employee_code", "loan_num"])
+    return probably_matching(loans, started, ["employee_code", "loan_num"])
 
 
-def loan_credits(loans: DataFrame, roster: DataFrame, report_date: date) -> DataFrame:
-    """What each loan number adds to its AE's counts, complete for the Plus divisions' codes."""
+def loan_credits(loans: DataFrame, report_date: date) -> DataFrame:
+    """What each loan number adds to its AE's counts."""
     in_window = in_a_window(report_date, report_date)
     return (
-        window_loans(loans, roster, report_date, report_date)
+        window_loans(loans, report_date, report_date)
         .groupBy("employee_code", "loan_num")
         .agg(
             F.count_if(in_window & is_refi()).alias("refi_in_window"),
@@ -65,9 +64,9 @@ def loan_credits(loans: DataFrame, roster: DataFrame, report_date: date) -> Data
     )
 
 
-def pullthrough_figures(loans: DataFrame, roster: DataFrame, report_date: date) -> DataFrame:
-    """Both program classes' pull-through counts, complete for the Plus divisions' codes."""
-    per_ae = loan_credits(loans, roster, report_date).groupBy("employee_code")
+def pullthrough_figures(loans: DataFrame, report_date: date) -> DataFrame:
+    """Both program classes' pull-through counts per employee code."""
+    per_ae = loan_credits(loans, report_date).groupBy("employee_code")
     return per_ae.agg(*sums(*LOAN_CREDITS)).withColumn("report_date", F.lit(report_date))
 
 
@@ -88,8 +87,7 @@ def pullthrough(figures: DataFrame, roster: DataFrame) -> DataFrame:
 
 def pullthrough_on(sources: Sources, report_date: date) -> DataFrame:
     """``pullthrough`` for one date, from the tables as they stand."""
-    figures = pullthrough_figures(sources.loans, sources.roster, report_date)
-    return pullthrough(figures, sources.roster)
+    return pullthrough(pullthrough_figures(sources.loans, report_date), sources.roster)
 
 
 def one_class(both: DataFrame, columns: tuple[str, str]) -> DataFrame:

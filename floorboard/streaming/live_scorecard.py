@@ -63,9 +63,8 @@ class LiveScorecard(StreamingJob):
     def prepare(self) -> None:
         day = {"report_date": str(self.report_date)}
         if not self.loan_figures.version():
-            loans, stages = self.sources.loans, (month_figures, open_figures)
-            figures = [stage(loans, self.report_date) for stage in stages]
-            figures.append(pullthrough_figures(loans, self.sources.roster, self.report_date))
+            stages = (month_figures, open_figures, pullthrough_figures)
+            figures = [stage(self.sources.loans, self.report_date) for stage in stages]
             self.loan_figures.replace(stacked(*figures), progress=day)
         elif self.loan_figures.progress() != day:
             raise ValueError(f"{self.work_dir} holds the live scorecard of another report date")

@@ -46,7 +46,7 @@ def test_scorecard_pushes_its_windows_into_the_scans(spark, awkward_dir, plan_of
 
 def test_pullthrough_shuffles_only_the_loans_of_its_window(spark, sample_dir, plan_of):
     sources = Sources(spark, sample_dir("sf0.01"))
-    narrowed = window_loans(sources.loans, sources.roster, REPORT_DATE, REPORT_DATE)
+    narrowed = window_loans(sources.loans, REPORT_DATE, REPORT_DATE)
     assert "GreaterThanOrEqual(pre_in_process_dtm,2023-11-26" in plan_of(narrowed)
     assert scans_of("loans", plan_of(narrowed)) == 2
     assert narrowed.count() < sources.loans.count() / 5
