@@ -83,6 +83,8 @@ def bounded(
     for batch in batches:
         for rows in portions(_sizes(batch[column]), max_bytes):
             yield batch[rows]
+            # Workers are reused, and Arrow would keep its peak for the rest of the application.
+            pa.default_memory_pool().release_unused()
 
 
 def _sizes(strings: pa.Array | pa.ChunkedArray) -> np.ndarray:
