@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from floorboard.catalog import Job, jobs, purpose
 from floorboard.functions.clock import parse_day
 from floorboard.session import build_session
-from floorboard.sources.scratch import SHARED_DIR_SETTING
+from floorboard.sources.scratch import SHARED_DIR_SETTING, scratch_scope
 from floorboard.sources.tables import SchemaError, Sources
 
 _FROM_TEXT = {date: parse_day, int: int, float: float, str: str}
@@ -72,12 +72,14 @@ def build_parser(commands: Mapping[str, Job] | None = None) -> argparse.Argument
 
 
 def run_command(spark: SparkSession, job: Job, given: argparse.Namespace) -> None:
-    """Run a job with its parsed options, and write or show its result."""
-    result = job(spark, given.data_dir, **{o.name: getattr(given, o.name) for o in _options(job)})
-    if given.output:
-        result.write.save(given.output, given.format, **_WRITE_OPTIONS[given.format])
-    else:
-        result.show(_SHOWN_ROWS)
+    """Run a job with its parsed options, write or show its result, and clear its scratch tables."""
+    options = {option.name: getattr(given, option.name) for option in _options(job)}
+    with scratch_scope():
+        result = job(spark, given.data_dir, **options)
+        if given.output:
+            result.write.save(given.output, given.format, **_WRITE_OPTIONS[given.format])
+        else:
+            result.show(_SHOWN_ROWS)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -5,7 +5,8 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from floorboard.sources.files import RunFolder
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a single-machine session may go without naming one.
@@ -45,23 +48,39 @@ class Scratch:
     def __init__(self, purpose: str):
         self._purpose = purpose
         self._folder: RunFolder | None = None
+        if clean_up := _clean_up.get():
+            clean_up.callback(self._discard)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back. The state saved before is removed."""
         spark = rows.sparkSession
         folder = RunFolder(spark, shared_dir(spark), self._purpose, uuid.uuid4())
         rows.write.parquet(folder.path)
-        if self._folder:
-            self._folder.remove()
+        self._discard()
         self._folder = folder
         return spark.read.schema(rows.schema).parquet(folder.path)
 
+    def _discard(self) -> None:
+        if self._folder:
+            self._folder.remove()
+
 
 def saved(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once for a result that reads them several times."""
     return Scratch(purpose).save(rows)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the tables of every ``Scratch`` and ``saved`` that was begun inside.
+
+    Results read those tables lazily, so they must be written or collected inside as well.
+    """
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` at hand for several actions. Lost blocks are recomputed from the lineage."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from floorboard.sources.arrivals import BATCH_BYTES, read_feed
-from floorboard.sources.scratch import cached, new_work_dir
+from floorboard.sources.scratch import cached, new_work_dir, scratch_scope
 from floorboard.sources.stored import StoredTable
 from floorboard.sources.tables import Sources, conform
 
@@ -71,7 +71,7 @@ class StreamingJob(ABC):
         return StoredTable(self.sources.spark, f"{self.work_dir}/{name}", schema, partition_by)
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with scratch_scope(), cached(batch):
             self.apply(batch, batch_id)
 
 

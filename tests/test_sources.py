@@ -11,7 +11,7 @@ import pytest
 from floorboard.catalog import jobs
 from floorboard.cli import build_parser, main
 from floorboard.plans.quality.validation import ValidatedSources
-from floorboard.sources.scratch import Scratch, new_work_dir, shared_dir
+from floorboard.sources.scratch import Scratch, new_work_dir, saved, scratch_scope, shared_dir
 from floorboard.sources.tables import SchemaError, Sources
 from tests.comparing import assert_matches_statement, assert_same_rows
 from tests.rows import ae, event, move, snapshot, target, update
@@ -85,6 +85,16 @@ def test_an_iteration_keeps_only_its_latest_state_in_the_shared_folder(spark):
     assert len(list(shared.glob("doubling-*"))) == 2
 
 
+def test_a_scope_removes_only_the_scratch_tables_begun_in_it_even_on_failure(spark):
+    shared, outer = Path(spark.conf.get("spark.checkpoint.dir")), Scratch("outliving")
+    with pytest.raises(ZeroDivisionError), scratch_scope():
+        result = outer.save(saved(spark.range(3), "scoped"))
+        assert len(list(shared.glob("scoped-*"))) == 1
+        raise ZeroDivisionError
+    assert not list(shared.glob("scoped-*"))
+    assert result.count() == 3
+
+
 def test_only_a_single_machine_may_go_without_a_shared_folder():
     session = Mock()
     session.conf.get.return_value = None
