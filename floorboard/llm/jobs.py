@@ -4,6 +4,7 @@ The reports carry counts and digests where the operators themselves return texts
 """
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,7 +89,9 @@ def run_warc_round_trip(
     )
 
 
-def run_personal_data(spark: SparkSession, data_dir: str, max_disclosure: float = 0.9) -> DataFrame:
+def run_personal_data(
+    spark: SparkSession, data_dir: str, max_disclosure: float = 0.9, protected: Sequence[str] = ()
+) -> DataFrame:
     """Where each document holds personal data, or words that would give it away."""
 
     def of_kinds(*kinds: str) -> Column:
@@ -98,7 +101,8 @@ def run_personal_data(spark: SparkSession, data_dir: str, max_disclosure: float
         each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(each, ",")
 
-    return sanitise(corpus_table(spark, data_dir, "documents"), max_disclosure).select(
+    docs = corpus_table(spark, data_dir, "documents")
+    return sanitise(docs, max_disclosure, protected=protected).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS],
         F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
