@@ -14,13 +14,14 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorboard.llm.arrays import bounded, bounds_of, byte_strings, joined, packed, unpacked
+from floorboard.llm.arrays import bounded, byte_strings, joined, packed, unpacked
 from floorboard.llm.merge_replay import MergeReplay, Vocabulary
 
 # How the public byte-level vocabularies of 50,000 tokens cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHARD_BYTES = 8 << 20
 ID_TYPE = "<u4"
+STRETCHES_AT_ONCE = 10_000
 
 
 def encode(
@@ -34,6 +35,9 @@ def encode(
     Each match of ``pattern`` is encoded on its own, and of pairs with equal rank the leftmost
     merges first. A null or empty text has no ids, and a long one is encoded whole. Every row is
     returned, repeats included. Other columns pass through, but one named ``token_ids`` is replaced.
+
+    Like the public patterns, ``pattern`` must start afresh at a space that follows a visible ASCII
+    character. Texts are cut there, so that it runs only once on each distinct stretch.
     """
     convert = partial(_encoded, vocabulary, pattern)
     return _extended(docs, "text", {"token_ids": convert}, shard_bytes)
@@ -62,15 +66,32 @@ def token_count(token_ids: Column | str) -> Column:
 
 
 def _encoded(vocabulary: Vocabulary, pattern: str, texts: pa.Array) -> pa.Array:
-    splitter = regex.compile(pattern)
-    split = [
-        pa.array(splitter.findall(text.decode(errors="replace")), pa.string())
-        for text in byte_strings(texts)
-    ]
-    words = pa.concat_arrays(split).dictionary_encode()
+    stretches, text_bounds = _stretches(texts)
+    split = _matches(pattern, stretches.dictionary)
+    words = split.flatten().dictionary_encode()
     ids, bounds = MergeReplay(vocabulary, words.dictionary).run()
-    by_word = packed(ids.astype(ID_TYPE), bounds).take(words.indices)
-    return joined(by_word, bounds_of([len(each) for each in split]))
+    by_word = packed(ids.astype(ID_TYPE), bounds)
+    by_stretch = joined(by_word.take(words.indices), split.offsets.to_numpy())
+    return joined(by_stretch.take(stretches.indices), text_bounds)
+
+
+def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut before each space that follows a visible ASCII character, and their bounds."""
+    letters, bounds = unpacked(texts, "u1")
+    before, is_cut = letters[:-1], np.zeros(len(letters) + 1, bool)
+    is_cut[1:-1] = (letters[1:] == ord(" ")) & (before >= ord("!")) & (before <= ord("~"))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return packed(letters, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+
+def _matches(pattern: str, stretches: pa.Array) -> pa.LargeListArray:
+    """The words of each stretch. Only a few are Python objects at any time."""
+    splitter, lists, found = regex.compile(pattern), pa.large_list(pa.string()), []
+    for first in range(0, len(stretches), STRETCHES_AT_ONCE):
+        some = byte_strings(stretches.slice(first, STRETCHES_AT_ONCE))
+        found.append(pa.array([splitter.findall(s.decode(errors="replace")) for s in some], lists))
+    return pa.chunked_array(found, lists).combine_chunks()
 
 
 def _decoded(vocabulary: Vocabulary, token_ids: pa.Array) -> pa.Array:

@@ -81,7 +81,7 @@ class MergeReplay:
         self._next = np.arange(1, size + 1, dtype=np.int32)
         self._previous = self._next - 2
         self._pair = np.full(size, NONE, np.int32)
-        self._index: dict[int, list[np.ndarray]] = {}
+        self._index: dict[int, bytearray] = {}
         self._due: list[int] = []
         filled = np.flatnonzero(self._token != NONE).astype(np.int32)
         for first in range(0, len(filled), PLACES_AT_ONCE):
@@ -91,7 +91,7 @@ class MergeReplay:
         """The ids of all words, one word after another, and each word's bounds in them."""
         while self._due:
             rank = heapq.heappop(self._due)
-            places = np.concatenate(self._index.pop(rank))
+            places = np.frombuffer(self._index.pop(rank), np.int32)
             places = np.sort(places[self._pair[places] == rank])
             if len(places):
                 self._merge(rank, self._ready(rank, places[run_starts(places)]))
@@ -103,13 +103,14 @@ class MergeReplay:
         ranks = self._vocabulary.merge_of(self._token[places], self._token[self._next[places]])
         self._pair[places] = ranks
         order = np.argsort(ranks)[np.count_nonzero(ranks == NONE) :]
-        ranks, places = ranks[order], places[order]
-        firsts = np.flatnonzero(run_starts(ranks)).tolist()
-        for rank, (start, end) in zip(ranks[firsts].tolist(), pairwise([*firsts, len(ranks)])):
+        ranks, entries = ranks[order], places[order].astype(np.int32, copy=False).data
+        firsts = np.flatnonzero(run_starts(ranks))
+        runs = pairwise([*firsts.tolist(), len(ranks)])
+        for rank, (start, end) in zip(ranks[firsts].tolist(), runs):
             if rank not in self._index:
-                self._index[rank] = []
+                self._index[rank] = bytearray()
                 heapq.heappush(self._due, rank)
-            self._index[rank].append(places[start:end])
+            self._index[rank] += entries[start:end]
 
     def _ready(self, rank: int, places: np.ndarray) -> np.ndarray:
         """The places to merge now, so that the outcome is that of merging one by one from the left.

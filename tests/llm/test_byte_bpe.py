@@ -42,6 +42,19 @@ def test_round_trip_with_the_public_vocabulary(documents):
     )
 
 
+def test_texts_are_cut_only_where_the_pattern_starts_afresh(documents):
+    vocabulary = load_vocabulary()
+    texts = ["".join(letters) for letters in product("a's1é. \n\xa0", repeat=4)]
+    rows = encode(documents(texts), vocabulary).orderBy("doc_id").collect()
+    expected = list(map(tiktoken_for(vocabulary).encode_ordinary, texts))
+    assert [np.frombuffer(row.token_ids, ID_TYPE).tolist() for row in rows] == expected
+
+
+def test_a_shard_without_any_text(documents):
+    rows = encode(documents([None, ""]), load_vocabulary()).collect()
+    assert [row.token_ids for row in rows] == [b"", b""]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_replay_holds_for_ranks_in_any_order(seed):
     random = Random(seed)
