@@ -17,7 +17,7 @@ from floorboard.llm.contamination import drop_contaminated
 from floorboard.llm.jobs import corpus_table, load_vocabulary, toxicity_model
 from floorboard.llm.near_duplicates import drop_near_duplicates
 from floorboard.llm.toxicity import drop_toxic
-from floorboard.sources.scratch import Scratch
+from floorboard.sources.scratch import Scratch, scratch_scope
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -89,8 +89,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put all documents through the stages, each written as Parquet for the next to read."""
+    """Put all documents through the stages, each written as Parquet for the next to read.
+
+    A stage's own tables are removed once it is written, so only the result stays on disk.
+    """
     docs, corpus = corpus_table(spark, sf_dir, "documents"), Scratch("corpus")
     for _, stage in STAGES:
-        docs = corpus.save(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = corpus.save(stage(spark, docs, sf_dir))
     return docs

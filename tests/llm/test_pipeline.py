@@ -1,5 +1,6 @@
 """Each stage of the pipeline takes out what it is for, and nothing else."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -46,7 +47,10 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
         labels=[(n, int(n >= 200)) for n in [*range(100), *range(200, 230)]],
         benchmark=[(1, question)],
     )
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.iterdir())
     rows = byte_bpe.decode(corpus_pipeline.run(spark, data_dir), jobs.load_vocabulary()).collect()
+    assert [path.name.split("-")[0] for path in set(shared.iterdir()) ^ earlier] == ["corpus"]
     expected = {n: text or "" for n, text in (clean | {0: texts[0]}).items()}
     assert {row.doc_id: row.decoded.decode() for row in rows} == expected
     assert all(row.round_trips and row.n_chars == len(expected[row.doc_id]) for row in rows)
