@@ -36,14 +36,16 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     and empty texts stay, a null source counts as none, and ``n_chars`` follows a text that is cut.
     """
     was_cut = F.col("n_removed") > 0
-    rows = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
+    all_but_text = F.struct("*").withField("text", F.lit(""))
+    rows = docs.select("doc_id", "source", "text", all_but_text.alias("document"))
     cleaned = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withField("n_chars", F.length("text").cast("long"))
+        n_chars = F.when(was_cut, F.length("text").cast(docs.schema["n_chars"].dataType))
+        cleaned = cleaned.withField("n_chars", n_chars.otherwise(F.col("document.n_chars")))
     return (
         remove_boilerplate(rows, keep_first=True)
         .where(~was_cut | F.col("text").rlike(r"\S"))
-        .select(F.when(was_cut, cleaned).otherwise(F.col("document")).alias("document"))
+        .select(cleaned.alias("document"))
         .select("document.*")
     )
 

@@ -99,5 +99,10 @@ def _widespread(occurrences: DataFrame, min_sites: int, sketch_bits: int) -> Dat
 
 
 def _joined_without(lines: Column, cut: Column) -> Column:
-    remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
-    return F.array_join(F.transform(remaining, lambda line_no: F.get(lines, line_no)), "\n")
+    def joined(bound: Column) -> Column:
+        remaining = F.array_except(F.sequence(F.lit(0), F.size(bound) - 1), cut)
+        return F.array_join(F.transform(remaining, lambda line_no: F.get(bound, line_no)), "\n")
+
+    # Spark copies the split into any filter on the result, where it would run once for every line.
+    # Bound to a lambda's argument, it runs once for the text.
+    return F.when(cut.isNotNull(), F.transform(F.array(lines), joined)[0])

@@ -57,6 +57,21 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert {(row.kept, row.n_removed) for row in rows} == {(7, 7)}
 
 
+def test_a_text_of_very_many_lines_is_cut_whole(spark):
+    own = "\n".join(f"line {n}" for n in range(100_000))
+    texts = [*["notice"] * 5, f"{own}\nnotice", None]
+    docs = spark.createDataFrame(
+        [(n, text, f"s{n}", -1, 7, 7) for n, text in enumerate(texts)], SCHEMAS["documents"]
+    )
+    cleaned = corpus_pipeline.without_boilerplate(spark, docs, "")
+    assert cleaned.dtypes == docs.dtypes
+    assert sorted(cleaned.select("doc_id", "text", "n_chars").collect()) == [
+        (0, "notice", -1),
+        (5, own, len(own)),
+        (6, None, -1),
+    ]
+
+
 @pytest.mark.parametrize(
     "job",
     [
