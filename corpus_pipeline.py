@@ -4,8 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 other tables. All but the last return the columns that they were given.
 
 Every stage reads texts whole, passes extra columns through whatever their names, treats repeated
-rows alike, and gives no rows for no rows. Stages drop documents by ``doc_id``, so a row without one
-can lose lines but is dropped only if none are left.
+rows alike, and gives no rows for no rows. Near copies and contaminated documents are dropped by
+``doc_id``, so a row without one passes those two stages.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorboard.llm.arrays import bounded, bounds_of
-from floorboard.llm.frames import identified_texts, lowest_hashed, without_documents
+from floorboard.llm.frames import identified_texts, lowest_hashed, text_or_empty
 from floorboard.llm.subwords import BUCKETS, Examples, SubwordBags, SubwordModel, train
 from floorboard.sources.scratch import cached, saved
 
@@ -55,18 +55,25 @@ def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     A null text scores like an empty one, by the model's bias alone. Equal texts score alike and
     repeated rows are all returned. Other columns are ignored.
     """
+    return docs.select(F.col("doc_id").cast("long"), _score(model).alias("score"))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", BATCH_BYTES):
-            scores = model.probabilities(batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
-    return identified_texts(docs).mapInArrow(score, "doc_id long, score double")
+def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below the threshold, with all their columns.
+
+    Each row is judged by its own text, whatever its id, in one pass and without a shuffle.
+    """
+    return docs.where(_score(model) < threshold)
 
 
-def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that score below the threshold, with all their columns."""
-    return without_documents(docs, score_toxicity(docs, model).where(F.col("score") >= threshold))
+def _score(model: SubwordModel) -> Column:
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        batches = bounded([pa.record_batch({"text": texts})], "text", BATCH_BYTES)
+        scores = [model.probabilities(batch["text"]) for batch in batches]
+        return pa.chunked_array(scores, pa.float64()).combine_chunks()
+
+    return toxicity(text_or_empty("text"))
 
 
 def _telling_subwords(sample: DataFrame, limit: int) -> np.ndarray:

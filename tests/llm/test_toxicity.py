@@ -5,7 +5,8 @@ from random import Random
 import pytest
 
 from floorboard.llm.jobs import corpus_table, run_toxicity
-from floorboard.llm.toxicity import fit_toxicity, score_toxicity
+from floorboard.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tests.comparing import assert_same_rows
 from tests.llm.prose import prose
 
 LABELS = "doc_id long, toxic int"
@@ -32,6 +33,10 @@ def test_unseen_misspellings_and_odd_rows(spark, documents):
     assert [row.score >= 0.5 for row in scored] == [True] * len(toxic) + [False] * len(clean)
     assert scored[-1].score == scored[-2].score > 0
 
+    staying = [(1, clean[0]), (1, clean[0]), (None, clean[1]), (2, None)]
+    kept = drop_toxic(documents([*staying, (1, toxic[0]), (None, toxic[1])], "score"), model)
+    assert_same_rows(kept.collect(), [(*row, "extra") for row in staying])
+
 
 @pytest.mark.parametrize("labels, is_toxic", [([], False), ([0, 0], False), ([1, 1], True)])
 def test_without_both_classes_all_texts_score_alike(spark, documents, labels, is_toxic):
