@@ -20,11 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from floorboard.operators.joins import matching, not_matching, stacked
+from floorboard.session import configured
 from floorboard.sources.files import Folder
 
 # This many of a partition's folders of one tier are gathered into one folder of the next tier.
 MOST_FOLDERS = 16
 
+# With a file open for each of a few partitions, a task need not hold and sort all its rows first.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = "all"
 
@@ -48,7 +52,8 @@ class StoredTable:
 
     Partitions are named by the text of their value, such as ``2024-01-25``. Before they are
     written, a shuffle gathers each small one in one file and spreads each large one over many.
-    A table with only a few partitions can do without that, by ``rebalance=False``.
+    A table with only a few partitions can do without that, by ``rebalance=False``. Its rows then
+    go straight to their partitions' files, without a sort.
     """
 
     def __init__(
@@ -208,7 +213,8 @@ class StoredTable:
         columns = [self.partition_by] if self.partition_by else []
         if self._rebalance:
             rows = rows.hint("rebalance", *columns)
-        rows.write.parquet(self._folder.child(write), partitionBy=self.partition_by)
+        with configured(rows.sparkSession, {} if self._rebalance else _OPEN_FILES):
+            rows.write.parquet(self._folder.child(write), partitionBy=self.partition_by)
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> dict[str, str]:

@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from floorboard.catalog import jobs
 from floorboard.cli import build_parser, main
@@ -37,6 +38,21 @@ def test_validation_keeps_rows_as_they_were_stored(spark, tables, tmp_path):
     )
 
 
+def test_validation_separates_rows_without_sorting_them(spark, tables, tmp_path, monkeypatch):
+    spark.sql("CREATE TABLE by_verdict (id long) USING parquet PARTITIONED BY (verdict long)")
+    like_the_write = "EXPLAIN INSERT INTO by_verdict SELECT id, id % 4 FROM range(9)"
+    plans, write, settings = [], DataFrameWriter.parquet, spark.conf.getAll
+
+    def explained_write(writer, *arguments, **options):
+        plans.append(spark.sql(like_the_write).first()[0])
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained_write)
+    ValidatedSources(spark, str(tmp_path)).load(Sources(spark, tables(ae_roster=[ae(), ae("")])))
+    assert ["WriteFiles" in plan and "Sort " not in plan for plan in plans] == [True] * 6
+    assert spark.conf.getAll == settings
+
+
 def test_a_wrong_schema_is_named_before_anything_is_written(spark, misshapen_dir, tmp_path):
     message = "talk_time.reporting is bigint but must be string; talk_time.talk_date is missing"
     with pytest.raises(SchemaError, match=message):
