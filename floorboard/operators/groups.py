@@ -20,6 +20,9 @@ SIZE_BUCKETS = 16_384
 CROWDED_ROWS = 5_000
 CROWDED_FACTOR = 4
 
+# Sorting and grouping this many narrow rows takes a task some hundreds of megabytes at most.
+ROWS_PER_TASK = 250_000
+
 Fold = tuple[Callable[[str], Column], Column]
 
 
@@ -28,6 +31,11 @@ def sums(*names: str) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
+def tasks_for(row_count: int) -> int:
+    """How many tasks it takes for each to get no more than about ``ROWS_PER_TASK`` rows."""
+    return row_count // ROWS_PER_TASK + 1
+
+
 def by_group_size(
     rows: DataFrame, keys: Sequence[str], transform: Callable[[DataFrame, bool], DataFrame]
 ) -> DataFrame:
@@ -36,20 +44,31 @@ def by_group_size(
     One pass over the keys counts rows in a fixed number of hash buckets. A bucket that is not
     crowded proves all its groups small, and those are brought together in a single shuffle that
     serves every window and aggregate by the keys. Each row takes exactly one of the two ways.
+
+    The count also sizes that shuffle, so more rows make more tasks and not larger ones. Spark would
+    go by compressed bytes, and never beyond the session's number of shuffle partitions.
     """
     bucket = F.pmod(F.xxhash64(*keys), SIZE_BUCKETS)
     buckets = rows.groupBy(bucket.alias("bucket")).count()
-    mean, candidates = buckets.agg(
-        F.sum("count") / SIZE_BUCKETS,
+    row_count, candidates = buckets.agg(
+        F.zeroifnull(F.sum("count")),
         F.expr(f"collect_list(struct(bucket, count)) FILTER (WHERE count >= {CROWDED_ROWS})"),
     ).first()
+    mean, tasks = row_count / SIZE_BUCKETS, tasks_for(row_count)
+
+    def together(small: DataFrame) -> DataFrame:
+        if tasks == 1:
+            return small.repartition(*keys)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return small.repartition(max(tasks, cores), *keys)
+
     crowded = [str(each) for each, size in candidates if size > CROWDED_FACTOR * mean]
     if not crowded:
-        return transform(rows.repartition(*keys), False)
+        return transform(together(rows), False)
     marked = rows.withColumn("_bucket", bucket)
     is_crowded = F.expr(f"_bucket IN ({', '.join(crowded)})")
     small, large = (marked.where(side).drop("_bucket") for side in (~is_crowded, is_crowded))
-    return transform(small.repartition(*keys), False).unionByName(transform(large, True))
+    return transform(together(small), False).unionByName(transform(large, True))
 
 
 def with_group_totals(

@@ -39,6 +39,21 @@ def test_only_large_groups_are_split_and_no_row_is_lost(rows, low_crowding_bar):
     assert_same_rows(ways.collect(), rows.withColumn("split", F.isnull("key")).collect())
 
 
+@pytest.mark.parametrize("size", [4_000, 16_000])
+@pytest.mark.parametrize("key", ["id DIV 2", "if(id % 4 = 0, NULL, id DIV 2)"])
+def test_more_rows_make_more_tasks_and_not_larger_ones(
+    spark, monkeypatch, low_crowding_bar, size, key
+):
+    def with_task(part, split):
+        return part.withColumn("task", F.lit(None) if split else F.spark_partition_id())
+
+    monkeypatch.setattr("floorboard.operators.groups.ROWS_PER_TASK", 500)
+    placed = by_group_size(spark.range(size).selectExpr(f"{key} AS key"), ["key"], with_task)
+    loads = dict(placed.groupBy("task").count().collect())
+    assert sum(loads.values()) == size
+    assert max(load for task, load in loads.items() if task is not None) < 700
+
+
 def test_group_totals(rows):
     spread = with_group_totals(rows, ["key"], spread_by="id", total=F.sum("value"))
     plain = rows.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
