@@ -1,7 +1,7 @@
 """Finding and masking personal data, and the words that would give it away. All in Spark SQL.
 
 Patterns find the protected entities: e-mail addresses, IP addresses, card and phone numbers, and
-any names or topics that the caller lists. Masking them is not enough if a word nearby, such as the
+any names or topics that the caller lists. Masking them is not enough if another word, such as the
 owner's name, is hardly ever used without one of them. Following Sánchez and Batet, "C-sanitized"
 (2016), a term t discloses the share
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorboard.llm.frames import digest, identified_texts
-from floorboard.operators.joins import join_on, probably_matching, stacked
+from floorboard.operators.joins import join_on, matching, probably_matching, stacked
 from floorboard.sources.scratch import saved
 
 # The kinds of entity in the order that breaks ties. The guards and possessive repeats change no
@@ -36,14 +36,14 @@ REMOVED = "[REMOVED]"
 
 _KINDS = [*PATTERNS, PROTECTED, TERM]
 _WORD = r"[\p{L}\p{M}]+"
-_WORD_OR_GAP = r"[\p{L}\p{M}]+|[^\p{L}\p{M}]+"
+_GAP_AND_WORD = r"\G[^\p{L}\p{M}]*+[\p{L}\p{M}]++"
 
 
 def sanitise(
     docs: DataFrame,
     max_disclosure: float = 0.9,
     min_texts: int = 3,
-    context_words: int = 20,
+    context_words: int | None = None,
     protected: Sequence[str] = (),
 ) -> DataFrame:
     """Each row's ``doc_id``, its ``spans`` and its sanitised ``text``.
@@ -56,11 +56,14 @@ def sanitise(
     ``protected`` lists further entities, such as people or diagnoses. Each is found as whole words
     in any case and spacing, the longest first. Blank ones are ignored.
 
-    A term and an entity occur together if they are within ``context_words`` words. It takes
+    A term and an entity occur together if one text holds both, however far apart. It takes
     ``min_texts`` different texts in which they do, and ``max_disclosure`` or more, for the term to
     count as revealing. One text is enough for a word of the entity itself, such as the name in an
-    address, since those two do not meet by chance. A revealing term is replaced throughout every
-    document that holds personal data, except inside an entity. Other documents stay as they are.
+    address, since those two do not meet by chance. A revealing term gives its entity away even
+    where that is absent, so it is replaced throughout every document, except inside an entity.
+
+    ``context_words`` narrows occurring together to that many words on either side of the entity,
+    up to the next match of the same pattern.
 
     A null text is an empty one, and a long one is read whole. Repeated rows each get the same
     result; they count as documents but not as different texts. ``doc_id`` may be null or repeat.
@@ -74,11 +77,15 @@ def sanitise(
         .agg(F.count("*").alias("copies")),
         "suspect-texts",
     )
-    by_kind = [_mentions(suspects, *each, context_words) for each in (PATTERNS | listed).items()]
+    kinds = (PATTERNS | listed).items()
+    by_kind = [_mentions(suspects, *each, context_words or 0) for each in kinds]
     mentions = saved(stacked(*by_kind), "mentions")
-    revealing = saved(_revealing_terms(texts, mentions, max_disclosure, min_texts), "terms")
+    contexts = _whole_texts(suspects, mentions, min_texts) if context_words is None else mentions
+    revealing = saved(
+        _revealing_terms(texts, mentions, contexts, max_disclosure, min_texts), "terms"
+    )
     masked = mentions.withColumn("replacement", F.expr("concat('[', upper(kind), ']')"))
-    terms = _term_spans(suspects.join(mentions, "text_key", "left_semi"), revealing)
+    terms = _term_spans(texts, revealing)
     spans = _spans_by_text(stacked(masked.select(terms.columns), terms))
     return join_on(texts, spans, ["text_key"], "left").select(
         "doc_id",
@@ -174,8 +181,37 @@ def _mentions(suspects: DataFrame, kind: str, pattern: str, context_words: int)
     )
 
 
+def _whole_texts(suspects: DataFrame, mentions: DataFrame, min_texts: int) -> DataFrame:
+    """The texts of each ``entity`` that is in ``min_texts``, with all their terms as ``context``.
+
+    A term discloses equally much of entities that are in just the same texts, so one of those
+    stands for all. A reprinted address list then costs its words once, not once for each address.
+    """
+    held = mentions.select("entity", "text_key").distinct()
+    halves = [F.xxhash64(F.substring("text_key", start, 8)) for start in (1, 9)]
+    entities = (
+        held.groupBy("entity")
+        .agg(F.count("*").alias("texts"), F.struct(*map(F.bit_xor, halves)).alias("which"))
+        .where(F.col("texts") >= min_texts)
+        .groupBy("texts", "which")
+        .agg(F.min("entity").alias("entity"))
+    )
+    by_text = matching(held, entities, ["entity"]).groupBy("text_key")
+    holders = saved(by_text.agg(F.collect_list("entity").alias("entities")), "entity-texts")
+    return (
+        probably_matching(suspects, holders, ["text_key"])
+        .join(holders, "text_key")
+        .withColumn("context", _terms_and_stems(_all_matches("text", _WORD)))
+        .select("text_key", "copies", "context", F.explode("entities").alias("entity"))
+    )
+
+
 def _revealing_terms(
-    texts: DataFrame, mentions: DataFrame, max_disclosure: float, min_texts: int
+    texts: DataFrame,
+    mentions: DataFrame,
+    contexts: DataFrame,
+    max_disclosure: float,
+    min_texts: int,
 ) -> DataFrame:
     """Each ``term`` that discloses too much of some entity, with its ``replacement``."""
 
@@ -189,12 +225,15 @@ def _revealing_terms(
             .drop("texts")
         )
 
-    def together(terms: str, min_texts: int) -> DataFrame:
-        meetings = mentions.withColumn("term", F.explode(terms))
+    def together(rows: DataFrame, terms: str, min_texts: int) -> DataFrame:
+        meetings = rows.withColumn("term", F.explode(terms))
         return counted(meetings, "both", "entity", "term", min_texts=min_texts)
 
     entities = counted(mentions, "with_entity", "entity")
-    pairs = saved(stacked(together("context", min_texts), together("own_terms", 1)), "term-pairs")
+    pairs = saved(
+        stacked(together(contexts, "context", min_texts), together(mentions, "own_terms", 1)),
+        "term-pairs",
+    )
     uses = texts.select(F.explode(_terms_and_stems(_all_matches("text", _WORD))).alias("term"))
     terms = (
         probably_matching(uses, pairs, ["term"])
@@ -219,16 +258,37 @@ def _revealing_terms(
     )
 
 
-def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
-    pieces = (
-        texts.repartition("text_key")
-        .select("text_key", F.posexplode(_all_matches("text", _WORD_OR_GAP)).alias("n", "piece"))
-        .withColumn("end", _running_end(F.length("piece")))
-        .where(F.col("piece").rlike(_WORD))
-        .selectExpr("text_key", "lower(piece) AS term", "end - length(piece) AS start", "end")
+def _term_uses(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Per text with a revealing term, its ``uses`` of them in order, each as its ``n``-th word."""
+    words = texts.select(
+        "text_key", F.posexplode(_all_matches("text", _WORD)).alias("n", "word")
+    ).withColumn("term", F.lower("word"))
+    use = F.struct("n", F.length("word").alias("letters"), "replacement")
+    return (
+        join_on(probably_matching(words, revealing, ["term"]), revealing, ["term"])
+        .groupBy("text_key")
+        .agg(F.sort_array(F.collect_set(use)).alias("uses"))
     )
-    return join_on(probably_matching(pieces, revealing, ["term"]), revealing, ["term"]).select(
-        "text_key", F.lit(TERM).alias("kind"), "start", "end", "replacement"
+
+
+def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """The spans of revealing terms in all texts. Few texts without one are ever shuffled."""
+
+    def with_stretch(use: Column, place: Column) -> Column:
+        passed = F.coalesce(F.get("uses", place - 1)["n"] + 1, F.lit(0))
+        since_last_use = F.slice("pieces", passed + 1, use["n"] + 1 - passed)
+        return use.withField("stretch", F.length(F.array_join(since_last_use, "")))
+
+    uses = saved(_term_uses(texts, revealing), "term-uses")
+    return (
+        probably_matching(texts, uses, ["text_key"])
+        .select("text_key", "text")
+        .distinct()
+        .join(uses, "text_key")
+        .withColumn("pieces", _all_matches("text", _GAP_AND_WORD))
+        .select("text_key", F.inline(F.transform("uses", with_stretch)))
+        .withColumn("end", _running_end(F.col("stretch")))
+        .selectExpr("text_key", f"'{TERM}' AS kind", "end - letters AS start", "end", "replacement")
     )
 
 

@@ -71,7 +71,35 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(documents):
     texts = [*about_her, *about_her, *reprinted, "MARLOWE has 10.0.0.1", *others]
     sanitised = [row.text for row in sanitise(documents(texts)).orderBy("doc_id").collect()]
     assert sanitised[0] == "Ask [REMOVED] mar*, to [EMAIL]"
-    assert sanitised[6:] == [*["Quib wrote to [EMAIL]"] * 3, "mar* has [IP]", *others]
+    elsewhere = ["mar* has [IP]", "[REMOVED] is a name", *others[1:]]
+    assert sanitised[6:] == [*["Quib wrote to [EMAIL]"] * 3, *elsewhere]
+
+
+def test_a_revealing_term_is_masked_where_its_entity_is_absent(documents):
+    others = ["An ordinary org, for example"] * 20
+    texts = ["odalys@example.org", "Ask Odalys", "Ask Odalys", *others]
+    rows = sorted(sanitise(documents(texts), max_disclosure=0.6).collect())
+    assert [row.text for row in rows] == ["[EMAIL]", "Ask [REMOVED]", "Ask [REMOVED]", *others]
+    assert [span[:3] for span in rows[1].spans] == [("term", 4, 10)]
+
+
+def test_every_use_of_a_term_is_placed_in_code_points(documents):
+    uses, tail = "Odalys, 😀 𝒜é odalys ODALYS and then odalys", "!" * 200_000
+    texts = ["odalys@example.org", uses + tail, *["An ordinary org, for example"] * 20]
+    rows = sorted(sanitise(documents(texts), max_disclosure=0.6).collect())
+    assert rows[1].text == re.sub("(?i)odalys", "[REMOVED]", uses) + tail
+    assert [span[1:3] for span in rows[1].spans] == [(0, 6), (13, 19), (20, 26), (36, 42)]
+
+
+def test_a_term_gives_entities_away_from_anywhere_in_their_texts(documents):
+    fillers = ["and so on " * n for n in (10, 11, 12)]
+    letters = [f"Zyxa {filler}10.0.0.1, 10.0.0.2" for filler in fillers]
+    docs = documents([*letters, *["and so on"] * 20])
+    masked = [f"{filler}[IP], [IP]" for filler in fillers]
+    for context_words, name in ((None, "[REMOVED]"), (20, "Zyxa")):
+        rows = sorted(sanitise(docs, context_words=context_words).collect())
+        expected = [f"{name} {rest}" for rest in masked] + ["and so on"] * 20
+        assert [row.text for row in rows] == expected
 
 
 def test_a_rare_name_goes_with_its_address_on_the_evidence_of_one_text(documents):
