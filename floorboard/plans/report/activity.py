@@ -40,7 +40,7 @@ def weekly_activity(
         .agg(F.expr("count(*) AS roster_rows"))
     )
     dated = on_days(seats, report_dates, "report_date")
-    return look_up(dated, figures, ["report_date", "employee_code"], "left").selectExpr(
+    return dated.join(figures, ["report_date", "employee_code"], "left").selectExpr(
         "report_date",
         "ae_name",
         "employee_code",
@@ -72,6 +72,12 @@ def team_headcount(takers: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def headcount_per_ae(headcount: DataFrame, roster: DataFrame) -> DataFrame:
+    """A team's headcount for each of its Refi Plus AEs, whose lines then need not move by team."""
+    seats = roster.where(is_active_refi_plus()).select("employee_code", "team_desc").dropna()
+    return look_up(seats.distinct(), headcount, ["team_desc"])
+
+
 def run_weekly_activity(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:

@@ -4,13 +4,16 @@ Running the report once per date would read the tables once per date. Instead, e
 turned into the range of report dates on which it counts: from the day after it became known until
 its week, month or window has moved on. Adding those ranges up gives all dates' figures while
 reading the tables no more often than one report does.
+
+Adding up also brings each AE's ranges to one task. They are spread over the dates there, and stay
+there while they are scored and joined into lines, so those steps shuffle no row per AE and date.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorboard.defaults import EVENT_LOG_START, EXCLUDED_CODES, REPORT_DATE
@@ -20,11 +23,13 @@ from floorboard.functions.loans import first_ending, is_refi
 from floorboard.functions.periods import WINDOW_CLOSES_DAYS_AGO, WINDOW_OPENS_DAYS_AGO, week_start
 from floorboard.functions.phones import EXTENSION_DAY, counter_reading
 from floorboard.operators.day_ranges import DayRange, add_up, day_ranges, each_day
+from floorboard.operators.groups import tasks_for
 from floorboard.plans.report.activity import leads_taken
 from floorboard.plans.report.phone import with_talk
 from floorboard.plans.report.publish import report_table
 from floorboard.plans.report.pullthrough import LOAN_CREDITS, window_loans
 from floorboard.plans.report.scorecard import Figures, build_report
+from floorboard.session import configured
 from floorboard.sources.scratch import new_work_dir
 from floorboard.sources.stored import StoredTable
 from floorboard.sources.tables import Sources
@@ -89,6 +94,10 @@ class _PastFigures:
         return _per_report_date(totals.where("leads > 0").drop("leads"))
 
     def phone_days(self) -> DataFrame:
+        """Each extension's week so far, as one row that is dated with the week's first day.
+
+        The report only adds an extension's days up, so they need no row each on every date.
+        """
         highest = F.expr("CAST(max(outbounds) AS INT) AS outbounds")
         counted = DayRange(
             day_after(F.greatest("call_date", F.to_date("captured_at"))),
@@ -100,9 +109,22 @@ class _PastFigures:
             day_ranges(snapshots, EXTENSION_DAY, [counted], self.first, self.last)
             .groupBy(*EXTENSION_DAY, "from_day", "until_day")
             .agg(highest)
+            .repartition("extension")
+        )
+        as_known = Window.partitionBy(*EXTENSION_DAY).orderBy("from_day")
+        standing = readings.withColumns(
+            {
+                "outbounds": F.max("outbounds").over(as_known).cast("bigint"),
+                "until_day": F.coalesce(F.lead("from_day").over(as_known), "until_day"),
+            }
         )
-        days = _per_report_date(readings).groupBy("report_date", *EXTENSION_DAY)
-        return with_talk(days.agg(highest), self._in_some_week(self.sources.talk_time, "call_date"))
+        days = (
+            with_talk(standing, self._in_some_week(self.sources.talk_time, "call_date"))
+            .withColumns({"talk_sec": F.col("talk_sec").cast("bigint"), "days": F.lit(1)})
+            .drop("call_date")
+        )
+        weeks = _per_report_date(add_up(days, ["extension"]).where("days > 0").drop("days"))
+        return weeks.withColumn("call_date", week_start(F.col("report_date")))
 
     def month_loans(self) -> DataFrame:
         def rest_of_month(step: str, name: str) -> DayRange:
@@ -143,17 +165,23 @@ class _PastFigures:
 
     def pullthrough(self) -> DataFrame:
         old_enough = _days_after_midnight("pre_in_process_dtm", WINDOW_CLOSES_DAYS_AGO)
-        in_window = DayRange(
-            _once_known(old_enough),
-            day_after("pre_in_process_dtm", WINDOW_OPENS_DAYS_AGO + 1),
-            {"refi_in_window": is_refi(), "other_in_window": ~is_refi()},
+        loan, rows, refi = [*_AE, "loan_num"], F.col("count"), F.col("refi")
+        alike = window_loans(self.sources.loans, self.first, self.last).groupBy(
+            *loan,
+            is_refi().cast("int").alias("refi"),
+            _once_known(old_enough).alias("enters"),
+            day_after("pre_in_process_dtm", WINDOW_OPENS_DAYS_AGO + 1).alias("leaves"),
+            _loan_known().alias("known"),
+            _once_known(day_after("funded_date")).alias("funded"),
         )
+        in_window = {"refi_in_window": rows * refi, "other_in_window": rows * (1 - refi)}
+        # A loan's rows are brought together before each becomes up to six rises and falls.
         per_loan = self._totals(
-            window_loans(self.sources.loans, self.first, self.last),
-            [*_AE, "loan_num"],
-            in_window,
-            DayRange(_loan_known(), None, {"twins": 1}),
-            DayRange(_once_known(day_after("funded_date")), None, {"funded_twins": 1}),
+            alike.count().repartition(*loan),
+            loan,
+            DayRange(F.col("enters"), F.col("leaves"), in_window),
+            DayRange(F.col("known"), None, {"twins": rows}),
+            DayRange(F.col("funded"), None, {"funded_twins": rows}),
         )
         credited = per_loan.where("refi_in_window + other_in_window > 0").selectExpr(
             *_AE,
@@ -185,6 +213,19 @@ def past_reports(
     return build_report(figures, sources.roster, sources.targets, excluded_codes)
 
 
+def _pass_settings(sources: Sources, dates: Sequence[date]) -> dict[str, str]:
+    """Let joins by AE and date use rows as they lie by AE, in tasks small enough not to spill."""
+    days = len(days_from(min(dates), max(dates)))
+    needed = tasks_for(max(sources.roster.count() * days, sources.loans.count()))
+    usual = int(sources.spark.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
+        "spark.sql.shuffle.partitions": str(max(needed, usual)),
+        # Tasks are sized by the ranges that they read, which grow manyfold once spread over dates.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    }
+
+
 def backfill(
     sources: Sources,
     table: StoredTable,
@@ -198,7 +239,8 @@ def backfill(
     missing = [day for day in days_from(first_date, last_date) if str(day) not in finished]
     for start in range(0, len(missing), dates_per_pass):
         dates = missing[start : start + dates_per_pass]
-        table.replace(past_reports(sources, dates, excluded_codes), map(str, dates))
+        with configured(sources.spark, _pass_settings(sources, dates)):
+            table.replace(past_reports(sources, dates, excluded_codes), map(str, dates))
     return missing
 
 

@@ -15,7 +15,6 @@ from floorboard.functions.clock import midnight
 from floorboard.functions.loans import customer_exit, is_open_refi, is_opt_out, is_refi
 from floorboard.functions.periods import month_start, week_end, week_start
 from floorboard.functions.roster import ae_name, in_plus_division
-from floorboard.operators.joins import look_up
 from floorboard.sources.tables import Sources
 
 
@@ -54,7 +53,7 @@ def _per_roster_row(
     seats = roster.groupBy("employee_code", ae_name(), *groups).agg(
         F.expr("count(*) AS roster_rows")
     )
-    return look_up(seats, figures, ["employee_code"]).selectExpr(
+    return seats.join(figures, "employee_code").selectExpr(
         "report_date",
         "employee_code",
         "ae_name",
@@ -93,7 +92,7 @@ def open_figures(loans: DataFrame, report_date: date) -> DataFrame:
 def open_loans(figures: DataFrame, roster: DataFrame) -> DataFrame:
     """The open applications of everyone on the roster, under each of their names."""
     names = roster.select("employee_code", ae_name()).distinct()
-    return look_up(names, figures, ["employee_code"]).select(
+    return names.join(figures, "employee_code").select(
         "report_date", "employee_code", "ae_name", "current_pipe"
     )
 

@@ -16,6 +16,7 @@ from floorboard.functions.phones import EXTENSION_DAY
 from floorboard.functions.roster import is_active_refi_plus
 from floorboard.operators.day_ranges import on_days
 from floorboard.operators.groups import sums
+from floorboard.operators.joins import look_up
 from floorboard.plans.phones.daily import daily_calls, daily_talk
 from floorboard.sources.tables import Sources
 
@@ -40,9 +41,9 @@ def phone_daily(figures: DataFrame, roster: DataFrame, report_dates: Sequence[da
     """
     lowest_code = F.expr("min(struct(employee_code)).employee_code AS employee_code")
     lines = roster.where(is_active_refi_plus()).groupBy("agent_name", "extension").agg(lowest_code)
+    dated = on_days(lines, report_dates, "report_date")
     return (
-        on_days(lines, report_dates, "report_date")
-        .join(figures, ["report_date", "extension"], "left")
+        look_up(dated, figures, ["report_date", "extension"], "left")
         .withColumn("extension", F.expr("nvl2(call_date, extension, NULL)"))
         .groupBy("report_date", "agent_name", *EXTENSION_DAY)
         .agg(

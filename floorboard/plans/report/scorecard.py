@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorboard.defaults import EXCLUDED_CODES, REPORT_DATE
 from floorboard.functions.roster import is_reported
-from floorboard.operators.joins import look_up
 from floorboard.plans.report import activity, loan_counts, phone
 from floorboard.plans.report.pullthrough import pullthrough, pullthrough_figures
 from floorboard.plans.report.scores import AE_ON_DATE, AO_MONTH, AO_WEEK, FUND, with_scores
@@ -96,7 +95,7 @@ def assemble(lines: DataFrame, per_ae: Sequence[DataFrame], headcount: DataFrame
     """Give the lines each stage's report columns that they don't have yet.
 
     A stage with several rows for an AE, who is on the roster under two names or divisions, gives
-    that AE a line for each.
+    that AE a line for each. The headcount is given per team, or per team and AE.
     """
     for stage in per_ae:
         missing = REPORT_COLUMNS.keys() - set(lines.columns)
@@ -106,8 +105,8 @@ def assemble(lines: DataFrame, per_ae: Sequence[DataFrame], headcount: DataFrame
         f"coalesce({name}, CAST(0 AS {kind})) AS {name}" if name in ZERO_IF_ABSENT else name
         for name, kind in REPORT_COLUMNS.items()
     ]
-    lines = look_up(lines, headcount, ["report_date", "team_desc"], "left")
-    return lines.selectExpr("report_date", *columns)
+    keys = [name for name in (*AE_ON_DATE, "team_desc") if name in headcount.columns]
+    return lines.join(headcount, keys, "left").selectExpr("report_date", *columns)
 
 
 def build_report(
@@ -126,7 +125,7 @@ def build_report(
             loan_counts.open_loans(figures.open_loans, roster),
             pullthrough(figures.pullthrough, roster),
         ],
-        activity.team_headcount(figures.lead_takers, roster),
+        activity.headcount_per_ae(activity.team_headcount(figures.lead_takers, roster), roster),
     )
 
 

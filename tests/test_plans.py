@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether jobs hold up on a large cluster."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from floorboard.catalog import jobs
 from floorboard.defaults import REPORT_DATE
 from floorboard.functions.clock import days_from
 from floorboard.operators.joins import join_on
-from floorboard.plans.report.history import FIRST_REPORT_DATE, past_reports
+from floorboard.plans.report.history import FIRST_REPORT_DATE, backfill, past_reports
 from floorboard.plans.report.pullthrough import window_loans
 from floorboard.sources.tables import Sources
 
@@ -60,6 +61,17 @@ def test_a_backfill_reads_no_more_often_than_one_report(spark, awkward_dir, plan
         assert scans_of(table, backfill) == scans_of(table, single)
 
 
+def test_a_backfill_shuffles_neither_scores_nor_dated_loan_figures(spark, awkward_dir, plan_of):
+    plans, settings = [], spark.conf.getAll
+    table = Mock(partitions=list, replace=lambda rows, _: plans.append(plan_of(rows)))
+    backfill(Sources(spark, awkward_dir), table, FIRST_REPORT_DATE, REPORT_DATE)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*report_date.*)", plans[0])
+    assert shuffled
+    figures = r"_rung|_points|pitches|funded_mo|current_pipe|preip"
+    assert [columns for columns in shuffled if re.search(figures, columns)] == []
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize(
     "name",
     [
