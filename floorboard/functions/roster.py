scorecard_history: keep an AE's dates together in shuffles

Symptom: A backfill shuffled 527 MB for 0.11 GB of input, 4.73 times what it read.
Evidence: Dated phone rows crossed five shuffles (128 MB) and finished lines were scattered by date (110 MB), where they compress badly; open loans and lead takers travelled as rises and falls (73 MB).
Fix: Look agents up once per extension, shuffle phone rows by agent and lines by week, reduce ranges first, and repeat roster rows over dates only after their shuffle, for which open_loans and pullthrough now take the report dates; tasks read half the bytes, as rows are denser.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2331 -> 1800 s, shuffle 6.21 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.59 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 733 -> 736 MB; at 6 GB of input CPU 8875 -> 8087 s, shuffle 39.96 -> 27.52 GB, spill 0.05 -> 0.00 GB, read 9.48 -> 9.69 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 942 -> 921 MB; with hot keys, at 1 GB of input CPU 2354 -> 1891 s, shuffle 6.08 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.57 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 733 -> 736 MB.

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from floorboard.functions.text import fold
 
+# Joins sort in this order, which keeps an AE's days together. They then compress well in a shuffle.
+AE_ON_DATE = ["employee_code", "report_date"]
+
 
 def ae_name() -> Column:
     """First and last name, null if either is missing."""

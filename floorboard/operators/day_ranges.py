@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floorboard.operators.groups import sums
+
 
 class DayRange(NamedTuple):
     """What a row adds over which days. A null start means never, a null end for good."""
@@ -39,24 +41,27 @@ def day_ranges(
     )
 
 
-def add_up(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def add_up(ranges: DataFrame, keys: Sequence[str], few_per_key: bool = False) -> DataFrame:
     """Turn each key's overlapping ranges into consecutive ones that hold their sums.
 
     Gaps between ranges come out with zeros. The window sees one row per key and day at most.
+    That takes a shuffle of its own, which ranges skip that are already down to a ``few_per_key``.
     """
     amounts = [name for name in ranges.columns if name not in (*keys, "from_day", "until_day")]
     steps = (
-        ranges.selectExpr(*keys, *amounts, "stack(2, from_day, 1, until_day, -1) AS (day, sign)")
-        .groupBy(*keys, "day")
-        .agg(*[F.expr(f"coalesce(sum(sign * {name}), 0) AS {name}") for name in amounts])
+        (ranges.repartition(*keys) if few_per_key else ranges)
+        .selectExpr(*keys, *amounts, "stack(2, from_day, 1, until_day, -1) AS (day, sign)")
+        .selectExpr(*keys, "day", *[f"coalesce(sign * {name}, 0) AS {name}" for name in amounts])
     )
+    if not few_per_key:
+        steps = steps.groupBy(*keys, "day").agg(*sums(*amounts))
     by_day = Window.partitionBy(*keys).orderBy("day")
     return steps.select(
         *keys,
         F.col("day").alias("from_day"),
         F.lead("day").over(by_day).alias("until_day"),
         *[F.sum(name).over(by_day).alias(name) for name in amounts],
-    ).where("until_day IS NOT NULL")
+    ).where("from_day < until_day")
 
 
 def each_day(ranges: DataFrame, day: str) -> DataFrame:
@@ -69,9 +74,17 @@ def each_day(ranges: DataFrame, day: str) -> DataFrame:
     )
 
 
-def on_days(rows: DataFrame, days: Sequence[date], day: str) -> DataFrame:
-    """Each row once for each of a job's dates. A single date stays a constant in the plan."""
+def on_days(rows: DataFrame, days: Sequence[date], day: str, by: str | None = None) -> DataFrame:
+    """Each row that has no ``day`` yet, once for each of a job's dates.
+
+    A single date stays a constant in the plan. Rows that go on to a join ``by`` a key are shuffled
+    before they are repeated, and are never broadcast, as Spark would size them far too low.
+    """
     if len(days) == 1:
         return rows.withColumn(day, F.lit(days[0]))
     listed = ", ".join(f"DATE '{each}'" for each in days)
-    return rows.withColumn(day, F.expr(f"explode(CAST(array({listed}) AS ARRAY<DATE>))"))
+    wanted = f"CAST(array({listed}) AS ARRAY<DATE>)"
+    if day in rows.columns:
+        wanted = f"nvl2({day}, array({day}), {wanted})"
+    placed = rows.repartition(by).hint("merge") if by else rows
+    return placed.withColumn(day, F.expr(f"explode({wanted})"))

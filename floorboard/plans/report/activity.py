@@ -10,7 +10,13 @@ from floorboard.defaults import REPORT_DATE
 from floorboard.functions.clock import midnight
 from floorboard.functions.events import ACTIVITY_FIGURES, NEW_LEADS, activity_sums, named
 from floorboard.functions.periods import in_report_week, week_start
-from floorboard.functions.roster import ae_name, in_plus_division, is_active, is_active_refi_plus
+from floorboard.functions.roster import (
+    AE_ON_DATE,
+    ae_name,
+    in_plus_division,
+    is_active,
+    is_active_refi_plus,
+)
 from floorboard.operators.day_ranges import on_days
 from floorboard.operators.joins import look_up
 from floorboard.sources.tables import Sources
@@ -39,8 +45,8 @@ def weekly_activity(
         .groupBy(ae_name(), "employee_code", "division", "team_desc")
         .agg(F.expr("count(*) AS roster_rows"))
     )
-    dated = on_days(seats, report_dates, "report_date")
-    return dated.join(figures, ["report_date", "employee_code"], "left").selectExpr(
+    dated = on_days(seats, report_dates, "report_date", by="employee_code")
+    return dated.join(figures, AE_ON_DATE, "left").selectExpr(
         "report_date",
         "ae_name",
         "employee_code",

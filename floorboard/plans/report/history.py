@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from floorboard.defaults import EVENT_LOG_START, EXCLUDED_CODES, REPORT_DATE
 from floorboard.functions.clock import day_after, days_from, month_of
-from floorboard.functions.events import activity_amounts
+from floorboard.functions.events import ACTIVITY_FIGURES, activity_amounts
 from floorboard.functions.loans import first_ending, is_refi
 from floorboard.functions.periods import WINDOW_CLOSES_DAYS_AGO, WINDOW_OPENS_DAYS_AGO, week_start
 from floorboard.functions.phones import EXTENSION_DAY, counter_reading
 from floorboard.operators.day_ranges import DayRange, add_up, day_ranges, each_day
-from floorboard.operators.groups import tasks_for
+from floorboard.operators.groups import sums, tasks_for
 from floorboard.plans.report.activity import leads_taken
 from floorboard.plans.report.phone import with_talk
 from floorboard.plans.report.publish import report_table
@@ -73,8 +73,11 @@ class _PastFigures:
     first: date
     last: date
 
+    def _ranges(self, rows: DataFrame, keys: list[str], *ranges: DayRange) -> DataFrame:
+        return day_ranges(rows, keys, ranges, self.first, self.last)
+
     def _totals(self, rows: DataFrame, keys: list[str], *ranges: DayRange) -> DataFrame:
-        return add_up(day_ranges(rows, keys, ranges, self.first, self.last), keys)
+        return add_up(self._ranges(rows, keys, *ranges), keys)
 
     def _in_some_week(self, rows: DataFrame, day: str) -> DataFrame:
         return rows.where(F.col(day).between(week_start(F.lit(self.first)), self.last))
@@ -86,17 +89,26 @@ class _PastFigures:
             activity_amounts(),
         )
         events = self._in_some_week(self.sources.events, "activity_date")
-        return _per_report_date(self._totals(events, _AE, counted))
+        adds_something = " OR ".join(f"{name} != 0" for name in ACTIVITY_FIGURES)
+        ranges = self._ranges(events, _AE, counted).where(adds_something)
+        return _per_report_date(add_up(ranges, _AE))
 
     def lead_takers(self) -> DataFrame:
-        counted = DayRange(day_after("loaded_at"), _week_dropped("event_dtm"), {"leads": 1})
-        totals = self._totals(leads_taken(self.sources.events, self.first), ["user_id"], counted)
-        return _per_report_date(totals.where("leads > 0").drop("leads"))
+        """The logins with a lead. Of a week's leads, only the first to become known matters."""
+        counted = DayRange(day_after("loaded_at"), _week_dropped("event_dtm"), {})
+        weeks = (
+            self._ranges(leads_taken(self.sources.events, self.first), ["user_id"], counted)
+            .groupBy("user_id", "until_day")
+            .agg(F.expr("min(from_day) AS from_day"))
+            .withColumn("leads", F.lit(1))
+        )
+        return _per_report_date(add_up(weeks, ["user_id"]).where("leads > 0").drop("leads"))
 
     def phone_days(self) -> DataFrame:
         """Each extension's week so far, as one row that is dated with the week's first day.
 
         The report only adds an extension's days up, so they need no row each on every date.
+        A week that has no snapshot so far has a row without a day.
         """
         highest = F.expr("CAST(max(outbounds) AS INT) AS outbounds")
         counted = DayRange(
@@ -106,7 +118,7 @@ class _PastFigures:
         )
         snapshots = self._in_some_week(self.sources.snapshots, "call_date")
         readings = (
-            day_ranges(snapshots, EXTENSION_DAY, [counted], self.first, self.last)
+            self._ranges(snapshots, EXTENSION_DAY, counted)
             .groupBy(*EXTENSION_DAY, "from_day", "until_day")
             .agg(highest)
             .repartition("extension")
@@ -118,13 +130,15 @@ class _PastFigures:
                 "until_day": F.coalesce(F.lead("from_day").over(as_known), "until_day"),
             }
         )
-        days = (
-            with_talk(standing, self._in_some_week(self.sources.talk_time, "call_date"))
-            .withColumns({"talk_sec": F.col("talk_sec").cast("bigint"), "days": F.lit(1)})
-            .drop("call_date")
+        amounts = {"outbounds": F.col("outbounds"), "talk_sec": F.col("talk_sec"), "days": 1}
+        weeks = self._totals(
+            with_talk(standing, self._in_some_week(self.sources.talk_time, "call_date")),
+            ["extension"],
+            DayRange(F.col("from_day"), F.col("until_day"), amounts),
+            DayRange(F.lit(self.first), None, {}),
         )
-        weeks = _per_report_date(add_up(days, ["extension"]).where("days > 0").drop("days"))
-        return weeks.withColumn("call_date", week_start(F.col("report_date")))
+        first_day = F.when(F.col("days") > 0, week_start(F.col("report_date")))
+        return _per_report_date(weeks).withColumn("call_date", first_day).drop("days")
 
     def month_loans(self) -> DataFrame:
         def rest_of_month(step: str, name: str) -> DayRange:
@@ -150,13 +164,16 @@ class _PastFigures:
 
     def open_loans(self) -> DataFrame:
         in_process = _once_known(day_after("in_process_date"))
-        applications = self._totals(
-            self.sources.loans.where(is_refi()),
-            [*_AE, "application_dtm"],
-            DayRange(in_process, day_after(first_ending()), {"open_rows": 1}),
+        is_open = DayRange(in_process, day_after(first_ending()), {"open_rows": 1})
+        application = [*_AE, "application_dtm"]
+        ranges = (
+            self._ranges(self.sources.loans.where(is_refi()), application, is_open)
+            .groupBy(*application, "from_day", "until_day")
+            .agg(*sums("open_rows"))
         )
         once_each = (
-            applications.where("open_rows > 0")
+            add_up(ranges, application, few_per_key=True)
+            .where("open_rows > 0")
             .withColumn("current_pipe", F.expr("nvl2(application_dtm, 1, 0)"))
             .drop("application_dtm")
         )
@@ -222,7 +239,7 @@ def _pass_settings(sources: Sources, dates: Sequence[date]) -> dict[str, str]:
         "spark.sql.requireAllClusterKeysForCoPartition": "false",
         "spark.sql.shuffle.partitions": str(max(needed, usual)),
         # Tasks are sized by the ranges that they read, which grow manyfold once spread over dates.
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     }
 
 

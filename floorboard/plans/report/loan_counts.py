@@ -14,7 +14,8 @@ from floorboard.defaults import REPORT_DATE
 from floorboard.functions.clock import midnight
 from floorboard.functions.loans import customer_exit, is_open_refi, is_opt_out, is_refi
 from floorboard.functions.periods import month_start, week_end, week_start
-from floorboard.functions.roster import ae_name, in_plus_division
+from floorboard.functions.roster import AE_ON_DATE, ae_name, in_plus_division
+from floorboard.operators.day_ranges import on_days
 from floorboard.sources.tables import Sources
 
 
@@ -89,10 +90,11 @@ def open_figures(loans: DataFrame, report_date: date) -> DataFrame:
     )
 
 
-def open_loans(figures: DataFrame, roster: DataFrame) -> DataFrame:
+def open_loans(figures: DataFrame, roster: DataFrame, report_dates: Sequence[date]) -> DataFrame:
     """The open applications of everyone on the roster, under each of their names."""
     names = roster.select("employee_code", ae_name()).distinct()
-    return names.join(figures, "employee_code").select(
+    dated = on_days(names, report_dates, "report_date", by="employee_code")
+    return dated.join(figures, AE_ON_DATE).select(
         "report_date", "employee_code", "ae_name", "current_pipe"
     )
 
@@ -128,7 +130,8 @@ def run_month_counts_other(
 def run_open_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each AE's refi applications that are in process and have not ended."""
     sources = Sources(spark, data_dir)
-    return open_loans(open_figures(sources.loans, REPORT_DATE), sources.roster).drop("report_date")
+    figures = open_figures(sources.loans, REPORT_DATE)
+    return open_loans(figures, sources.roster, [REPORT_DATE]).drop("report_date")
 
 
 def run_opt_outs(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:

@@ -38,19 +38,27 @@ def phone_daily(figures: DataFrame, roster: DataFrame, report_dates: Sequence[da
 
     The phone report knows people by name. Where namesakes share a row, the lowest employee code
     gets it. An agent without snapshots keeps one row of zeros, with no extension or day.
+
+    An extension that is in ``figures`` must be there on every report date, with a null
+    ``call_date`` where it has no snapshot. Agents are then looked up once and not once per date.
     """
     lowest_code = F.expr("min(struct(employee_code)).employee_code AS employee_code")
     lines = roster.where(is_active_refi_plus()).groupBy("agent_name", "extension").agg(lowest_code)
-    dated = on_days(lines, report_dates, "report_date")
+    wanted = figures.where(F.col("report_date").isin(*report_dates))
+    line_day = ["agent_name", *EXTENSION_DAY]
+    # A line's days move together. Rows of zeros meet by name, so their date spreads them.
     return (
-        look_up(dated, figures, ["report_date", "extension"], "left")
+        on_days(look_up(lines, wanted, ["extension"], "left"), report_dates, "report_date")
         .withColumn("extension", F.expr("nvl2(call_date, extension, NULL)"))
-        .groupBy("report_date", "agent_name", *EXTENSION_DAY)
+        .withColumn("idle_on", F.expr("nvl2(call_date, NULL, report_date)"))
+        .repartition("agent_name", "extension", "idle_on")
+        .groupBy(*line_day, "report_date", "idle_on")
         .agg(
             lowest_code,
             F.expr("coalesce(max(outbounds), 0) AS outbounds"),
             F.expr("coalesce(max(talk_sec), 0) AS talk_sec"),
         )
+        .select("report_date", *line_day, "employee_code", "outbounds", "talk_sec")
     )
 
 

@@ -4,9 +4,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from floorboard.defaults import EXCLUDED_CODES, REPORT_DATE
 from floorboard.functions.clock import monday_on_or_before
+from floorboard.functions.periods import week_start
 from floorboard.plans.report.scorecard import DATED_REPORT_SCHEMA, report_on
 from floorboard.sources.scratch import new_work_dir
 from floorboard.sources.stored import StoredTable
@@ -17,8 +19,9 @@ WEEK_OF_RUNS = (monday_on_or_before(REPORT_DATE), REPORT_DATE, REPORT_DATE)
 
 
 def report_table(spark: SparkSession, path: str) -> StoredTable:
-    """A stored table of dated reports."""
-    return StoredTable(spark, path, DATED_REPORT_SCHEMA, partition_by="report_date")
+    """A stored table of dated reports. An AE's lines of a week are alike, and move together."""
+    week = week_start(F.col("report_date"))
+    return StoredTable(spark, path, DATED_REPORT_SCHEMA, partition_by="report_date", gather_by=week)
 
 
 def publish(

@@ -5,6 +5,7 @@ since any of them may be the one that shows the funding. The twins are counted p
 multiplied in, so a loan that is stored a million times costs one row rather than a million squared.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,8 @@ from floorboard.defaults import REPORT_DATE
 from floorboard.functions.clock import midnight
 from floorboard.functions.loans import is_refi
 from floorboard.functions.periods import window_end, window_start
-from floorboard.functions.roster import in_plus_division
+from floorboard.functions.roster import AE_ON_DATE, in_plus_division
+from floorboard.operators.day_ranges import on_days
 from floorboard.operators.groups import sums
 from floorboard.operators.joins import probably_matching
 from floorboard.sources.tables import Sources
@@ -70,7 +72,7 @@ def pullthrough_figures(loans: DataFrame, report_date: date) -> DataFrame:
     return per_ae.agg(*sums(*LOAN_CREDITS)).withColumn("report_date", F.lit(report_date))
 
 
-def pullthrough(figures: DataFrame, roster: DataFrame) -> DataFrame:
+def pullthrough(figures: DataFrame, roster: DataFrame, report_dates: Sequence[date]) -> DataFrame:
     """The counts per Plus-division AE, once for each roster row, null for a class without loans."""
     seats = (
         roster.where(in_plus_division())
@@ -82,12 +84,14 @@ def pullthrough(figures: DataFrame, roster: DataFrame) -> DataFrame:
         for started, funded in (REFI_COLUMNS, OTHER_COLUMNS)
         for name in (started, funded)
     ]
-    return figures.join(seats, "employee_code").selectExpr("report_date", "employee_code", *counts)
+    dated = on_days(seats, report_dates, "report_date", by="employee_code")
+    return figures.join(dated, AE_ON_DATE).selectExpr("report_date", "employee_code", *counts)
 
 
 def pullthrough_on(sources: Sources, report_date: date) -> DataFrame:
     """``pullthrough`` for one date, from the tables as they stand."""
-    return pullthrough(pullthrough_figures(sources.loans, report_date), sources.roster)
+    figures = pullthrough_figures(sources.loans, report_date)
+    return pullthrough(figures, sources.roster, [report_date])
 
 
 def one_class(both: DataFrame, columns: tuple[str, str]) -> DataFrame:

@@ -12,10 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from floorboard.defaults import EXCLUDED_CODES, REPORT_DATE
-from floorboard.functions.roster import is_reported
+from floorboard.functions.roster import AE_ON_DATE, is_reported
 from floorboard.plans.report import activity, loan_counts, phone
 from floorboard.plans.report.pullthrough import pullthrough, pullthrough_figures
-from floorboard.plans.report.scores import AE_ON_DATE, AO_MONTH, AO_WEEK, FUND, with_scores
+from floorboard.plans.report.scores import AO_MONTH, AO_WEEK, FUND, with_scores
 from floorboard.plans.report.targets import prorated_targets
 from floorboard.sources.tables import Sources
 
@@ -91,22 +91,29 @@ def figures_on(sources: Sources, report_date: date) -> Figures:
     )
 
 
-def assemble(lines: DataFrame, per_ae: Sequence[DataFrame], headcount: DataFrame) -> DataFrame:
+def assemble(
+    lines: DataFrame, per_ae: Sequence[DataFrame], headcount: DataFrame, stay_by_ae: bool = False
+) -> DataFrame:
     """Give the lines each stage's report columns that they don't have yet.
 
     A stage with several rows for an AE, who is on the roster under two names or divisions, gives
-    that AE a line for each. The headcount is given per team, or per team and AE.
+    that AE a line for each. The headcount is given per team, or per team and AE. Lines that
+    ``stay_by_ae`` need only a sort for it, and get it first, while they are still narrow.
     """
+    keys = [name for name in (*AE_ON_DATE, "team_desc") if name in headcount.columns]
+    if stay_by_ae:
+        lines = lines.join(headcount, keys, "left")
     for stage in per_ae:
         missing = REPORT_COLUMNS.keys() - set(lines.columns)
         added = [name for name in stage.columns if name in missing]
         lines = lines.join(stage.select(*AE_ON_DATE, *added), AE_ON_DATE, "left")
+    if not stay_by_ae:
+        lines = lines.join(headcount, keys, "left")
     columns = [
         f"coalesce({name}, CAST(0 AS {kind})) AS {name}" if name in ZERO_IF_ABSENT else name
         for name, kind in REPORT_COLUMNS.items()
     ]
-    keys = [name for name in (*AE_ON_DATE, "team_desc") if name in headcount.columns]
-    return lines.join(headcount, keys, "left").selectExpr("report_date", *columns)
+    return lines.selectExpr("report_date", *columns)
 
 
 def build_report(
@@ -117,15 +124,19 @@ def build_report(
     prorated = prorated_targets(targets, dates)
     week = activity.weekly_activity(figures.activity, roster, dates)
     month = loan_counts.month_counts(figures.month_loans, roster, "voo")
+    calls = phone.phone_daily(figures.phone_days, roster, dates)
+    # Several dates' rows are worth gathering by AE once. For one date that only costs memory.
+    stay_by_ae = len(dates) > 1
     return assemble(
         with_scores(week, prorated, AO_WEEK).where(is_reported(excluded_codes)),
         [
             with_scores(month, prorated, FUND, AO_MONTH),
-            phone.phone_totals(phone.phone_daily(figures.phone_days, roster, dates)),
-            loan_counts.open_loans(figures.open_loans, roster),
-            pullthrough(figures.pullthrough, roster),
+            phone.phone_totals(calls.repartition("employee_code") if stay_by_ae else calls),
+            loan_counts.open_loans(figures.open_loans, roster, dates),
+            pullthrough(figures.pullthrough, roster, dates),
         ],
         activity.headcount_per_ae(activity.team_headcount(figures.lead_takers, roster), roster),
+        stay_by_ae,
     )
 
 

@@ -7,14 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorboard.defaults import REPORT_DATE
+from floorboard.functions.roster import AE_ON_DATE
 from floorboard.functions.scoring import level_points, points_if_missed, points_if_reached
 from floorboard.plans.report.activity import activity_figures, weekly_activity
 from floorboard.plans.report.loan_counts import month_counts, month_figures
 from floorboard.plans.report.targets import prorated_targets
 from floorboard.sources.tables import Sources
 
-AE_ON_DATE = ["report_date", "employee_code"]
-
 
 @dataclass(frozen=True)
 class Score:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorboard.defaults import EXCLUDED_CODES, REPORT_DATE
-from floorboard.functions.roster import is_reported
+from floorboard.functions.roster import AE_ON_DATE, is_reported
 from floorboard.operators.groups import with_preceding
 from floorboard.operators.joins import look_up
 from floorboard.plans.report import activity, loan_counts
-from floorboard.plans.report.scores import AE_ON_DATE, AO_MONTH, AO_WEEK, FUND, scores
+from floorboard.plans.report.scores import AO_MONTH, AO_WEEK, FUND, scores
 from floorboard.plans.report.targets import prorated_targets
 from floorboard.sources.scratch import saved
 from floorboard.sources.tables import Sources

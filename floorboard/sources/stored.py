@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from floorboard.operators.joins import matching, not_matching, stacked
@@ -53,7 +53,8 @@ class StoredTable:
     Partitions are named by the text of their value, such as ``2024-01-25``. Before they are
     written, a shuffle gathers each small one in one file and spreads each large one over many.
     A table with only a few partitions can do without that, by ``rebalance=False``. Its rows then
-    go straight to their partitions' files, without a sort.
+    go straight to their partitions' files, without a sort. Partitions whose rows are much alike
+    can share the shuffle, where they compress better: ``gather_by`` gives them a common value.
     """
 
     def __init__(
@@ -63,11 +64,13 @@ class StoredTable:
         schema: str,
         partition_by: str | None = None,
         rebalance: bool = True,
+        gather_by: Column | None = None,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
         self._rebalance = rebalance
+        self._gather_by = gather_by
         self._folder = Folder(spark, path)
         self._seen_version = 0
 
@@ -211,7 +214,9 @@ class StoredTable:
         write = f"data/write_id=w{uuid.uuid4().hex}-{tier}"
         rows = rows.select(*self.schema.names).to(self.schema)
         columns = [self.partition_by] if self.partition_by else []
-        if self._rebalance:
+        if self._gather_by is not None:
+            rows = rows.withColumn("_set", self._gather_by).hint("rebalance", "_set").drop("_set")
+        elif self._rebalance:
             rows = rows.hint("rebalance", *columns)
         with configured(rows.sparkSession, {} if self._rebalance else _OPEN_FILES):
             rows.write.parquet(self._folder.child(write), partitionBy=self.partition_by)

@@ -72,6 +72,17 @@ def test_a_backfill_shuffles_neither_scores_nor_dated_loan_figures(spark, awkwar
     assert spark.conf.getAll == settings
 
 
+def test_a_backfill_keeps_an_aes_dates_together_in_its_shuffles(spark, awkward_dir, plan_of):
+    plans = []
+    table = Mock(partitions=list, replace=lambda rows, _: plans.append(plan_of(rows)))
+    backfill(Sources(spark, awkward_dir), table, FIRST_REPORT_DATE, REPORT_DATE)
+    dated = re.findall(r"\) Exchange\nInput \[\d+\]: (.*report_date.*)\nArguments: (.*)", plans[0])
+    phone_keys = [keys for columns, keys in dated if re.search("extension|outbounds", columns)]
+    assert len(phone_keys) == 3
+    assert [keys for keys in phone_keys if "report_date" in keys] == []
+    assert [columns for columns, _ in dated if "roster_rows" in columns] == []
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -17,7 +17,7 @@ from floorboard.sources.tables import Sources
 from floorboard.statements import statement
 from tests.comparing import assert_matches_statement, assert_same_rows, connect
 from tests.conftest import Stopped
-from tests.rows import ae, event, loan, move, snapshot, update
+from tests.rows import ae, event, loan, move, snapshot, talk, update
 from tests.stepwise_report import stepwise_report
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (22, 23, 24))
@@ -66,6 +66,40 @@ def test_past_dates_come_out_the_same_on_their_own(spark, awkward_dir, days):
     assert_same_rows(alone.collect(), [row for row in history if row[0] in days])
 
 
+def test_a_backfill_with_shared_repeated_and_missing_keys(spark, tables, tmp_path):
+    in_process = {"application_dtm": "2024-01-02", "in_process_date": "2024-01-03"}
+    data_dir = tables(
+        ae_roster=[
+            *[ae(code, agent_name="Namesake") for code in ("e1", "e2", "e2")],
+            ae("e2", fst_nm="Eva", phone_extension="xe1"),
+            ae("e3", agent_name=None, phone_extension=None),
+            ae(None, agent_name=None, team_desc=None),
+        ],
+        phone_snapshots=[
+            snapshot(-2, "2024-01-16 10:00"),
+            snapshot(5, "2024-01-16 11:00", captured_at="2024-01-19"),
+            *[snapshot(3, agent_reporting=extension) for extension in ("xe2", "xe2", None)],
+        ],
+        talk_time=[talk(3600, "2024-01-16"), talk(7200, "2024-01-17")],
+        ae_events=[
+            event("Web Lead", "2024-01-17 09:00", loaded_at="2024-01-20"),
+            *[event("Web Lead", at) for at in ("2024-01-18", "2024-01-22", "2024-01-23")],
+            event("Web Lead", user_id=None, employee_code=None),
+            event("Voicemail", employee_code="e3"),
+        ],
+        loans=[
+            *[loan(**in_process, funded_date=day) for day in ("2024-01-17", "2024-01-17")],
+            loan(application_dtm="2024-01-02", in_process_date="2024-01-17"),
+            loan(ae_emp_id="e2", in_process_date="2024-01-18", denied_date="2024-01-21"),
+        ],
+    )
+    table = report_table(spark, str(tmp_path))
+    days = backfill(Sources(spark, data_dir), table, date(2024, 1, 15), REPORT_DATE)
+    with connect(data_dir) as database:
+        history = database.sql(statement("scorecard_history")).fetchall()
+    assert_same_rows(table.read().collect(), [row for row in history if row[0] in days])
+
+
 def test_a_staged_run_resumes_and_clears_only_its_own_stages(
     spark, awkward_dir, tmp_path, stop_at_commit
 ):
