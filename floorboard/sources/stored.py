@@ -148,8 +148,8 @@ class StoredTable:
         keys: Sequence[str],
         scope: DataFrame | None = None,
         progress: Progress | None = None,
-    ) -> None:
-        """Put ``rows`` in place of the stored rows with the same keys.
+    ) -> bool:
+        """Put ``rows`` in place of the stored rows with the same keys. True if it wrote anything.
 
         With a ``scope``, all stored rows with its keys go, whether or not ``rows`` replaces them.
         Only the partitions that lose or gain a row are written. Both frames are used more than
@@ -166,6 +166,7 @@ class StoredTable:
             self.replace(self._with_stored(rows, kept), touched, progress)
         elif progress:
             self.record(progress)
+        return bool(touched)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for a retention job to clear.

@@ -66,9 +66,12 @@ class StreamingJob(ABC):
         self.follow(batch_bytes=batch_bytes).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, partition_by: str | None = None) -> StoredTable:
+    def table(
+        self, name: str, schema: str, partition_by: str | None = None, rebalance: bool = True
+    ) -> StoredTable:
         """One of the job's stored tables."""
-        return StoredTable(self.sources.spark, f"{self.work_dir}/{name}", schema, partition_by)
+        path = f"{self.work_dir}/{name}"
+        return StoredTable(self.sources.spark, path, schema, partition_by, rebalance)
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(), cached(batch):

@@ -19,13 +19,15 @@ from floorboard.plans.report.phone import with_talk
 from floorboard.plans.report.pullthrough import LOAN_CREDITS, pullthrough_figures
 from floorboard.plans.report.scorecard import DATED_REPORT_SCHEMA, Figures, build_report
 from floorboard.sources.arrivals import BATCH_BYTES
-from floorboard.sources.scratch import Scratch
+from floorboard.sources.scratch import Scratch, saved
 from floorboard.sources.shards import staff_shard
 from floorboard.sources.tables import Sources
 from floorboard.streaming.job import StreamingJob
 
 _LOAN_FIGURES = ("funded_mo", "ao_mo", "current_pipe", "voo", *LOAN_CREDITS)
 _LIVE_KEYS = ("employee_code", "user_id", *EXTENSION_DAY)
+# For each key that figures are kept by, what the lines that show such a figure have in common.
+_SHOWN_BY = {"employee_code": "employee_code", "user_id": "team_desc", "extension": "agent_name"}
 
 
 class LiveScorecard(StreamingJob):
@@ -50,7 +52,10 @@ class LiveScorecard(StreamingJob):
         self.report_date = report_date
         self.excluded_codes = excluded_codes
         figures = ", ".join(f"{name} bigint" for name in _LOAN_FIGURES)
-        self.loan_figures = self.table("loan_figures", f"employee_code string, {figures}")
+        # Unshuffled, each kind of loan figure has its own files, which a read of another skips.
+        self.loan_figures = self.table(
+            "loan_figures", f"employee_code string, {figures}", rebalance=False
+        )
         self.live_figures = self.table(
             "live_figures",
             "employee_code string, user_id string, extension string, call_date date, "
@@ -83,14 +88,14 @@ class LiveScorecard(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = batch.withColumn("shard", staff_shard(*_LIVE_KEYS))
-        self.live_figures.upsert(changed, ["shard", *_LIVE_KEYS])
+        has_news = self.live_figures.upsert(changed, ["shard", *_LIVE_KEYS])
         if not self.report.version():
             self.report.replace(self._lines_of(self.sources.roster))
-            return
-        roster = self._scratch.save(_roster_around(self.sources.roster, batch))
-        redrawn = roster.where("is_redrawn").withColumn("shard", staff_shard("employee_code"))
-        lines = matching(self._lines_of(roster), redrawn, ["employee_code"])
-        self.report.upsert(lines, ["shard", "employee_code"], scope=redrawn)
+        elif has_news:
+            roster = self._scratch.save(_roster_around(self.sources.roster, batch))
+            redrawn = roster.where("is_redrawn").withColumn("shard", staff_shard("employee_code"))
+            lines = matching(self._lines_of(roster), redrawn, ["employee_code"])
+            self.report.upsert(lines, ["shard", "employee_code"], scope=redrawn)
 
     def result(self) -> DataFrame:
         lines = self.report.read() if self.report.version() else self._lines_of(self.sources.roster)
@@ -98,7 +103,8 @@ class LiveScorecard(StreamingJob):
 
     def _lines_of(self, roster: DataFrame) -> DataFrame:
         def part(figures: DataFrame, *columns: str) -> DataFrame:
-            return on_days(figures.select(*columns).dropna(), [self.report_date], "report_date")
+            filled = figures.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+            return on_days(filled.select(*columns), [self.report_date], "report_date")
 
         live, loans = self.live_figures.read(), self.loan_figures.read()
         talk_time = self.sources.talk_time.where(in_report_week("call_date", self.report_date))
@@ -120,6 +126,9 @@ def _roster_around(roster: DataFrame, changed: DataFrame) -> DataFrame:
 
     A line depends on its code's activity, on its team's logins for the headcount, and on the calls
     of everyone with its agent name. It ``is_redrawn`` if any of those changed.
+
+    All three are followed in the same two joins, which name ``changed`` once. Spark would not find
+    a stream's aggregate in the cache a second time, and would run it again.
     """
 
     def flagged(rows: DataFrame, name: str, wanted: DataFrame, *keys: str) -> DataFrame:
@@ -129,13 +138,13 @@ def _roster_around(roster: DataFrame, changed: DataFrame) -> DataFrame:
         flags = [f"by_{key}" for key in keys]
         return rows.withColumn(name, F.coalesce(*flags, F.lit(False))).drop(*flags)
 
-    def with_changed(key: str) -> DataFrame:
-        return matching(roster, changed.dropna(subset=key), [key])
-
-    teammates = matching(roster, with_changed("user_id"), ["team_desc"])
-    namesakes = matching(roster, with_changed("extension"), ["agent_name"])
-    moved = stacked(with_changed("employee_code"), namesakes, teammates)
-    marked = flagged(roster, "is_redrawn", moved, "employee_code")
+    ways = ", ".join(f"'{key}', {key}, {shared}" for key, shared in _SHOWN_BY.items())
+    links = roster.selectExpr(
+        "employee_code", f"stack({len(_SHOWN_BY)}, {ways}) AS (kind, key, shared)"
+    )
+    changed_keys = changed.unpivot([], list(_SHOWN_BY), "kind", "key").dropna()
+    moved = matching(links, matching(links, changed_keys, ["kind", "key"]), ["kind", "shared"])
+    marked = saved(flagged(roster, "is_redrawn", moved, "employee_code"), "marked-roster")
     around = flagged(marked, "is_needed", marked.where("is_redrawn"), "team_desc", "agent_name")
     return around.where("is_needed").drop("is_needed")
 

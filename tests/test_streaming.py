@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the order of arrival, and wherever they are stopped."""
 
 import random
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from floorboard.sources.arrivals import read_feed
+from floorboard.sources.scratch import Scratch
 from floorboard.sources.tables import Sources
 from floorboard.streaming.goals import GoalNotices
 from floorboard.streaming.intake import EventIntake
@@ -164,6 +166,47 @@ def test_the_live_scorecard_redraws_teammates_and_leaves_the_rest(spark, tables,
     )
 
 
+def test_the_live_scorecard_looks_for_changed_lines_once_and_only_after_news(
+    spark, tables, tmp_path, monkeypatch, capsys
+):
+    report = Harness(LiveScorecard, Sources(spark, tables(ae_roster=[ae()])), tmp_path)
+    report.drop("phone_snapshots", arrow_table("phone_snapshots", []))
+    report.after(event("Pitch"))
+    save = Scratch.save
+
+    def explained_save(scratch, rows):
+        rows.explain("formatted")
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", explained_save)
+    assert [line.pitches for line in report.after(event("Pitch", "2023-12-01"))] == [1]
+    assert "ae_roster" not in capsys.readouterr().out
+
+    assert [line.pitches for line in report.after(event("Pitch"))] == [2]
+    plans = capsys.readouterr().out
+    assert len(re.findall(r"Location: .*/ae_roster\.parquet", plans)) == 3
+    assert len(re.findall(r"\) Scan ExistingRDD", plans)) == 1
+
+
+def test_the_live_scorecard_redraws_through_shared_and_missing_keys(spark, tables, tmp_path):
+    roster = [
+        *[ae(code, team_desc=None) for code in ("e1", "e2", "e2")],
+        ae("e3", team_desc="Team 3", agent_name=None, phone_extension="xe4"),
+        ae("e4", team_desc="Team 4", agent_name=None),
+        ae("e5", team_desc="Team 5", user_id=None, phone_extension=None),
+        ae(None, team_desc="Team 5", user_id="desk"),
+    ]
+    events = [event("Web Lead", user_id=user, employee_code=None) for user in ("ue1", "desk", None)]
+    readings = [snapshot(4, agent_reporting=extension) for extension in ("xe4", "xe4", None)]
+    data_dir = tables(ae_roster=roster, ae_events=events, phone_snapshots=readings)
+    report = Harness(LiveScorecard, Sources(spark, data_dir), tmp_path)
+    report.drop("phone_snapshots", arrow_table("phone_snapshots", []))
+    report.after()
+    report.drop("phone_snapshots", arrow_table("phone_snapshots", readings))
+    report.drop("ae_events", arrow_table("ae_events", events))
+    assert_matches_statement(report.run(), "stream_scorecard", data_dir)
+
+
 @pytest.mark.parametrize("job_class", [EventIntake, WorkSessions, UnworkedLeads, OpenLoans])
 def test_one_late_row_costs_a_fraction_of_the_history(spark, tables, tmp_path, traffic, job_class):
     history = [(n, f"e{n % 150}", f"2023-{1 + n // 150:02}-10 09:00") for n in range(1800)]
