@@ -17,6 +17,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floorboard.operators.joins import matching, not_matching, stacked
@@ -94,13 +95,14 @@ class StoredTable:
         """The partitions that have been written, empty ones included."""
         return sorted(self._latest().folders)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall in."""
-        if not self.partition_by:
-            return [] if rows.isEmpty() else [_WHOLE_TABLE]
-        name = f"coalesce(CAST({self.partition_by} AS STRING), '{_NULL_PARTITION}')"
-        distinct = rows.select(self.partition_by).distinct()
-        return sorted(row[0] for row in distinct.selectExpr(name).collect())
+    def partitions_of(self, rows: DataFrame, *aggregates: Column) -> dict[str, tuple]:
+        """The partitions that ``rows`` fall in, in order, each with its rows' ``aggregates``."""
+        if not self.partition_by and not aggregates:
+            return {} if rows.isEmpty() else {_WHOLE_TABLE: ()}
+        value = F.col(self.partition_by) if self.partition_by else F.lit(_WHOLE_TABLE)
+        name = F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
+        found = rows.groupBy(value).agg(name, *aggregates).collect()
+        return dict(sorted((row[1], row[2:]) for row in found))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. Later writes don't change them."""

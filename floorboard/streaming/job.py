@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floorboard.sources.arrivals import BATCH_BYTES, read_feed
@@ -93,7 +94,11 @@ def unseen_events(table: StoredTable, events: DataFrame) -> DataFrame:
     """One copy of each event that the table lacks.
 
     Copies are identical and so share a partition. Only the ids of the batch's own partitions are
-    read, however far apart two copies arrive.
+    read, however far apart two copies arrive, and only those between its lowest and highest id.
+    Where ids rise as events come in, the scan thus skips the files of earlier batches.
     """
-    stored = table.read(table.partitions_of(events))
+    partitions = table.partitions_of(events, F.min("event_id"), F.max("event_id"))
+    ids = [each for bounds in partitions.values() for each in bounds if each is not None]
+    in_range = F.col("event_id").between(min(ids, default=None), max(ids, default=None))
+    stored = table.read(partitions).where(in_range)
     return events.dropDuplicates(["event_id"]).join(stored, "event_id", "left_anti")

@@ -11,9 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from floorboard.sources.arrivals import read_feed
 from floorboard.sources.scratch import Scratch
+from floorboard.sources.stored import StoredTable
 from floorboard.sources.tables import Sources
 from floorboard.streaming.goals import GoalNotices
 from floorboard.streaming.intake import EventIntake
+from floorboard.streaming.job import unseen_events
 from floorboard.streaming.live_scorecard import LiveScorecard, run_stream_scorecard
 from floorboard.streaming.open_loans import OpenLoans
 from floorboard.streaming.sessions import WorkSessions
@@ -131,6 +133,31 @@ def test_intake_of_a_feed_that_is_streamed_where_it_lies(spark, tmp_path):
     assert job.result().count() == 2
 
 
+def test_copies_are_sought_only_within_the_ids_of_the_batch(spark, tmp_path, capsys):
+    table = StoredTable(spark, str(tmp_path), "event_id bigint, day int", "day")
+    events = spark.range(30).selectExpr("id AS event_id", "CAST(id % 2 AS INT) AS day")
+    table.append(events.where("event_id < 20"))
+    unseen = unseen_events(table, events.where("event_id >= 19"))
+    unseen.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(event_id,19)" in plan and "LessThanOrEqual(event_id,29)" in plan
+    assert sorted(row.event_id for row in unseen.collect()) == list(range(20, 30))
+
+
+@pytest.mark.parametrize("partition_by", ["day", None])
+def test_unseen_events_with_repeated_unordered_and_missing_ids(spark, tmp_path, partition_by):
+    schema = "event_id bigint, day int"
+    table = StoredTable(spark, str(tmp_path), schema, partition_by)
+    table.append(spark.createDataFrame([(-5, 1), (0, None), (9, 2), (None, 1)], schema))
+    for batch, expected in (
+        ([(9, 2), (3, 1), (3, 1), (-5, 1), (0, None)], [(3, 1)]),
+        ([(0, None), (None, 1)], [(None, 1)]),
+        ([(None, 1), (None, 1)], [(None, 1)]),
+        ([], []),
+    ):
+        assert unseen_events(table, spark.createDataFrame(batch, schema)).collect() == expected
+
+
 @pytest.mark.parametrize("files", [1, 2, 30])
 def test_a_rerun_takes_in_new_files_however_many_the_feed_had(spark, tmp_path, files):
     feed = Harness(TeamHeadcount, Sources(spark, str(tmp_path)), tmp_path)
